@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 # About 19 MB of features per shard.
 SHARD_ROWS = 16_384
 _SHARDS_PER_TASK = 8
+_SLICE_ROWS = 2048
 # The most partial sums that meet in one place.
 _FAN_IN = 16
 # A column that varies less than this counts as constant and is not rescaled.
 _MIN_SCALE = 1e-6
 
 Sums = Sequence[np.ndarray | float]
+Merge = Callable[[Sums, Sums], Sums]
+
+
+def add(left: Sums, right: Sums) -> Sums:
+    return [a + b for a, b in zip(left, right, strict=True)]
 
 
 class Shard(NamedTuple):
@@ -61,38 +67,51 @@ class RowSet:
     features: Scaler | None = None
     labels: Scaler | None = None
 
-    def total(self, kernel: Callable[[Shard], Sums]) -> Sums:
-        """One pass: the element-wise sum of what `kernel` returns for each shard that has rows.
+    def total(
+        self, kernel: Callable[[Shard], Sums], whole_shards: bool = False, merge: Merge = add
+    ) -> Sums:
+        """One pass: what `kernel` returns for each part of the rows, combined by `merge`.
 
-        Sums are combined in a tree, so no process receives more than `_FAN_IN` of them.
+        The parts are slices that fit the processor's cache, unless `whole_shards` is set. Results
+        are combined in a tree, so no process receives more than `_FAN_IN` of them.
         """
         scaler = self.features
 
+        def merged(results: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
+            results = iter(results)
+            for first in results:
+                yield pa.record_batch({"sums": [pickle.dumps(reduce(merge, results, first))]})
+
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = (_unpack(batch, at, scaler) for batch in batches for at in range(len(batch)))
-            return _sum_as_batch(kernel(shard) for shard in shards if len(shard.y))
+            parts = (part for batch in batches for part in _unpack(batch, scaler, whole_shards))
+            return merged(map(kernel, parts))
 
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _sum_as_batch(pickle.loads(s.as_py()) for batch in batches for s in batch["sums"])
+            return merged(pickle.loads(sums.as_py()) for batch in batches for sums in batch["sums"])
 
-        columns = self.shards.select("shard", "features", self.target, "day")
-        parts, tasks = columns.mapInArrow(apply, "sums binary"), self.tasks
+        columns = self.shards.selectExpr("shard", "features", self.target, "day")
+        results, tasks = columns.mapInArrow(apply, "sums binary"), self.tasks
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
-            routed = parts.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-            parts = routed.mapInArrow(combine, "sums binary")
-        return _add_up(pickle.loads(part.as_py()) for part in parts.toArrow()["sums"])
+            routed = results.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
+            results = routed.mapInArrow(combine, "sums binary")
+        return reduce(merge, (pickle.loads(sums.as_py()) for sums in results.toArrow()["sums"]))
 
     def standardized(self) -> RowSet:
         """The same rows, scaled by their own statistics."""
 
-        def table(shard: Shard) -> np.ndarray:
-            return np.column_stack([shard.x, shard.y])
+        def moments(shard: Shard) -> Sums:
+            table = np.column_stack([shard.x, shard.y])
+            return len(table), table.mean(axis=0), table.var(axis=0)
 
-        count, sums = self.total(lambda shard: (len(shard.y), table(shard).sum(axis=0)))
-        mean = sums / count
-        (squares,) = self.total(lambda shard: (np.square(table(shard) - mean).sum(axis=0),))
-        deviation = np.sqrt(squares / count)
+        def pool(left: Sums, right: Sums) -> Sums:
+            (count, mean, variance), (more, other_mean, other_variance) = left, right
+            share, shift = more / (count + more), other_mean - mean
+            within = variance + share * (other_variance - variance)
+            return count + more, mean + share * shift, within + share * (1 - share) * shift**2
+
+        count, mean, variance = self.total(moments, merge=pool)
+        deviation = np.sqrt(variance)
         features, labels = Scaler(mean[:-1], deviation[:-1]), Scaler(mean[-1], deviation[-1])
         return replace(self, count=count, features=features, labels=labels)
 
@@ -136,24 +155,15 @@ def sharded(rows: DataFrame, targets: Sequence[str], count: int) -> Iterator[dic
         shards.unpersist()
 
 
-def _unpack(batch: pa.RecordBatch, at: int, scaler: Scaler | None) -> Shard:
-    index, features, target, day = (column[at] for column in batch.columns)
-    y = np.frombuffer(target.as_buffer())
-    present = ~np.isnan(y)
-    x = np.frombuffer(features.as_buffer()).reshape(len(y), -1)[present]
-    if scaler is not None:
-        x -= scaler.mean
-        x /= scaler.scale
-    return Shard(x, y[present], np.frombuffer(day.as_buffer(), np.int64)[present], index.as_py())
-
-
-def _add_up(parts: Iterable[Sums]) -> Sums:
-    def add(total: Sums, part: Sums) -> Sums:
-        return [a + b for a, b in zip(total, part, strict=True)] if total else list(part)
-
-    return reduce(add, parts, [])
-
-
-def _sum_as_batch(parts: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
-    if total := _add_up(parts):
-        yield pa.record_batch({"sums": [pickle.dumps(total)]})
+def _unpack(batch: pa.RecordBatch, scaler: Scaler | None, whole: bool) -> Iterator[Shard]:
+    for index, features, target, days in zip(*batch.columns):
+        y, day = np.frombuffer(target.as_buffer()), np.frombuffer(days.as_buffer(), np.int64)
+        matrix = np.frombuffer(features.as_buffer()).reshape(len(y), -1)
+        present, size = np.flatnonzero(~np.isnan(y)), len(y) if whole else _SLICE_ROWS
+        for start in range(0, len(present), size):
+            chosen = present[start : start + size]
+            x = matrix.take(chosen, axis=0)
+            if scaler is not None:
+                x -= scaler.mean
+                x *= 1 / scaler.scale
+            yield Shard(x, y[chosen], day[chosen], index.as_py())

@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from hazeline.operators.segments import cut_into_segments
 from hazeline.schemas import HOUR_KEY
+from hazeline.workspace import spread
 
+BLOCK_KEY = ["location_id", "segment"]
 _ROWS_PER_BATCH = 64
 
 
@@ -49,6 +51,22 @@ def pack_blocks(rows: DataFrame, columns: Sequence[str], before: int, after: int
     )
 
 
+def per_block(table: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Repeat each row of `table` for every ``segment`` of its location."""
+    return table.join(blocks.select(*BLOCK_KEY), "location_id")
+
+
+def with_blocks(table: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join rows to their block. The key includes the segment, so a long series fans out."""
+    return spread(blocks, *BLOCK_KEY).join(table.hint("merge"), BLOCK_KEY)
+
+
+def gather(parts: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Per series, its blocks' small summaries in order, as ``parts``: two for a year of hours."""
+    listed = F.sort_array(F.collect_list(F.struct("segment", *columns)))
+    return spread(parts, *keys).groupBy(*keys).agg(listed.alias("parts"))
+
+
 @dataclass(frozen=True)
 class Block:
     """One standardized segment. `own` indexes its own rows within `signals` and `inputs`."""
@@ -60,9 +78,12 @@ class Block:
 
     @classmethod
     def of(cls, row: dict, signal_count: int) -> Block:
-        """From a row of `pack_blocks` that also has the ``mean`` and ``scale`` of each column."""
+        """From a row of `pack_blocks` that also has the ``mean`` and ``scale`` of each column.
+
+        If the row has a length ``n``, the series is taken to end after that many rows.
+        """
         values = (row["values"].reshape(-1, len(row["mean"])) - row["mean"]) / row["scale"]
-        own = np.arange(row["own_from"], row["own_to"])
+        own = np.arange(row["own_from"], min(row["own_to"], row.get("n", np.inf) - row["first_row"]))
         return cls(values[:, :signal_count], values[:, signal_count:], own, row["first_row"])
 
     @property

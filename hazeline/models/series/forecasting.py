@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import clip_aqi
-from hazeline.models.series.blocks import Block, map_rows
+from hazeline.models.series.blocks import Block, gather, map_rows, per_block, with_blocks
 from hazeline.models.series.recursion import Equations, chain, term_weights
 
 _INPUT_COLUMNS = ("input_mean", "input_scale", "input_coef")
@@ -34,19 +34,20 @@ def rolling_forecasts(
         "concat(signal_scale, input_scale) AS scale",
         "since" if "since" in models.columns else "CAST(NULL AS timestamp_ntz) AS since",
     )
-    work = blocks.join(parameters.hint("shuffle_hash"), "location_id")
+    work = per_block(parameters, blocks)
 
-    carrying = work.where("size(ma) > 0 AND NOT is_last").drop("hours")
+    # Only moving-average terms carry anything from one block into the next.
+    followed = blocks.where("NOT is_last").drop("hours")
+    carrying = with_blocks(work.where("size(ma) > 0"), followed)
     tails = map_rows(carrying, [*keys, "segment"], _tail, "tail array<array<double>>")
-    in_order = F.expr("sort_array(collect_list(struct(segment, tail))).tail AS tails")
     states = map_rows(
-        tails.groupBy(*keys).agg(in_order), keys, _states, "segment bigint, state array<double>"
+        gather(tails, keys, "tail"), keys, _states, "segment bigint, state array<double>"
     )
 
+    started = with_blocks(work.join(states, [*keys, "segment"], "left"), blocks)
     passed = F.expr("size(filter(hours, hour -> hour < since))")
-    wanted = work.withColumn("passed", passed).where("passed < own_to")
     forecasts = map_rows(
-        wanted.join(states, [*keys, "segment"], "left"),
+        started.withColumn("passed", passed).where("passed < own_to"),
         ["location_id"],
         _forecasts,
         "horizon int, datetime array<timestamp_ntz>, position array<bigint>, y_pred array<double>",
@@ -71,7 +72,7 @@ def _tail(row: dict) -> Iterator[dict]:
 
 
 def _states(row: dict) -> Iterator[dict]:
-    ends = chain(np.stack(tail)[None] for tail in row["tails"])
+    ends = chain(np.stack(part["tail"])[None] for part in row["parts"])
     for segment, state in enumerate(ends, start=1):
         yield {"segment": segment, "state": state[0]}
 

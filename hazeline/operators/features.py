@@ -1,22 +1,23 @@
 """The inputs of the supervised models: lags, rolling statistics, weather and local time.
 
 Offsets count a location's rows, not clock hours, so a lag crosses an outage silently;
-`hazeline.operators.gaps.missing_hour_ranges` lists where that happens. Training and serving both
-go through `with_features`, so a model sees the same definitions in either.
+`hazeline.operators.gaps.missing_hour_ranges` lists where that happens. Training computes the
+features of every hour with windows, and serving those of one hour with aggregates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import TIME_FEATURES, time_features
+from hazeline.functions.times import TIME_FEATURES, local_time, time_features
 from hazeline.functions.weather import eastward_wind, is_raining, northward_wind
 from hazeline.operators.readings import with_local_time
-from hazeline.operators.rolling import rolling_names, with_rolling_stats
+from hazeline.operators.rolling import rolling_name, rolling_names, with_rolling_stats
 from hazeline.operators.segments import Timeline, cut_into_segments
 from hazeline.schemas import HORIZONS, HOUR_KEY, SIGNALS, WEATHER_COLUMNS, require_columns
 
@@ -54,8 +55,11 @@ class FeatureSpec:
     time: bool = True
 
     @classmethod
-    def for_columns(cls, columns: Collection[str], time: bool = True) -> FeatureSpec:
-        """Use whichever weather columns a table has or allows to derive."""
+    def available_in(cls, hourly: DataFrame, time: bool = True) -> FeatureSpec:
+        """Use the weather columns that `hourly` has any value of, and those derived from them."""
+        listed = [name for name in ("datetime", *WEATHER_FEATURES) if name in hourly.columns]
+        counts = hourly.selectExpr(*(f"count({name})" for name in listed)).first()
+        columns = {name for name, count in zip(listed, counts) if count}
         usable = (
             name
             for name in WEATHER_FEATURES
@@ -139,6 +143,35 @@ def with_features(rows: DataFrame, timeline: Timeline, spec: FeatureSpec) -> Dat
     return rows.withColumns(time_features("datetime_local")) if spec.time else rows
 
 
+def latest_features(rows: DataFrame, keys: Sequence[str], spec: FeatureSpec) -> DataFrame:
+    """`with_features` for only the latest row of each group, in a single aggregation.
+
+    `rows` needs the derived weather columns, ``timezone``, and ``age``: 0 for a group's latest row,
+    1 for the one before, and so on.
+    """
+
+    def at(column: str, age: int) -> str:
+        return f"max({column}) FILTER (WHERE age = {age})"
+
+    def rolled(function: str, column: str, length: int) -> str:
+        recent = f"({column}) FILTER (WHERE age < {length})"
+        return f"IF(count{recent} = {length}, {function}{recent}, NULL)"
+
+    values = {name: at(name, 0) for name in ("datetime", *SIGNALS, *spec.weather)}
+    for columns, lags in ((SIGNALS, SIGNAL_LAGS), (spec.weather, WEATHER_LAGS)):
+        values |= zip(lag_names(columns, lags), starmap(at, product(columns, lags)))
+    for column, length in product(ROLLED_SIGNALS, ROLLING_LENGTHS):
+        values[rolling_name(column, "mean", length)] = rolled("avg", column, length)
+        values[rolling_name(column, "std", length)] = rolled("stddev_samp", column, length)
+    latest = (
+        rows.where(f"age <= {HISTORY_ROWS}")
+        .groupBy(*keys, "timezone")
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in values.items()))
+        .withColumn("datetime_local", local_time("datetime", "timezone"))
+    )
+    return latest.withColumns(time_features("datetime_local"))
+
+
 def feature_table(
     hourly: DataFrame,
     locations: DataFrame,
@@ -164,10 +197,10 @@ def feature_table(
     return rows.select(*HOUR_KEY, "row_id", *map(target_name, horizons), *carry, spec.vector())
 
 
-def complete_hours(
+def usable_targets(
     hourly: DataFrame, spec: FeatureSpec = FeatureSpec(), horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """The rows of `feature_table`, with ``us_aqi`` in place of the features.
+    """Each hour's ``row_id``, ``us_aqi`` and targets; the targets are null if it lacks a feature.
 
     Whether a feature exists follows from which inputs do. Jobs that need no feature values
     therefore shuffle four flags per hour instead of computing 145 columns.
@@ -176,14 +209,17 @@ def complete_hours(
     def present(columns: Sequence[str]) -> str:
         return " AND ".join(["true", *(f"{column} IS NOT NULL" for column in columns)])
 
-    derives_change = "pressure_diff" in spec.weather and "pressure_diff" not in hourly.columns
+    derived = set(spec.weather) - set(hourly.columns)
+    # A derived rain flag exists even where the amount of rain does not.
+    nullable = (name for name in spec.weather if name not in derived & {"is_raining"})
+    weather = FeatureSpec(tuple(nullable)).weather_inputs(hourly.columns)
     flags = spec.inputs(hourly).selectExpr(
         *HOUR_KEY,
         "us_aqi",
         f"{present(SIGNALS)} AS has_signals",
         f"{present(ROLLED_SIGNALS)} AS has_rolled",
-        f"{present(spec.weather_inputs(hourly.columns))} AS has_weather",
-        f"{present(['pressure_msl'] if derives_change else [])} AS has_pressure",
+        f"{present(weather)} AS has_weather",
+        f"{present(['pressure_msl'] if 'pressure_diff' in derived else [])} AS has_pressure",
     )
     segments = cut_into_segments(flags, before=HISTORY_ROWS, after=max(horizons))
     timeline = segments.timeline
@@ -196,7 +232,8 @@ def complete_hours(
     ]
     rows = with_targets(segments.rows, timeline, horizons)
     rows = segments.trim(rows.withColumn("complete", F.expr(" AND ".join(conditions))))
-    return rows.where("complete").select(*HOUR_KEY, "row_id", *map(target_name, horizons), "us_aqi")
+    targets = (f"IF(complete, {name}, NULL) AS {name}" for name in map(target_name, horizons))
+    return rows.selectExpr(*HOUR_KEY, "segment", "row_id", "us_aqi", *targets)
 
 
 def lag_bank(hours: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ class Timeline:
     keys: Sequence[str]
     time: str = "datetime"
 
+    def reversed(self) -> Timeline:
+        return Timeline(self.keys, f"{self.time} DESC")
+
     def lag(self, value: str, rows: int) -> str:
         return f"lag({value}, {rows}) {self.over()}" if rows else value
 
@@ -89,9 +92,10 @@ def cut_into_segments(
 ) -> Segments:
     """Prepare `rows`, unique by `keys` and ``datetime``, for windows of the given reach.
 
-    One Spark job over the key columns runs at once, to find the long series. With `ordered`,
+    `rows` is materialized and indexed at once, so select only the columns needed. With `ordered`,
     partitions are ranges of keys and time, so the result can be written in order as it lies.
     """
+    rows = materialize(rows)
     size = segment_size(rows.sparkSession)
     timeline = Timeline([*keys, "segment"])
     weekly = rows.withColumn("_week", week_number("datetime"))

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.features import target_name
-from hazeline.operators.segments import number_rows
-from hazeline.schemas import HORIZON_KEY, HORIZONS
+from hazeline.operators.segments import Timeline
+from hazeline.schemas import HORIZONS, HOUR_KEY
+from hazeline.workspace import lookup_table, materialize
 
 SPLIT_SIZES = ("train_rows", "validation_rows", "test_rows")
 _SPLITTABLE = " AND ".join(f"{size} > 0" for size in SPLIT_SIZES)
@@ -41,51 +43,60 @@ class SplitRatios:
         return {name: F.expr(size) for name, size in zip(SPLIT_SIZES, sizes)}
 
 
+class Split(NamedTuple):
+    """The result of `chronological_split`: its `rows`, and the `split_sizes` of all locations."""
+
+    rows: DataFrame
+    sizes: DataFrame
+
+
 def chronological_split(
     hours: DataFrame, horizons: Sequence[int] = HORIZONS, ratios: SplitRatios = SplitRatios()
-) -> DataFrame:
+) -> Split:
     """One row per horizon and hour that has its target, labelled with its period in ``split``.
 
-    `hours` is the result of `complete_hours`; it is read twice, so materialize it first. Rows
-    also get ``y_true``, the `SPLIT_SIZES`, and their ``position`` among the examples of their
-    location and horizon. A location and horizon that would have an empty period is left out.
+    `hours` is the result of `usable_targets`. Rows also get ``y_true``, the `SPLIT_SIZES`, and
+    their ``position`` among the examples of their location and horizon. A location and horizon
+    that would have an empty period is left out.
+
+    Examples are counted within the segments that `hours` already lies in, and a table with one row
+    per segment adds those of the earlier segments.
     """
-    targets = ", ".join(f"{horizon}, {target_name(horizon)}" for horizon in horizons)
-    examples = hours.selectExpr(
-        "location_id",
-        "datetime",
-        "us_aqi",
-        "row_id AS hour_id",
-        f"stack({len(horizons)}, {targets}) AS (horizon, y_true)",
-    ).where("y_true IS NOT NULL")
+    segment_key = ["location_id", "segment"]
+    within, across = Timeline(segment_key), Timeline(["location_id"], "segment")
+    counts = {horizon: f"count({target_name(horizon)})" for horizon in horizons}
+    hours = materialize(
+        hours.selectExpr("*", *(f"{within.running(n)} AS seen_{h}" for h, n in counts.items()))
+    )
+    offsets = hours.groupBy(*segment_key).agg(
+        *(F.expr(f"{across.running(f'sum({n})')} - {n} AS earlier_{h}") for h, n in counts.items()),
+        *(F.expr(f"{across.overall(f'sum({n})')} AS total_{h}") for h, n in counts.items()),
+    )
+    by_horizon = (f"{h}, {target_name(h)}, earlier_{h} + seen_{h} - 1, total_{h}" for h in horizons)
+    stacked = f"stack({len(horizons)}, {', '.join(by_horizon)}) AS (horizon, y_true, position, total)"
     period = """CASE WHEN position < train_rows THEN 'train'
                      WHEN position < train_rows + validation_rows THEN 'validation'
                      ELSE 'test' END"""
-    return (
-        number_rows(examples, HORIZON_KEY)
-        .withColumnRenamed("row_id", "position")
-        .withColumnRenamed("hour_id", "row_id")
-        .withColumns(ratios.sizes("series_rows"))
-        .where(_SPLITTABLE)
+    rows = (
+        hours.join(lookup_table(offsets), segment_key)
+        .selectExpr(*HOUR_KEY, "row_id", "us_aqi", stacked)
+        .withColumns(ratios.sizes("total"))
+        .where(f"y_true IS NOT NULL AND {_SPLITTABLE}")
         .withColumn("split", F.expr(period))
-        .drop("segment", "series_rows")
+        .drop("total")
     )
+    return Split(rows, split_sizes(hours, horizons, ratios))
 
 
 def split_sizes(
-    hourly: DataFrame,
-    hours: DataFrame,
-    horizons: Sequence[int] = HORIZONS,
-    ratios: SplitRatios = SplitRatios(),
+    hours: DataFrame, horizons: Sequence[int] = HORIZONS, ratios: SplitRatios = SplitRatios()
 ) -> DataFrame:
-    """For every location of `hourly` and each horizon: how its complete `hours` would be split.
+    """For every location of `usable_targets` and each horizon: how its examples would be split.
 
     Rows where ``splittable`` is false are those that `chronological_split` leaves out.
     """
-    counts = (
-        hours.unionByName(hourly.select("location_id"), allowMissingColumns=True)
-        .groupBy("location_id")
-        .agg(*(F.count(target_name(horizon)).alias(f"rows_{horizon}") for horizon in horizons))
+    counts = hours.groupBy("location_id").agg(
+        *(F.count(target_name(horizon)).alias(f"rows_{horizon}") for horizon in horizons)
     )
     by_horizon = ", ".join(f"{horizon}, rows_{horizon}" for horizon in horizons)
     stacked = f"stack({len(horizons)}, {by_horizon}) AS (horizon, frame_rows)"

@@ -53,31 +53,29 @@ def feature_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The period of every training row, per horizon. Locations too short to split are reported."""
-    hourly = Tables(spark, sf_dir).paired_hours()
-    hours = materialize(features.complete_hours(hourly))
-    report_unsplittable(split.split_sizes(hourly, hours), RunStore.fresh(spark))
-    rows = split.chronological_split(hours)
+    hours = features.usable_targets(Tables(spark, sf_dir).paired_hours())
+    rows, sizes = split.chronological_split(hours)
+    report_unsplittable(sizes, RunStore.fresh(spark))
     return rows.select(*HORIZON_KEY, "datetime", "row_id", "y_true", "split")
 
 
 def run_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a training run would use per location and horizon, as read back from its JSON."""
-    hourly = Tables(spark, sf_dir).paired_hours()
-    sizes = split.split_sizes(hourly, features.complete_hours(hourly))
+    sizes = split.split_sizes(features.usable_targets(Tables(spark, sf_dir).paired_hours()))
     return record_run(sizes, TrainingSettings(), RunStore.fresh(spark))
 
 
 def recent_training_rows(spark: SparkSession, sf_dir: str, limit: int = 200) -> DataFrame:
     """The rows that a model fits on if it is limited to each location's `limit` latest ones."""
-    hours = materialize(features.complete_hours(Tables(spark, sf_dir).paired_hours()))
-    rows = split.fitting_rows(split.chronological_split(hours), limit)
+    hours = features.usable_targets(Tables(spark, sf_dir).paired_hours())
+    rows = split.fitting_rows(split.chronological_split(hours).rows, limit)
     return rows.select(*HORIZON_KEY, "stage", "datetime", "recency", "y_true")
 
 
 def standardize_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The signals as z-scores, by scalers fitted on each location's first four fifths and kept."""
     complete = Tables(spark, sf_dir).hours(AIR).select(*HOUR_KEY, *SIGNALS).dropna()
-    hours = materialize(scaling.mark_fitting_rows(materialize(complete)))
+    hours = materialize(scaling.mark_fitting_rows(complete))
     fitted = scaling.fit_scalers(hours.where("is_fit"), ["location_id"], SIGNALS)
     scalers = save_parquet(fitted, fresh_path(spark, "scalers"))
     return scaling.standardize(hours, scalers, ["location_id"], SIGNALS).select(

@@ -19,14 +19,16 @@ from hazeline.functions.times import RAW_CSV_TIME, ZONED_TIME, parse_time
 from hazeline.operators.ranking import first_per_group
 from hazeline.schemas import HOUR_KEY, SIGNALS, WEATHER_COLUMNS, Feed
 from hazeline.sources.files import Folder
+from hazeline.workspace import spread
 
 FILES_SCHEMA = "location_id bigint, file_name string, content string"
 TRAINING_FOLDER = "training"
 REQUIRED_FOR_TRAINING = ("datetime", *SIGNALS)
 
 _LINE_END = r"\r?\n"
-# A file that `lay_out` wrote lies in a folder of its own, which carries its URL-encoded name.
-_FILE_PATH = r".*/location_id=(-?\d+)/(?:name=_([^/]*)/)?([^/]+)$"
+# A file that `lay_out` wrote lies in a folder of its own, which carries its URL-encoded name
+# after an underscore.
+_FILE_PATH = r".*/location_id=(-?\d+)/(?:name=(_[^/]*)/)?([^/]+)$"
 
 
 class ParsedFiles(NamedTuple):
@@ -38,11 +40,9 @@ class ParsedFiles(NamedTuple):
 
 def lay_out(files: DataFrame, path: str) -> None:
     """Write rows of `FILES_SCHEMA` out as the files of a new folder."""
-    # The cost is per file rather than per byte, so the number of tasks is kept from shrinking.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = ["location_id", "name"]
     named = files.withColumn("name", F.concat(F.lit("_"), F.url_encode("file_name")))
-    named.select(*place, "content").repartition(tasks, *place).write.partitionBy(*place).text(path)
+    spread(named.select(*place, "content"), *place).write.partitionBy(*place).text(path)
 
 
 def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> DataFrame:
@@ -61,7 +61,7 @@ def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> D
         F.regexp_extract("_metadata.file_path", _FILE_PATH, group) for group in (1, 2, 3)
     )
     file_name = F.when(laid_out == "", unescaped(plain)).otherwise(
-        F.url_decode(unescaped(unescaped(laid_out)))
+        F.url_decode(unescaped(unescaped(F.substr(laid_out, F.lit(2)))))
     )
     return texts.select(
         location.cast("bigint").alias("location_id"),

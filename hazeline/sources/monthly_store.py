@@ -96,7 +96,7 @@ class MonthlyStore:
             return
         staged = OwnFolder(self.folder / "_staged")
         self._sorted_writer(change(self.read(months))).mode("append").parquet(staged.path)
-        for emptied in set(months) - set(_months_in(staged)):
+        for emptied in set(months).intersection(self.months()).difference(_months_in(staged)):
             (staged / "_emptied" / f"{_MONTH}{emptied}").create()
         (staged / "_complete").create()
         self._publish(staged)

@@ -57,6 +57,9 @@ class RunStore:
         document = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings, default=repr)))
         document.write.mode("overwrite").text(f"{self.path}/settings")
 
+    def settings(self) -> dict:
+        return json.loads(self.spark.read.text(f"{self.path}/settings").first().value)
+
     def save_splits(self, records: DataFrame) -> DataFrame:
         return save_json(records, f"{self.path}/splits")
 

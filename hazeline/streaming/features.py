@@ -84,7 +84,7 @@ class Pm25Features:
         nearby = materialize(_months_in_reach(self._index.read(), arrived))
         # A row is new if the store holds this very fetch of it; that stays true in a replay.
         fetches = arrived.selectExpr(*HOUR_KEY, "fetched_at", "true AS is_new").hint("merge")
-        rows = materialize(
+        rows = (
             self._readings.read(months_of(nearby))
             .join(nearby, _MONTH_KEY)
             .join(fetches, [*HOUR_KEY, "fetched_at"], "left")

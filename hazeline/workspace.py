@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.hazeline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
+_MATERIALIZED: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -40,9 +43,15 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once and keep them in the shared folder, safe from executor loss.
+
+    A result of this function is returned as it is.
+    """
+    if rows not in _MATERIALIZED:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _MATERIALIZED.add(rows)
+    return rows
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
@@ -50,6 +59,17 @@ def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Materialize narrow rows for joins: by broadcast if their count allows, else by merging."""
+    table = materialize(table)
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, table.count()) else "merge")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for work that costs more than its bytes suggest, so Spark keeps all tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that one's tail overlaps another's start."""
     tasks = [inheritable_thread_target(spark)(task) for task in tasks]
