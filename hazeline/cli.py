@@ -17,13 +17,14 @@ from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import arima, varma
 from hazeline.operators.diagnostics import SCATTER_ROWS, ZOOM_ROWS
 from hazeline.operators.features import FeatureSpec
-from hazeline.operators.periods import WEATHER_CHUNK_DAYS
+from hazeline.operators.periods import LOOKBACK_DAYS, WEATHER_CHUNK_DAYS
+from hazeline.operators.readings import paired_readings
 from hazeline.operators.scores import BASELINE, TIE_ORDER
 from hazeline.operators.split import SplitRatios
 from hazeline.plans import datasets, diagnostics, ingest, serving, training
 from hazeline.schemas import AIR, FEEDS, HORIZONS, RESPONSES_SCHEMA, WEATHER, Feed
 from hazeline.sources.exchange import save_json
-from hazeline.sources.feeds import fetched_responses, saved_responses
+from hazeline.sources.feeds import Supplier, fetched_responses, saved_responses
 from hazeline.sources.run_store import RunStore
 from hazeline.sources.tables import Tables
 from hazeline.streaming.arrivals import arrivals
@@ -57,16 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Fetch both feeds and add the new hours to the monthly stores."""
     tables = Tables(spark, options.tables)
-    period = (options.start_date, options.end_date, options.lookback_days)
-    if options.queued:
-        requests = tables["ingest_requests"]
-    else:
-        requests = ingest.requests_for(tables["locations"], *period)
-    if options.fetch:
-        supplier = fetched_responses(options.fetch, tables["locations"], options.connections)
-    else:
-        supplier = saved_responses(tables["feed_responses"])
-    report = ingest.run_ingest(requests, supplier, options.store, chunk_days=options.chunk_days)
+    supplier = _fetching(tables, options) or saved_responses(tables["feed_responses"])
+    requests = _requests(tables, options)
+    days = (options.lookback_days, options.chunk_days)
+    report = ingest.run_ingest(requests, supplier, options.store, *days)
     report.requests.groupBy("status").count().show()
     report.months_written.orderBy("feed", "month_tag").show()
 
@@ -74,8 +69,12 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Overwrite the months that dated requests touch, and rebuild the dataset."""
     tables = Tables(spark, options.tables)
-    readings = map(tables.readings, FEEDS)
-    datasets.run_backfill(tables["ingest_requests"], *readings, options.store, options.output)
+    requests = _requests(tables, options).where("start_date <= end_date")
+    if supplier := _fetching(tables, options):
+        readings = ingest.fetch_readings(requests, supplier)
+    else:
+        readings = [tables.readings(feed) for feed in FEEDS]
+    datasets.run_backfill(requests, *readings, options.store, options.output)
 
 
 def _dataset(spark: SparkSession, options: Namespace) -> None:
@@ -96,7 +95,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     elif options.dataset:
         hourly = datasets.read_dataset(spark, f"{options.dataset}/train_ready")
     else:
-        hourly = tables.paired_hours()
+        hourly = paired_readings(*_readings(spark, options))
     weather = FeatureSpec.available_in(hourly).weather
     inputs = weather if options.varma_weather else ()
     families = (arima(*options.arima_max), varma(*options.varma_max, inputs))
@@ -125,15 +124,17 @@ def _diagnose(spark: SparkSession, options: Namespace) -> None:
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """Answer the forecast requests with one JSON document each."""
     tables = Tables(spark, options.tables)
-    inputs = (tables["forecast_requests"], *map(tables.readings, FEEDS), tables["locations"])
-    answers = serving.run_serving(*inputs, _catalog(spark, options), options.output)
-    serving.publish_documents(answers, tables["locations"], tables["aqi_categories"], options.output)
+    requests, locations = tables["forecast_requests"], tables["locations"]
+    readings, catalog = _readings(spark, options), _catalog(spark, options)
+    answers = serving.run_serving(requests, *readings, locations, catalog, options.output)
+    serving.publish_documents(answers, locations, tables["aqi_categories"], options.output)
 
 
 def _forecast(spark: SparkSession, options: Namespace) -> None:
     """Forecast each location's latest complete hour with its winners, of any family."""
-    tables, store = Tables(spark, options.tables), RunStore(spark, options.run)
-    forecasts = serving.forecast_with_winners(store, tables.paired_hours(), tables["locations"])
+    hourly = paired_readings(*_readings(spark, options))
+    locations = Tables(spark, options.tables)["locations"]
+    forecasts = serving.forecast_with_winners(RunStore(spark, options.run), hourly, locations)
     save_json(forecasts, f"{options.output}/forecasts")
 
 
@@ -161,6 +162,24 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     query.awaitTermination()
 
 
+def _requests(tables: Tables, options: Namespace) -> DataFrame:
+    if options.queued:
+        return tables["ingest_requests"]
+    return ingest.requests_for(tables["locations"], options.start_date, options.end_date)
+
+
+def _fetching(tables: Tables, options: Namespace) -> Supplier | None:
+    if options.fetch is None:
+        return None
+    return fetched_responses(options.fetch, tables["locations"], options.connections)
+
+
+def _readings(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    if options.store:
+        return datasets.stored_readings(spark, options.store)
+    return [Tables(spark, options.tables).readings(feed) for feed in FEEDS]
+
+
 def _catalog(spark: SparkSession, options: Namespace) -> serving.ModelCatalog:
     if options.run:
         return serving.ModelCatalog.load(RunStore(spark, options.run))
@@ -172,30 +191,30 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("hazeline", description="Hourly air-quality jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(job: Callable[[SparkSession, Namespace], None], *paths: str) -> ArgumentParser:
+    def command(job: Callable, *required: str, optional: Sequence[str] = ()) -> ArgumentParser:
         sub = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
-        for path in paths:
-            sub.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        for path in (*required, *optional):
+            sub.add_argument(f"--{path}", required=path in required, help=_PATHS[path])
         return sub
 
-    option = command(_ingest, "tables", "store").add_argument
-    option("--start-date", type=date.fromisoformat, help="first day, for every location")
-    option("--end-date", type=date.fromisoformat, help="last day, inclusive")
-    option("--lookback-days", type=int, help="without dates: days before today (default 2)")
-    option("--queued", action="store_true", help="run the table ingest_requests instead")
-    option("--fetch", type=pkgutil.resolve_name, help="module:function; else saved responses")
-    option("--connections", type=int, default=8, help="calls made at the same time")
-    option("--chunk-days", type=int, default=WEATHER_CHUNK_DAYS, help="days per weather call")
-
-    command(_backfill, "tables", "store", "output")
+    ingesting = command(_ingest, "tables", "store")
+    ingesting.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="if no dates")
+    ingesting.add_argument("--chunk-days", type=int, default=WEATHER_CHUNK_DAYS, help="per call")
+    for fetching in (ingesting, command(_backfill, "tables", "store", "output")):
+        option = fetching.add_argument
+        option("--start-date", type=date.fromisoformat, help="first day, for every location")
+        option("--end-date", type=date.fromisoformat, help="last day, inclusive")
+        option("--queued", action="store_true", help="run the table ingest_requests instead")
+        option("--fetch", type=pkgutil.resolve_name, help="module:function that calls the feeds")
+        option("--connections", type=int, default=8, help="calls made at the same time")
 
     option = command(_dataset, "output").add_mutually_exclusive_group(required=True).add_argument
     option("--tables", help="from the fetched rows in this folder of tables")
     option("--store", help="from the monthly stores under this root")
     option("--raw-csv", help="from one folder of monthly CSV files per feed under this path")
 
-    option = command(_train, "tables", "run").add_argument
+    option = command(_train, "tables", "run", optional=["store"]).add_argument
     usual = [BASELINE, *TIE_ORDER]
     option("--dataset", help="train on the train-ready table of this dataset folder")
     option("--histories", help="train on this folder of CSV histories")
@@ -214,12 +233,10 @@ def _parser() -> ArgumentParser:
     option("--zoom-rows", type=int, default=ZOOM_ROWS)
     option("--scatter-rows", type=int, default=SCATTER_ROWS)
 
-    command(_serve, "tables", "output").add_argument("--run", help="use this run's models")
-    command(_forecast, "tables", "run", "output")
+    command(_serve, "tables", "output", optional=["store", "run"])
+    command(_forecast, "tables", "run", "output", optional=["store"])
 
-    option = command(_stream, "inbox", "store").add_argument
+    option = command(_stream, "inbox", "store", optional=["tables", "run"]).add_argument
     option("kind", choices=["responses", "polls", "pairs", "features", "forecasts"])
     option("--every", help='keep running at this interval, such as "5 minutes"')
-    option("--tables", default=".", help="for forecasts: folder with locations and models")
-    option("--run", help="for forecasts: use this run's models")
     return parser

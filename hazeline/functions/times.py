@@ -46,6 +46,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
+def hour_number(time: Column | str) -> Column:
+    """Whole hours since 1970."""
+    return F.unix_date(as_column(time).cast("date")) * 24 + F.hour(time)
+
+
 def week_number(time: Column | str) -> Column:
     """Whole weeks since 1970: a coarse key that spreads one location's history over tasks."""
     return F.floor(F.unix_date(as_column(time).cast("date")) / 7)

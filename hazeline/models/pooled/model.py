@@ -128,7 +128,7 @@ class PooledModel:
             "feature_scale": self.scale,
             "intercept": formula.intercept,
             "terms": [{"coef": c, "hinges": [*map(named, term)]} for c, term in formula.terms],
-            "layers": [{"weights": list(weights), "bias": bias} for weights, bias in formula.layers],
+            "layers": [{"weights": list(w), "bias": bias} for w, bias in formula.layers],
             "gamma": formula.gamma,
             "support_vectors": list(formula.support_vectors),
             "dual_coef": formula.dual_coef,

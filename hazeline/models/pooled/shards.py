@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 19 MB of features per shard.
-SHARD_ROWS = 16_384
-_SHARDS_PER_TASK = 8
+# A shard is what one task holds. It is stored as a few pages, each about 19 MB of features.
+# Longer shards let a network take more steps in a row, so data is spread no wider than needed.
+PAGE_ROWS = 16_384
+_PAGES_PER_SHARD = 8
+_MIN_SHARDS = 8
 _SLICE_ROWS = 2048
 # The most partial sums that meet in one place.
 _FAN_IN = 16
@@ -59,9 +62,8 @@ class RowSet:
     After `standardized`, kernels see z-scores, and `count`, `features` and `labels` are known.
     """
 
-    shards: DataFrame
+    pages: DataFrame
     shard_count: int
-    tasks: int
     target: str
     count: int | None = None
     features: Scaler | None = None
@@ -75,7 +77,7 @@ class RowSet:
         The parts are slices that fit the processor's cache, unless `whole_shards` is set. Results
         are combined in a tree, so no process receives more than `_FAN_IN` of them.
         """
-        scaler = self.features
+        scaler, shard_count = self.features, self.shard_count
 
         def merged(results: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
             results = iter(results)
@@ -83,18 +85,18 @@ class RowSet:
                 yield pa.record_batch({"sums": [pickle.dumps(reduce(merge, results, first))]})
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in batches for part in _unpack(batch, scaler, whole_shards))
-            return merged(map(kernel, parts))
+            parts = (part for batch in batches for part in _slices(batch, scaler, shard_count))
+            return merged(map(kernel, _joined(parts) if whole_shards else parts))
 
         def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return merged(pickle.loads(sums.as_py()) for batch in batches for sums in batch["sums"])
 
-        columns = self.shards.selectExpr("shard", "features", self.target, "day")
-        results, tasks = columns.mapInArrow(apply, "sums binary"), self.tasks
+        columns = self.pages.selectExpr("page", "features", self.target, "day")
+        results, tasks = columns.mapInArrow(apply, "sums binary"), shard_count
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
-            routed = results.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-            results = routed.mapInArrow(combine, "sums binary")
+            numbered = results.withColumn("task", F.spark_partition_id())
+            results = numbered.repartitionById(tasks, "task").mapInArrow(combine, "sums binary")
         return reduce(merge, (pickle.loads(sums.as_py()) for sums in results.toArrow()["sums"]))
 
     def standardized(self) -> RowSet:
@@ -123,47 +125,52 @@ def sharded(rows: DataFrame, targets: Sequence[str], count: int) -> Iterator[dic
     A row's shard and its place there follow from a hash of its location and hour. So fits are
     repeatable on any cluster, and a shard that is lost with its executor is rebuilt as it was.
     """
-    shard_count = max(math.ceil(count / SHARD_ROWS), 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shard_count, max(2 * cores, math.ceil(shard_count / _SHARDS_PER_TASK)))
-    packed_columns = ["features", "day", *targets]
+    needed = max(math.ceil(count / PAGE_ROWS), 1)
+    shard_count = min(needed, max(_MIN_SHARDS, math.ceil(needed / _PAGES_PER_SHARD)))
+    page_count = shard_count * math.ceil(needed / shard_count)
+    packed = ["features", "day", *targets]
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("lot").combine_chunks()
-        arrays = {name: group[name].chunk(0) for name in packed_columns}
+        arrays = {name: group[name].chunk(0) for name in packed}
         arrays["features"] = arrays["features"].flatten()
-        packed = {name: [a.to_numpy(zero_copy_only=False).tobytes()] for name, a in arrays.items()}
-        return pa.table({"shard": group["shard"][:1], **packed})
+        cells = {name: [a.to_numpy(zero_copy_only=False).tobytes()] for name, a in arrays.items()}
+        return pa.table({"page": group["page"][:1], **cells})
 
-    shards = (
+    pages = (
         rows.selectExpr(
             "features",
             *targets,
             "xxhash64(location_id, datetime) AS lot",
             "xxhash64(location_id, date(datetime)) AS day",
         )
-        .withColumn("shard", F.expr(f"int(pmod(lot, {shard_count}))"))
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack, ", ".join(["shard int", *(f"{c} binary" for c in packed_columns)]))
+        .withColumn("page", F.expr(f"int(pmod(lot, {page_count}))"))
+        .repartitionById(shard_count, "page")
+        .groupBy("page")
+        .applyInArrow(pack, ", ".join(["page int", *(f"{name} binary" for name in packed)]))
         .persist()
     )
     try:
-        shards.count()
-        yield {target: RowSet(shards, shard_count, tasks, target) for target in targets}
+        pages.count()
+        yield {target: RowSet(pages, shard_count, target) for target in targets}
     finally:
-        shards.unpersist()
+        pages.unpersist()
 
 
-def _unpack(batch: pa.RecordBatch, scaler: Scaler | None, whole: bool) -> Iterator[Shard]:
-    for index, features, target, days in zip(*batch.columns):
+def _slices(pages: pa.RecordBatch, scaler: Scaler | None, shard_count: int) -> Iterator[Shard]:
+    for page, features, target, days in zip(*pages.columns):
         y, day = np.frombuffer(target.as_buffer()), np.frombuffer(days.as_buffer(), np.int64)
         matrix = np.frombuffer(features.as_buffer()).reshape(len(y), -1)
-        present, size = np.flatnonzero(~np.isnan(y)), len(y) if whole else _SLICE_ROWS
-        for start in range(0, len(present), size):
-            chosen = present[start : start + size]
+        present = np.flatnonzero(~np.isnan(y))
+        for start in range(0, len(present), _SLICE_ROWS):
+            chosen = present[start : start + _SLICE_ROWS]
             x = matrix.take(chosen, axis=0)
             if scaler is not None:
                 x -= scaler.mean
                 x *= 1 / scaler.scale
-            yield Shard(x, y[chosen], day[chosen], index.as_py())
+            yield Shard(x, y[chosen], day[chosen], page.as_py() % shard_count)
+
+
+def _joined(slices: Iterable[Shard]) -> Iterator[Shard]:
+    for index, parts in groupby(slices, key=lambda part: part.index):
+        yield Shard(*map(np.concatenate, zip(*(part[:3] for part in parts))), index)

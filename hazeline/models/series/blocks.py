@@ -83,7 +83,8 @@ class Block:
         If the row has a length ``n``, the series is taken to end after that many rows.
         """
         values = (row["values"].reshape(-1, len(row["mean"])) - row["mean"]) / row["scale"]
-        own = np.arange(row["own_from"], min(row["own_to"], row.get("n", np.inf) - row["first_row"]))
+        end = min(row["own_to"], row["n"] - row["first_row"]) if "n" in row else row["own_to"]
+        own = np.arange(row["own_from"], end)
         return cls(values[:, :signal_count], values[:, signal_count:], own, row["first_row"])
 
     @property

@@ -63,7 +63,8 @@ def _model_and_block(row: dict) -> tuple[Equations, Block]:
     ar, ma = (np.array([*row[name]]).reshape(1, -1, k, k).swapaxes(2, 3) for name in ("ar", "ma"))
     input_coef = row["input_coef"].reshape(1, k, -1).swapaxes(1, 2)
     d = np.array([row["d"]])
-    return Equations(row["intercept"][None], ar, ma, input_coef, d, d + ar.shape[1]), Block.of(row, k)
+    model = Equations(row["intercept"][None], ar, ma, input_coef, d, start=d + ar.shape[1])
+    return model, Block.of(row, k)
 
 
 def _tail(row: dict) -> Iterator[dict]:

@@ -1,9 +1,9 @@
 """Trailing means and standard deviations at a small, fixed cost per row.
 
 Spark evaluates a sliding frame anew for each row, so a 168-row frame costs 168 updates. Here a
-long window is merged from lagged copies of a shorter one (168 = 7 x 24, 24 = 4 x 6, 6 = 2 x 3)
-with the pairwise formula of Chan, Golub and LeVeque (1979). Unlike differences of running sums
-this loses no precision, and a missing value voids exactly the windows that hold it.
+long window is merged from lagged copies of a shorter one (168 = 7 x 24, 24 = 4 x 6) with the
+pairwise formula of Chan, Golub and LeVeque (1979). Unlike differences of running sums this loses
+no precision, and a missing value voids exactly the windows that hold it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from hazeline.operators.segments import Timeline
 
+# Windows up to this long are taken straight from lagged values, all in one step.
+_DIRECT_ROWS = 6
+
 
 def rolling_name(column: str, statistic: str, length: int) -> str:
     return f"{column}_roll_{statistic}_{length}h"
@@ -38,13 +41,14 @@ def with_rolling_stats(
     if min(lengths) < 2:
         raise ValueError("A rolling window needs at least two rows")
     kept = [*rows.columns, *rolling_names(columns, lengths)]
-    built = [1]
-    for length in sorted(lengths):
-        part = max(shorter for shorter in built if length % shorter == 0)
-        merges = [_Merge(column, part, length) for column in columns]
+    steps: dict[int, list[_Merge]] = {}
+    for length in lengths:
+        divisors = (n for n in lengths if n < length and length % n == 0)
+        part = max(divisors, default=1) if length > _DIRECT_ROWS else 1
+        steps.setdefault(part, []).extend(_Merge(column, part, length) for column in columns)
+    for _, merges in sorted(steps.items()):
         rows = rows.selectExpr("*", *(sql for merge in merges for sql in merge.inputs(timeline)))
         rows = rows.selectExpr("*", *(sql for merge in merges for sql in merge.outputs()))
-        built.append(length)
     return rows.selectExpr(*(f"`{name}`" for name in kept))
 
 

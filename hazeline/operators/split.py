@@ -72,8 +72,10 @@ def chronological_split(
         *(F.expr(f"{across.running(f'sum({n})')} - {n} AS earlier_{h}") for h, n in counts.items()),
         *(F.expr(f"{across.overall(f'sum({n})')} AS total_{h}") for h, n in counts.items()),
     )
-    by_horizon = (f"{h}, {target_name(h)}, earlier_{h} + seen_{h} - 1, total_{h}" for h in horizons)
-    stacked = f"stack({len(horizons)}, {', '.join(by_horizon)}) AS (horizon, y_true, position, total)"
+    stacked = _stack(
+        "horizon, y_true, position, total",
+        [f"{h}, {target_name(h)}, earlier_{h} + seen_{h} - 1, total_{h}" for h in horizons],
+    )
     period = """CASE WHEN position < train_rows THEN 'train'
                      WHEN position < train_rows + validation_rows THEN 'validation'
                      ELSE 'test' END"""
@@ -98,8 +100,7 @@ def split_sizes(
     counts = hours.groupBy("location_id").agg(
         *(F.count(target_name(horizon)).alias(f"rows_{horizon}") for horizon in horizons)
     )
-    by_horizon = ", ".join(f"{horizon}, rows_{horizon}" for horizon in horizons)
-    stacked = f"stack({len(horizons)}, {by_horizon}) AS (horizon, frame_rows)"
+    stacked = _stack("horizon, frame_rows", [f"{horizon}, rows_{horizon}" for horizon in horizons])
     return (
         counts.selectExpr("location_id", stacked)
         .withColumns(ratios.sizes("frame_rows"))
@@ -120,9 +121,13 @@ def in_stage(stage: str, limit: int = 0) -> str:
 
 def fitting_rows(split: DataFrame, limit: int = 0) -> DataFrame:
     """One row per ``stage`` and row that is `in_stage`. ``recency`` is 1 for the latest."""
-    stages = ", ".join(
+    stages = [
         f"'{stage}', IF({in_stage(stage, limit)}, int({recency}), NULL)"
         for stage, recency in _RECENCY.items()
-    )
-    stacked = split.selectExpr("*", f"stack({len(_RECENCY)}, {stages}) AS (stage, recency)")
-    return stacked.where("recency IS NOT NULL")
+    ]
+    return split.selectExpr("*", _stack("stage, recency", stages)).where("recency IS NOT NULL")
+
+
+def _stack(columns: str, rows: Sequence[str]) -> str:
+    """SQL that turns each row into several, each with its own values for the new `columns`."""
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"

@@ -30,8 +30,10 @@ def run_diagnostics(
     """
     spark = scores.sparkSession
     best = materialize(winners(scores) if chosen is None else chosen)
-    usable = usable_predictions(logged).select(*MODEL_KEY, "datetime", "y_true", "y_pred")
-    predictions = with_errors(usable := materialize(usable))
+    # Only the two values are kept; errors and classes are cheaper to derive again than to store.
+    values = [*MODEL_KEY, "datetime", "y_true", "y_pred"]
+    usable = materialize(usable_predictions(logged).select(*values))
+    predictions = with_errors(usable)
     won = with_errors(materialize(diagnostics.winner_predictions(usable, best)))
     tables = {
         "winners_without_predictions": partial(diagnostics.winners_without_predictions, won, best),
@@ -50,7 +52,8 @@ def run_diagnostics(
     writes = [*(partial(write, name) for name in tables), partial(save_worst_errors, won, path)]
     written = dict(zip(tables, concurrently(spark, writes)))
     improvement, boxes = written["baseline_improvement"], written["abs_error_box_stats"]
-    return save_parquet(diagnostics.winner_summary(best, improvement, boxes, won), f"{path}/summary")
+    summary = diagnostics.winner_summary(best, improvement, boxes, won)
+    return save_parquet(summary, f"{path}/summary")
 
 
 def diagnose_run(store: RunStore, path: str, **sizes: int) -> DataFrame:
@@ -63,4 +66,6 @@ def diagnose_run(store: RunStore, path: str, **sizes: int) -> DataFrame:
 
 def save_worst_errors(predictions: DataFrame, path: str) -> DataFrame:
     """Write the largest misses as CSV, for people to look through."""
-    return save_csv(diagnostics.worst_errors(predictions), f"{path}/worst_errors", free_text=True).fillna({"model_name": ""})
+    worst = diagnostics.worst_errors(predictions)
+    written = save_csv(worst, f"{path}/worst_errors", free_text=True)
+    return written.fillna({"model_name": ""})

@@ -72,7 +72,9 @@ def run_training(
 ) -> DataFrame:
     """Train on one row per location and hour, fill `store`, and return the leaderboard."""
     spark = hourly.sparkSession
-    experiment = Experiment.of(hourly, locations, settings.features, settings.horizons, settings.ratios)
+    experiment = Experiment.of(
+        hourly, locations, settings.features, settings.horizons, settings.ratios
+    )
     splits, pooled, *series = concurrently(
         spark,
         [

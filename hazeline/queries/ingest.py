@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from hazeline.operators.periods import date_chunks, month_ranges
 from hazeline.operators.readings import with_local_time
 from hazeline.plans.datasets import load_training_csv, scan_raw_csv
-from hazeline.plans.ingest import merge_readings, read_feed, run_ingest, validate_responses
+from hazeline.plans.ingest import (
+    IngestReport,
+    merge_readings,
+    read_feed,
+    run_ingest,
+    validate_responses,
+)
 from hazeline.schemas import AIR, HOUR_KEY, SIGNALS, WEATHER, WEATHER_COLUMNS
 from hazeline.sources.csv_folders import TRAINING_FOLDER, check_training_files
 from hazeline.sources.feeds import air_rows, saved_responses, weather_rows
@@ -56,9 +62,17 @@ def weather_source_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_feeds_to_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every ingest request on its saved responses, into new stores, and report on each."""
-    tables = Tables(spark, sf_dir)
-    supplier = saved_responses(tables["feed_responses"])
-    return run_ingest(tables["ingest_requests"], supplier, fresh_path(spark, "store")).requests
+    return _ingest(spark, sf_dir).requests
+
+
+def failed_feed_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The calls of the ingest job that got no valid answer, each with its reason."""
+    return _ingest(spark, sf_dir).failed_calls
+
+
+def ingested_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The months that the ingest job wrote in each store, and how many hours it added to them."""
+    return _ingest(spark, sf_dir).months_written
 
 
 def raw_csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,3 +105,9 @@ def training_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_local_time(hourly, tables["locations"]).selectExpr(
         "location_id", "datetime AS datetime_utc", "datetime_local", *SIGNALS, *WEATHER_COLUMNS
     )
+
+
+def _ingest(spark: SparkSession, folder: str) -> IngestReport:
+    tables = Tables(spark, folder)
+    supplier = saved_responses(tables["feed_responses"])
+    return run_ingest(tables["ingest_requests"], supplier, fresh_path(spark, "store"))

@@ -14,11 +14,11 @@ from hazeline.plans.serving import (
     ModelCatalog,
     publish_documents,
     recent_frame,
-    report_unanswered,
     requested_hours,
     run_serving,
 )
 from hazeline.schemas import AIR, HOUR_KEY, MODEL_KEY, WEATHER
+from hazeline.sources.exchange import save_json
 from hazeline.sources.run_store import RunStore
 from hazeline.sources.tables import Tables
 from hazeline.workspace import fresh_path, materialize
@@ -44,8 +44,9 @@ def latest_feature_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     frame = materialize(_recent_frame(tables))
     origins = materialize(live.origin_features(frame).drop("timezone"))
     complete = origins.where("forall(features, value -> value IS NOT NULL)")
-    checked = live.check_requests(tables["forecast_requests"], frame)
-    report_unanswered(checked, complete, fresh_path(spark, "serving"))
+    requests = tables["forecast_requests"]
+    missed = live.unanswered(requests, frame, complete, served=requests)
+    save_json(missed, fresh_path(spark, "unanswered"))
     return complete
 
 
@@ -69,10 +70,16 @@ def live_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def unanswered_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that the serving job could not answer, each with the reason."""
+    return _answers(Tables(spark, sf_dir), fresh_path(spark, "serving")).unanswered
+
+
 def current_conditions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The present air and weather of each request, with its health category."""
     tables = Tables(spark, sf_dir)
-    current = with_category(live.current_conditions(_recent_frame(tables)), tables["aqi_categories"])
+    latest = live.current_conditions(_recent_frame(tables))
+    current = with_category(latest, tables["aqi_categories"])
     category = ("aqi_class", "label", "severity")
     return current.select(*REQUEST_KEY, "datetime", "time_local", *DISPLAY_PLACES, *category)
 
@@ -85,7 +92,7 @@ def recent_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def worst_case_advisory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The advice for the worst air that each request faces, now or in any forecast."""
     tables = Tables(spark, sf_dir)
-    frame, forecasts = _answers(tables, fresh_path(spark, "serving"))
+    frame, forecasts, _ = _answers(tables, fresh_path(spark, "serving"))
     worst = advisories.worst_case(forecasts, live.current_conditions(frame))
     return with_category(worst, tables["aqi_categories"]).select(
         *REQUEST_KEY, "horizon", "aqi", "aqi_class", "label", "color", "severity", "advice"
@@ -94,7 +101,7 @@ def worst_case_advisory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def history_forecast_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each answered request's recent observations and its forecasts on one timeline."""
-    frame, forecasts = _answers(Tables(spark, sf_dir), fresh_path(spark, "serving"))
+    frame, forecasts, _ = _answers(Tables(spark, sf_dir), fresh_path(spark, "serving"))
     return advisories.timeline(forecasts, live.recent_observations(frame))
 
 

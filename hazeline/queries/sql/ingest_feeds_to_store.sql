@@ -1,18 +1,4 @@
-WITH calls AS (
-    SELECT request_id, location_id, month_tag, 'air_quality' AS feed,
-           range_start AS start_date, range_end AS end_date
-    FROM {{request_month_ranges}}
-    UNION ALL
-    SELECT request_id, location_id, month_tag, 'weather', chunk_start, chunk_end
-    FROM {{weather_fetch_chunks}}
-),
-answered AS (
-    SELECT *, min(month_tag) FILTER (verdict IS DISTINCT FROM 'valid')
-              OVER (PARTITION BY request_id) AS failed_month
-    FROM calls
-    LEFT JOIN {{parts/answers}} USING (request_id, location_id, feed, start_date, end_date)
-    LEFT JOIN (SELECT response_id, verdict, times FROM {{parts/judged}}) USING (response_id)
-),
+WITH answered AS {{parts/calls}},
 done AS (SELECT * FROM answered WHERE failed_month IS NULL OR month_tag < failed_month),
 entries AS (
     SELECT *, row_number() OVER (

@@ -1,9 +1,11 @@
 """Folders of CSV files whose headers differ from file to file.
 
-A folder holds one sub-folder per location: ``<folder>/location_id=<id>/<file name>``. Spark's CSV
-reader applies one column order to all files and does not tell line numbers, on which "the first
-line wins" depends. So files are read as text, one location's month or history each, and every
-file's own header maps its cells to the declared columns.
+A folder holds one sub-folder per location: ``<folder>/location_id=<id>/<file name>``. Files outside
+such a sub-folder belong to location 0, so a single city needs none.
+
+Spark's CSV reader applies one column order to all files and does not tell line numbers, on which
+"the first line wins" depends. So files are read as text, one location's month or history each, and
+every file's own header maps its cells to the declared columns.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ REQUIRED_FOR_TRAINING = ("datetime", *SIGNALS)
 _LINE_END = r"\r?\n"
 # A file that `lay_out` wrote lies in a folder of its own, which carries its URL-encoded name
 # after an underscore.
-_FILE_PATH = r".*/location_id=(-?\d+)/(?:name=(_[^/]*)/)?([^/]+)$"
+_FILE_PATH = r"(?:/location_id=(-?\d+))?(?:/name=(_[^/]*))?/([^/]+)$"
 
 
 class ParsedFiles(NamedTuple):
@@ -64,7 +66,7 @@ def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> D
         F.url_decode(unescaped(unescaped(F.substr(laid_out, F.lit(2)))))
     )
     return texts.select(
-        location.cast("bigint").alias("location_id"),
+        F.coalesce(location.try_cast("bigint"), F.lit(0)).alias("location_id"),
         file_name.alias("file_name"),
         F.col("value").alias("content"),
     )

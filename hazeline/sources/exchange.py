@@ -6,9 +6,16 @@ table, so that later steps read the files instead of computing them again.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hazeline.workspace import concurrently
+
+Save = Callable[[DataFrame, str], DataFrame]
+
 # RFC 4180 quoting with nothing trimmed, so that any text survives unchanged.
 _CSV = {
     "header": True,
@@ -25,6 +32,14 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_tables(
+    tables: Mapping[str, DataFrame], folder: str, save: Save = save_parquet
+) -> list[DataFrame]:
+    """Save several tables side by side, each under its name in `folder`."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, (partial(save, rows, f"{folder}/{n}") for n, rows in tables.items()))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, free_text: bool = False
 ) -> DataFrame:

@@ -33,7 +33,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder with a new, unique name. Only such a folder can be removed, and only by its maker."""
+    """A folder with a new, unique name: the only kind that can be removed again."""
 
     def __init__(self, parent: Folder) -> None:
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")

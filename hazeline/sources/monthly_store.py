@@ -109,8 +109,8 @@ class MonthlyStore:
                 self._publish(staged)
 
     def _publish(self, staged: Folder) -> None:
-        writer = self._sorted_writer(self._read(staged, _months_in(staged)))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        writer = self._sorted_writer(self._read(staged, _months_in(staged))).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         nothing = self.read(()).drop("month_tag")
         for month in _months_in(staged / "_emptied"):
             nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{_MONTH}{month}")
@@ -123,7 +123,7 @@ class MonthlyStore:
         return self.spark.read.schema(self.schema).option("basePath", folder.path).parquet(*paths)
 
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Sorting by range splits a large month over many tasks and keeps a small one in one file."""
+        """A global sort splits a large month over many tasks and keeps a small one together."""
         tagged = rows.withColumn("month_tag", month_tag("datetime")).to(self.schema)
         return tagged.orderBy("month_tag", "datetime", "location_id").write.partitionBy("month_tag")
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import PAYLOAD_TIME, parse_time
-from hazeline.schemas import FEEDS, Feed
+from hazeline.operators.ranking import first_per_group
+from hazeline.schemas import FEEDS, HOUR_KEY, Feed
 
 MEASURES = tuple(measure for feed in FEEDS for measure in feed.measures)
 HOURLY_SCHEMA = "struct<time: array<string>, {}>".format(
@@ -73,6 +74,12 @@ def hourly_rows(decoded: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFram
     )
 
 
+def first_hours(decoded: DataFrame, feed: Feed, precedence: Sequence[str]) -> DataFrame:
+    """One row per location and hour: the first entry of the response that leads by `precedence`."""
+    rows = hourly_rows(decoded, feed, ["location_id", *precedence])
+    return first_per_group(rows, HOUR_KEY, [*precedence, "pos"]).drop("pos")
+
+
 def verdict_summary(decoded: DataFrame) -> DataFrame:
     """Each response's verdict and, if it is valid, how many hours it holds and which span."""
     return decoded.selectExpr(

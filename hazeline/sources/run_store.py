@@ -54,7 +54,8 @@ class RunStore:
         return Folder(self.spark, f"{self.path}/{table}").exists()
 
     def save_settings(self, settings: Mapping[str, object]) -> None:
-        document = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings, default=repr)))
+        text = json.dumps(settings, default=repr)
+        document = self.spark.range(1, numPartitions=1).select(F.lit(text))
         document.write.mode("overwrite").text(f"{self.path}/settings")
 
     def settings(self) -> dict:
@@ -83,7 +84,8 @@ class RunStore:
         rows = predictions.to(StructType.fromDDL(PREDICTIONS_SCHEMA))
         layout = ("horizon", "model")
         filed = rows.withColumn("model", F.expr(_MODEL_FOLDER)).hint("rebalance", *layout)
-        filed.write.mode("overwrite").partitionBy(*layout).parquet(f"{self.path}/predictions")
+        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*layout).parquet(f"{self.path}/predictions")
         return self.predictions()
 
     def predictions(self) -> DataFrame:

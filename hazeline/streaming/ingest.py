@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.periods import LOOKBACK_DAYS, is_late
-from hazeline.operators.ranking import first_per_group
 from hazeline.operators.readings import first_readings
-from hazeline.schemas import FEEDS, HOUR_KEY, Feed
+from hazeline.schemas import FEEDS, Feed
 from hazeline.sources.monthly_store import MonthlyStore
-from hazeline.sources.payloads import decode, hourly_rows, invalid_responses
+from hazeline.sources.payloads import decode, first_hours, invalid_responses
 from hazeline.streaming.arrivals import set_aside, start_batches
 from hazeline.workspace import concurrently, materialize
 
@@ -28,8 +27,7 @@ def ingest_responses(responses: DataFrame, root: str, every: str | None = None)
         decoded = materialize(decode(batch.dropDuplicates(["response_id"])))
 
         def insert(feed: Feed) -> None:
-            rows = hourly_rows(decoded, feed, ["location_id", "fetched_at", "response_id"])
-            firsts = first_per_group(rows, HOUR_KEY, ["fetched_at", "response_id", "pos"])
+            firsts = first_hours(decoded, feed, ["fetched_at", "response_id"])
             MonthlyStore.of_feed(spark, root, feed).insert_absent(firsts)
 
         keep = partial(set_aside, invalid_responses(decoded), f"{root}/invalid_responses", batch_id)

@@ -66,8 +66,13 @@ def lookup_table(table: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` for work that costs more than its bytes suggest, so Spark keeps all tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition by `keys` into the session's full number of shuffle partitions.
+
+    Spark merges partitions that are small in bytes. This is for work that costs more than that.
+    """
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hazeline.schemas import AIR_COLUMNS, WEATHER_COLUMNS, Feed
+from hazeline.schemas import AIR_COLUMNS, HOUR_KEY, WEATHER_COLUMNS, Feed
 from tests.odd_tables import HOUR, START
 
 
@@ -20,6 +20,10 @@ def to_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
+def in_order(rows: DataFrame) -> pd.DataFrame:
+    return rows.toPandas().sort_values(HOUR_KEY, ignore_index=True)
+
+
 def series(location: int, **columns: Sequence[float]) -> pd.DataFrame:
     """Consecutive hours of one location."""
     values = pd.DataFrame(columns, dtype=float)
@@ -41,7 +45,8 @@ def learnable_hours(location: int, count: int) -> pd.DataFrame:
     random = np.random.default_rng(location)
     columns = {name: random.normal(20, 3, count) for name in (*AIR_COLUMNS, *WEATHER_COLUMNS)}
     cycle = 30 * np.sin(np.arange(count) * 2 * np.pi / 24)
-    columns["us_aqi"] = 160 + cycle - 3 * np.roll(columns["wind_speed"], 1) + random.normal(0, 1, count)
+    cleared = 3 * np.roll(columns["wind_speed"], 1)
+    columns["us_aqi"] = 160 + cycle - cleared + random.normal(0, 1, count)
     return series(location, **columns)
 
 

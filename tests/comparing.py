@@ -31,7 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     assert len(actual) == len(expected)
     plain = [f.name for f in actual.schema if not pa.types.is_nested(f.type)]
     order = sorted(plain, key=lambda name: pa.types.is_floating(actual[name].type))
-    actual, expected = (t.sort_by([(name, "ascending") for name in order]) for t in (actual, expected))
+    keys = [(name, "ascending") for name in order]
+    actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:
         _assert_same_values(actual[name], expected[name], name, tolerance)
 

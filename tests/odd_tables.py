@@ -18,7 +18,16 @@ HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
 # A history with every kind of gap, and histories that are degenerate in one way each.
 GAPPY, CONSTANT, AIR_ONLY, SINGLE_ROW, NO_SO2, WEEKLY = 1, 2, 3, 4, 5, -7
-AWKWARD_TEXTS = ['a "b", c', "back\\slash\\", '\\"', " padded ", "one\ntwo", "cr\rlf\r\n", "Écart ✓", ""]
+AWKWARD_TEXTS = [
+    'a "b", c',
+    "back\\slash\\",
+    '\\"',
+    " padded ",
+    "one\ntwo",
+    "cr\rlf\r\n",
+    "Écart ✓",
+    "",
+]
 
 
 def write_odd_tables(source: Path, target: Path) -> None:
@@ -61,7 +70,8 @@ def readings(feed: Feed) -> list[dict]:
             row[spare] = None
     for row in gappy[148:452] if feed is AIR else []:
         row["european_aqi"] = None
-    for row, value in zip(gappy[100:], [nan, inf, -inf, -3.0, 50.0, 50.01, 300.0, 612.0, 337.5, -22.5]):
+    extremes = [nan, inf, -inf, -3.0, 50.0, 50.01, 300.0, 612.0, 337.5, -22.5]
+    for row, value in zip(gappy[100:], extremes):
         row.update(dict.fromkeys(feed.measures, value))
     gappy[300]["fetched_at"] += 200 * DAY
     gappy[310]["fetched_at"] += 2 * DAY
@@ -161,8 +171,10 @@ def _feed_responses() -> list[dict]:
         *((100 + n, AIR.name, "regional", day, 200, body) for n, (_, body) in enumerate(BODIES)),
     ]
     rows = [
-        row | {"response_id": n, "location_id": GAPPY, "end_date": row["start_date"], "fetched_at": START}
-        for n, row in enumerate(_rows("request_id feed coverage start_date http_status body", *attempts))
+        dict(row, response_id=n, location_id=GAPPY, end_date=row["start_date"], fetched_at=START)
+        for n, row in enumerate(
+            _rows("request_id feed coverage start_date http_status body", *attempts)
+        )
     ]
     return rows + rows[:5]
 
@@ -171,17 +183,18 @@ def _csv_files() -> list[dict]:
     cells = [" 41.5 ", "1.2e2", "-.5", "+7.", "n/a", "inf", "NaN", "1d", "0x10", "1e999", "1 2", ""]
     numbers = "".join(f"x,{cell},2025-03-09 {hour:02}:00:00\r\n" for hour, cell in enumerate(cells))
     broken = "\n\n1,2\n,3,2025-02-30 00:00:00\n,4,2025-03-09T20:00:00\n,5,2025-03-09 00:00:00,more"
-    stamps = ["2025-03-09T02:00:00Z", "2025-03-09 09:00:00+07:00", "2025-03-09 00:00:00-03:30", "2025-03-09"]
+    stamps = [f"2025-03-09{t}" for t in ("T02:00:00Z", " 09:00:00+07:00", " 00:00:00-03:30", "")]
     history = "so2,co,o3,no2,pm10,pm25,us_aqi,datetime,rain\n" + "\n".join(
         f"1,2,3,4,5,6,{n},{stamp}" for n, stamp in enumerate(stamps)
     )
     names = ["_b.csv.gz", ".hidden", "Z (1)+50%.csv", "é=a:b/c.csv", ""]
+    day = "2025-03-10"
     files = [
         (AIR.name, "a.csv", f"unknown,pm10,datetime\r\n{numbers}{broken}"),
         (AIR.name, "empty.csv", ""),
         (AIR.name, "misnamed.csv", "Datetime,pm10\n2025-03-11 00:00:00,1\n"),
         *(
-            (AIR.name, name, f"datetime,ozone\n2025-03-10 00:00:00,{n}\n2025-03-10 0{n + 1}:00:00\n")
+            (AIR.name, name, f"datetime,ozone\n{day} 00:00:00,{n}\n{day} 0{n + 1}:00:00\n")
             for n, name in enumerate(names)
         ),
         (WEATHER.name, "w.csv", f"unknown,rain,datetime\n{numbers}"),
@@ -204,15 +217,18 @@ def _forecast_requests() -> list[dict]:
 
 
 def _logged_predictions() -> list[dict]:
+    unusable = [(nan, 1), (1, inf), (None, 1)]
     logs = {
-        (GAPPY, 1, "MARS"): [(40, -10), (60, 110), (120, 130), (490, 520), (nan, 1), (1, inf), (None, 1)],
+        (GAPPY, 1, "MARS"): [(40, -10), (60, 110), (120, 130), (490, 520), *unusable],
         (GAPPY, 1, "mars"): [(70, 70)] * 3,
         (GAPPY, 6, "SVMR"): [(70.1, 72)] * 7,
         (GAPPY, 24, "MLP"): [(600, 700)],
         (CONSTANT, 1, "MLP"): [(None, 5)],
         **{(NO_SO2, n, name): [(1, 2), (3, 5)] for n, name in enumerate(AWKWARD_TEXTS)},
     }
-    rows = [(*key, START + n * HOUR, *pair) for key, log in logs.items() for n, pair in enumerate(log)]
+    rows = [
+        (*key, START + n * HOUR, *pair) for key, log in logs.items() for n, pair in enumerate(log)
+    ]
     return _rows("location_id horizon model_name datetime y_true y_pred", *rows, *rows[:3])
 
 

@@ -51,14 +51,14 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def row_sets(table):
-    with shards.sharded(table, ["train", "validation", "refit"], 3 * shards.SHARD_ROWS) as sets:
+    with shards.sharded(table, ["train", "validation", "refit"], 3 * shards.PAGE_ROWS) as sets:
         yield sets["train"].standardized(), sets["validation"], sets["refit"].standardized()
 
 
 def test_sums_over_more_shards_than_may_meet_in_one_place(table):
-    with shards.sharded(table, ["train"], 200 * shards.SHARD_ROWS) as sets:
+    with shards.sharded(table, ["train"], 200 * shards.PAGE_ROWS) as sets:
         rows = sets["train"].standardized()
-    assert rows.tasks > 16 and rows.count == TRAIN
+    assert rows.shard_count > 16 and rows.count == TRAIN
     np.testing.assert_allclose(rows.features.mean, X[:TRAIN].mean(axis=0))
     np.testing.assert_allclose(rows.features.scale, [*X[:TRAIN, :4].std(axis=0), 1])
 
@@ -137,7 +137,8 @@ def test_constant_data_gives_a_constant_model(spark, estimator):
 
 
 def test_grid_search_refit_matches_ridge_by_hand(spark, odd_tables):
-    frame, split = (defined_result(n, odd_tables).to_pandas() for n in ("feature_frame", "chronological_split"))
+    frame = defined_result("feature_frame", odd_tables).to_pandas()
+    split = defined_result("chronological_split", odd_tables).to_pandas()
     found = grid_search_refit(spark, odd_tables).toPandas().set_index(["horizon", "penalty"])
 
     def error(rows, fitted_on, tested_on, penalty):
@@ -147,7 +148,7 @@ def test_grid_search_refit_matches_ridge_by_hand(spark, odd_tables):
 
     assert len(found) == 9
     for horizon, rows in split.merge(frame, on=HOUR_KEY).groupby("horizon"):
-        scores = {penalty: error(rows, ["train"], "validation", penalty) for penalty in (1, 100, 10_000)}
+        scores = {p: error(rows, ["train"], "validation", p) for p in (1, 100, 10_000)}
         best, result = min(scores, key=scores.get), found.loc[horizon]
         assert result.validation_rmse.to_dict() == pytest.approx(scores, rel=1e-8)
         assert list(result.index[result.selected]) == [best]

@@ -16,7 +16,7 @@ from hazeline.plans.training import fit_whole_histories
 from hazeline.queries import models as queries
 from hazeline.schemas import AIR, HORIZONS, HOUR_KEY, SIGNALS
 from hazeline.sources.run_store import RunStore
-from tests.building import learnable_hours, no_locations, series, to_spark
+from tests.building import in_order, learnable_hours, no_locations, series, to_spark
 from tests.comparing import defined_result
 
 
@@ -77,7 +77,8 @@ def test_stored_models_forecast_as_a_plain_loop_does(spark, odd_tables, family):
     found = {tuple(row[:3]): row.y_pred for row in query(spark, odd_tables).collect()}
     stored = pd.read_parquet(f"{odd_tables}/series_models.parquet")
     known, k, expected = histories(odd_tables, family.signals), len(family.signals), {}
-    for model in stored[(stored.model_name == family.name) & stored.location_id.isin(known)].itertuples():
+    applicable = (stored.model_name == family.name) & stored.location_id.isin(known)
+    for model in stored[applicable].itertuples():
         rows = known[model.location_id]
         z = (rows.to_numpy() - model.signal_mean) / model.signal_scale
         w, ar, ma = np.diff(z, model.d, axis=0), matrices(model.ar, k), matrices(model.ma, k)
@@ -92,9 +93,11 @@ def test_stored_models_forecast_as_a_plain_loop_does(spark, odd_tables, family):
 
 
 def test_arima_order_search(spark, odd_tables):
-    found, expected = queries.arima_order_search(spark, odd_tables).toPandas(), fittable(odd_tables, ["us_aqi"])
+    found = queries.arima_order_search(spark, odd_tables).toPandas()
+    expected = fittable(odd_tables, ["us_aqi"])
     assert set(found.location_id) == set(expected) and found.aic.notna().all()
-    formula = found.n * (np.log(2 * np.pi * found.sigma2) + 1) + 2 * (found.p + found.q + 2 - found.d)
+    parameters = found.p + found.q + 2 - found.d
+    formula = found.n * (np.log(2 * np.pi * found.sigma2) + 1) + 2 * parameters
     np.testing.assert_allclose(found.aic, formula)
     for location, fits in found.groupby("location_id"):
         y = expected[location]
@@ -107,9 +110,11 @@ def test_arima_order_search(spark, odd_tables):
 
 
 def test_varma_order_search(spark, odd_tables):
-    found, expected = queries.varma_order_search(spark, odd_tables).toPandas(), fittable(odd_tables, SIGNALS)
+    found = queries.varma_order_search(spark, odd_tables).toPandas()
+    expected = fittable(odd_tables, SIGNALS)
     assert set(found.location_id) == set(expected) and found.aic.notna().all()
-    formula = found.n * (7 * np.log(2 * np.pi) + found.log_det + 7) + 2 * (49 * (found.p + found.q) + 35)
+    parameters = 49 * (found.p + found.q) + 35
+    formula = found.n * (7 * np.log(2 * np.pi) + found.log_det + 7) + 2 * parameters
     np.testing.assert_allclose(found.aic, formula)
     for location, fits in found.groupby("location_id"):
         z = (expected[location] - expected[location].mean(axis=0)) / expected[location].std(axis=0)
@@ -121,7 +126,8 @@ def test_varma_order_search(spark, odd_tables):
 
 
 def test_arima_fit_reports_the_errors_of_its_coefficients(spark, odd_tables):
-    fits, expected = queries.arima_fit(spark, odd_tables).collect(), fittable(odd_tables, ["us_aqi"])
+    fits = queries.arima_fit(spark, odd_tables).collect()
+    expected = fittable(odd_tables, ["us_aqi"])
     assert {fit.location_id: fit.n for fit in fits} == {key: len(y) for key, y in expected.items()}
     ratios = []
     for fit in fits:
@@ -139,7 +145,8 @@ def test_varma_fit_reports_the_errors_of_its_coefficients(spark, odd_tables):
     ratios = []
     for fit in fits:
         y = expected[fit.location_id]
-        np.testing.assert_allclose([fit.signal_mean, fit.signal_scale], [y.mean(axis=0), y.std(axis=0)])
+        np.testing.assert_allclose(fit.signal_mean, y.mean(axis=0))
+        np.testing.assert_allclose(fit.signal_scale, y.std(axis=0))
         z = (y - fit.signal_mean) / fit.signal_scale
         errors = one_step_errors(z, fit.intercept, matrices(fit.ar, 7), matrices(fit.ma, 7))
         assert fit.mse == pytest.approx(np.mean(errors[2:] ** 2), rel=1e-9)
@@ -160,21 +167,25 @@ def test_forecasts_use_future_inputs_and_repeat_the_last(spark):
     hours = learnable_hours(1, 320)
     family = SeriesFamily("VARMA", (Order(1, 0, 1),), ("us_aqi", "pm25"), ("wind_speed", "rain"))
     history, models = fit_one(spark, hours, family)
-    found = rolling_forecasts(history.blocks, models, ["location_id"], F.lit([6])).orderBy("datetime")
+    forecasts = rolling_forecasts(history.blocks, models, ["location_id"], F.lit([6]))
+    found = forecasts.orderBy("datetime").toPandas().y_pred
 
     model = models.first()
     z = (hours[list(family.signals)].to_numpy() - model.signal_mean) / model.signal_scale
     x = (hours[list(family.inputs)].to_numpy() - model.input_mean) / model.input_scale
-    bases = model.intercept + np.pad(x, [(0, 6), (0, 0)], "edge") @ np.reshape(model.input_coef, (2, 2)).T
+    padded = np.pad(x, [(0, 6), (0, 0)], "edge")
+    bases = model.intercept + padded @ np.reshape(model.input_coef, (2, 2)).T
     ar, ma = matrices(model.ar, 2), matrices(model.ma, 2)
     e = one_step_errors(z, bases[:-6], ar, ma)
-    ahead = np.array([path_ahead(z, e, t, bases[t + 1 : t + 7], ar, ma)[-1, 0] for t in range(len(z))])
-    np.testing.assert_allclose(found.toPandas().y_pred, ahead * model.signal_scale[0] + model.signal_mean[0])
+    paths = [path_ahead(z, e, t, bases[t + 1 : t + 7], ar, ma) for t in range(len(z))]
+    ahead = np.array(paths)[:, -1, 0]
+    np.testing.assert_allclose(found, ahead * model.signal_scale[0] + model.signal_mean[0])
 
 
 def test_short_and_constant_histories_are_reported(spark, tmp_path):
-    hours = pd.concat([series(1, us_aqi=range(169)), series(2, us_aqi=[5] * 170), series(3, us_aqi=[None])])
-    assert fit_whole_histories(to_spark(spark, hours), arima(), RunStore(spark, str(tmp_path))).isEmpty()
+    values = {1: range(169), 2: [5] * 170, 3: [None]}
+    hours = to_spark(spark, pd.concat(series(n, us_aqi=aqi) for n, aqi in values.items()))
+    assert fit_whole_histories(hours, arima(), RunStore(spark, str(tmp_path))).isEmpty()
     reasons = dict(spark.read.json(f"{tmp_path}/skipped").select("location_id", "reason").collect())
     assert reasons == {1: "too_short", 2: "constant_signal", 3: "too_short"}
 
@@ -182,12 +193,15 @@ def test_short_and_constant_histories_are_reported(spark, tmp_path):
 @pytest.fixture(scope="module")
 def experiments(spark):
     """The same two locations, once as they are and once with other signals in their last hours."""
-    varying = learnable_hours(1, 500).assign(rain=0.0, surface_pressure=lambda rows: rows.pressure_msl)
+    varying = learnable_hours(1, 500)
+    varying = varying.assign(rain=0.0, surface_pressure=varying.pressure_msl)
     constant = learnable_hours(2, 300).assign(**dict.fromkeys(SIGNALS, 42.0))
     altered = varying.copy()
     altered.loc[470:, list(SIGNALS)] += 50
     return [
-        Experiment.of(to_spark(spark, pd.concat([hours, constant])), no_locations(spark), horizons=[6])
+        Experiment.of(
+            to_spark(spark, pd.concat([hours, constant])), no_locations(spark), horizons=[6]
+        )
         for hours in (varying, altered)
     ]
 
@@ -195,13 +209,14 @@ def experiments(spark):
 @pytest.mark.parametrize("family", [arima(), varma(inputs=WEATHER_FEATURES)], ids=lambda f: f.name)
 def test_backtests_cover_every_test_row_and_never_look_ahead(experiments, family):
     backtests = [backtest_series(experiment, family) for experiment in experiments]
-    found, altered = (b.predictions.toPandas().sort_values(HOUR_KEY, ignore_index=True) for b in backtests)
-    tested = experiments[0].test_rows.toPandas().sort_values(HOUR_KEY, ignore_index=True)
+    found, altered = (in_order(backtest.predictions) for backtest in backtests)
+    tested = in_order(experiments[0].test_rows)
     pd.testing.assert_frame_equal(found[[*HOUR_KEY, "y_true"]], tested[[*HOUR_KEY, "y_true"]])
 
     varying, earlier = found.location_id == 1, tested.row_id < 470
     np.testing.assert_allclose(found.y_pred[earlier], altered.y_pred[earlier])
-    assert (found.y_pred - found.y_true)[varying].abs().mean() < (tested.us_aqi - tested.y_true)[varying].abs().mean()
+    baseline_error = (tested.us_aqi - tested.y_true)[varying].abs().mean()
+    assert (found.y_pred - found.y_true)[varying].abs().mean() < baseline_error
     assert set(found.y_pred[~varying]) == {42}
     orders = dict(backtests[0].models.select("location_id", "order").collect())
     assert orders[1] in family.orders and orders[2] is None

@@ -24,7 +24,8 @@ HOURS = pd.concat([*(learnable_hours(n, 400) for n in range(5)), learnable_hours
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     store = RunStore(spark, str(tmp_path_factory.mktemp("run")))
-    run_training(to_spark(spark, HOURS), no_locations(spark), store, TrainingSettings(horizons=(6,)))
+    settings = TrainingSettings(horizons=(6,))
+    run_training(to_spark(spark, HOURS), no_locations(spark), store, settings)
     return store
 
 
@@ -48,14 +49,15 @@ def test_every_family_beats_the_baseline_and_the_best_one_wins(store):
 
 def test_the_run_records_its_settings_and_what_it_skipped(spark, store):
     assert store.settings()["horizons"] == [6]
-    assert [row.location_id for row in spark.read.json(f"{store.path}/skipped").collect()] == [TOO_SHORT]
+    (skipped,) = spark.read.json(f"{store.path}/skipped").collect()
+    assert skipped.location_id == TOO_SHORT
     scores = store.scores().where("model_name = 'MARS'").first()
     assert "max_terms" in scores.notes
     assert spark.read.parquet(scores.prediction_path).first().model_name == "MARS"
 
 
 def test_stored_winners_of_every_family_reproduce_their_test_predictions(spark, store, monkeypatch):
-    one_each = " OR ".join(f"location_id = {n} AND model_name = '{m}'" for n, m in enumerate(TIE_ORDER))
+    one_each = f"model_name = get(array{TIE_ORDER}, int(location_id))"
     monkeypatch.setattr(store, "winners", lambda: store.scores().where(one_each))
     origin = START + 380 * HOUR
     known = to_spark(spark, HOURS[HOURS.datetime <= origin])
