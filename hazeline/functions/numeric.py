@@ -25,7 +25,9 @@ def finite_columns(*names: str) -> dict[str, Column]:
 
 def parse_number(text: Column) -> Column:
     """Text as a double, or null unless it is a finite decimal number once trimmed."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    # Unlike `finite`, this evaluates the number once. Digits can overflow, but never spell NaN.
+    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def round_for_display(value: Column | str, places: int) -> Column:

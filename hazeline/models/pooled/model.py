@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazeline.models.records import records
+
 MODELS_SCHEMA = (
     "horizon int, model_name string, feature_cols array<string>, "
     "feature_mean array<double>, feature_scale array<double>, intercept double, "
@@ -138,7 +140,7 @@ class PooledModel:
 
     @classmethod
     def from_row(cls, row: dict) -> PooledModel:
-        names = list(row["feature_cols"])
+        names = row["feature_cols"]
 
         def term(hinges: Sequence[dict]) -> Term:
             return tuple(Hinge(names.index(h["feature"]), h["knot"], h["sign"]) for h in hinges)
@@ -146,13 +148,13 @@ class PooledModel:
         formula = Formula(
             row["intercept"],
             [(entry["coef"], term(entry["hinges"])) for entry in row["terms"]],
-            [(np.array([*layer["weights"]]), layer["bias"]) for layer in row["layers"]],
+            [(np.array(layer["weights"]), layer["bias"]) for layer in row["layers"]],
             row["gamma"],
-            np.array([*row["support_vectors"]]),
+            np.array(row["support_vectors"]),
             row["dual_coef"],
         )
         scaler = (row["feature_mean"], row["feature_scale"])
-        notes = (row.get("settings"), list(row.get("candidates", ())))
+        notes = (row.get("settings"), row.get("candidates", ()))
         return cls(row["horizon"], row["model_name"], names, *scaler, formula, *notes)
 
 
@@ -169,4 +171,4 @@ def load_models(table: DataFrame) -> list[PooledModel]:
     rows = table.limit(MAX_MODELS + 1).toArrow()
     if len(rows) > MAX_MODELS:
         raise ValueError(f"Expected at most {MAX_MODELS} pooled models, one per family and horizon")
-    return [PooledModel.from_row(row) for row in rows.to_pandas().to_dict("records")]
+    return [PooledModel.from_row(row) for row in records(rows)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazeline.models.records import records
 from hazeline.operators.segments import cut_into_segments
 from hazeline.schemas import HOUR_KEY
 from hazeline.workspace import spread
@@ -61,10 +63,16 @@ def with_blocks(table: DataFrame, blocks: DataFrame) -> DataFrame:
     return spread(blocks, *BLOCK_KEY).join(table.hint("merge"), BLOCK_KEY)
 
 
-def gather(parts: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Per series, its blocks' small summaries in order, as ``parts``: two for a year of hours."""
-    listed = F.sort_array(F.collect_list(F.struct("segment", *columns)))
-    return spread(parts, *keys).groupBy(*keys).agg(listed.alias("parts"))
+def gather(
+    summaries: DataFrame, keys: Sequence[str], *columns: str, shared: Sequence[str] = ()
+) -> DataFrame:
+    """Per series, the `columns` of its blocks' small summaries, in order, as the array ``parts``.
+
+    A year of hours makes about two parts. `shared` columns are the same in all and are kept once.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("segment", *columns))).alias("parts")
+    once = (F.first(name).alias(name) for name in shared)
+    return spread(summaries, *keys).groupBy(*keys).agg(parts, *once)
 
 
 @dataclass(frozen=True)
@@ -115,15 +123,13 @@ def map_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = batch.to_pandas().to_dict("records")
-            for start in range(0, len(records), _ROWS_PER_BATCH):
-                with np.errstate(all="ignore"):
-                    results = [
-                        {name: row[name] for name in keep} | result
-                        for row in records[start : start + _ROWS_PER_BATCH]
-                        for result in produce(row)
-                    ]
-                yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
+        for some in batched(chain.from_iterable(map(records, batches)), _ROWS_PER_BATCH):
+            with np.errstate(all="ignore"):
+                results = [
+                    {name: row[name] for name in keep} | result
+                    for row in some
+                    for result in produce(row)
+                ]
+            yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -60,7 +60,7 @@ def rolling_forecasts(
 
 def _model_and_block(row: dict) -> tuple[Equations, Block]:
     k = len(row["intercept"])
-    ar, ma = (np.array([*row[name]]).reshape(1, -1, k, k).swapaxes(2, 3) for name in ("ar", "ma"))
+    ar, ma = (np.array(row[name]).reshape(1, -1, k, k).swapaxes(2, 3) for name in ("ar", "ma"))
     input_coef = row["input_coef"].reshape(1, k, -1).swapaxes(1, 2)
     d = np.array([row["d"]])
     model = Equations(row["intercept"][None], ar, ma, input_coef, d, start=d + ar.shape[1])

@@ -10,6 +10,7 @@ from hazeline.operators.quantiles import exact_quantiles
 from hazeline.operators.ranking import top_per_group
 from hazeline.operators.segments import number_rows
 from hazeline.schemas import HORIZON_KEY, MODEL_KEY
+from hazeline.workspace import lookup_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -38,7 +39,7 @@ def winner_series(predictions: DataFrame, winners: DataFrame, zoom: int = ZOOM_R
     """Each winner's predictions, numbered in time order, with its recorded scores."""
     rows = predictions.select(*MODEL_KEY, "datetime", "y_true", "y_pred")
     numbered = number_rows(winner_predictions(rows, winners), HORIZON_KEY)
-    return numbered.join(winners, MODEL_KEY).selectExpr(
+    return numbered.join(lookup_table(winners), MODEL_KEY).selectExpr(
         *MODEL_KEY,
         "datetime",
         "row_id + 1 AS seq",
@@ -84,7 +85,7 @@ def error_box_stats(predictions: DataFrame) -> DataFrame:
     reach = f"{_WHISKER_IQRS}D * (q3 - q1)"
     too_low, too_high = f"abs_error < q1 - {reach}", f"abs_error > q3 + {reach}"
     return (
-        errors.join(boxes, MODEL_KEY)
+        errors.join(lookup_table(boxes), MODEL_KEY)
         .groupBy(*MODEL_KEY, "n", *QUARTILES)
         .agg(
             F.expr(f"least(min(IF({too_low}, NULL, abs_error)), q1) AS whisker_low"),
@@ -105,7 +106,10 @@ def approx_error_quartiles(predictions: DataFrame) -> DataFrame:
 
 
 def residual_histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Each model's signed errors in equal bins from the least to the greatest, with its bias."""
+    """Each model's signed errors in equal bins from the least to the greatest, with its bias.
+
+    Reads `predictions` twice.
+    """
     widening = "IF(min(error) = max(error), 0.5D, 0D)"
     spans = predictions.groupBy(*MODEL_KEY).agg(
         F.expr(f"min(error) - {widening} AS low"),
@@ -116,7 +120,7 @@ def residual_histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
     place = f"coalesce(try_divide((error - low) * {bins}, high - low), {bins} / 2)"
     group = [*MODEL_KEY, "low", "high", "bias"]
     return (
-        predictions.join(spans, MODEL_KEY)
+        predictions.join(lookup_table(spans), MODEL_KEY)
         .groupBy(*group, F.expr(f"int(least(floor({place}), {bins - 1})) AS bin"))
         .count()
         .groupBy(*group)

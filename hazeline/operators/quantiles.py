@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.segments import Timeline
+from hazeline.workspace import lookup_table
 
 # Buckets grow with the value: each is about 6% wider than the one before.
 _BUCKETS_PER_E_FOLD = 16
@@ -44,7 +45,7 @@ def exact_quantiles(
     )
     inside = Timeline([*keys, "bucket"], "value")
     ranked = (
-        values.join(wanted, [*keys, "bucket"])
+        values.join(lookup_table(wanted), [*keys, "bucket"])
         .groupBy(*keys, "bucket", "below", "n", "value")
         .count()
         .withColumn("below", F.expr(f"below + {inside.running('sum(count)')} - count"))

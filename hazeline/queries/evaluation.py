@@ -88,7 +88,8 @@ def approx_error_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each winner's signed errors in 45 equal bins, with its bias."""
-    return diagnostics.residual_histogram(_won(Tables(spark, sf_dir)))
+    errors = _won(Tables(spark, sf_dir)).select(*MODEL_KEY, "error")
+    return diagnostics.residual_histogram(materialize(errors))
 
 
 def confusion_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from hazeline.schemas import AIR, HOUR_KEY, doubles
 from hazeline.sources.monthly_store import MonthlyStore, months_of
 from hazeline.sources.snapshot import Snapshot
 from hazeline.streaming.arrivals import start_batches
-from hazeline.workspace import materialize
+from hazeline.workspace import lookup_table, materialize
 
 _HOUR = "location_id bigint, datetime timestamp_ntz"
 _VALUES = ("pm25", *PM25_HISTORY)
@@ -86,7 +86,7 @@ class Pm25Features:
         fetches = arrived.selectExpr(*HOUR_KEY, "fetched_at", "true AS is_new").hint("merge")
         rows = (
             self._readings.read(months_of(nearby))
-            .join(nearby, _MONTH_KEY)
+            .join(lookup_table(nearby), _MONTH_KEY)
             .join(fetches, [*HOUR_KEY, "fetched_at"], "left")
             .select(*HOUR_KEY, "pm25", "revision", "is_new")
         )

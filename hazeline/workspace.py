@@ -60,7 +60,10 @@ def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
-    """Materialize narrow rows for joins: by broadcast if their count allows, else by merging."""
+    """Materialize narrow rows for joins: by broadcast if their count allows, else by merging.
+
+    Left to itself, Spark goes by compressed file sizes, and may broadcast the larger side.
+    """
     table = materialize(table)
     return table.hint("broadcast" if fits_broadcast(table.sparkSession, table.count()) else "merge")
 

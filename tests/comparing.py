@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.queries.definitions import definition
 
@@ -25,6 +29,24 @@ def defined_result(name: str, folder: str) -> pa.Table:
     return run_sql(definition(name), folder)
 
 
+@contextmanager
+def side_by_side(
+    spark: SparkSession, folder: str, queries: Iterable[Callable[[SparkSession, str], DataFrame]]
+) -> Iterator[Callable[[str], pa.Table]]:
+    """Start `queries` a few at a time, and give a function that waits for one's result by name.
+
+    On small tables a query mostly waits for planning, so overlapping them saves minutes.
+    """
+
+    def run(query: Callable[[SparkSession, str], DataFrame]) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        futures = {query.__name__: pool.submit(run, query) for query in queries}
+        yield lambda name: futures[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-7) -> None:
     """Rows are matched by their plain columns; doubles may differ by `tolerance`."""
     assert sorted(actual.column_names) == sorted(expected.column_names)

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazeline.models.pooled import shards
@@ -13,6 +14,7 @@ from hazeline.models.pooled.ridge import Ridge
 from hazeline.models.pooled.scoring import score
 from hazeline.models.pooled.search import grid_of, search_and_refit
 from hazeline.models.pooled.svr import Svr
+from hazeline.models.records import records
 from hazeline.queries.models import grid_search_refit
 from hazeline.schemas import HOUR_KEY, MissingColumnsError
 from tests.building import series, to_spark
@@ -63,6 +65,16 @@ def test_sums_over_more_shards_than_may_meet_in_one_place(table):
     np.testing.assert_allclose(rows.features.scale, [*X[:TRAIN, :4].std(axis=0), 1])
 
 
+def test_lost_shards_are_rebuilt_as_they_were(table):
+    def fingerprint(shard):
+        return (int((shard.y.argsort() * np.arange(len(shard.y))).sum()) * (shard.index + 1),)
+
+    with shards.sharded(table, ["train"], 20 * shards.PAGE_ROWS) as sets:
+        cached = sets["train"].total(fingerprint, whole_shards=True)
+        sets["train"].pages.unpersist(blocking=True)
+        assert sets["train"].total(fingerprint, whole_shards=True) == cached
+
+
 @pytest.mark.parametrize(
     ("estimator", "bound"),
     [
@@ -88,6 +100,15 @@ def test_a_stored_estimator_predicts_a_bent_surface(spark, row_sets, estimator,
     assert rmse((scored.y_pred - y)[inside]) < bound < rmse(ridge_by_hand(X, Y, 1)(x) - y) / 3
 
 
+def test_empty_nested_arrays_are_read_without_touching_their_offsets():
+    # The JVM sends such an array with no offsets at all; what follows in memory is arbitrary.
+    no_offsets = pa.py_buffer(np.array([7], np.int32)).slice(0, 0)
+    values = pa.array([], pa.float64())
+    inner = pa.Array.from_buffers(pa.list_(values.type), 0, [None, no_offsets], children=[values])
+    table = pa.table({"support_vectors": pa.ListArray.from_arrays([0, 0], inner)})
+    assert list(records(table)) == [{"support_vectors": []}]
+
+
 def test_splines_respect_their_limits(row_sets):
     grid = grid_of(max_terms=[4, 9], max_degree=[1, 2], penalty=[3.0])
     for settings, formula in zip(grid, Mars().fit(row_sets[0], grid)):
