@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 # Longer shards let a network take more steps in a row, so data is spread no wider than needed.
 PAGE_ROWS = 16_384
 _PAGES_PER_SHARD = 8
-_MIN_SHARDS = 8
+# The number of shards grows in steps of this size, to fill whole waves of tasks.
+_SHARD_STEP = 8
 _SLICE_ROWS = 2048
 # The most partial sums that meet in one place.
 _FAN_IN = 16
@@ -36,7 +37,7 @@ def add(left: Sums, right: Sums) -> Sums:
 
 
 class Shard(NamedTuple):
-    """A random share of the rows, in random order. `day` is a hash of location and date."""
+    """A random share of the rows, in random order. `day` counts days since 1970."""
 
     x: np.ndarray
     y: np.ndarray
@@ -126,7 +127,7 @@ def sharded(rows: DataFrame, targets: Sequence[str], count: int) -> Iterator[dic
     repeatable on any cluster, and a shard that is lost with its executor is rebuilt as it was.
     """
     needed = max(math.ceil(count / PAGE_ROWS), 1)
-    shard_count = min(needed, max(_MIN_SHARDS, math.ceil(needed / _PAGES_PER_SHARD)))
+    shard_count = min(needed, _SHARD_STEP * math.ceil(needed / _PAGES_PER_SHARD / _SHARD_STEP))
     page_count = shard_count * math.ceil(needed / shard_count)
     packed = ["features", "day", *targets]
 
@@ -142,7 +143,7 @@ def sharded(rows: DataFrame, targets: Sequence[str], count: int) -> Iterator[dic
             "features",
             *targets,
             "xxhash64(location_id, datetime) AS lot",
-            "xxhash64(location_id, date(datetime)) AS day",
+            "bigint(unix_date(date(datetime))) AS day",
         )
         .withColumn("page", F.expr(f"int(pmod(lot, {page_count}))"))
         .repartitionById(shard_count, "page")
