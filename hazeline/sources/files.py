@@ -31,6 +31,11 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._handle)
 
+    def rename(self, target: Folder) -> None:
+        """Give this file or folder the path of `target`, which must not exist."""
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise OSError(f"Cannot rename {self.path} to {target.path}")
+
 
 class OwnFolder(Folder):
     """A folder with a new, unique name: the only kind that can be removed again."""

@@ -68,14 +68,18 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table.sparkSession, table.count()) else "merge")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` into the session's full number of shuffle partitions.
 
     Spark merges partitions that are small in bytes. This is for work that costs more than that.
     """
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
