@@ -9,8 +9,8 @@ from hazeline.functions.aqi import AQI_CLASSES
 from hazeline.operators.quantiles import exact_quantiles
 from hazeline.operators.ranking import top_per_group
 from hazeline.operators.segments import number_rows
+from hazeline.operators.skew import join_lookup
 from hazeline.schemas import HORIZON_KEY, MODEL_KEY
-from hazeline.workspace import lookup_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -26,7 +26,7 @@ _SKETCH_ACCURACY = 2000
 
 def winner_predictions(predictions: DataFrame, winners: DataFrame) -> DataFrame:
     """The predictions made by the winning models."""
-    return predictions.join(winners.select(*MODEL_KEY), MODEL_KEY, "left_semi")
+    return join_lookup(predictions, winners, MODEL_KEY, "datetime", "left_semi")
 
 
 def winners_without_predictions(predictions: DataFrame, winners: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def winner_series(predictions: DataFrame, winners: DataFrame, zoom: int = ZOOM_R
     """Each winner's predictions, numbered in time order, with its recorded scores."""
     rows = predictions.select(*MODEL_KEY, "datetime", "y_true", "y_pred")
     numbered = number_rows(winner_predictions(rows, winners), HORIZON_KEY)
-    return numbered.join(lookup_table(winners), MODEL_KEY).selectExpr(
+    return join_lookup(numbered, winners, MODEL_KEY, "datetime").selectExpr(
         *MODEL_KEY,
         "datetime",
         "row_id + 1 AS seq",
@@ -80,12 +80,12 @@ def scatter_sample(predictions: DataFrame, size: int = SCATTER_ROWS, seed: int =
 
 def error_box_stats(predictions: DataFrame) -> DataFrame:
     """Exact box-plot statistics of each model's absolute errors. Reads `predictions` thrice."""
-    errors = predictions.select(*MODEL_KEY, "abs_error")
+    errors = predictions.select(*MODEL_KEY, "datetime", "abs_error")
     boxes = exact_quantiles(errors, MODEL_KEY, "abs_error", QUARTILES)
     reach = f"{_WHISKER_IQRS}D * (q3 - q1)"
     too_low, too_high = f"abs_error < q1 - {reach}", f"abs_error > q3 + {reach}"
     return (
-        errors.join(lookup_table(boxes), MODEL_KEY)
+        join_lookup(errors, boxes, MODEL_KEY, "datetime")
         .groupBy(*MODEL_KEY, "n", *QUARTILES)
         .agg(
             F.expr(f"least(min(IF({too_low}, NULL, abs_error)), q1) AS whisker_low"),
@@ -120,7 +120,7 @@ def residual_histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
     place = f"coalesce(try_divide((error - low) * {bins}, high - low), {bins} / 2)"
     group = [*MODEL_KEY, "low", "high", "bias"]
     return (
-        predictions.join(lookup_table(spans), MODEL_KEY)
+        join_lookup(predictions, spans, MODEL_KEY, "datetime")
         .groupBy(*group, F.expr(f"int(least(floor({place}), {bins - 1})) AS bin"))
         .count()
         .groupBy(*group)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.segments import Timeline
-from hazeline.workspace import lookup_table
+from hazeline.operators.skew import join_lookup
 
 # Buckets grow with the value: each is about 6% wider than the one before.
 _BUCKETS_PER_E_FOLD = 16
@@ -24,7 +24,8 @@ def exact_quantiles(
     `column` must be finite, and `rows` is read twice.
     """
     bucket = f"floor(signum({column}) * log1p(abs({column})) * {_BUCKETS_PER_E_FOLD})"
-    values = rows.selectExpr(*keys, f"{column} AS value", f"{bucket} AS bucket")
+    lot = "xxhash64(*) AS lot"
+    values = rows.selectExpr(*keys, f"{column} AS value", f"{bucket} AS bucket", lot)
     places = {name: f"((n - 1) * {fraction!r}D)" for name, fraction in fractions.items()}
 
     def holds(rank: str) -> str:
@@ -45,7 +46,7 @@ def exact_quantiles(
     )
     inside = Timeline([*keys, "bucket"], "value")
     ranked = (
-        values.join(lookup_table(wanted), [*keys, "bucket"])
+        join_lookup(values, wanted, [*keys, "bucket"], "lot")
         .groupBy(*keys, "bucket", "below", "n", "value")
         .count()
         .withColumn("below", F.expr(f"below + {inside.running('sum(count)')} - count"))

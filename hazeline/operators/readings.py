@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numeric import finite_columns
 from hazeline.functions.times import local_time
+from hazeline.operators.skew import join_lookup
 from hazeline.schemas import (
     AIR,
     AIR_COLUMNS,
@@ -16,6 +17,7 @@ from hazeline.schemas import (
     Feed,
     require_columns,
 )
+from hazeline.workspace import materialize
 
 # The zone of locations that name none.
 DEFAULT_ZONE = "Asia/Bangkok"
@@ -88,12 +90,22 @@ def paired_readings(air_readings: DataFrame, weather_readings: DataFrame) -> Dat
     return pair_hours(first_readings(air_readings, AIR), first_readings(weather_readings, WEATHER))
 
 
-def with_timezone(rows: DataFrame, locations: DataFrame) -> DataFrame:
+def with_timezone(rows: DataFrame, locations: DataFrame, spread_by: str) -> DataFrame:
     """Add each location's ``timezone``, or `DEFAULT_ZONE` if it is unlisted or names none."""
     zones = locations.select("location_id", "timezone")
-    return rows.join(zones, "location_id", "left").fillna({"timezone": DEFAULT_ZONE})
+    zoned = join_lookup(rows, zones, ["location_id"], spread_by, "left", zones.count())
+    return zoned.fillna({"timezone": DEFAULT_ZONE})
+
+
+def with_default_zone(locations: DataFrame, rows: DataFrame, zone: str) -> DataFrame:
+    """`locations`, completed so that those of `rows` get `zone` instead of `DEFAULT_ZONE`."""
+    if zone == DEFAULT_ZONE:
+        return locations
+    in_use = rows.select("location_id").distinct()
+    return materialize(locations.join(in_use, "location_id", "full").fillna({"timezone": zone}))
 
 
 def with_local_time(rows: DataFrame, locations: DataFrame, time: str = "datetime") -> DataFrame:
     """Add ``timezone`` and ``datetime_local``, the wall-clock time at the location."""
-    return with_timezone(rows, locations).withColumn("datetime_local", local_time(time, "timezone"))
+    zoned = with_timezone(rows, locations, spread_by=time)
+    return zoned.withColumn("datetime_local", local_time(time, "timezone"))

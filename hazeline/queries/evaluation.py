@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import diagnostics, scores
 from hazeline.operators.metrics import score_predictions, usable_predictions
+from hazeline.operators.skew import join_lookup
 from hazeline.plans.diagnostics import run_diagnostics, save_worst_errors
 from hazeline.plans.training import publish_scores, save_predictions
 from hazeline.schemas import MODEL_KEY
@@ -17,7 +18,8 @@ from hazeline.workspace import fresh_path, materialize
 def prediction_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The predictions of every scored model, written by horizon and model and read back."""
     tables = Tables(spark, sf_dir)
-    scored = _predictions(tables).join(tables["model_scores"], MODEL_KEY, "left_semi")
+    models = tables["model_scores"].select(*MODEL_KEY)
+    scored = join_lookup(_predictions(tables), models, MODEL_KEY, "datetime", "left_semi")
     return save_predictions(scored, tables["locations"], RunStore.fresh(spark))
 
 
@@ -77,7 +79,7 @@ def scatter_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def abs_error_box_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact box-plot statistics of each model's absolute errors, per location and horizon."""
-    errors = _predictions(Tables(spark, sf_dir)).select(*MODEL_KEY, "abs_error")
+    errors = _predictions(Tables(spark, sf_dir)).select(*MODEL_KEY, "datetime", "abs_error")
     return diagnostics.error_box_stats(materialize(errors))
 
 
@@ -88,7 +90,7 @@ def approx_error_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def residual_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each winner's signed errors in 45 equal bins, with its bias."""
-    errors = _won(Tables(spark, sf_dir)).select(*MODEL_KEY, "error")
+    errors = _won(Tables(spark, sf_dir)).select(*MODEL_KEY, "datetime", "error")
     return diagnostics.residual_histogram(materialize(errors))
 
 
