@@ -60,8 +60,9 @@ def raw_to_baseline_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def arima_order_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The error variance and AIC of 31 ARIMA orders per location, with the best one marked."""
+    sigma2 = "IF(aic IS NULL, NULL, mse) AS sigma2"
     return _order_search(spark, sf_dir, arima()).selectExpr(
-        "location_id", "p", "d", "q", "scored AS n", "mse AS sigma2", "aic", "selected"
+        "location_id", "p", "d", "q", "scored AS n", sigma2, "aic", "selected"
     )
 
 
@@ -190,7 +191,7 @@ def _order_search(spark: SparkSession, folder: str, family: SeriesFamily) -> Dat
 def _fit_one_order(spark: SparkSession, folder: str, family: SeriesFamily) -> DataFrame:
     store = RunStore.fresh(spark)
     fits = fit_whole_histories(Tables(spark, folder).hours(AIR), family, store)
-    return store.save_series_models(best_models(fits, ["location_id"], family))
+    return store.save_series_models(best_models(fits, ["location_id"], family, by="mse"))
 
 
 def _advance_stored(spark: SparkSession, folder: str, family: SeriesFamily) -> DataFrame:
