@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -9,24 +10,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.models.records import records
 
 MODELS_SCHEMA = (
-    "horizon int, model_name string, feature_cols array<string>, "
+    "model_id bigint, horizon int, model_name string, feature_cols array<string>, "
     "feature_mean array<double>, feature_scale array<double>, intercept double, "
     "terms array<struct<coef: double, "
     "hinges: array<struct<feature: string, knot: double, sign: int>>>>, "
     "layers array<struct<weights: array<array<double>>, bias: array<double>>>, "
     "gamma double, support_vectors array<array<double>>, dual_coef array<double>, "
-    "settings string, "
+    "settings string, iterations int, "
     "candidates array<struct<settings: string, rmse: double, mae: double, bias: double>>"
 )
-# Models are shipped to every scoring task. There is one per family and horizon, so a table with
-# more rows than this is not a table of pooled models.
+# Models are shipped to every scoring task. There is one per family, horizon and set of features,
+# so a table with more rows than this is not a table of pooled models.
 MAX_MODELS = 1000
 
 
@@ -75,7 +75,10 @@ def gaussian_kernel(z: np.ndarray, centres: np.ndarray, gamma: float) -> np.ndar
 
 @dataclass(frozen=True)
 class Formula:
-    """A function of standardized features: `intercept` plus whichever other parts are present."""
+    """A function of standardized features: `intercept` plus whichever other parts are present.
+
+    `iterations` records how many epochs, steps or batches of terms its fit took to converge.
+    """
 
     intercept: float
     terms: Sequence[tuple[float, Term]] = ()
@@ -83,6 +86,7 @@ class Formula:
     gamma: float = 0.0
     support_vectors: np.ndarray = field(default_factory=lambda: np.empty((0, 0)))
     dual_coef: np.ndarray = field(default_factory=lambda: np.empty(0))
+    iterations: int | None = None
 
     def __call__(self, z: np.ndarray) -> np.ndarray:
         values = np.full(len(z), self.intercept)
@@ -112,6 +116,14 @@ class PooledModel:
     formula: Formula
     settings: str | None = None
     candidates: Sequence[Mapping[str, object]] = ()
+    stored_id: int | None = None
+
+    @property
+    def model_id(self) -> int:
+        """The id it was stored under, or else one that follows from what it reads and predicts."""
+        key = repr((self.horizon, self.name, *self.feature_cols)).encode()
+        derived = int.from_bytes(hashlib.sha256(key).digest()[:8], signed=True)
+        return derived if self.stored_id is None else self.stored_id
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Unclipped forecasts for rows of raw features in the order of `feature_cols`."""
@@ -123,6 +135,7 @@ class PooledModel:
 
         formula = self.formula
         return {
+            "model_id": self.model_id,
             "horizon": self.horizon,
             "model_name": self.name,
             "feature_cols": list(self.feature_cols),
@@ -135,6 +148,7 @@ class PooledModel:
             "support_vectors": list(formula.support_vectors),
             "dual_coef": formula.dual_coef,
             "settings": self.settings,
+            "iterations": formula.iterations,
             "candidates": list(self.candidates),
         }
 
@@ -152,18 +166,18 @@ class PooledModel:
             row["gamma"],
             np.array(row["support_vectors"]),
             row["dual_coef"],
+            row.get("iterations"),
         )
         scaler = (row["feature_mean"], row["feature_scale"])
-        notes = (row.get("settings"), row.get("candidates", ()))
+        notes = (row.get("settings"), row.get("candidates", ()), row["model_id"])
         return cls(row["horizon"], row["model_name"], names, *scaler, formula, *notes)
 
 
 def models_table(spark: SparkSession, models: Sequence[PooledModel]) -> DataFrame:
-    """The models as rows of `MODELS_SCHEMA`, each with a ``model_id``."""
+    """The models as rows of `MODELS_SCHEMA`."""
     schema = StructType.fromDDL(MODELS_SCHEMA)
     rows = pa.Table.from_pylist([model.to_row() for model in models], to_arrow_schema(schema))
-    model_id = F.xxhash64("horizon", "model_name").alias("model_id")
-    return spark.createDataFrame(rows, schema).select(model_id, "*")
+    return spark.createDataFrame(rows, schema)
 
 
 def load_models(table: DataFrame) -> list[PooledModel]:

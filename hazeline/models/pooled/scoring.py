@@ -26,38 +26,45 @@ def shared_features(models: Sequence[PooledModel], names: Sequence[str]) -> list
     return [name for name in names if all(name in model.feature_cols for model in models)]
 
 
-def score(rows: DataFrame, names: Sequence[str], models: Sequence[PooledModel]) -> DataFrame:
+def score(
+    rows: DataFrame, names: Sequence[str], models: Sequence[PooledModel], wanted: str | None = None
+) -> DataFrame:
     """Replace ``features``, ordered as `names`, by ``horizon``, ``model_name`` and ``y_pred``.
 
-    Each row gives one row per model whose own features it has; others may be null. A vector
-    crosses into Python once, for all models. Predictions are clipped to the index's range.
+    Each row gives one row per model whose own features it has; others may be null. With `wanted`,
+    a column of model ids, a row is scored by those models alone. A vector crosses into Python
+    once, for all models. Predictions are clipped to the index's range.
     """
     check_features(models, names)
     names = list(names)
     picks = [[names.index(name) for name in model.feature_cols] for model in models]
 
     @F.arrow_udf("array<double>")
-    def predict(features: pa.Array) -> pa.Array:
+    def predict(features: pa.Array, model_ids: pa.Array) -> pa.Array:
         x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(names))
+        asking = np.repeat(np.arange(len(x)), model_ids.value_lengths().fill_null(0))
+        asked = model_ids.flatten().to_numpy()
         predictions = np.full((len(x), len(models)), np.nan)
         for column, model, pick in zip(predictions.T, models, picks):
-            own = x.take(pick, axis=1)
+            chosen = asking[asked == model.model_id]
+            own = x.take(chosen, axis=0).take(pick, axis=1)
             complete = np.isfinite(own).all(axis=1)
-            column[complete] = model.predict(own if complete.all() else own[complete])
+            column[chosen[complete]] = model.predict(own if complete.all() else own[complete])
         offsets = np.arange(len(x) + 1, dtype=np.int32) * len(models)
         return pa.ListArray.from_arrays(offsets, predictions.ravel())
 
-    def of_model(values: list, kind: str) -> Column:
-        return F.get(F.lit(values).cast(f"array<{kind}>"), "model")
+    def per_model(values: list, kind: str) -> Column:
+        return F.lit(values).cast(f"array<{kind}>")
 
-    kept = [name for name in rows.columns if name != "features"]
+    ids = wanted or per_model([model.model_id for model in models], "bigint")
+    kept = [name for name in rows.columns if name not in ("features", wanted)]
     return (
-        rows.select(*kept, F.posexplode(predict("features")).alias("model", "y_pred"))
+        rows.select(*kept, F.posexplode(predict("features", ids)).alias("model", "y_pred"))
         .where(~F.isnan("y_pred"))
         .select(
             *kept,
-            of_model([model.horizon for model in models], "int").alias("horizon"),
-            of_model([model.name for model in models], "string").alias("model_name"),
+            F.get(per_model([m.horizon for m in models], "int"), "model").alias("horizon"),
+            F.get(per_model([m.name for m in models], "string"), "model").alias("model_name"),
             clip_aqi("y_pred").alias("y_pred"),
         )
     )

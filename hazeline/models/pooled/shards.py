@@ -1,33 +1,38 @@
-"""Feature rows packed into cached matrices, and sums over them."""
+"""Feature rows packed into cached matrices, and passes over them that many fits share.
+
+A fit is a generator: it yields a `Pass`, is sent the sums, and finally returns its result.
+`in_shared_passes` advances any number of fits together, with one scan of the shards per step.
+"""
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A shard is what one task holds. It is stored as a few pages, each about 19 MB of features.
-# Longer shards let a network take more steps in a row, so data is spread no wider than needed.
-PAGE_ROWS = 16_384
-_PAGES_PER_SHARD = 8
-# The number of shards grows in steps of this size, to fill whole waves of tasks.
-_SHARD_STEP = 8
+from hazeline.workspace import concurrently, shuffle_partitions
+
+SHARD_ROWS_SETTING = "spark.hazeline.shardRows"
+# About 38 MB of features, whatever the size of the data.
+DEFAULT_SHARD_ROWS = 32_768
 _SLICE_ROWS = 2048
+_TASKS_PER_SHUFFLE_PARTITION = 4
 # The most partial sums that meet in one place.
 _FAN_IN = 16
 # A column that varies less than this counts as constant and is not rescaled.
 _MIN_SCALE = 1e-6
 
+T = TypeVar("T")
 Sums = Sequence[np.ndarray | float]
 Merge = Callable[[Sums, Sums], Sums]
 
@@ -37,7 +42,7 @@ def add(left: Sums, right: Sums) -> Sums:
 
 
 class Shard(NamedTuple):
-    """A random share of the rows, in random order. `day` counts days since 1970."""
+    """A random share of the rows, in random order. `day` is a hash of each row's date."""
 
     x: np.ndarray
     y: np.ndarray
@@ -56,51 +61,44 @@ class Scaler(NamedTuple):
         return np.where(self.deviation < _MIN_SCALE, 1.0, self.deviation)
 
 
+class Pool(NamedTuple):
+    """Rows that share their models: about how many they are, and which features they use."""
+
+    rows: int
+    features: Sequence[int]
+
+
+class Pass(NamedTuple):
+    """A request for what `kernel` returns for each part of `rows`, combined by `merge`.
+
+    The parts are slices that fit the processor's cache, unless `whole_shards` is set.
+    """
+
+    rows: RowSet
+    kernel: Callable[[Shard], Sums]
+    whole_shards: bool = False
+    merge: Merge = add
+
+
+Passes = Generator[Pass, Sums, T]
+
+
 @dataclass(frozen=True)
 class RowSet:
-    """The packed rows that have a value in the column `target`.
+    """The packed rows of a `pool` that have a value in the column `target`.
 
     After `standardized`, kernels see z-scores, and `count`, `features` and `labels` are known.
     """
 
-    pages: DataFrame
-    shard_count: int
+    shards: DataFrame
+    tasks: int
+    pool: int
     target: str
     count: int | None = None
     features: Scaler | None = None
     labels: Scaler | None = None
 
-    def total(
-        self, kernel: Callable[[Shard], Sums], whole_shards: bool = False, merge: Merge = add
-    ) -> Sums:
-        """One pass: what `kernel` returns for each part of the rows, combined by `merge`.
-
-        The parts are slices that fit the processor's cache, unless `whole_shards` is set. Results
-        are combined in a tree, so no process receives more than `_FAN_IN` of them.
-        """
-        scaler, shard_count = self.features, self.shard_count
-
-        def merged(results: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
-            results = iter(results)
-            for first in results:
-                yield pa.record_batch({"sums": [pickle.dumps(reduce(merge, results, first))]})
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in batches for part in _slices(batch, scaler, shard_count))
-            return merged(map(kernel, _joined(parts) if whole_shards else parts))
-
-        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return merged(pickle.loads(sums.as_py()) for batch in batches for sums in batch["sums"])
-
-        columns = self.pages.selectExpr("page", "features", self.target, "day")
-        results, tasks = columns.mapInArrow(apply, "sums binary"), shard_count
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            numbered = results.withColumn("task", F.spark_partition_id())
-            results = numbered.repartitionById(tasks, "task").mapInArrow(combine, "sums binary")
-        return reduce(merge, (pickle.loads(sums.as_py()) for sums in results.toArrow()["sums"]))
-
-    def standardized(self) -> RowSet:
+    def standardized(self) -> Passes[RowSet]:
         """The same rows, scaled by their own statistics."""
 
         def moments(shard: Shard) -> Sums:
@@ -113,65 +111,132 @@ class RowSet:
             within = variance + share * (other_variance - variance)
             return count + more, mean + share * shift, within + share * (1 - share) * shift**2
 
-        count, mean, variance = self.total(moments, merge=pool)
+        count, mean, variance = yield Pass(self, moments, merge=pool)
         deviation = np.sqrt(variance)
         features, labels = Scaler(mean[:-1], deviation[:-1]), Scaler(mean[-1], deviation[-1])
         return replace(self, count=count, features=features, labels=labels)
 
 
 @contextmanager
-def sharded(rows: DataFrame, targets: Sequence[str], count: int) -> Iterator[dict[str, RowSet]]:
-    """Pack about `count` rows of ``features`` once, and give a `RowSet` for each target column.
-
-    A row's shard and its place there follow from a hash of its location and hour. So fits are
-    repeatable on any cluster, and a shard that is lost with its executor is rebuilt as it was.
+def sharded(
+    rows: DataFrame, targets: Sequence[str], pools: Mapping[int, Pool]
+) -> Iterator[Callable[[int, str], RowSet]]:
+    """Pack the rows' ``features`` once per ``pool``, and give the `RowSet` of a pool and target.
+
+    More rows make more shards, never longer ones. A row's shard and its place there follow from a
+    hash of its location and hour. So fits are repeatable on any cluster, and a shard that is lost
+    with its executor is rebuilt as it was.
     """
-    needed = max(math.ceil(count / PAGE_ROWS), 1)
-    shard_count = min(needed, _SHARD_STEP * math.ceil(needed / _PAGES_PER_SHARD / _SHARD_STEP))
-    page_count = shard_count * math.ceil(needed / shard_count)
+    spark = rows.sparkSession
+    length = int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+    counts = {key: max(math.ceil(pool.rows / length), 1) for key, pool in pools.items()}
+    firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
+    places = " ".join(f"WHEN {k} THEN {firsts[k]} + pmod(lot, {counts[k]})" for k in counts)
+    tasks = min(sum(counts.values()), _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
     packed = ["features", "day", *targets]
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("lot").combine_chunks()
-        arrays = {name: group[name].chunk(0) for name in packed}
-        arrays["features"] = arrays["features"].flatten()
-        cells = {name: [a.to_numpy(zero_copy_only=False).tobytes()] for name, a in arrays.items()}
-        return pa.table({"page": group["page"][:1], **cells})
-
-    pages = (
-        rows.selectExpr(
-            "features",
-            *targets,
-            "xxhash64(location_id, datetime) AS lot",
-            "bigint(unix_date(date(datetime))) AS day",
-        )
-        .withColumn("page", F.expr(f"int(pmod(lot, {page_count}))"))
-        .repartitionById(shard_count, "page")
-        .groupBy("page")
-        .applyInArrow(pack, ", ".join(["page int", *(f"{name} binary" for name in packed)]))
+        vectors = group["features"].chunk(0).flatten().to_numpy().reshape(len(group), -1)
+        arrays = [vectors.take(pools[group["pool"][0].as_py()].features, axis=1)]
+        arrays += [group[name].to_numpy() for name in packed[1:]]
+        cells = {name: [array.tobytes()] for name, array in zip(packed, arrays)}
+        return pa.table({"shard": group["shard"][:1], "pool": group["pool"][:1], **cells})
+
+    schema = ", ".join(["shard int", "pool int", *(f"{name} binary" for name in packed)])
+    lots = ("xxhash64(location_id, datetime) AS lot", "xxhash64(date(datetime)) AS day")
+    shards = (
+        rows.selectExpr("int(pool)", "features", *targets, *lots)
+        .withColumn("shard", F.expr(f"int(CASE pool {places} END)"))
+        .repartitionById(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(pack, schema)
         .persist()
     )
     try:
-        pages.count()
-        yield {target: RowSet(pages, shard_count, target) for target in targets}
+        shards.count()
+        yield partial(RowSet, shards, tasks)
     finally:
-        pages.unpersist()
+        shards.unpersist()
+
 
+def in_shared_passes(fits: Iterable[Passes[T]]) -> list[T]:
+    """Run fits on the same shards to their end, and return their results in order.
 
-def _slices(pages: pa.RecordBatch, scaler: Scaler | None, shard_count: int) -> Iterator[Shard]:
-    for page, features, target, days in zip(*pages.columns):
+    While the shards are too few to keep every core busy, the fits advance in several groups side
+    by side. That changes no result.
+    """
+    fits, results = list(fits), {}
+
+    def advance(at: int, sums: Sums | None) -> Pass | None:
+        try:
+            return fits[at].send(sums)
+        except StopIteration as end:
+            results[at] = end.value
+
+    def finish(waiting: dict[int, Pass]) -> None:
+        while waiting:
+            sums = _scan(waiting)
+            waiting = {at: step for at in waiting if (step := advance(at, sums[at]))}
+
+    if first := [(at, step) for at in range(len(fits)) if (step := advance(at, None))]:
+        rows = first[0][1].rows
+        spark = rows.shards.sparkSession
+        groups = min(math.ceil(2 * spark.sparkContext.defaultParallelism / rows.tasks), len(first))
+        concurrently(spark, (partial(finish, dict(first[n::groups])) for n in range(groups)))
+    return [results[at] for at in range(len(fits))]
+
+
+def _scan(passes: Mapping[int, Pass]) -> dict[int, Sums]:
+    """One Spark job for all `passes`. Their sums are combined in a tree of `_FAN_IN`."""
+    row_sets = [step.rows for step in passes.values()]
+    passes = {at: p._replace(rows=replace(p.rows, shards=None)) for at, p in passes.items()}
+
+    def merged(results: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
+        totals = {}
+        for at, sums in results:
+            totals[at] = passes[at].merge(totals[at], sums) if at in totals else sums
+        return totals
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Sums]]:
+        cells = (cell for batch in batches for cell in batch["sums"])
+        return (item for cell in cells for item in pickle.loads(cell.as_py()).items())
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (
+            (at, step.kernel(part))
+            for batch in batches
+            for at, step in passes.items()
+            for part in _parts(batch, step)
+        )
+        yield pa.record_batch({"sums": [pickle.dumps(merged(results))]})
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [pickle.dumps(merged(unpacked(batches)))]})
+
+    pools = ", ".join({str(rows.pool) for rows in row_sets})
+    columns = ["shard", "pool", "features", "day", *{rows.target for rows in row_sets}]
+    needed, tasks = row_sets[0].shards.where(f"pool IN ({pools})"), row_sets[0].tasks
+    results = needed.selectExpr(*columns).mapInArrow(apply, "sums binary")
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        numbered = results.withColumn("task", F.spark_partition_id())
+        results = numbered.repartitionById(tasks, "task").mapInArrow(combine, "sums binary")
+    return merged(unpacked(results.toArrow().to_batches()))
+
+
+def _parts(shards: pa.RecordBatch, step: Pass) -> Iterator[Shard]:
+    rows, names = step.rows, ("shard", "pool", "features", "day", step.rows.target)
+    for index, pool, features, days, target in zip(*(shards[name] for name in names)):
+        if pool.as_py() != rows.pool:
+            continue
         y, day = np.frombuffer(target.as_buffer()), np.frombuffer(days.as_buffer(), np.int64)
         matrix = np.frombuffer(features.as_buffer()).reshape(len(y), -1)
-        present = np.flatnonzero(~np.isnan(y))
-        for start in range(0, len(present), _SLICE_ROWS):
-            chosen = present[start : start + _SLICE_ROWS]
+        present, size = np.flatnonzero(~np.isnan(y)), len(y) if step.whole_shards else _SLICE_ROWS
+        for start in range(0, len(present), size):
+            chosen = present[start : start + size]
             x = matrix.take(chosen, axis=0)
-            if scaler is not None:
-                x -= scaler.mean
-                x *= 1 / scaler.scale
-            yield Shard(x, y[chosen], day[chosen], page.as_py() % shard_count)
-
-
-def _joined(slices: Iterable[Shard]) -> Iterator[Shard]:
-    for index, parts in groupby(slices, key=lambda part: part.index):
-        yield Shard(*map(np.concatenate, zip(*(part[:3] for part in parts))), index)
+            if rows.features is not None:
+                x -= rows.features.mean
+                x *= 1 / rows.features.scale
+            yield Shard(x, y[chosen], day[chosen], index.as_py())

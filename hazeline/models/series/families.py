@@ -67,6 +67,7 @@ def arima(max_p: int = 3, max_d: int = 1, max_q: int = 3) -> SeriesFamily:
 
 
 def varma(max_p: int = 2, max_q: int = 1, inputs: tuple[str, ...] = ()) -> SeriesFamily:
-    """AQI and the six pollutants jointly, optionally driven by weather `inputs`."""
+    """AQI and the six pollutants jointly, optionally driven by weather `inputs`, as VARMAX."""
     orders = tuple(Order(p, 0, q) for p in range(1, max_p + 1) for q in range(max_q + 1))
-    return SeriesFamily("VARMA", orders, SIGNALS, inputs, long_lags=max_p + max_q + 1)
+    name = "VARMAX" if inputs else "VARMA"
+    return SeriesFamily(name, orders, SIGNALS, inputs, long_lags=max_p + max_q + 1)

@@ -37,6 +37,15 @@ DERIVED_FROM = {
     "is_raining": ("rain",),
 }
 WEATHER_FEATURES = (*WEATHER_COLUMNS, *DERIVED_FROM)
+# A column whose bit N tells that a location has the Nth of the weather features.
+WEATHER_SET = "weather_set"
+ALL_WEATHER = 2 ** len(WEATHER_FEATURES) - 1
+
+
+def weather_set_of(names: str) -> Column:
+    """The `WEATHER_SET` of a column that lists weather features by name."""
+    bits = enumerate(WEATHER_FEATURES)
+    return F.expr(" + ".join(f"IF(array_contains({names}, '{w}'), {2**at}, 0)" for at, w in bits))
 
 
 def lag_names(columns: Sequence[str], lags: Sequence[int]) -> list[str]:
@@ -67,6 +76,24 @@ class FeatureSpec:
         )
         return cls(tuple(usable), time)
 
+    def within(self, weather_set: int) -> FeatureSpec:
+        """Without the weather features that a `WEATHER_SET` lacks."""
+        kept = (name for name in self.weather if weather_set >> WEATHER_FEATURES.index(name) & 1)
+        return FeatureSpec(tuple(kept), self.time)
+
+    def names_within(self, weather_set: str) -> Column:
+        """`within` and `names` for the `WEATHER_SET` that each row has."""
+        bits = {
+            name: at
+            for at, column in enumerate(WEATHER_FEATURES)
+            for name in (column, *lag_names([column], WEATHER_LAGS))
+        }
+        names = (
+            f"IF(getbit({weather_set}, {bits[n]}) = 1, '{n}', NULL)" if n in bits else f"'{n}'"
+            for n in self.names
+        )
+        return F.expr(f"array_compact(array({', '.join(names)}))")
+
     @property
     def names(self) -> list[str]:
         """The feature names in vector order, which is by code point. All options give 145."""

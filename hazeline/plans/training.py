@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.models.pooled.mars import Mars
@@ -18,9 +18,9 @@ from hazeline.models.pooled.search import Estimator
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import SeriesFamily, arima, varma
 from hazeline.models.series.fitting import History, fit_orders, with_skip_reason
-from hazeline.operators.features import FeatureSpec
+from hazeline.operators.features import ALL_WEATHER, WEATHER_SET, FeatureSpec
 from hazeline.operators.metrics import score_predictions, with_errors
-from hazeline.operators.readings import with_local_time
+from hazeline.operators.readings import DEFAULT_ZONE, with_default_zone, with_local_time
 from hazeline.operators.scores import BASELINE, leaderboard, winners
 from hazeline.operators.split import SPLIT_SIZES, SplitRatios
 from hazeline.plans.backtests import (
@@ -37,7 +37,11 @@ from hazeline.workspace import concurrently, materialize
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """What a run trains. `row_limits` caps, by name, an estimator's recent rows per location."""
+    """What a run trains.
+
+    `default_zone` is the time zone of locations that name none. `row_limits` caps, by name, an
+    estimator's recent rows per location.
+    """
 
     horizons: Sequence[int] = HORIZONS
     ratios: SplitRatios = SplitRatios()
@@ -46,22 +50,22 @@ class TrainingSettings:
     series_families: Sequence[SeriesFamily] = (arima(), varma())
     estimators: Sequence[Estimator] = (Mlp(), Svr(), Mars())
     row_limits: Mapping[str, int] = field(default_factory=dict)
+    default_zone: str = DEFAULT_ZONE
 
     def __post_init__(self) -> None:
         if min(self.horizons, default=0) < 1 or len(set(self.horizons)) < len(self.horizons):
             raise ValueError(f"Horizons must be distinct and at least 1, not {self.horizons}")
-        expected = self.baseline + len(self.series_families) + len(self.estimators)
-        if not 0 < expected == len(self.feature_counts):
+        names = [BASELINE] * self.baseline
+        names += [model.name for model in (*self.series_families, *self.estimators)]
+        if not 0 < len(names) == len(set(names)):
             raise ValueError("A run needs at least one model, and no two of the same name")
 
-    @property
-    def feature_counts(self) -> dict[str, int]:
-        """How many columns each model reads."""
-        return {
-            **({BASELINE: 1} if self.baseline else {}),
-            **{family.name: len(family.columns) for family in self.series_families},
-            **{estimator.name: len(self.features.names) for estimator in self.estimators},
-        }
+    def feature_count(self) -> Column:
+        """How many columns ``model_name`` reads, given its location's ``feature_cols``."""
+        read = {BASELINE: ["us_aqi"], **{f.name: list(f.columns) for f in self.series_families}}
+        fixed = F.create_map(*(F.lit(part) for item in read.items() for part in item))
+        columns = F.coalesce(fixed[F.col("model_name")], "feature_cols")
+        return F.size(F.array_intersect(columns, "feature_cols"))
 
 
 def run_training(
@@ -70,8 +74,12 @@ def run_training(
     store: RunStore,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
-    """Train on one row per location and hour, fill `store`, and return the leaderboard."""
+    """Train on one row per location and hour, fill `store`, and return the leaderboard.
+
+    If `hourly` has the column `WEATHER_SET`, each location uses only the weather that it has.
+    """
     spark = hourly.sparkSession
+    locations = with_default_zone(locations, hourly, settings.default_zone)
     experiment = Experiment.of(
         hourly, locations, settings.features, settings.horizons, settings.ratios
     )
@@ -93,12 +101,11 @@ def run_training(
             partial(_save_models, pooled, series, splits, store),
         ],
     )
-    counts = F.create_map(*(F.lit(x) for item in settings.feature_counts.items() for x in item))
     scores = (
         score_predictions(predictions)
-        .join(splits.select(*HORIZON_KEY, *SPLIT_SIZES), HORIZON_KEY)
+        .join(splits.select(*HORIZON_KEY, *SPLIT_SIZES, "feature_cols"), HORIZON_KEY)
         .join(notes, MODEL_KEY, "left")
-        .withColumn("feature_count", counts[F.col("model_name")])
+        .withColumn("feature_count", settings.feature_count())
     )
     return publish_scores(store.with_prediction_path(scores), store)
 
@@ -106,12 +113,12 @@ def run_training(
 def record_run(sizes: DataFrame, settings: TrainingSettings, store: RunStore) -> DataFrame:
     """Write the settings, and per location and horizon the target, feature order and split."""
     store.save_settings(asdict(settings))
-    names = ", ".join(f"'{name}'" for name in settings.features.names)
+    weather_set = WEATHER_SET if WEATHER_SET in sizes.columns else str(ALL_WEATHER)
     records = store.save_splits(
-        sizes.selectExpr(
+        sizes.withColumn("feature_cols", settings.features.names_within(weather_set)).selectExpr(
             *HORIZON_KEY,
             "concat('target_us_aqi_t+', horizon) AS target_col",
-            f"array({names}) AS feature_cols",
+            "feature_cols",
             "frame_rows",
             *SPLIT_SIZES,
             "splittable",
@@ -155,8 +162,8 @@ def _save_models(
     pooled: Backtest, series: Sequence[Backtest], splits: DataFrame, store: RunStore
 ) -> DataFrame:
     """Store all fitted models, and return ``notes`` on what was chosen for each."""
-    shared = store.save_pooled_models(pooled.models).select("horizon", "model_name", "settings")
-    notes = splits.join(shared, "horizon").selectExpr(*MODEL_KEY, "settings AS notes")
+    shared = splits.join(store.save_pooled_models(pooled.models), ["horizon", "feature_cols"])
+    notes = shared.selectExpr(*MODEL_KEY, "settings AS notes")
     if series:
         own = store.save_series_models(reduce(DataFrame.unionByName, [b.models for b in series]))
         notes = notes.unionByName(own.selectExpr(*MODEL_KEY, "to_json(order) AS notes"))

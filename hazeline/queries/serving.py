@@ -54,8 +54,8 @@ def serving_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which stored model serves each location and horizon, as loaded from a written store."""
     store = RunStore.fresh(spark)
     _catalog(Tables(spark, sf_dir)).save(store)
-    choices, models = ModelCatalog.load(store)
-    described = choices.join(models, ["horizon", "model_name"])
+    catalog = ModelCatalog.load(store)
+    described = catalog.choices.join(catalog.models.select("model_id", "feature_cols"), "model_id")
     return described.select(*MODEL_KEY, "model_id", *HEADLINE_METRICS, "feature_cols")
 
 

@@ -5,7 +5,7 @@
 ``splits``         JSON     feature order and split sizes per location and horizon
 ``skipped``        JSON     the locations that had too few rows, and why
 ``series_models``  Parquet  ARIMA and VARMA coefficients per location
-``pooled_models``  Parquet  the supervised models that all locations share
+``pooled_models``  Parquet  supervised models, shared by locations with equal features
 ``predictions``    Parquet  test predictions, partitioned by horizon and model
 ``metrics``        CSV      scores per location, horizon and model
 ``winners``        JSON     the best model per location and horizon
@@ -64,6 +64,11 @@ class RunStore:
     def save_splits(self, records: DataFrame) -> DataFrame:
         return save_json(records, f"{self.path}/splits")
 
+    def feature_orders(self) -> DataFrame:
+        """The ``feature_cols`` that the pooled models of each location and horizon read."""
+        schema = "location_id bigint, horizon int, feature_cols array<string>"
+        return self.spark.read.schema(schema).json(f"{self.path}/splits")
+
     def save_skipped(self, locations: DataFrame) -> DataFrame:
         return save_json(locations, f"{self.path}/skipped")
 

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from hazeline.models.pooled.shards import SHARD_ROWS_SETTING
 from hazeline.operators.segments import SEGMENT_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Segments are tiny, so that every history is split, and the session's zone is not UTC."""
+    """Segments and shards are tiny, so that all data is split; the session's zone is not UTC."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/Denver")
         .config(SEGMENT_ROWS_SETTING, "150")
+        .config(SHARD_ROWS_SETTING, "1000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -49,6 +51,8 @@ def setting(spark):
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

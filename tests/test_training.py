@@ -84,7 +84,7 @@ def test_neither_test_rows_nor_partitioning_change_a_pooled_model(spark):
     hours = learnable_hours(1, 500)
     altered = hours.copy()
     altered.loc[450:, ["us_aqi", "pm25", "rain"]] += 100
-    estimators, fitted = [Mlp(max_epochs=5), Svr(max_passes=1), Mars(grid=Mars.grid[:1])], []
+    estimators, fitted = [Mlp(max_epochs=5), Svr(tolerance=0.1), Mars(grid=Mars.grid[:1])], []
     for rows in (to_spark(spark, hours), to_spark(spark, altered).repartition(5)):
         experiment = Experiment.of(rows, no_locations(spark), horizons=[1])
         fitted.append(backtest_pooled(experiment, estimators).models.collect())
