@@ -16,12 +16,12 @@ from hazeline.models.pooled.ridge import Ridge
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import arima, varma
 from hazeline.operators.diagnostics import SCATTER_ROWS, ZOOM_ROWS
-from hazeline.operators.features import FeatureSpec
+from hazeline.operators.features import WEATHER_FEATURES, FeatureSpec
 from hazeline.operators.periods import LOOKBACK_DAYS, WEATHER_CHUNK_DAYS
-from hazeline.operators.readings import paired_readings
+from hazeline.operators.readings import DEFAULT_ZONE, paired_readings, with_default_zone
 from hazeline.operators.scores import BASELINE, TIE_ORDER
 from hazeline.operators.split import SplitRatios
-from hazeline.plans import datasets, diagnostics, ingest, serving, training
+from hazeline.plans import backfill, datasets, diagnostics, ingest, serving, training
 from hazeline.schemas import AIR, FEEDS, HORIZONS, RESPONSES_SCHEMA, WEATHER, Feed
 from hazeline.sources.exchange import save_json
 from hazeline.sources.feeds import Supplier, fetched_responses, saved_responses
@@ -30,8 +30,9 @@ from hazeline.sources.tables import Tables
 from hazeline.streaming.arrivals import arrivals
 from hazeline.streaming.features import Pm25Features
 from hazeline.streaming.forecasts import LatestForecasts
-from hazeline.streaming.ingest import ingest_polls, ingest_responses
+from hazeline.streaming.ingest import ingest_responses
 from hazeline.streaming.pairing import pair_feeds
+from hazeline.streaming.polling import FeedPoller
 
 _PATHS = {
     "tables": "folder of input tables",
@@ -58,8 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Fetch both feeds and add the new hours to the monthly stores."""
     tables = Tables(spark, options.tables)
-    supplier = _fetching(tables, options) or saved_responses(tables["feed_responses"])
-    requests = _requests(tables, options)
+    requests, supplier = _requests(tables, options), _supplier(tables, options)
     days = (options.lookback_days, options.chunk_days)
     report = ingest.run_ingest(requests, supplier, options.store, *days)
     report.requests.groupBy("status").count().show()
@@ -69,12 +69,12 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Overwrite the months that dated requests touch, and rebuild the dataset."""
     tables = Tables(spark, options.tables)
-    requests = _requests(tables, options).where("start_date <= end_date")
-    if supplier := _fetching(tables, options):
-        readings = ingest.fetch_readings(requests, supplier)
+    requests, paths = _requests(tables, options), (options.store, options.output)
+    if options.from_readings:
+        backfill.backfill_from_readings(requests, *map(tables.readings, FEEDS), *paths)
     else:
-        readings = [tables.readings(feed) for feed in FEEDS]
-    datasets.run_backfill(requests, *readings, options.store, options.output)
+        outcome = backfill.backfill_from_feeds(requests, _supplier(tables, options), *paths)
+        outcome.failed_calls.groupBy("feed", "reason").count().show()
 
 
 def _dataset(spark: SparkSession, options: Namespace) -> None:
@@ -96,10 +96,13 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         hourly = datasets.read_dataset(spark, f"{options.dataset}/train_ready")
     else:
         hourly = paired_readings(*_readings(spark, options))
-    weather = FeatureSpec.available_in(hourly).weather
-    inputs = weather if options.varma_weather else ()
-    families = (arima(*options.arima_max), varma(*options.varma_max, inputs))
-    estimators = (Mlp(max_epochs=options.mlp_max_epochs), Svr(), Mars(), Ridge())
+    # Each history names its own weather columns; other inputs are alike for all locations.
+    weather = WEATHER_FEATURES if options.histories else FeatureSpec.available_in(hourly).weather
+    families = [arima(*options.arima_max), varma(*options.varma_max)]
+    if weather:
+        families.append(varma(*options.varma_max, weather))
+    network = Mlp(max_epochs=options.mlp_max_epochs, tolerance=options.mlp_tolerance)
+    estimators = (network, Svr(), Mars(), Ridge())
     settings = training.TrainingSettings(
         horizons=tuple(options.horizons),
         ratios=SplitRatios(*options.ratios),
@@ -108,6 +111,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         series_families=[family for family in families if family.name in options.models],
         estimators=[estimator for estimator in estimators if estimator.name in options.models],
         row_limits={Svr.name: options.svr_row_limit},
+        default_zone=options.time_zone,
     )
     store = RunStore(spark, options.run)
     board = training.run_training(hourly, tables["locations"], store, settings)
@@ -124,8 +128,9 @@ def _diagnose(spark: SparkSession, options: Namespace) -> None:
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """Answer the forecast requests with one JSON document each."""
     tables = Tables(spark, options.tables)
-    requests, locations = tables["forecast_requests"], tables["locations"]
-    readings, catalog = _readings(spark, options), _catalog(spark, options)
+    requests, catalog = tables["forecast_requests"], _catalog(spark, options)
+    locations = with_default_zone(tables["locations"], requests, catalog.default_zone)
+    readings = _readings(spark, options)
     answers = serving.run_serving(requests, *readings, locations, catalog, options.output)
     serving.publish_documents(answers, locations, tables["aqi_categories"], options.output)
 
@@ -150,9 +155,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             responses = arrivals(spark, f"{options.inbox}/responses", RESPONSES_SCHEMA)
             query = ingest_responses(responses, root, every)
         case "polls":
-            query = ingest_polls(readings(AIR), AIR, root, every)
+            poller = FeedPoller(spark, root, options.lookback_days)
+            query = poller.start(readings(AIR), readings(WEATHER), every)
         case "pairs":
-            query = pair_feeds(readings(AIR), readings(WEATHER), root, every)
+            query = pair_feeds(readings(AIR), readings(WEATHER), root, every, options.lookback_days)
         case "features":
             query = Pm25Features(spark, root).start(readings(AIR), every)
         case "forecasts":
@@ -168,9 +174,9 @@ def _requests(tables: Tables, options: Namespace) -> DataFrame:
     return ingest.requests_for(tables["locations"], options.start_date, options.end_date)
 
 
-def _fetching(tables: Tables, options: Namespace) -> Supplier | None:
+def _supplier(tables: Tables, options: Namespace) -> Supplier:
     if options.fetch is None:
-        return None
+        return saved_responses(tables["feed_responses"])
     return fetched_responses(options.fetch, tables["locations"], options.connections)
 
 
@@ -201,7 +207,9 @@ def _parser() -> ArgumentParser:
     ingesting = command(_ingest, "tables", "store")
     ingesting.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="if no dates")
     ingesting.add_argument("--chunk-days", type=int, default=WEATHER_CHUNK_DAYS, help="per call")
-    for fetching in (ingesting, command(_backfill, "tables", "store", "output")):
+    reloading = command(_backfill, "tables", "store", "output")
+    reloading.add_argument("--from-readings", action="store_true", help="instead of the feeds")
+    for fetching in (ingesting, reloading):
         option = fetching.add_argument
         option("--start-date", type=date.fromisoformat, help="first day, for every location")
         option("--end-date", type=date.fromisoformat, help="last day, inclusive")
@@ -220,14 +228,15 @@ def _parser() -> ArgumentParser:
     option("--histories", help="train on this folder of CSV histories")
     option("--horizons", type=int, nargs="+", default=HORIZONS, help="hours ahead")
     option("--ratios", type=float, nargs=3, default=(), metavar=("TRAIN", "VALIDATION", "TEST"))
-    option("--models", nargs="+", choices=[*usual, Ridge.name], default=usual)
+    option("--models", nargs="+", choices=[*usual, "VARMAX", Ridge.name], default=usual)
     option("--weather", action=BooleanOptionalAction, default=True, help="weather features")
     option("--time-features", action=BooleanOptionalAction, default=True, help="local time")
     option("--arima-max", type=int, nargs=3, default=(3, 1, 3), metavar=("P", "D", "Q"))
     option("--varma-max", type=int, nargs=2, default=(2, 1), metavar=("P", "Q"))
-    option("--varma-weather", action="store_true", help="take future weather as a known input")
+    option("--time-zone", default=DEFAULT_ZONE, help="of locations that name none")
     option("--svr-row-limit", type=int, default=0, help="recent rows per location; 0 for all")
     option("--mlp-max-epochs", type=int, default=Mlp.max_epochs)
+    option("--mlp-tolerance", type=float, default=Mlp.tolerance, help="least gain that counts")
 
     option = command(_diagnose, "run", "output").add_argument
     option("--zoom-rows", type=int, default=ZOOM_ROWS)
@@ -238,5 +247,6 @@ def _parser() -> ArgumentParser:
 
     option = command(_stream, "inbox", "store", optional=["tables", "run"]).add_argument
     option("kind", choices=["responses", "polls", "pairs", "features", "forecasts"])
+    option("--lookback-days", type=int, default=LOOKBACK_DAYS, help="for polls and pairs")
     option("--every", help='keep running at this interval, such as "5 minutes"')
     return parser

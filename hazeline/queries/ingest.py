@@ -10,14 +10,16 @@ from hazeline.operators.readings import with_local_time
 from hazeline.plans.datasets import load_training_csv, scan_raw_csv
 from hazeline.plans.ingest import (
     IngestReport,
+    answer_calls,
     merge_readings,
+    plan_calls,
     read_feed,
     run_ingest,
     validate_responses,
 )
 from hazeline.schemas import AIR, HOUR_KEY, SIGNALS, WEATHER, WEATHER_COLUMNS
-from hazeline.sources.csv_folders import TRAINING_FOLDER, check_training_files
-from hazeline.sources.feeds import air_rows, saved_responses, weather_rows
+from hazeline.sources.csv_folders import TRAINING_FOLDER, check_training_headers, describe_contents
+from hazeline.sources.feeds import air_rows, failed_calls, saved_responses, weather_rows
 from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.sources.payloads import decode, hourly_rows, verdict_summary
 from hazeline.sources.tables import Tables
@@ -67,7 +69,9 @@ def ingest_feeds_to_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def failed_feed_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The calls of the ingest job that got no valid answer, each with its reason."""
-    return _ingest(spark, sf_dir).failed_calls
+    tables = Tables(spark, sf_dir)
+    calls = plan_calls(tables["ingest_requests"])
+    return failed_calls(answer_calls(calls, saved_responses(tables["feed_responses"])))
 
 
 def ingested_months(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +98,9 @@ def monthly_store_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_csv_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each training file has the required columns, and which it lacks."""
     files = Tables(spark, sf_dir)["csv_files"].where(F.col("folder") == TRAINING_FOLDER)
-    return check_training_files(files).drop("folder", "file_name", "content")
+    return check_training_headers(describe_contents(files)).select(
+        "file_id", "location_id", "accepted", "missing_columns", "weather_columns", "data_lines"
+    )
 
 
 def training_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,11 +26,13 @@ from hazeline.plans.backtests import (
     backtest_series,
     persistence_predictions,
 )
+from hazeline.plans.datasets import load_training_csv, read_dataset, write_dataset
 from hazeline.plans.serving import forecast_with_winners
 from hazeline.plans.training import fit_whole_histories, run_training, save_predictions
 from hazeline.queries.datasets import train_ready_rows
 from hazeline.schemas import AIR, HORIZON_KEY, HORIZONS, HOUR_KEY, METRICS
-from hazeline.sources.exchange import save_parquet
+from hazeline.sources.csv_folders import lay_out
+from hazeline.sources.exchange import save_csv, save_parquet
 from hazeline.sources.run_store import RunStore
 from hazeline.sources.tables import Tables
 from hazeline.workspace import concurrently, fresh_path, materialize
@@ -152,6 +154,26 @@ def train_and_select_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return board.drop("prediction_path", "notes")
 
 
+def train_from_csv_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leaderboard of training on CSV histories, each with the weather columns that it has."""
+    tables, store = Tables(spark, sf_dir), RunStore.fresh(spark)
+    lay_out(tables["training_files"], folder := fresh_path(spark, "histories"))
+    hourly = load_training_csv(spark, folder, f"{store.path}/report")
+    board = run_training(hourly, tables["locations"], store).drop("prediction_path", "notes")
+    weather = F.array_intersect("feature_cols", F.lit(list(WEATHER_FEATURES)))
+    used = store.feature_orders().select(*HORIZON_KEY, weather.alias("weather_columns"))
+    return board.join(used, HORIZON_KEY)
+
+
+def train_from_dataset_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the dataset as CSV, train on its train-ready table, and return the leaderboard."""
+    tables, path = Tables(spark, sf_dir), fresh_path(spark, "dataset")
+    write_dataset(tables.paired_hours(), path, save_csv)
+    hourly = read_dataset(spark, f"{path}/train_ready")
+    board = run_training(hourly, tables["locations"], RunStore.fresh(spark))
+    return board.drop("prediction_path", "notes")
+
+
 def retrain_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the training job, then forecast each location's latest hour with the stored winners."""
     tables, store = Tables(spark, sf_dir), RunStore.fresh(spark)

@@ -3,9 +3,9 @@
 A folder holds one sub-folder per location: ``<folder>/location_id=<id>/<file name>``. Files outside
 such a sub-folder belong to location 0, so a single city needs none.
 
-Spark's CSV reader applies one column order to all files and does not tell line numbers, on which
-"the first line wins" depends. So files are read as text, one location's month or history each, and
-every file's own header maps its cells to the declared columns.
+Spark's CSV reader applies one column order to all files and does not tell the order of lines, on
+which "the first line wins" depends. So files are read as lines of text, a large one by many tasks,
+and each line is joined to its file's header, which maps its cells to the declared columns.
 """
 
 from __future__ import annotations
@@ -13,24 +13,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.numeric import parse_number
-from hazeline.functions.times import RAW_CSV_TIME, ZONED_TIME, parse_time
+from hazeline.functions.times import RAW_CSV_TIME, parse_time
 from hazeline.operators.ranking import first_per_group
+from hazeline.operators.skew import join_lookup
 from hazeline.schemas import HOUR_KEY, SIGNALS, WEATHER_COLUMNS, Feed
 from hazeline.sources.files import Folder
-from hazeline.workspace import spread
+from hazeline.workspace import materialize, spread
 
-FILES_SCHEMA = "location_id bigint, file_name string, content string"
 TRAINING_FOLDER = "training"
 REQUIRED_FOR_TRAINING = ("datetime", *SIGNALS)
 
-_LINE_END = r"\r?\n"
-# A file that `lay_out` wrote lies in a folder of its own, which carries its URL-encoded name
-# after an underscore.
-_FILE_PATH = r"(?:/location_id=(-?\d+))?(?:/name=(_[^/]*))?/([^/]+)$"
+_NAMES = "_names/table"
+_NAMES_SCHEMA = "location_id bigint, file bigint, file_name string"
+_FILE_PATH = r"(?:/location_id=(-?\d+))?(?:/file=(-?\d+))?/([^/]+)$"
+
+
+class CsvFolder(NamedTuple):
+    """`files` has ``path``, ``location_id``, ``file_name`` and the first line as ``header``.
+
+    `lines` has ``path``, ``line`` and ``place``, which orders the lines of a file.
+    """
+
+    files: DataFrame
+    lines: DataFrame
 
 
 class ParsedFiles(NamedTuple):
@@ -41,90 +50,91 @@ class ParsedFiles(NamedTuple):
 
 
 def lay_out(files: DataFrame, path: str) -> None:
-    """Write rows of `FILES_SCHEMA` out as the files of a new folder."""
-    place = ["location_id", "name"]
-    named = files.withColumn("name", F.concat(F.lit("_"), F.url_encode("file_name")))
-    spread(named.select(*place, "content"), *place).write.partitionBy(*place).text(path)
-
-
-def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> DataFrame:
-    """A folder's files as rows of `FILES_SCHEMA`. Having none is an error unless allowed."""
-    reader = spark.read.options(recursiveFileLookup=True)
-    texts = reader.text(path, wholetext=True) if Folder(spark, path).exists() else None
-    if texts is None or texts.isEmpty():
-        if may_be_empty:
-            return spark.createDataFrame([], FILES_SCHEMA)
-        raise FileNotFoundError(f"There are no CSV files in {path}")
+    """Write rows of ``location_id``, ``file_name`` and ``content`` out as a new folder.
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    location, laid_out, plain = (
-        F.regexp_extract("_metadata.file_path", _FILE_PATH, group) for group in (1, 2, 3)
-    )
-    file_name = F.when(laid_out == "", unescaped(plain)).otherwise(
-        F.url_decode(unescaped(unescaped(F.substr(laid_out, F.lit(2)))))
-    )
-    return texts.select(
-        F.coalesce(location.try_cast("bigint"), F.lit(0)).alias("location_id"),
-        file_name.alias("file_name"),
-        F.col("value").alias("content"),
+    A name may be any text, so each file gets a number, and a table beside them keeps the names.
+    """
+    numbered, place = files.withColumn("file", F.xxhash64("file_name")), ["location_id", "file"]
+    spread(numbered.select(*place, "content"), *place).write.partitionBy(*place).text(path)
+    numbered.select(*place, "file_name").write.parquet(f"{path}/{_NAMES}")
+
+
+def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> CsvFolder:
+    """Open a folder of CSV files. Having none is an error unless allowed."""
+    folder = Folder(spark, path)
+    paths = [folder.path] if folder.exists() else []
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS n) AS place",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
+    headers = lines.where("place.block = 0").groupBy("path")
+    files = materialize(_named(headers.agg(F.expr("min_by(line, place.n) AS header")), folder))
+    if not may_be_empty and files.isEmpty():
+        raise FileNotFoundError(f"There are no CSV files in {path}")
+    return CsvFolder(files, lines)
 
 
-def parse_files(files: DataFrame, columns: Sequence[str], time_layout: str) -> ParsedFiles:
+def parse_files(folder: CsvFolder, columns: Sequence[str], time_layout: str) -> ParsedFiles:
     """Read ``datetime`` and the numeric `columns` from each file, by the names in its header.
 
     An absent column or a cell that is no finite number gives null. If a time occurs again, the
     first file name wins, and within that file the first line.
     """
     names = ["datetime", *columns]
-    places = (f"int(array_position(header, '{name}')) - 1 AS {name}" for name in names)
+    places = (f"int(array_position(split(header, ','), '{name}')) - 1 AS {name}" for name in names)
+    files = folder.files.selectExpr("path", "location_id", "file_name", "header", *places)
     lines = (
-        files.withColumn("header", _header())
-        .selectExpr("location_id", "file_name", "content", *places)
-        .select("*", F.posexplode(F.split("content", _LINE_END)).alias("line_number", "line"))
-        .where("line_number > 0 AND line != ''")
+        join_lookup(folder.lines, files, ["path"], "line")
+        .where("line NOT IN ('', header)")
         .withColumn("cells", F.split("line", ","))
         .withColumns({name: F.expr(f"get(cells, {name})") for name in names})
         .withColumn("datetime", parse_time(F.col("datetime"), time_layout))
     )
-    source = ["file_name", "line_number"]
+    source = ["file_name", "place"]
     typed = lines.where("datetime IS NOT NULL").select(
         *HOUR_KEY, *source, *(parse_number(F.col(name)).alias(name) for name in columns)
     )
     return ParsedFiles(
-        first_per_group(typed, HOUR_KEY, source).drop("line_number"),
-        lines.where("datetime IS NULL").select("location_id", *source, "line"),
+        first_per_group(typed, HOUR_KEY, source).drop("place"),
+        lines.where("datetime IS NULL").select("location_id", "file_name", "line"),
     )
 
 
-def parse_raw_files(files: DataFrame, feed: Feed) -> ParsedFiles:
+def parse_raw_files(folder: CsvFolder, feed: Feed) -> ParsedFiles:
     """Monthly files of a feed: its measures under their long names, with UTC times."""
-    return parse_files(files, feed.measures, RAW_CSV_TIME)
+    return parse_files(folder, feed.measures, RAW_CSV_TIME)
+
 
+def describe_contents(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its ``header`` and its number of ``data_lines``."""
+    lines = F.filter(F.split("content", r"\r?\n"), lambda line, at: (at > 0) & (line != ""))
+    header = F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
+    described = {"header": header, "data_lines": F.size(lines).cast("bigint")}
+    return files.withColumns(described).drop("content")
 
-def check_training_files(files: DataFrame) -> DataFrame:
-    """Add to each file whether it is ``accepted``, which columns it lacks and has, and its size."""
-    header = _header()
+
+def check_training_headers(files: DataFrame, weather: Sequence[str] = WEATHER_COLUMNS) -> DataFrame:
+    """Add whether each file is ``accepted``, its ``missing_columns`` and ``weather_columns``."""
+    header = F.split("header", ",")
     missing = F.array_except(F.lit(list(REQUIRED_FOR_TRAINING)), header)
-    lines = F.filter(F.split("content", _LINE_END), lambda line, at: (at > 0) & (line != ""))
     return files.withColumns(
         {
             "accepted": F.size(missing) == 0,
             "missing_columns": missing,
-            "weather_columns": F.array_intersect(F.lit(list(WEATHER_COLUMNS)), header),
-            "data_lines": F.size(lines).cast("bigint"),
+            "weather_columns": F.array_intersect(F.lit(list(weather)), header),
         }
     )
 
 
-def parse_training_files(files: DataFrame) -> ParsedFiles:
-    """The accepted histories: signals and weather under their short names, times in any offset."""
-    accepted = check_training_files(files).where("accepted")
-    return parse_files(accepted, [*SIGNALS, *WEATHER_COLUMNS], ZONED_TIME)
-
-
-def _header() -> Column:
-    first_line = F.regexp_replace(F.substring_index("content", "\n", 1), r"\r\z", "")
-    return F.split(first_line, ",")
+def _named(files: DataFrame, folder: Folder) -> DataFrame:
+    """Add the ``location_id`` and ``file_name`` of each ``path``."""
+    location, number, name = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2, 3))
+    location = F.coalesce(location.try_cast("bigint"), F.lit(0))
+    files = files.withColumns({"location_id": location, "file": number.try_cast("bigint")})
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    if (folder / _NAMES).exists():
+        names = folder.spark.read.schema(_NAMES_SCHEMA).parquet(f"{folder.path}/{_NAMES}")
+        files = files.join(names, ["location_id", "file"], "left")
+        name = F.coalesce("file_name", name)
+    return files.withColumn("file_name", name).drop("file")

@@ -1,39 +1,48 @@
 """A Parquet table of hourly rows, partitioned by UTC month, that jobs can safely write again.
 
 It has one writer at a time. A writer may be stopped at any point and simply run again.
+
+A large store divides each month into buckets of locations. A *part* is the folder of one month, or
+of one bucket of it; it is the unit that is read for, and rewritten by, a change.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.functions.times import month_tag
 from hazeline.schemas import HOUR_KEY, Feed
 from hazeline.sources.files import Folder, OwnFolder
-from hazeline.workspace import materialize
-
-_MONTH = "month_tag="
+from hazeline.workspace import lookup_table, materialize, shuffle_partitions
 
+BUCKETS_SETTING = "spark.hazeline.storeBuckets"
+MONTH_KEY = ["location_id", "month_tag"]
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The distinct values of ``month_tag``: twelve a year, however many rows there are."""
-    return sorted(row.month_tag for row in rows.select("month_tag").distinct().collect())
+_SHUFFLE_PARTITIONS_PER_BUCKET = 256
+_MONTH, _BUCKET, _BUCKET_COUNT = "month_tag=", "bucket=", "_buckets_"
 
 
 class MonthlyStore:
-    """Rows that are unique by `key` and filed under the month of their ``datetime``."""
+    """Rows that are unique by `key` and filed under the month of their column `time`."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = tuple(HOUR_KEY)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = tuple(HOUR_KEY),
+        time: str = "datetime",
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(f"{schema}, month_tag string")
-        self.key = list(key)
+        self.key, self.time = list(key), time
+        self.buckets = self._bucket_count()
 
     @classmethod
     def of_feed(cls, spark: SparkSession, root: str, feed: Feed) -> MonthlyStore:
@@ -41,92 +50,151 @@ class MonthlyStore:
         return cls(spark, f"{root}/{feed.name}", f"{feed.readings_schema}, response_id bigint")
 
     def months(self) -> list[str]:
-        return _months_in(self.folder)
+        return _suffixes(self.folder, _MONTH)
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, with ``month_tag``. Folders of other `months` are not even listed."""
         stored = self.months()
         wanted = stored if months is None else sorted(set(months) & set(stored))
-        return self._read(self.folder, wanted)
+        return self._read([f"{_MONTH}{month}" for month in wanted])
+
+    def read_location_months(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the `wanted` pairs of location and ``month_tag``, from their parts alone."""
+        wanted = materialize(wanted.select(*MONTH_KEY).distinct())
+        rows = self._read(self._stored(self._parts_of(wanted)))
+        return rows.join(lookup_table(wanted), MONTH_KEY, "left_semi")
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Append those of `rows` whose key is not stored yet, and return them.
 
         `rows` must be unique by key. Stored rows always win, so a replay adds nothing. Only the
-        keys of the time span that `rows` covers are read, and no existing file is touched.
+        keys of the parts and days that `rows` covers are read, and no existing file is touched.
         """
-        self._finish_rewrites()
-        new = materialize(rows.withColumn("month_tag", month_tag("datetime")))
+        self._prepare_to_write()
+        new = materialize(rows.withColumn("month_tag", month_tag(self.time)))
         if self.months():
-            spans = ["collect_set(month_tag)", "date(min(datetime))", "date(max(datetime))"]
-            months, first, last = new.selectExpr(*spans).first()
-            if not months:
+            days = (F.expr(f"date({end}({self.time}))") for end in ("min", "max"))
+            parts, first, last = new.select(F.collect_set(self._part()), *days).first()
+            if not parts:
                 return new
             start, end = (F.expr(f"TIMESTAMP_NTZ '{day}'") for day in (first, last))
-            in_span = F.col("datetime").between(start, end + F.expr("INTERVAL 1 DAY"))
-            stored = self.read(months).where(in_span).select(*self.key)
-            new = materialize(new.join(stored.hint("merge"), self.key, "left_anti"))
+            in_span = F.col(self.time).between(start, end + F.expr("INTERVAL 1 DAY"))
+            stored = self._read(self._stored(parts)).where(in_span).select(*self.key)
+            locations = lookup_table(new.select("location_id").distinct())
+            known = stored.join(locations, "location_id", "left_semi")
+            new = materialize(new.join(known.hint("merge"), self.key, "left_anti"))
         self._sorted_writer(new).mode("append").parquet(self.folder.path)
         return new
 
     def replace_location_months(self, rows: DataFrame, replaced: DataFrame) -> None:
         """Make `rows` the whole content of the `replaced` pairs of location and ``month_tag``.
 
-        Other locations keep their rows, and other months are neither read nor written.
+        Other locations keep their rows, and other parts are neither read nor written.
         """
 
         def replace(stored: DataFrame) -> DataFrame:
-            kept = stored.join(replaced, ["location_id", "month_tag"], "left_anti")
+            kept = stored.join(replaced, MONTH_KEY, "left_anti")
             return kept.unionByName(rows, allowMissingColumns=True)
 
-        self.rewrite(months_of(replaced), replace)
+        self._prepare_to_write()
+        self._rewrite(self._parts_of(replaced), replace)
+
+    def compact(
+        self,
+        months: Collection[str] | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
+        """Merge the sorted runs that inserts have left in `months`, or in all, into one per part.
 
-    def compact(self, months: Collection[str]) -> None:
-        """Merge the sorted runs that inserts have left in `months` into one run each."""
-        self.rewrite(months, lambda stored: stored)
+        The files themselves tell which parts have several runs, so a compaction that never
+        happened is made up for by the next. `keep` may drop rows of those parts on the way.
+        """
+        self._prepare_to_write()
+        parts = self._parts_in(self.months() if months is None else months)
+        self._rewrite([part for part in parts if _run_count(self.folder / part) > 1], keep)
 
-    def rewrite(self, months: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `months` by what `change` makes of them, within the same months.
+    def _rewrite(self, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of `parts` by what `change` makes of them, within the same parts.
 
-        An overwrite drops a month before its replacement is in place. The new rows are therefore
-        staged in full first, and a rewrite that was cut short is finished by the next write.
+        An overwrite drops a part before its replacement is in place. The new rows are therefore
+        staged first, unsorted, and a rewrite that was cut short is finished by the next write.
         """
-        self._finish_rewrites()
-        if not months:
+        if not parts:
             return
-        staged = OwnFolder(self.folder / "_staged")
-        self._sorted_writer(change(self.read(months))).mode("append").parquet(staged.path)
-        for emptied in set(months).intersection(self.months()).difference(_months_in(staged)):
-            (staged / "_emptied" / f"{_MONTH}{emptied}").create()
+        staged, stored = OwnFolder(self.folder / "_staged"), self._stored(parts)
+        self._tagged(change(self._read(stored))).write.parquet(f"{staged.path}/rows")
+        for emptied in set(stored).difference(self._parts_of(self._staged_rows(staged))):
+            (staged / "_emptied" / emptied.replace("/", ",")).create()
         (staged / "_complete").create()
         self._publish(staged)
         staged.remove()
 
-    def _finish_rewrites(self) -> None:
+    def _prepare_to_write(self) -> None:
+        (self.folder / f"{_BUCKET_COUNT}{self.buckets}").create()
         parent = self.folder / "_staged"
         for staged in (parent / name for name in parent.names()):
             if (staged / "_complete").exists() and not (staged / "_published").exists():
                 self._publish(staged)
 
     def _publish(self, staged: Folder) -> None:
-        writer = self._sorted_writer(self._read(staged, _months_in(staged))).mode("overwrite")
+        writer = self._sorted_writer(self._staged_rows(staged)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-        nothing = self.read(()).drop("month_tag")
-        for month in _months_in(staged / "_emptied"):
-            nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{_MONTH}{month}")
+        nothing = self._read([]).drop("month_tag")
+        for name in (staged / "_emptied").names():
+            nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{name.replace(',', '/')}")
         (staged / "_published").create()
 
-    def _read(self, folder: Folder, months: Sequence[str]) -> DataFrame:
-        if not months:
+    def _bucket_count(self) -> int:
+        """Fixed by the first write: as the session sets it, or else to suit the cluster's size."""
+        if recorded := _suffixes(self.folder, _BUCKET_COUNT):
+            return int(recorded[0])
+        usual = math.ceil(shuffle_partitions(self.spark) / _SHUFFLE_PARTITIONS_PER_BUCKET)
+        return 1 if self.months() else int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
+
+    def _layout(self) -> dict[str, Column]:
+        bucket = {"bucket": F.expr(f"pmod(xxhash64(bigint(location_id)), {self.buckets})")}
+        return {"month_tag": F.col("month_tag")} | (bucket if self.buckets > 1 else {})
+
+    def _part(self) -> Column:
+        levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._layout().items())
+        return F.concat_ws("/", *levels)
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        return rows.select(F.collect_set(self._part())).first()[0]
+
+    def _parts_in(self, months: Iterable[str]) -> list[str]:
+        folders = [f"{_MONTH}{month}" for month in sorted(set(months) & set(self.months()))]
+        if self.buckets == 1:
+            return folders
+        return [f"{f}/{_BUCKET}{n}" for f in folders for n in _suffixes(self.folder / f, _BUCKET)]
+
+    def _stored(self, parts: Collection[str]) -> list[str]:
+        months = (part.partition("/")[0].removeprefix(_MONTH) for part in parts)
+        return sorted(set(parts).intersection(self._parts_in(months)))
+
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return self.spark.range(0).to(self.schema).limit(0)
-        paths = [f"{folder.path}/{_MONTH}{month}" for month in months]
-        return self.spark.read.schema(self.schema).option("basePath", folder.path).parquet(*paths)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{part}" for part in parts)).drop("bucket")
+
+    def _staged_rows(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
+
+    def _tagged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month_tag", month_tag(self.time)).to(self.schema)
 
     def _sorted_writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A global sort splits a large month over many tasks and keeps a small one together."""
-        tagged = rows.withColumn("month_tag", month_tag("datetime")).to(self.schema)
-        return tagged.orderBy("month_tag", "datetime", "location_id").write.partitionBy("month_tag")
+        """A global sort splits a large part over many tasks and keeps a small one together."""
+        layout = self._layout()
+        filed = self._tagged(rows).withColumns(layout)
+        return filed.orderBy(*layout, self.time, "location_id").write.partitionBy(*layout)
+
+
+def _suffixes(folder: Folder, prefix: str) -> list[str]:
+    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 
 
-def _months_in(folder: Folder) -> list[str]:
-    return [name.removeprefix(_MONTH) for name in folder.names() if name.startswith(_MONTH)]
+def _run_count(part: Folder) -> int:
+    """Spark names a file ``part-<task>-<id of the write>...``."""
+    return len({name.partition("-")[2][:36] for name in _suffixes(part, "part-")})

@@ -24,6 +24,8 @@ IS_VALID = "verdict = 'valid'"
 # The parser stops after one value. Wrapped in a list before this marker, a body with anything
 # after its closing brace is rejected too.
 _END = "end of response body"
+# JSON allows a name to repeat within an object, but Spark's parser does only with this setting.
+_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -31,8 +33,10 @@ def decode(responses: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of ``no_answer``, ``http_error``, ``bad_json``,
     ``no_hourly``, ``no_time``, ``ragged`` (a measure is no array as long as the times) and
-    ``bad_time``; else ``valid``. Absent measures and unknown members do no harm.
+    ``bad_time``; else ``valid``. Absent measures and unknown members do no harm, and of members
+    with the same name the last counts.
     """
+    responses.sparkSession.conf.set(_REPEATED_NAMES_SETTING, True)
     ragged = " OR ".join(
         f"""feed = '{feed.name}'
             AND NOT array_size(payload.hourly.{measure}) <=> array_size(times)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.schemas import FEEDS, Feed
 from hazeline.sources.files import Folder
+from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.workspace import concurrently
 
 REPLAY_DELIVERIES = 2
+TIDY_SETTING = "spark.hazeline.compactEveryBatches"
+DEFAULT_TIDY_BATCHES = 100
 
 
 class Archive(NamedTuple):
@@ -30,28 +35,57 @@ def arrivals(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox)
 
 
+def both_feeds(air: DataFrame, weather: DataFrame) -> DataFrame:
+    """One stream of the rows of both feeds, told apart by the column ``feed``."""
+    air, weather = (s.withColumn("feed", F.lit(f.name)) for f, s in zip(FEEDS, (air, weather)))
+    return air.unionByName(weather, allowMissingColumns=True)
+
+
+def finished(store: MonthlyStore) -> list[str]:
+    """A store's months before the present one, which gets too many new rows to compact yet."""
+    return [month for month in store.months() if month < f"{datetime.now(UTC):%Y_%m}"]
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     root: str,
     every: str | None = None,
+    tidy: Callable[[], None] = lambda: None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Feed each micro-batch to `handle`, keeping the stream's progress in ``root/_progress``.
 
     With an interval in `every`, such as ``"5 minutes"``, the query keeps running. Without, it
     handles what has arrived and stops; the next start resumes from there.
+
+    Batches leave small files behind, so `tidy` is called after every hundredth, or as often as the
+    session's `TIDY_SETTING` says.
     """
+    period = int(stream.sparkSession.conf.get(TIDY_SETTING, str(DEFAULT_TIDY_BATCHES)))
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if (batch_id + 1) % period == 0:
+            tidy()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", f"{root}/_progress")
         .trigger(**trigger)
         .start()
     )
 
 
+def compact_feed_stores(spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Compact the `finished` months of the raw stores under `root`."""
+    for feed in feeds:
+        store = MonthlyStore.of_feed(spark, root, feed)
+        store.compact(finished(store))
+
+
 def set_aside(rows: DataFrame, path: str, batch_id: int) -> None:
     """Keep the rows that a batch could not use. A repeated batch replaces its own folder."""
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")

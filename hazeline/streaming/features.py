@@ -2,8 +2,8 @@
 
 A late hour shifts the 168 rows after it, and no hour is too late, so state in memory would have
 to hold every history. The state is therefore a store of readings and an index of its row counts.
-Each batch reads only the months around the hours it brought, and rewrites only the rows that
-those hours can change.
+Each batch reads only its own locations' months around the hours it brought, and writes only the
+rows and counts that those hours change.
 """
 
 from __future__ import annotations
@@ -20,14 +20,12 @@ from hazeline.operators.features import HISTORY_ROWS
 from hazeline.operators.readings import first_readings
 from hazeline.operators.segments import Timeline, cut_into_segments
 from hazeline.schemas import AIR, HOUR_KEY, doubles
-from hazeline.sources.monthly_store import MonthlyStore, months_of
-from hazeline.sources.snapshot import Snapshot
-from hazeline.streaming.arrivals import start_batches
+from hazeline.sources.monthly_store import MONTH_KEY, MonthlyStore
+from hazeline.streaming.arrivals import finished, start_batches
 from hazeline.workspace import lookup_table, materialize
 
 _HOUR = "location_id bigint, datetime timestamp_ntz"
 _VALUES = ("pm25", *PM25_HISTORY)
-_MONTH_KEY = ["location_id", "month_tag"]
 
 
 class Pm25Features:
@@ -43,8 +41,9 @@ class Pm25Features:
         self._readings = MonthlyStore(
             spark, f"{root}/readings", f"{_HOUR}, fetched_at timestamp_ntz, pm25 double"
         )
-        self._index = Snapshot(
-            spark, f"{root}/row_counts", "location_id bigint, month_tag string, count bigint"
+        # A month's count only grows, so the index too is appended to, and its highest entry holds.
+        self._index = MonthlyStore(
+            spark, f"{root}/month_sizes", f"{_HOUR}, count bigint", key=[*HOUR_KEY, "count"]
         )
         self._revisions = MonthlyStore(
             spark,
@@ -55,15 +54,21 @@ class Pm25Features:
 
     def start(self, air: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of air readings."""
-        return start_batches(air, lambda batch, _: self.update(batch), self.root, every)
+        return start_batches(air, lambda batch, _: self.update(batch), self.root, every, self.tidy)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current row of each location and hour."""
         return _highest_revisions(self._revisions.read(months)).drop("revision")
 
     def compact(self, months: Collection[str]) -> None:
-        """Drop the superseded revisions of `months` from disk."""
-        self._revisions.rewrite(months, _highest_revisions)
+        """Merge the small files of `months`, and drop their superseded revisions from disk."""
+        self._readings.compact(months)
+        self._index.compact(months, _highest_counts)
+        self._revisions.compact(months, _highest_revisions)
+
+    def tidy(self) -> None:
+        """Compact the finished months."""
+        self.compact(finished(self._readings))
 
     def update(self, readings: DataFrame) -> None:
         """Take in a batch of fetched air rows."""
@@ -76,17 +81,18 @@ class Pm25Features:
             )
         )
         self._readings.insert_absent(arrived)
-        months = months_of(arrived)
-        counted = self._readings.read(months).groupBy(*_MONTH_KEY).count()
-        others = self._index.read().where(~F.col("month_tag").isin(months))
-        self._index.replace(others.unionByName(counted))
+        touched = self._readings.read_location_months(arrived).groupBy(*MONTH_KEY)
+        sizes = (F.expr("min(datetime) AS datetime"), F.expr("count(*) AS count"))
+        self._index.insert_absent(touched.agg(*sizes))
 
-        nearby = materialize(_months_in_reach(self._index.read(), arrived))
+        locations = lookup_table(arrived.select("location_id").distinct())
+        index = _highest_counts(self._index.read().join(locations, "location_id", "left_semi"))
+        nearby = materialize(_months_in_reach(index, arrived))
         # A row is new if the store holds this very fetch of it; that stays true in a replay.
         fetches = arrived.selectExpr(*HOUR_KEY, "fetched_at", "true AS is_new").hint("merge")
         rows = (
-            self._readings.read(months_of(nearby))
-            .join(lookup_table(nearby), _MONTH_KEY)
+            self._readings.read_location_months(nearby)
+            .join(lookup_table(nearby), MONTH_KEY)
             .join(fetches, [*HOUR_KEY, "fetched_at"], "left")
             .select(*HOUR_KEY, "pm25", "revision", "is_new")
         )
@@ -102,13 +108,17 @@ def _highest_revisions(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*HOUR_KEY).agg(F.max("revision").alias("revision"), *latest)
 
 
+def _highest_counts(index: DataFrame) -> DataFrame:
+    sizes = (F.expr("min(datetime) AS datetime"), F.expr("max(count) AS count"))
+    return index.groupBy(*MONTH_KEY).agg(*sizes)
+
+
 def _months_in_reach(index: DataFrame, arrived: DataFrame) -> DataFrame:
     """The months of each location that lie within `HISTORY_ROWS` rows of one with arrivals."""
     months = Timeline(["location_id"], "month_tag")
-    touched = arrived.selectExpr(*_MONTH_KEY, "true AS touched").distinct()
+    touched = arrived.selectExpr(*MONTH_KEY, "true AS touched").distinct()
     return (
-        index.join(touched, "location_id", "left_semi")
-        .join(touched, _MONTH_KEY, "left")
+        index.join(touched, MONTH_KEY, "left")
         .selectExpr(
             "*",
             f"{months.running('sum(count)')} AS stop",
@@ -121,5 +131,5 @@ def _months_in_reach(index: DataFrame, arrived: DataFrame) -> DataFrame:
             f"lead(IF(touched, start, NULL)) IGNORE NULLS {months.over()} - stop AS ahead",
         )
         .where(f"touched OR least(behind, ahead) < {HISTORY_ROWS}")
-        .select(*_MONTH_KEY, "revision")
+        .select(*MONTH_KEY, "revision")
     )

@@ -12,7 +12,7 @@ from hazeline.operators.readings import first_readings
 from hazeline.schemas import FEEDS, Feed
 from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.sources.payloads import decode, first_hours, invalid_responses
-from hazeline.streaming.arrivals import set_aside, start_batches
+from hazeline.streaming.arrivals import compact_feed_stores, set_aside, start_batches
 from hazeline.workspace import concurrently, materialize
 
 
@@ -33,7 +33,8 @@ def ingest_responses(responses: DataFrame, root: str, every: str | None = None)
         keep = partial(set_aside, invalid_responses(decoded), f"{root}/invalid_responses", batch_id)
         concurrently(spark, [keep, *(partial(insert, feed) for feed in FEEDS)])
 
-    return start_batches(responses, handle, root, every)
+    tidy = partial(compact_feed_stores, responses.sparkSession, root)
+    return start_batches(responses, handle, root, every, tidy)
 
 
 def ingest_polls(
@@ -57,4 +58,5 @@ def ingest_polls(
         ]
         concurrently(batch.sparkSession, writes)
 
-    return start_batches(readings, handle, root, every)
+    tidy = partial(compact_feed_stores, readings.sparkSession, root, [feed])
+    return start_batches(readings, handle, root, every, tidy)

@@ -43,6 +43,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
         "model_scores": _model_scores(),
         "series_models": _series_models(),
         "stored_models": [],
+        "training_files": [{"location_id": GAPPY, "file_name": "a.csv", "content": "datetime"}],
         "aqi_categories": [],
     }
     for name, rows in added.items():
@@ -103,6 +104,7 @@ BODIES = [
     ("valid", f" \n{json.dumps(json.loads(GOOD_BODY), indent=2)}\t"),
     ("valid", payload([], pm10=[])),
     ("valid", payload(TIMES, rain=[1])),
+    ("valid", '{"x":1,"x":2,"hourly":{"y":{"z":1,"z":2},"time":["2025-01-01T00:00"]}}'),
     ("bad_json", None),
     ("bad_json", ""),
     ("bad_json", "null"),
@@ -187,7 +189,7 @@ def _csv_files() -> list[dict]:
     history = "so2,co,o3,no2,pm10,pm25,us_aqi,datetime,rain\n" + "\n".join(
         f"1,2,3,4,5,6,{n},{stamp}" for n, stamp in enumerate(stamps)
     )
-    names = ["_b.csv.gz", ".hidden", "Z (1)+50%.csv", "é=a:b/c.csv", ""]
+    names = ["_b.csv.gz", ".hidden", "Z (1)+50%.csv", "é=a:b/c.csv", "", "空气质量" * 80]
     day = "2025-03-10"
     files = [
         (AIR.name, "a.csv", f"unknown,pm10,datetime\r\n{numbers}{broken}"),
