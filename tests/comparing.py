@@ -1,7 +1,8 @@
-"""Comparing a result with what it should be, regardless of row and column order."""
+"""Comparing a result with what it should be, regardless of row order."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,9 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hazeline.queries.definitions import definition
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+RESULTS = Path(__file__).parents[1] / "docs" / "results.md"
+
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in `folder`."""
@@ -29,20 +35,27 @@ def defined_result(name: str, folder: str) -> pa.Table:
     return run_sql(definition(name), folder)
 
 
+def checked(query: Query, spark: SparkSession, folder: str) -> pa.Table:
+    """A query's result, once its column names, order, types and key are as documented."""
+    section = rf"### {query.__name__}\n.*?- Key: (.*?)\n- Columns: (.*?)\n(?!  )"
+    key, columns = re.search(section, RESULTS.read_text(), re.DOTALL).groups()
+    rows = query(spark, folder)
+    assert rows.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    result = rows.toArrow()
+    assert len(result.group_by(key.split(", ")).aggregate([])) == len(result)
+    return result
+
+
 @contextmanager
 def side_by_side(
-    spark: SparkSession, folder: str, queries: Iterable[Callable[[SparkSession, str], DataFrame]]
+    spark: SparkSession, folder: str, queries: Iterable[Query]
 ) -> Iterator[Callable[[str], pa.Table]]:
     """Start `queries` a few at a time, and give a function that waits for one's result by name.
 
     On small tables a query mostly waits for planning, so overlapping them saves minutes.
     """
-
-    def run(query: Callable[[SparkSession, str], DataFrame]) -> pa.Table:
-        return query(spark, folder).toArrow()
-
     with ThreadPoolExecutor(4) as pool:
-        futures = {query.__name__: pool.submit(run, query) for query in queries}
+        futures = {q.__name__: pool.submit(checked, q, spark, folder) for q in queries}
         yield lambda name: futures[name].result()
         pool.shutdown(cancel_futures=True)
 

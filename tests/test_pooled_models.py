@@ -1,24 +1,34 @@
 """Pooled estimators against closed forms and held-out rows, on data spread over many shards."""
 
 import json
+from contextlib import contextmanager
+from itertools import count as counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from hazeline.models.pooled import shards
+from hazeline.models.pooled import mars, mlp, shards
 from hazeline.models.pooled.mars import Mars
 from hazeline.models.pooled.mlp import Mlp
-from hazeline.models.pooled.model import gaussian_kernel, load_models, models_table
+from hazeline.models.pooled.model import (
+    Hinge,
+    gaussian_kernel,
+    load_models,
+    models_table,
+    term_values,
+)
 from hazeline.models.pooled.ridge import Ridge
 from hazeline.models.pooled.scoring import score
 from hazeline.models.pooled.search import grid_of, search_and_refit
+from hazeline.models.pooled.shards import Pass, Pool, in_shared_passes, sharded
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.records import records
 from hazeline.queries.models import grid_search_refit
 from hazeline.schemas import HOUR_KEY, MissingColumnsError
 from tests.building import series, to_spark
-from tests.comparing import defined_result
+from tests.comparing import checked, defined_result
 
 NAMES = ["a", "b", "noise", "copy_of_a", "constant"]
 TRAIN, REFIT = 5000, 6000
@@ -48,31 +58,142 @@ def rmse(errors) -> float:
 def table(spark):
     early = np.arange(REFIT) < TRAIN
     labels = series(1, train=np.where(early, Y, None), validation=np.where(early, None, Y), refit=Y)
-    return to_spark(spark, labels.assign(features=list(X)))
+    return to_spark(spark, labels.assign(features=list(X), pool=0))
+
+
+def run(fit):
+    return in_shared_passes([fit])[0]
+
+
+def in_shards(table, targets, count: int):
+    """The session's shards have 1000 rows."""
+    return sharded(table, targets, {0: Pool(1000 * count, range(len(NAMES)))})
+
+
+@contextmanager
+def standardized(spark, x, y):
+    rows = to_spark(spark, series(1, y=y).assign(features=list(x), pool=0))
+    with sharded(rows, ["y"], {0: Pool(len(y), range(x.shape[1]))}) as row_set:
+        yield run(row_set(0, "y").standardized())
 
 
 @pytest.fixture(scope="module")
 def row_sets(table):
-    with shards.sharded(table, ["train", "validation", "refit"], 3 * shards.PAGE_ROWS) as sets:
-        yield sets["train"].standardized(), sets["validation"], sets["refit"].standardized()
+    targets = ["train", "validation", "refit"]
+    with in_shards(table, targets, 3) as row_set:
+        yield [row_set(0, target) for target in targets]
+
+
+@pytest.fixture(scope="module")
+def train(row_sets):
+    return run(row_sets[0].standardized())
 
 
 def test_sums_over_more_shards_than_may_meet_in_one_place(table):
-    with shards.sharded(table, ["train"], 200 * shards.PAGE_ROWS) as sets:
-        rows = sets["train"].standardized()
-    assert rows.shard_count > 16 and rows.count == TRAIN
+    with in_shards(table, ["train"], 200) as row_set:
+        rows = run(row_set(0, "train").standardized())
+    assert rows.tasks > 16 and rows.count == TRAIN
     np.testing.assert_allclose(rows.features.mean, X[:TRAIN].mean(axis=0))
     np.testing.assert_allclose(rows.features.scale, [*X[:TRAIN, :4].std(axis=0), 1])
 
 
 def test_lost_shards_are_rebuilt_as_they_were(table):
-    def fingerprint(shard):
-        return (int((shard.y.argsort() * np.arange(len(shard.y))).sum()) * (shard.index + 1),)
+    def fingerprint(rows):
+        def of(shard):
+            return (int((shard.y.argsort() * np.arange(len(shard.y))).sum()) * (shard.index + 1),)
+
+        return (yield Pass(rows, of, whole_shards=True))
+
+    with in_shards(table, ["train"], 20) as row_set:
+        rows = row_set(0, "train")
+        cached = run(fingerprint(rows))
+        rows.shards.unpersist(blocking=True)
+        assert run(fingerprint(rows)) == cached
+
+
+def test_searches_share_their_scans_without_changing_each_other(spark, table, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    scans, scan = counter(), shards._scan
+    monkeypatch.setattr(shards, "_scan", lambda passes: (next(scans), scan(passes))[1])
+    pools = {0: Pool(3000, range(5)), 1: Pool(3000, [1, 2])}
+    targets, split = ["train", "validation", "refit"], F.dayofyear("datetime") % 2
+    with sharded(table.withColumn("pool", split), targets, pools) as row_set:
+        sets = [[row_set(pool, target) for target in targets] for pool in pools]
+        models = in_shared_passes(search_and_refit(Ridge(), 1, [], *rows) for rows in sets * 3)
+    assert next(scans) == 5
+    odd = series(1, y=Y).datetime.dt.dayofyear % 2 == 1
+    for model, (x, y) in zip(models, [(X[~odd], Y[~odd]), (X[odd][:, 1:3], Y[odd])] * 3):
+        by_hand = ridge_by_hand(x, y, json.loads(model.settings)["penalty"])
+        np.testing.assert_allclose(model.predict(x), by_hand(x))
+
+
+def test_a_long_shard_is_trained_in_small_batches_that_spare_a_tenth(train, monkeypatch):
+    seen = []
+    monkeypatch.setattr(mlp, "_backpropagate", lambda *arguments: seen.append(arguments[-2][:, 0]))
+    for rows, days in [(50_000, 100), (50_000, 1), (2, 1)]:
+        seen.clear()
+        numbers = np.arange(rows)
+        shard = shards.Shard(np.tile(numbers[:, None], len(NAMES)), 0 * numbers, numbers % days, 0)
+        step = next(Mlp(epochs_per_pass=1).fit(train, Mlp.grid[:1]))
+        held_out, _, trained, _ = step.kernel(shard)
+        assert max(map(len, seen)) <= 200
+        assert held_out == max(rows // 10, 1) and held_out + trained == rows
+        assert len(set(np.concatenate(seen))) == trained
+        assert len(set(np.concatenate(seen) % days)) == max(days * 9 // 10, 1)
 
-    with shards.sharded(table, ["train"], 20 * shards.PAGE_ROWS) as sets:
-        cached = sets["train"].total(fingerprint, whole_shards=True)
-        sets["train"].pages.unpersist(blocking=True)
-        assert sets["train"].total(fingerprint, whole_shards=True) == cached
+
+@pytest.mark.parametrize(
+    ("losses", "epochs"),
+    [([0.5] * 999, 20), ([0.5, 0.4, 0.5, 0.5, 0.5, 0.3998] + [0.3998] * 9, 45), (None, 500)],
+    ids=["no gain", "a gain at the last moment", "steady gains of under 1%"],
+)
+def test_the_network_stops_after_twenty_epochs_without_gain(train, losses, epochs):
+    fit = Mlp().fit(train, [{"hidden_layers": [2], "alpha": 0}])
+    next(fit)
+    with pytest.raises(StopIteration) as end:
+        for loss in losses or np.linspace(0.5, 0.4, 200):
+            fit.send([1, [loss], 1, np.zeros((3, 15))])
+    assert end.value.value[0].iterations == epochs
+
+
+def test_splines_know_the_exact_gain_of_every_product(train):
+    z, level = (X[:TRAIN] - train.features.mean) / train.features.scale, train.labels.mean
+    terms = [(), (Hinge(0, 0.0, 1),), (Hinge(1, 0.5, -1),), (Hinge(1, 0.5, 1),)]
+    ((gram, _),) = run(mars._grams(train, [terms], level))
+    growth, knots = mars._Growth(2, 30, terms, gram), np.full((len(terms), len(NAMES)), 0.25)
+    (gains,) = run(mars._product_gains(train, [growth], [knots], level, 10))
+
+    def squared_error(model) -> float:
+        design = term_values(z, model).T
+        return TRAIN * rmse(design @ np.linalg.lstsq(design, Y[:TRAIN])[0] - Y[:TRAIN]) ** 2
+
+    for (at, feature), gain in np.ndenumerate(gains):
+        (parent,) = terms[at + 1]
+        signs = (1, -1) if feature != parent.feature else ()
+        pair = [(parent, Hinge(feature, 0.25, sign)) for sign in signs]
+        assert gain == pytest.approx(squared_error(terms) - squared_error(terms + pair), 1e-3, 0.1)
+
+
+def test_svr_is_nearly_as_good_as_the_exact_kernel_in_an_episode_of_bad_air(spark):
+    random = np.random.default_rng(0)
+    level = np.r_[random.normal(60, 15, 2850), random.uniform(200, 480, 150)]
+    random.shuffle(level)
+    x = np.c_[level[:, None] * random.normal(1, 0.05, (3000, 6)), random.normal(size=(3000, 4))]
+    with standardized(spark, x[:2000], level[:2000]) as rows:
+        (formula,) = run(Svr().fit(rows, [{"c": 100.0, "epsilon": 1.0}]))
+    z = (x - rows.features.mean) / rows.features.scale
+
+    # Coordinate descent on the dual, with every row as a centre and a constant for the intercept.
+    kernel = gaussian_kernel(z[:2000], z, formula.gamma) + 1
+    dual, exact = np.zeros(2000), np.zeros(3000)
+    for at in random.integers(2000, size=100_000):
+        pull = 2 * dual[at] + level[at] - exact[at]
+        moved = np.copysign(min(max(abs(pull) - 1, 0) / 2, 100), pull) - dual[at]
+        dual[at], exact = dual[at] + moved, exact + moved * kernel[at]
+    tested = np.arange(3000) >= 2000
+    for chosen in (tested, tested & (level > 200)):
+        assert rmse((formula(z) - level)[chosen]) < 1.25 * rmse((exact - level)[chosen])
+    assert formula.iterations > 1
 
 
 @pytest.mark.parametrize(
@@ -85,7 +206,7 @@ def test_lost_shards_are_rebuilt_as_they_were(table):
     ids=["mars", "svr", "mlp"],
 )
 def test_a_stored_estimator_predicts_a_bent_surface(spark, row_sets, estimator, bound):
-    model = search_and_refit(estimator, 6, NAMES, *row_sets)
+    model = run(search_and_refit(estimator, 6, NAMES, *row_sets))
     assert len(model.candidates) == len(estimator.grid)
     assert model.settings == min(model.candidates, key=lambda tried: tried["rmse"])["settings"]
 
@@ -109,16 +230,16 @@ def test_empty_nested_arrays_are_read_without_touching_their_offsets():
     assert list(records(table)) == [{"support_vectors": []}]
 
 
-def test_splines_respect_their_limits(row_sets):
+def test_splines_respect_their_limits(train):
     grid = grid_of(max_terms=[4, 9], max_degree=[1, 2], penalty=[3.0])
-    for settings, formula in zip(grid, Mars().fit(row_sets[0], grid)):
+    for settings, formula in zip(grid, run(Mars().fit(train, grid))):
         assert 0 < len(formula.terms) < settings["max_terms"]
         assert max(len(term) for _, term in formula.terms) <= settings["max_degree"]
 
 
-def test_svr_comes_close_to_the_least_possible_loss(row_sets):
-    rows, cost, epsilon = row_sets[0], 10.0, 1.0
-    (formula,) = Svr(centres=40).fit(rows, [{"c": cost, "epsilon": epsilon}])
+def test_svr_comes_close_to_the_least_possible_loss(train):
+    rows, cost, epsilon = train, 10.0, 1.0
+    (formula,) = run(Svr(centres=40).fit(rows, [{"c": cost, "epsilon": epsilon}]))
     centres, z = formula.support_vectors, (X[:TRAIN] - rows.features.mean) / rows.features.scale
     assert formula.gamma == pytest.approx(1 / (len(NAMES) * z.var()))
     design = np.column_stack([np.ones(TRAIN), gaussian_kernel(z, centres, formula.gamma)])
@@ -138,29 +259,30 @@ def test_svr_comes_close_to_the_least_possible_loss(row_sets):
 
 def test_the_first_of_equal_candidates_is_kept(row_sets):
     grid = grid_of(penalty=[1e6, 5], tag=["first", "second"])
-    model = search_and_refit(Ridge(grid=grid), 1, NAMES, *row_sets)
+    model = run(search_and_refit(Ridge(grid=grid), 1, NAMES, *row_sets))
     assert json.loads(model.settings) == {"penalty": 5, "tag": "first"}
     np.testing.assert_allclose(model.predict(X), ridge_by_hand(X, Y, 5)(X))
 
 
 def test_a_model_with_unknown_features_is_refused(row_sets, table):
-    model = search_and_refit(Ridge(), 1, NAMES, *row_sets)
+    model = run(search_and_refit(Ridge(), 1, NAMES, *row_sets))
     with pytest.raises(MissingColumnsError, match="constant, copy_of_a"):
         score(table, NAMES[:3], [model])
 
 
 @pytest.mark.parametrize("estimator", [Ridge(), Mars(), Svr(), Mlp()], ids=lambda e: e.name)
-def test_constant_data_gives_a_constant_model(spark, estimator):
-    rows = to_spark(spark, series(1, y=[70] * 5).assign(features=[[3.0, 0.1]] * 5))
-    with shards.sharded(rows, ["y"], 5) as sets:
-        (formula,) = estimator.fit(sets["y"].standardized(), estimator.grid[:1])
+@pytest.mark.parametrize("count", [1, 5])
+def test_constant_data_gives_a_constant_model(spark, estimator, count):
+    with standardized(spark, np.tile([3.0, 0.1], (count, 1)), np.full(count, 70)) as rows:
+        (formula,) = run(estimator.fit(rows, estimator.grid[:1]))
     assert formula(np.zeros((1, 2)))[0] == pytest.approx(70, abs=0.1)
 
 
 def test_grid_search_refit_matches_ridge_by_hand(spark, odd_tables):
     frame = defined_result("feature_frame", odd_tables).to_pandas()
     split = defined_result("chronological_split", odd_tables).to_pandas()
-    found = grid_search_refit(spark, odd_tables).toPandas().set_index(["horizon", "penalty"])
+    found = checked(grid_search_refit, spark, odd_tables).to_pandas()
+    found = found.set_index(["horizon", "penalty"])
 
     def error(rows, fitted_on, tested_on, penalty):
         fit, test = rows[rows.split.isin(fitted_on)], rows[rows.split == tested_on]

@@ -17,7 +17,7 @@ from hazeline.queries import models as queries
 from hazeline.schemas import AIR, HORIZONS, HOUR_KEY, SIGNALS
 from hazeline.sources.run_store import RunStore
 from tests.building import in_order, learnable_hours, no_locations, series, to_spark
-from tests.comparing import defined_result
+from tests.comparing import checked, defined_result
 
 
 def matrices(stored, k):
@@ -74,7 +74,8 @@ def fit_one(spark, hours, family):
 @pytest.mark.parametrize("family", [arima(), varma()], ids=lambda family: family.name)
 def test_stored_models_forecast_as_a_plain_loop_does(spark, odd_tables, family):
     query = getattr(queries, f"{family.name.lower()}_rolling_forecast")
-    found = {tuple(row[:3]): row.y_pred for row in query(spark, odd_tables).collect()}
+    rows = checked(query, spark, odd_tables).to_pylist()
+    found = {tuple(row.values())[:3]: row["y_pred"] for row in rows}
     stored = pd.read_parquet(f"{odd_tables}/series_models.parquet")
     known, k, expected = histories(odd_tables, family.signals), len(family.signals), {}
     applicable = (stored.model_name == family.name) & stored.location_id.isin(known)
@@ -93,7 +94,7 @@ def test_stored_models_forecast_as_a_plain_loop_does(spark, odd_tables, family):
 
 
 def test_arima_order_search(spark, odd_tables):
-    found = queries.arima_order_search(spark, odd_tables).toPandas()
+    found = checked(queries.arima_order_search, spark, odd_tables).to_pandas()
     expected = fittable(odd_tables, ["us_aqi"])
     assert set(found.location_id) == set(expected) and found.aic.notna().all()
     parameters = found.p + found.q + 2 - found.d
@@ -110,7 +111,7 @@ def test_arima_order_search(spark, odd_tables):
 
 
 def test_varma_order_search(spark, odd_tables):
-    found = queries.varma_order_search(spark, odd_tables).toPandas()
+    found = checked(queries.varma_order_search, spark, odd_tables).to_pandas()
     expected = fittable(odd_tables, SIGNALS)
     assert set(found.location_id) == set(expected) and found.aic.notna().all()
     parameters = 49 * (found.p + found.q) + 35
@@ -154,6 +155,17 @@ def test_varma_fit_reports_the_errors_of_its_coefficients(spark, odd_tables):
     assert max(ratios) < 1 + 1e-6 and np.median(ratios) < 1 - 1e-4
 
 
+def test_a_perfect_fit_keeps_its_coefficients(spark, tmp_path):
+    pattern = [1, -1] + [0] * 298
+    hours = series(1, **dict.fromkeys(AIR.measures, pattern))
+    hours.assign(fetched_at=hours.datetime).to_parquet(tmp_path / "air_readings.parquet")
+    single = checked(queries.arima_fit, spark, str(tmp_path)).to_pandas().iloc[0]
+    joint = checked(queries.varma_fit, spark, str(tmp_path)).to_pandas().iloc[0]
+    assert (len(single.ar), len(single.ma), single.sigma2) == (3, 3, pytest.approx(0))
+    assert (len(joint.ar), len(joint.ma), joint.mse) == (2, 1, pytest.approx(0))
+    assert np.isfinite(np.hstack([*single.ar, *single.ma, *joint.ar, *joint.ma])).all()
+
+
 def test_known_arma_coefficients_are_recovered(spark):
     shocks, y = np.random.default_rng(4).normal(size=6000), np.full(6000, 100.0)
     for t in range(1, len(y)):
