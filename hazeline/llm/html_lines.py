@@ -54,7 +54,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Element:
-    """An element, with what it inherits from those around it and learns from those inside."""
+    """An element, with what it inherits from those around it and learns from those inside.
+
+    `block`, `container`, `frame` and `article` are the nearest block, layout element, layout
+    element other than a section, and article or main element; each may be the element itself.
+    """
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None) -> None:
         values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
@@ -65,6 +69,7 @@ class Element:
         self.in_link = tag == "a" and "href" in values or bool(parent and parent.in_link)
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _LAYOUT else parent.container
+        self.frame = self if tag in _LAYOUT and tag != "section" else parent.frame
         self.article = self if tag in ("article", "main") else parent and parent.article
         self.characters = 0
         self.landmarks = {tag} & {"article", "main", "h1"}

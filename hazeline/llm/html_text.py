@@ -29,6 +29,10 @@ class Stretch(NamedTuple):
     mass: int
     home: Element
 
+    @property
+    def headline(self) -> Line | None:
+        return next((line for line in self.lines if line.text and line.block.tag == "h1"), None)
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -54,10 +58,11 @@ def extract_main_text(
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
-    """The heaviest stretch that surges, and the stretches that continue it.
+    """The text from the article's first surge to its last dive.
 
     A surge is a window of `surge` characters or, on a page too short for that, its fullest one.
-    Stretches inside <article> or <main> go before all others, and the first wins a tie.
+    The article is the heaviest stretch that surges, with those that continue it. Stretches inside
+    <article> or <main> go first, then those with a headline, and the earliest wins a tie.
     """
     stretches = list(_stretches(page_lines(html, window), window))
     if not stretches:
@@ -65,9 +70,13 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTE
     candidates = [stretch for stretch in stretches if stretch.home.article] or stretches
     surge = min(surge, max(stretch.peak for stretch in candidates))
     surging = (stretch for stretch in candidates if stretch.peak >= surge)
-    main = max(surging, key=lambda stretch: stretch.mass)
-    kept = (stretch for stretch in stretches if _continues(main, stretch, surge))
-    return "\n".join(line.text for stretch in kept for line in stretch.lines if line.text)
+    main = max(surging, key=lambda stretch: (stretch.headline is not None, stretch.mass))
+    places = [at for at, stretch in enumerate(stretches) if _continues(main, stretch, surge)]
+    kept = stretches[places[0] : places[-1] + 1]
+    lines = [line for stretch in kept for line in stretch.lines if line.text]
+    if places[0] and not any(stretch.headline for stretch in kept):
+        lines[:0] = _own_headline(main, stretches[places[0] - 1])
+    return "\n".join(line.text for line in lines)
 
 
 def _stretches(lines: list[Line], window: int) -> Iterator[Stretch]:
@@ -86,8 +95,18 @@ def _stretches(lines: list[Line], window: int) -> Iterator[Stretch]:
 def _continues(main: Stretch, other: Stretch, surge: int) -> bool:
     """Whether only an interruption, such as a gallery or a new section, parts the two."""
     ours, theirs = main.home, other.home
-    if ours is theirs or ours.article:
+    if ours.article and ours.article.tag == "article":
         return ours.article is theirs.article
+    if ours.frame is theirs.frame and (ours is theirs or "section" in (ours.tag, theirs.tag)):
+        return True
     alike = (ours.parent, ours.tag, ours.style) == (theirs.parent, theirs.tag, theirs.style)
-    named = bool(ours.style) or ours.tag == "section"
-    return alike and other.peak >= surge and (named or 2 * other.mass >= main.mass)
+    return alike and (bool(ours.style) or other.peak >= surge and 2 * other.mass >= main.mass)
+
+
+def _own_headline(main: Stretch, before: Stretch) -> list[Line]:
+    """The headline just before the article, if the two share a container other than the page."""
+    wrapper = main.home.parent and main.home.parent.container
+    inside = before.headline and before.headline.block
+    while inside and inside is not wrapper:
+        inside = inside.parent
+    return [before.headline] if inside and wrapper.tag != "body" else []
