@@ -1,7 +1,8 @@
 """Toxicity scores from lexicon hits, exact or misspelled, each weighed by the words around it.
 
 A hit counts for less inside quotation marks or after a reporting verb, and for more when someone
-is addressed. A logistic curve turns the total and the densest window into a probability.
+is addressed. A misspelling that nothing around it supports is probably another word, and counts
+least. A logistic curve turns the total and the densest window into a probability.
 `toxicity_training` learns the lexicon and the curve from labels.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -34,22 +36,21 @@ SEED_TERMS = (
 ).split()
 
 # Words, in four languages, that address the reader or that report what someone else said.
-_ADDRESSING = set("you your yours yourself u ur dich dir dein deine toi vous tú eres usted".split())
+_ADDRESSING = set("you your yours yourself u ur dich dir dein deine toi vous tú usted".split())
 _REPORTING = set(
     "called calling insult quote quoted quotes reported said says slur term word words wrote "
     "genannt nannte sagte wort dit mot traité dijo llamó palabra".split()
 )
-_QUOTES = '"“”„«»'
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
 
 _WORD = re.compile(r"\$?[^\W_]+(?:[@$*!][^\W_]+)*")
 _STRETCHED = re.compile(r"(.)\1{2,}")
-_OPENING = re.compile(rf"[(\[]?[{_QUOTES}'‘](?![.,;:!?)])")
-_CLOSING = re.compile(rf"[{_QUOTES}'’][.,;:!?)\]]*+$")
+_OPENING = re.compile(r"""[(\[]?(?:["'‘“„»]\w|«)""")
+_CLOSING = re.compile(r"""(?:.["'’“”«]|»)[.,;:!?)\]]*+$""")
 _ADDRESSES, _REPORTS, _OPENS, _CLOSES = 1, 2, 4, 8
 
 _CUE_WORDS, _QUOTATION_WORDS, _DENSITY_WORDS = 4, 40, 50
-_ADDRESSED, _REPORTED, _QUOTED = 1.5, 0.5, 0.3
+_ADDRESSED, _REPORTED, _QUOTED, _STRAY = 1.5, 0.5, 0.3, 0.25
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class ToxicityModel:
     terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, 1.0))
     trust: Mapping[str, float] = field(default_factory=dict)
     harmless: frozenset[str] = frozenset({"batch", "birch", "botch", "idiom", "maroon", "mormon"})
-    coefficients: tuple[float, ...] = (-3.5, 2.5, 2.5, -0.15)
+    coefficients: tuple[float, ...] = (-3.5, 1.0, 4.0, -0.15)
 
 
 def score_toxicity(
@@ -121,12 +122,16 @@ class _Reader:
 
     def features(self, texts: pa.Array) -> np.ndarray:
         tokens = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
-        weights, cues = (part.to_numpy() for part in self._memo.lookup(tokens.values).flatten())
+        read = self._memo.lookup(tokens.values).flatten()
+        weights, misspells, cues = (part.to_numpy() for part in read)
         bounds = tokens.offsets.to_numpy()
         hits = np.flatnonzero(weights)
         owner = np.searchsorted(bounds, hits, "right") - 1
         start, end = bounds[owner], bounds[owner + 1]
-        strength = weights[hits] * _context_factors(cues, hits, start, end)
+        backed = (np.diff(hits) <= _DENSITY_WORDS) & (np.diff(owner) == 0)
+        backed &= np.diff(misspells[hits]) != 0
+        alone = (misspells[hits] > 0) & ~np.r_[False, backed] & ~np.r_[backed, False]
+        strength = weights[hits] * _context_factors(cues, hits, start, end, alone)
 
         # Whole numbers keep a text's sums independent of the texts before it in the batch.
         running = np.r_[0, np.cumsum(np.rint(strength * 1e6))]
@@ -144,30 +149,36 @@ class _Reader:
         return FuzzyLexicon(self._model.terms)
 
     def _read_tokens(self, tokens: list[str]) -> pa.Array:
-        return pa.array(map(self._read, tokens), pa.struct({"weight": "float32", "cues": "int8"}))
+        fields = {"weight": "float32", "misspells": "uint32", "cues": "int8"}
+        return pa.array(map(self._read, tokens), pa.struct(fields))
 
-    def _read(self, token: str) -> tuple[float, int]:
+    def _read(self, token: str) -> tuple[float, int, int]:
         words = plain_words(token)
         cues = _ADDRESSES * (not _ADDRESSING.isdisjoint(words))
         cues |= _REPORTS * (not _REPORTING.isdisjoint(words))
         if not token.isalpha():
             cues |= _OPENS * bool(_OPENING.match(token)) | _CLOSES * bool(_CLOSING.search(token))
-        return max(map(self._weight, words), default=0.0), cues
+        return *max(map(self._hit, words), default=(0.0, 0)), cues
 
-    def _weight(self, word: str) -> float:
+    def _hit(self, word: str) -> tuple[float, int]:
+        """A word's weight, and a checksum of the term that it misspells, or 0."""
         match = self._lexicon.match(word)
         if not match and _STRETCHED.search(word):
             match = self._lexicon.match(_STRETCHED.sub(r"\1", word))
         if not match or match.edits and word in self._model.harmless:
-            return 0.0
+            return 0.0, 0
         trust = self._model.trust.get(match.term, MISSPELLING_TRUST)
-        return self._model.terms[match.term] * trust**match.edits
+        weight = self._model.terms[match.term] * trust**match.edits
+        return weight, zlib.crc32(match.term.encode()) if match.edits else 0
 
 
 def _context_factors(
-    cues: np.ndarray, hits: np.ndarray, start: np.ndarray, end: np.ndarray
+    cues: np.ndarray, hits: np.ndarray, start: np.ndarray, end: np.ndarray, alone: np.ndarray
 ) -> np.ndarray:
-    """How much each hit counts, by the cues near it between its text's `start` and `end`."""
+    """How much each hit counts, by the cues near it between its text's `start` and `end`.
+
+    A hit is `alone` if it is a misspelling that no exact hit, and no hit of another term, is near.
+    """
 
     def last(cue: int, until: np.ndarray) -> np.ndarray:
         places = np.r_[-1, np.flatnonzero(cues & cue)]
@@ -177,7 +188,8 @@ def _context_factors(
         return last(cue, np.minimum(hits + after, end - 1)) >= np.maximum(hits - before, start)
 
     enclosed = within(_OPENS, _QUOTATION_WORDS, 0) & within(_CLOSES, 0, _QUOTATION_WORDS)
-    quoted = enclosed & (last(_OPENS, hits) >= last(_CLOSES, hits - 1))
+    quoted = enclosed & (last(_OPENS, hits) > last(_CLOSES, hits - 1))
     reported = within(_REPORTS, _CUE_WORDS, 0)
     addressed = within(_ADDRESSES, _CUE_WORDS, _CUE_WORDS) & ~quoted & ~reported
-    return _QUOTED**quoted * _REPORTED**reported * _ADDRESSED**addressed
+    stray = alone & ~addressed
+    return _QUOTED**quoted * _REPORTED**reported * _ADDRESSED**addressed * _STRAY**stray
