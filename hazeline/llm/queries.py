@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +31,11 @@ END_OF_DOCUMENT = 0
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-URL_RULES = (
-    {"host": "net", "path": "/", "verdict": "block"},
-    {"host": "example.net", "path": "/en/", "verdict": "allow"},
-    {"host": "example.com", "path": "/de/", "verdict": "block"},
-    {"host": "org", "path": "/fr/", "verdict": "allow"},
-)
+URL_RULES = """
+VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+       ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+AS rules (host, path, verdict)
+"""
 # Words in a host name that advertise gambling, pills, pornography or ad tracking.
 SPAM_HOST = r"(^|[.-])(ads|adserver|bets|betting|casino|pills|poker|porn|viagra|xxx)([.-]|$)"
 
@@ -78,9 +76,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page may be used: by `URL_RULES`, and else unless its host is a spam host."""
     pages = Tables(spark, sf_dir)["pages"].select("page_id", "url")
-    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
     hosts = pages.select(url_parts("url")[0].alias("host"))
-    judged = judge_urls(pages, rules, hosts.where(F.col("host").rlike(SPAM_HOST)).distinct())
+    blocklist = hosts.where(F.col("host").rlike(SPAM_HOST)).distinct()
+    judged = judge_urls(pages, spark.sql(URL_RULES), blocklist)
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed_host")
 
 
