@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import week_number
-from hazeline.workspace import fits_broadcast, materialize
+from hazeline.workspace import hinted, materialize
 
 SEGMENT_ROWS_SETTING = "spark.hazeline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 4096
@@ -103,8 +103,7 @@ def cut_into_segments(
 
     row_id, series_rows = timeline.position(), timeline.overall("count(*)")
     if route_count := routes.count():
-        strategy = "broadcast" if fits_broadcast(rows.sparkSession, route_count) else "merge"
-        spread = weekly.join(routes.hint(strategy), [*keys, "_week"], "left").withColumn(
+        spread = weekly.join(hinted(routes, route_count), [*keys, "_week"], "left").withColumn(
             "segment", F.expr("explode(coalesce(_segments, array(0L)))")
         )
         row_id += f" + coalesce({timeline.running('first(_week_start)')}, 0)"

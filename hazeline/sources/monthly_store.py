@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from hazeline.functions.times import month_tag
 from hazeline.schemas import HOUR_KEY, Feed
 from hazeline.sources.files import Folder, OwnFolder
-from hazeline.workspace import lookup_table, materialize, shuffle_partitions
+from hazeline.workspace import hinted, materialize, shuffle_partitions
 
 BUCKETS_SETTING = "spark.hazeline.storeBuckets"
 MONTH_KEY = ["location_id", "month_tag"]
@@ -61,27 +61,29 @@ class MonthlyStore:
     def read_location_months(self, wanted: DataFrame) -> DataFrame:
         """The rows of the `wanted` pairs of location and ``month_tag``, from their parts alone."""
         wanted = materialize(wanted.select(*MONTH_KEY).distinct())
-        rows = self._read(self._stored(self._parts_of(wanted)))
-        return rows.join(lookup_table(wanted), MONTH_KEY, "left_semi")
+        parts, count = wanted.select(F.collect_set(self._part()), F.count("*")).first()
+        return self._read(self._stored(parts)).join(hinted(wanted, count), MONTH_KEY, "left_semi")
 
     def insert_absent(self, rows: DataFrame) -> DataFrame:
         """Append those of `rows` whose key is not stored yet, and return them.
 
         `rows` must be unique by key. Stored rows always win, so a replay adds nothing. Only the
-        keys of the parts and days that `rows` covers are read, and no existing file is touched.
+        keys of the locations and days that `rows` covers are read; no existing file is touched.
         """
         self._prepare_to_write()
         new = materialize(rows.withColumn("month_tag", month_tag(self.time)))
         if self.months():
-            days = (F.expr(f"date({end}({self.time}))") for end in ("min", "max"))
-            parts, first, last = new.select(F.collect_set(self._part()), *days).first()
+            days = (F.expr(f"date({end}({self.time})) AS {end}") for end in ("min", "max"))
+            months = new.groupBy(*MONTH_KEY).agg(*days)
+            parts, count, first, last = months.select(
+                F.collect_set(self._part()), F.count("*"), F.min("min"), F.max("max")
+            ).first()
             if not parts:
                 return new
             start, end = (F.expr(f"TIMESTAMP_NTZ '{day}'") for day in (first, last))
             in_span = F.col(self.time).between(start, end + F.expr("INTERVAL 1 DAY"))
-            stored = self._read(self._stored(parts)).where(in_span).select(*self.key)
-            locations = lookup_table(new.select("location_id").distinct())
-            known = stored.join(locations, "location_id", "left_semi")
+            stored = self._read(self._stored(parts)).where(in_span)
+            known = stored.join(hinted(months, count), MONTH_KEY, "left_semi").select(*self.key)
             new = materialize(new.join(known.hint("merge"), self.key, "left_anti"))
         self._sorted_writer(new).mode("append").parquet(self.folder.path)
         return new

@@ -5,6 +5,8 @@ Everything that has to outlive an executor goes to the folder named in ``spark.c
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -25,13 +27,17 @@ _MATERIALIZED: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset, and then gets one that lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="hazeline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -59,13 +65,18 @@ def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def hinted(table: DataFrame, row_count: int) -> DataFrame:
+    """Have narrow rows joined by broadcast if their count allows, else by merging."""
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, row_count) else "merge")
+
+
 def lookup_table(table: DataFrame) -> DataFrame:
-    """Materialize narrow rows for joins: by broadcast if their count allows, else by merging.
+    """Materialize and count narrow rows for joins, and return them `hinted`.
 
     Left to itself, Spark goes by compressed file sizes, and may broadcast the larger side.
     """
     table = materialize(table)
-    return table.hint("broadcast" if fits_broadcast(table.sparkSession, table.count()) else "merge")
+    return hinted(table, table.count())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
