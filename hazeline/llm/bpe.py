@@ -93,32 +93,40 @@ def decode_ids(
 
         def text_from(tokens: pa.ListScalar) -> str:
             pieces = _pieces(tokens.values.drop_null().to_numpy())
-            return "".join(decoder.feed(piece.tolist(), final) for piece, final in pieces)
+            return "".join(decoder.feed(piece, final) for piece, final in pieces)
 
         for lists in batches:
             yield pa.array(map(text_from, lists), pa.string())
 
-    return rows.withColumn(output, decode(F.coalesce(F.col(ids), F.array()).cast("array<int>")))
+    return rows.withColumn(output, decode(F.coalesce(ids, F.array()).try_cast("array<int>")))
 
 
 @cache
 def word_pattern() -> str:
     """The standard split of byte-level BPE: contractions, letters, digits, other signs, space."""
-    letter, digit, space = (_character_ranges(name) for name in (r"\p{L}", r"\p{N}", r"\s"))
-    return (
-        f"'(?:s|t|re|ve|m|ll|d)| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
-        f"|[{space}]+(?![^{space}])|[{space}]+"
-    )
+    letters, digits, spaces = map(_members, (r"\p{L}", r"\p{N}", r"\s"))
+    runs = "|".join(map(_run_of, (letters, digits, ~(letters | digits | spaces))))
+    space = _ranges(spaces)
+    return f"'(?:s|t|re|ve|m|ll|d)| ?(?:{runs})|[{space}]+(?![^{space}])|[{space}]+"
 
 
-def _character_ranges(name: str) -> str:
+def _members(name: str) -> np.ndarray:
     """A Unicode class as the tokenizers library knows it; other engines use other versions."""
     points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     others = normalizers.Replace(Regex(f"[^{name}]+"), "")
-    members = others.normalize_str(points.tobytes().decode("utf-32-le"))
-    codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
-    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+    members = others.normalize_str(points.tobytes().decode("utf-32-le")).encode("utf-32-le")
+    return np.isin(np.arange(sys.maxunicode + 1), np.frombuffer(members, "<u4"))
+
+
+def _run_of(members: np.ndarray) -> str:
+    """`re` tries ranges beyond U+FFFF one by one, so ordinary text must not reach them."""
+    basic, beyond = _ranges(members[:0x10000]), r"\U00010000-\U0010ffff"
+    return f"[{basic}]++(?![{beyond}])|(?=[{basic}{beyond}])[{_ranges(members)}]+"
+
+
+def _ranges(members: np.ndarray) -> str:
+    edges = np.flatnonzero(np.diff(members, prepend=False, append=False)).reshape(-1, 2)
+    return "".join(rf"\U{first:08x}-\U{end - 1:08x}" for first, end in edges)
 
 
 def _byte_alphabet() -> dict[int, int]:

@@ -13,6 +13,9 @@ from array import array
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise, repeat
 
+import numpy as np
+import pyarrow as pa
+
 _CACHED_WORDS = 1 << 18
 _SHORT_WORD = 48
 _RESUME_CHARACTERS = 2
@@ -163,12 +166,15 @@ class StreamDecoder:
     """
 
     def __init__(self, model: BpeModel) -> None:
-        self._bytes_of = model.token_bytes.get
+        tokens = range(max(model.token_bytes) + 1)
+        self._bytes = pa.array([model.token_bytes.get(token, b"") for token in tokens])
         self._unfinished = b""
 
-    def feed(self, ids: Iterable[int], final: bool = False) -> str:
+    def feed(self, ids: Sequence[int], final: bool = False) -> str:
         """The characters that `ids` complete. After the `final` ids, a new text can begin."""
-        data = self._unfinished + b"".join(map(self._bytes_of, ids, repeat(b"")))
+        ids = np.asarray(ids, np.int32)
+        tokens = self._bytes.take(ids[(ids >= 0) & (ids < len(self._bytes))])
+        data = self._unfinished + tokens.buffers()[-1][: tokens.total_values_length].to_pybytes()
         text, used = codecs.utf_8_decode(data, "replace", final)
         self._unfinished = data[used:]
         return text
