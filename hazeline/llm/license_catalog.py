@@ -88,16 +88,16 @@ GRANT = r"(?:\blicensed (?:under|as)|^(?:spdx )?license(?: identifier)?|^(?=cc b
 SENTENCES = (
     ("DENIAL", r"\b(?:not|never|no longer|cannot|\w+n t) (?:\w+ ){0,2}licensed under\b"),
     ("MIT_PERMISSION", r"permission is hereby granted free of charge to any person obtaining"),
-    ("MIT_NOTICE", r"above copyright notice and this permission notice .*shall be included"),
+    ("MIT_NOTICE", r"above copyright notice and this permission notice .{0,80}shall be included"),
     ("BOOST_PERMISSION", r"permission is hereby granted free of charge to any person or organi"),
     ("BOOST_NOTICE", r"copyright notices in software and this entire statement"),
-    ("BSD_PERMISSION", r"redistribution and use in source and binary forms .*are permitted"),
+    ("BSD_PERMISSION", r"redistribution and use in source and binary forms .{0,80}are permitted"),
     ("BSD_SOURCE", r"redistributions of source code must retain"),
     ("BSD_BINARY", r"redistributions in binary form must reproduce"),
     ("BSD_ADVERTISING", r"all advertising materials mentioning features or use of this software"),
     ("BSD_ENDORSEMENT", r"be used to endorse or promote products derived from this software"),
-    ("ISC_PERMISSION", r"permission to use copy modify and .*with or without fee .*provided that"),
-    ("FREE_PERMISSION", r"permission to use copy modify and .*with or without fee is hereby"),
+    ("ISC_PERMISSION", r"permission to use copy modify .{0,80}or without fee .{0,80}provided that"),
+    ("FREE_PERMISSION", r"permission to use copy modify and .{0,80}with or without fee is hereby"),
     ("ZLIB_PERMISSION", r"permission is granted to anyone to use this software for any purpose"),
     ("ZLIB_ORIGIN", r"origin of this software must not be misrepresented"),
     ("UNENCUMBERED", r"free and unencumbered software released into public domain"),
