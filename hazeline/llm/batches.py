@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import TypeVar
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 8 << 20
+_WORDS_PER_CALL = 256
 
 T = TypeVar("T")
 
@@ -41,10 +43,10 @@ def bounded_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]
 class WordMemo:
     """Applies a costly function once per distinct word, and remembers the results in Arrow.
 
-    Beyond `limit` bytes the later half is forgotten; frequent words are met early and stay.
+    Beyond `limit` bytes the latest words are forgotten; frequent ones are met early and stay.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int = 32 << 20) -> None:
+    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int = 64 << 20) -> None:
         self._compute = compute
         self._limit = limit
         self._words = pa.array([], pa.string())
@@ -53,16 +55,18 @@ class WordMemo:
     def lookup(self, words: pa.Array) -> pa.Array:
         """The function's value for each of `words`."""
         coded = words.cast(pa.string()).dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words)
-        new = coded.dictionary.filter(places.is_null())
-        places = places.fill_null(-1).to_numpy().copy()
+        # Hashing the batch's words, rather than all remembered ones, keeps the table small.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         fresh = new.to_numpy(zero_copy_only=False)
-        found = (self._compute(fresh[i : i + 4096].tolist()) for i in range(0, len(fresh), 4096))
+        found = (self._compute(list(some)) for some in batched(fresh, _WORDS_PER_CALL))
         self._words = pa.concat_arrays([self._words, new])
         self._values = pa.concat_arrays([self._values, *found])
         result = self._values.take(places).take(coded.indices)
         while self._words.nbytes + self._values.nbytes > self._limit:
-            half = len(self._words) // 2
-            self._words, self._values = self._words[:half], self._values[:half]
+            kept = len(self._words) * 7 // 8
+            self._words, self._values = self._words[:kept], self._values[:kept]
         return result

@@ -70,7 +70,7 @@ class _Encoder:
 
     def drops_white_space(self) -> bool:
         words = ["A", "tiny", "probe", ",", "1"]
-        whole, parts = self._encode_each(["A tiny\t probe\n,\r\n1 "]), self._encode_each(words)
+        whole, parts = self._encode_each(["A tiny\t probe\n,\r\n1 "]), self._encode_words(words)
         return whole.values.equals(parts.values)
 
     @cached_property
@@ -82,12 +82,18 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_each)
+        return WordMemo(self._encode_words)
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """One call for many words, which also keeps the library's own threads out of the task."""
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        starts = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32()))
+
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
