@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.llm.columns import salt_of
 from hazeline.workspace import materialize
 
 
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star (Kiveris et al.,
     2014), which takes a number of passes logarithmic in its size. Links never multiply, each
-    pass is checkpointed, and the only join on a star's centre is one that Spark can split.
+    pass is checkpointed, and the join on a star's centre is salted.
     """
     ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
     stars = materialize(links.select(*ends).where(F.col("node") != F.col("root")).distinct())
@@ -50,8 +51,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its smaller end, to the smallest neighbour of that end."""
-    lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("beyond"))
-    return links.join(lowest.hint("merge"), F.col("root") == F.col("via"), "left").select(
+    salted = links.withColumn("salt", salt_of(links.sparkSession, "node"))
+    offers = links.select(F.col("node").alias("root"), F.col("root").alias("beyond"))
+    lowest = (
+        offers.unionByName(salted.select("root", "salt"), allowMissingColumns=True)
+        .groupBy("root")
+        .agg(F.min("beyond").alias("beyond"), F.explode(F.collect_set("salt")).alias("salt"))
+    )
+    return salted.join(lowest.dropna().hint("merge"), ["root", "salt"], "left").select(
         "node",
         F.coalesce("beyond", "root").alias("root"),
         F.col("beyond").isNotNull().alias("moved"),
