@@ -7,6 +7,7 @@ lower bound on the Hamming distance of their fingerprints.
 Points within distance d differ on at most d axes. With the axes divided into g groups, they
 therefore share a unit cell in one of the grids that leave out d groups. The range join compares
 points only inside such cells, and verifies those within range on the fingerprints themselves.
+A crowded cell is first divided by finer grids, so a large group is never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from hazeline.workspace import lookup_table, materialize, spread
 
 HASH_SEED = 42
 AXES = 32
-BLOCK_POINTS = 1024
+CELL_POINTS = 1024
 
 _LOW_BITS = 0x5555555555555555
 _SAME_COORDINATE = 3 / 8
@@ -95,36 +96,23 @@ def drop_near_duplicates(
 
 
 def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = 3, block_points: int = BLOCK_POINTS
+    fingerprints: DataFrame, max_distance: int = 3, cell_points: int = CELL_POINTS
 ) -> DataFrame:
     """Links (`left`, `right`) that connect all distinct `fingerprint`s within `max_distance`.
 
-    Tasks emit a spanning forest of the pairs they verify, so a dense group costs at most one link
-    per member and cell. A cell of over `block_points` points is cut into blocks of about that
-    size, and every two of its blocks meet in a tile of their own.
+    No cell that is searched has over `cell_points` points. Tasks emit a spanning forest of the
+    pairs they verify, so a dense group costs at most one link per member and cell.
     """
-    if not 0 <= max_distance < AXES:
-        raise ValueError(f"max_distance must be from 0 to {AXES - 1}")
+    if not 1 <= 2**max_distance <= cell_points:
+        raise ValueError(f"max_distance must be from 0 to {cell_points.bit_length() - 1}")
     point = _segment_counts(F.col("fingerprint"))
     grids = F.lit(grid_masks(fingerprints.count(), max_distance)).cast("array<long>")
-    placed = fingerprints.select("fingerprint", F.explode(grids).alias("grid")).select(
-        F.xxhash64("grid", point.bitwiseAND(F.col("grid"))).alias("cell"),
-        F.struct("fingerprint", point.alias("point")).alias("member"),
-    )
-    crowded = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
-    placed = join_lookup(placed, crowded.where("blocks > 1"), ["cell"], "member", "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    paired = placed.select(
-        "cell",
-        "member",
-        F.pmod(F.xxhash64("member"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    tiles = spread(paired.select(tile, "member"), "tile").groupBy("tile")
-    members = tiles.agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
-    search = partial(_link_within_tiles, max_distance=max_distance)
-    return members.select("members").mapInArrow(search, "left long, right long")
+    everything = fingerprints.select("fingerprint", F.lit(0).alias("cell"), grids.alias("grids"))
+    cells = _uncrowded(_subdivided(everything, point), max_distance, cell_points)
+    members = F.collect_list(F.struct("fingerprint", point.alias("point"))).alias("members")
+    shared = spread(cells, "cell").groupBy("cell").agg(members).where(F.size("members") > 1)
+    search = partial(_link_within_cells, max_distance=max_distance)
+    return shared.select("members").mapInArrow(search, "left long, right long")
 
 
 def grid_masks(points: int, max_distance: int) -> list[int]:
@@ -162,18 +150,46 @@ def _segment_counts(fingerprint: Column) -> Column:
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def _link_within_tiles(
+def _subdivided(rows: DataFrame, point: Column) -> DataFrame:
+    """Each row's cell in each of its `grids`, within the cell that it is in already."""
+    cell = F.xxhash64("cell", "grid", point.bitwiseAND(F.col("grid"))).alias("cell")
+    return rows.withColumn("grid", F.explode("grids")).select(cell, "fingerprint")
+
+
+def _uncrowded(rows: DataFrame, max_distance: int, limit: int) -> DataFrame:
+    """Subdivide the cells of over `limit` points until none is left; near pairs stay together.
+
+    The new axes are the single bits on which a cell's members vary, dealt into one more grid than
+    a pair may differ in. Members are distinct, so such bits exist, and each step fixes some.
+    """
+    grids = f"""transform(sequence(0, {max_distance}), grid -> aggregate(
+        filter(bits, (bit, at) -> at % {max_distance + 1} = grid),
+        0L, (mask, bit) -> mask | shiftleft(1L, bit))) AS grids"""
+    bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1) AS bits"
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    sizes = rows.groupBy("cell").agg(F.count("*").alias("points"), varying)
+    crowded = sizes.where(F.col("points") > limit).selectExpr("cell", bits)
+    crowded = materialize(crowded.selectExpr("cell", grids))
+    if not (count := crowded.count()):
+        return rows
+    marked = join_lookup(rows, crowded, ["cell"], "fingerprint", "left", count)
+    finer = materialize(_subdivided(marked, F.col("fingerprint")))
+    settled = marked.where("grids IS NULL").drop("grids")
+    return settled.unionByName(_uncrowded(finer, max_distance, limit))
+
+
+def _link_within_cells(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tiles = batch.column(0)
-        prints, points = (part.to_numpy().view(np.uint64) for part in tiles.flatten().flatten())
-        sizes = tiles.value_lengths().to_numpy()
-        tile_end = np.repeat(np.cumsum(sizes), sizes)
+        cells = batch.column(0)
+        prints, points = (part.to_numpy().view(np.uint64) for part in cells.flatten().flatten())
+        sizes = cells.value_lengths().to_numpy()
+        cell_end = np.repeat(np.cumsum(sizes), sizes)
         distinct, node = np.unique(prints.view(np.int64), return_inverse=True)
         sets, rows = DisjointSets(len(distinct)), np.arange(len(prints))
         for step in range(1, sizes.max(initial=0)):
-            rows = rows[rows + step < tile_end[rows]]
+            rows = rows[rows + step < cell_end[rows]]
             near = rows[np.bitwise_count(points[rows] ^ points[rows + step]) <= max_distance]
             linked = near[np.bitwise_count(prints[near] ^ prints[near + step]) <= max_distance]
             sets.unite(node[linked], node[linked + step])

@@ -63,8 +63,8 @@ def test_odd_long_and_gradually_edited_texts(spark, size, distance):
     assert len({group for *_, group in expected}) < len({value for _, value, _ in expected})
 
 
-@pytest.mark.parametrize(("block_points", "broadcast_rows"), [(1024, 1000), (16, 1000), (16, -1)])
-def test_dense_clusters_lose_no_link(spark, setting, block_points, broadcast_rows):
+@pytest.mark.parametrize(("cell_points", "broadcast_rows"), [(1024, 1000), (16, 1000), (64, -1)])
+def test_dense_clusters_lose_no_link(spark, setting, cell_points, broadcast_rows):
     setting(BROADCAST_ROWS_SETTING, broadcast_rows)
     draw = random.Random(0)
     prints = set()
@@ -78,7 +78,7 @@ def test_dense_clusters_lose_no_link(spark, setting, block_points, broadcast_row
     near = [(a, b) for a, b in combinations(signed, 2) if (signed[a] ^ signed[b]).bit_count() <= 3]
 
     rows = table(spark, "fingerprint long", zip(signed))
-    links = fingerprint_links(rows, 3, block_points).collect()
+    links = fingerprint_links(rows, 3, cell_points).collect()
     assert smallest_reachable(signed, links) == smallest_reachable(signed, near)
     assert len(links) < len(near) / 2
 
