@@ -161,16 +161,15 @@ def test_splines_know_the_exact_gain_of_every_product(train):
     terms = [(), (Hinge(0, 0.0, 1),), (Hinge(1, 0.5, -1),), (Hinge(1, 0.5, 1),)]
     ((gram, _),) = run(mars._grams(train, [terms], level))
     growth, knots = mars._Growth(2, 30, terms, gram), np.full((len(terms), len(NAMES)), 0.25)
-    (gains,) = run(mars._product_gains(train, [growth], [knots], level, 10))
+    (gains,) = run(mars._exact_gains(train, [growth], [knots], level, 10))
 
     def squared_error(model) -> float:
         design = term_values(z, model).T
         return TRAIN * rmse(design @ np.linalg.lstsq(design, Y[:TRAIN])[0] - Y[:TRAIN]) ** 2
 
     for (at, feature), gain in np.ndenumerate(gains):
-        (parent,) = terms[at + 1]
-        signs = (1, -1) if feature != parent.feature else ()
-        pair = [(parent, Hinge(feature, 0.25, sign)) for sign in signs]
+        signs = () if any(hinge.feature == feature for hinge in terms[at]) else (1, -1)
+        pair = [(*terms[at], Hinge(feature, 0.25, sign)) for sign in signs]
         assert gain == pytest.approx(squared_error(terms) - squared_error(terms + pair), 1e-3, 0.1)
 
 
