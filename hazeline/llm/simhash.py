@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from hazeline.llm.columns import salt_of, text_of
 from hazeline.llm.components import DisjointSets, connected_components
 from hazeline.operators.skew import join_lookup
-from hazeline.workspace import lookup_table, materialize, spread
+from hazeline.workspace import materialize, spread
 
 HASH_SEED = 42
 AXES = 32
@@ -90,9 +90,8 @@ def drop_near_duplicates(
     prints = materialize(docs.select(identity, simhash("text", shingle_words).alias("fingerprint")))
     grouped = _with_group_minimum(prints, "identity", max_distance)
     keepers = grouped.where(F.col("identity") == F.col("minimum")).select("identity")
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    kept = rows.join(lookup_table(keepers), "identity", "semi").dropDuplicates(["identity"])
-    return kept.select("row.*")
+    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+    return rows.join(keepers.hint("merge"), "identity", "semi").select("row.*")
 
 
 def fingerprint_links(
