@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -19,6 +20,10 @@ from hazeline.llm.columns import text_of
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID_TYPE = np.dtype("<u4")
+# The Latin letters, but for the dotted capital I, whose lower case is two characters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250)))).replace("İ", "")
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 
 def cut_pieces(
@@ -84,15 +89,56 @@ class _Encoder:
     def _memo(self) -> WordMemo:
         return WordMemo(self._encode_words)
 
+    @cached_property
+    def _plain(self) -> PlainWords:
+        return PlainWords(self._tokenizer)
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """One call for many words, which also keeps the library's own threads out of the task."""
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        starts = np.searchsorted(found.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32()))
+        return pa.array(list(map(self._plain.encode, words)), pa.list_(pa.uint32()))
+
+
+class PlainWords:
+    """Encodes single words, handing the plain ones straight to the tokenizer's model.
+
+    Most of a tokenizer's time goes into normalizing and splitting, and tracking offsets through
+    both. For Latin letters with at most one mark after them, these steps only respell each letter
+    and part the mark from the rest. That is `verified` on a probe of every letter and mark; where
+    it fails, and for all other words, the whole tokenizer is used.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._respelled(letter) for letter in _LETTERS}
+        self._marks = {mark: self._encode_fully(mark) for mark in ("", *_MARKS)}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probes = [_LETTERS + mark for mark in _MARKS] + [f"{one}a{one}" for one in _LETTERS]
+        self.verified = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
+            self._encode_plain(*_PLAIN_WORD.fullmatch(word).groups()) == self._encode_fully(word)
+            for word in probes
+        )
+
+    def encode(self, word: str) -> list[int]:
+        if self.verified and (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._encode_plain(*plain.groups())
+        return self._encode_fully(word)
+
+    def _encode_plain(self, letters: str, mark: str) -> list[int]:
+        tokens = self._tokenize(letters.translate(self._spelling))
+        return [token.id for token in tokens] + self._marks[mark]
+
+    def _encode_fully(self, word: str) -> list[int]:
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _respelled(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer is not None else letter
+        if splitter is None:
+            return text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -10,13 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from hazeline.llm import queries
 from hazeline.llm.batches import WordMemo, bounded_slices
 from hazeline.llm.bin_plan import best_fit_decreasing, fix_dominant_sets, plan_bins
 from hazeline.llm.packing import assemble_sequences, pack_pieces
-from hazeline.llm.pieces import cut_pieces
+from hazeline.llm.pieces import PlainWords, cut_pieces
 from tests.llm.building import ODD_TEXTS, documents, prose, table, with_clashing
 
 
@@ -119,6 +119,29 @@ def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word(spark, tokenizer_d
         cut_pieces(documents(spark, []), tokenizer_dir / queries.BYTE_TOKENIZER, 8, 0, by_word=True)
 
 
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.WORD_TOKENIZER))
+    plain, draw = PlainWords(tokenizer), random.Random(0)
+    characters = [*map(chr, range(0x21, 0x310)), *"etaoinshr" * 150]
+    endings = ["", "", ".", ",", "?", "..", "'s", "<|endoftext|>"]
+    assert plain.verified
+    for _ in range(20_000):
+        word = "".join(draw.choices(characters, k=draw.randrange(9))) + draw.choice(endings)
+        assert plain.encode(word) == tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def test_a_tokenizer_that_splits_plain_words_is_used_whole(tokenizer_dir):
+    extended, splitting = (
+        Tokenizer.from_file(str(tokenizer_dir / queries.WORD_TOKENIZER)) for _ in range(2)
+    )
+    extended.add_tokens(["haze"])
+    splitting.pre_tokenizer = pre_tokenizers.Split("z", "isolated")
+    for tokenizer in (extended, splitting):
+        plain = PlainWords(tokenizer)
+        assert not plain.verified
+        assert plain.encode("hazelnut") == tokenizer.encode("hazelnut").ids
+
+
 def test_no_documents(spark):
     assert queries.sequence_layout(documents(spark, [])).collect() == []
 
