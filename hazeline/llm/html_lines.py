@@ -41,6 +41,17 @@ _FURNITURE_NAMES = _COMMENT_NAMES | set(
     "subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
+# Classes such as "has-sidebar" or "tag-social" tell what an element has, not what it is.
+_STATE_CLASS = re.compile(
+    r"(?<![\w-])(?:(?:has|with|no|tag|category)[-_][\w-]*|comments-(?:open|closed))"
+)
+# Headings, in four languages, under which readers' comments follow.
+_COMMENT_HEADING = re.compile(
+    r"(?:(?:\d+|no|readers?['’]?|user|your) )?"
+    r"(?:comments?|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:repl(?:y|ies)|responses?)|(?:add|leave|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
@@ -58,13 +69,14 @@ class Element:
 
     `block`, `container`, `frame` and `article` are the nearest block, layout element, layout
     element other than a section, and article or main element; each may be the element itself.
+    `own_paragraphs` counts paragraphs among its children, and `own_headings` the headings before
+    them. `in_comments` holds once a heading among its children has announced readers' comments.
     """
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None) -> None:
         values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-        named = " ".join(values.get(key, "") for key in ("class", "id", "role")) if values else ""
         self.tag, self.parent, self.style = tag, parent, values.get("class", "")
-        self.names = {part.lower() for part in _NAME_PART.findall(named)}
+        self.names = _names(tag, values) if values else set()
         self.hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         self.in_link = tag == "a" and "href" in values or bool(parent and parent.in_link)
         self.block = self if tag in _BLOCKS else parent.block
@@ -72,6 +84,10 @@ class Element:
         self.frame = self if tag in _LAYOUT and tag != "section" else parent.frame
         self.article = self if tag in ("article", "main") else parent and parent.article
         self.characters = 0
+        self.paragraphs, self.own_paragraphs = int(tag == "p"), 0
+        self.own_headings = 0
+        self.heading: list[str] = []
+        self.in_comments = False
         self.landmarks = {tag} & {"article", "main", "h1"}
 
     def is_furniture(self, page_characters: int) -> bool:
@@ -81,16 +97,41 @@ class Element:
             return False
         if self.names & _COMMENT_NAMES and "h1" not in self.landmarks:
             return True
+        if self.tag == "form" and self.paragraphs > 1 and self.characters > 0.9 * page_characters:
+            return False
         if self.tag == "form" or self.names & _FURNITURE_NAMES:
-            # A wrapper such as <div class="with-sidebar"> holds the article itself.
+            # A wrapper such as <div class="sidebar-layout"> holds the article itself.
             return not (self.landmarks and 2 * self.characters > page_characters)
         if self.tag == "header" or self.names & _HEADER_NAMES:
-            return not (self.article or self.names & _ARTICLE_NAMES)
+            return not (self.article or self.names & _ARTICLE_NAMES or self._heads_paragraphs())
         return False
 
+    def announces_comments(self) -> bool:
+        text = " ".join("".join(self.heading).split())
+        return self.tag != "h1" and bool(_COMMENT_HEADING.fullmatch(text))
+
+    def _heads_paragraphs(self) -> bool:
+        """Whether this holds the only headline of the paragraphs beside it."""
+        beside = self.parent
+        lacks_headline = beside.tag != "body" and beside.own_paragraphs and not beside.own_headings
+        return "h1" in self.landmarks and bool(lacks_headline)
+
+
+def _names(tag: str, values: dict[str, str]) -> set[str]:
+    """The words that say what an element is. A heading's id, or a long label, only quotes text."""
+    label = values.get("aria-label", "")
+    named = (
+        _STATE_CLASS.sub("", values.get("class", "")),
+        "" if tag in _HEADINGS else values.get("id", ""),
+        values.get("role", ""),
+        values.get("itemprop", ""),
+        label if label.count(" ") < 2 else "",
+    )
+    return {part.lower() for part in _NAME_PART.findall(" ".join(named))}
+
 
 class Line(NamedTuple):
-    """A block's text; its length for the distribution, zero if it is mostly links; the block."""
+    """A block's text; its length for the distribution, zero for links and imprints; the block."""
 
     text: str = ""
     weight: int = 0
@@ -122,7 +163,9 @@ def _line(runs: list[tuple[Element, str]]) -> Line:
     block = runs[0][0].block
     linked = sum(len(" ".join(run.split())) for element, run in runs if element.in_link)
     plain = len(text) - linked if block.tag != "h1" else len(text)
-    return Line(text, plain if 3 * plain > len(text) else 0, block)
+    sentence = block.tag == "p" and not runs[-1][0].in_link and text.endswith((".", "!", "?"))
+    imprint = text.startswith("©") and not block.article
+    return Line(text, plain if (sentence or 3 * plain > len(text)) and not imprint else 0, block)
 
 
 def _blank_lines(after: str, tags: list[tuple[str, bool]], most: int) -> int:
@@ -141,8 +184,15 @@ def _visible_events(html: str) -> Iterator[tuple[Element, str | bool]]:
     page_characters = events[-1][0].characters
     for element, content in events:
         if content is True:
-            element.hidden |= element.parent.hidden or element.is_furniture(page_characters)
-        if not element.hidden if isinstance(content, str) else element.tag in _BLOCKS:
+            parent = element.parent
+            if element.heading and element.announces_comments():
+                parent.in_comments = True
+            elif not element.landmarks.isdisjoint(("h1", "main")):
+                parent.in_comments = False
+            inherited = parent.hidden or parent.in_comments
+            element.hidden |= inherited or element.is_furniture(page_characters)
+        visible = not (element.hidden or element.in_comments)
+        if visible if isinstance(content, str) else element.tag in _BLOCKS:
             yield element, content
 
 
@@ -156,6 +206,9 @@ def _events(html: str) -> Iterator[tuple[Element, str | bool]]:
             closed, top = top, top.parent
             open_tags[closed.tag] -= 1
             top.characters += closed.characters
+            top.paragraphs += closed.paragraphs
+            top.own_paragraphs += closed.tag == "p"
+            top.own_headings += closed.tag in _HEADINGS and not top.own_paragraphs
             top.landmarks |= closed.landmarks
             yield closed, False
             if closed.tag == tag:
@@ -164,7 +217,10 @@ def _events(html: str) -> Iterator[tuple[Element, str | bool]]:
     for text, closing, tag, attributes in _tokens(html):
         if text:
             top.characters += len(text.strip())
-            yield top, unescape(text)
+            text = unescape(text)
+            if top.block.tag in _HEADINGS:
+                top.block.heading.append(text)
+            yield top, text
         if closing and open_tags[tag]:
             yield from close(tag)
         elif tag and not closing:

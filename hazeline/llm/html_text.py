@@ -7,7 +7,7 @@ sliding window turns it into a plateau, which begins with a surge and ends with
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +33,10 @@ class Stretch(NamedTuple):
     def headline(self) -> Line | None:
         return next((line for line in self.lines if line.text and line.block.tag == "h1"), None)
 
+    def paragraphs(self, length: int) -> int:
+        """How many of the lines have at least `length` characters."""
+        return sum(line.weight >= length for line in self.lines)
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -61,17 +65,20 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTE
     """The text from the article's first surge to its last dive.
 
     A surge is a window of `surge` characters or, on a page too short for that, its fullest one.
-    The article is the heaviest stretch that surges, with those that continue it. Stretches inside
-    <article> or <main> go first, then those with a headline, and the earliest wins a tie.
+    The article is the main stretch, with those that continue it and its headline or lead.
     """
     stretches = list(_stretches(page_lines(html, window), window))
     if not stretches:
         return ""
-    candidates = [stretch for stretch in stretches if stretch.home.article] or stretches
-    surge = min(surge, max(stretch.peak for stretch in candidates))
-    surging = (stretch for stretch in candidates if stretch.peak >= surge)
-    main = max(surging, key=lambda stretch: (stretch.headline is not None, stretch.mass))
-    places = [at for at, stretch in enumerate(stretches) if _continues(main, stretch, surge)]
+    main = _main_stretch(stretches, surge)
+    body = next((after for one, after in pairwise(stretches) if one is main), main)
+    parts = (main, body) if _leads(main, body, surge) else (main,)
+    surge = min(surge, main.peak)
+    places = [
+        at
+        for at, stretch in enumerate(stretches)
+        if any(_continues(part, stretch, surge) for part in parts)
+    ]
     kept = stretches[places[0] : places[-1] + 1]
     lines = [line for stretch in kept for line in stretch.lines if line.text]
     if places[0] and not any(stretch.headline for stretch in kept):
@@ -92,6 +99,34 @@ def _stretches(lines: list[Line], window: int) -> Iterator[Stretch]:
             start = None
 
 
+def _main_stretch(stretches: list[Stretch], surge: int) -> Stretch:
+    """The heaviest stretch that surges; those with a headline go first, and the earliest of equals.
+
+    If some lie inside <article> or <main>, or have a headline and several paragraphs, only these
+    compete. A headline with a short text still beats lone paragraphs. One that opens the page above
+    a much longer text with a heading of its own is only the name of the site.
+    """
+    marked = [s for s in stretches if s.home.article or s.headline and s.paragraphs(surge) > 1]
+    first, *later = stretches
+    titled = any(s.lines[0].block.tag == "h2" and s.paragraphs(surge) > 2 for s in later)
+    candidates = marked or (later if titled and first.headline else stretches)
+    height = min(surge, max(stretch.peak for stretch in candidates))
+    lone = all(stretch.paragraphs(surge) < 2 for stretch in candidates)
+    surging = (
+        stretch
+        for stretch in candidates
+        if stretch.peak >= height or lone and stretch.headline and stretch.paragraphs(1) > 1
+    )
+    return max(surging, key=lambda stretch: (stretch.headline is not None, stretch.mass))
+
+
+def _leads(lead: Stretch, body: Stretch, surge: int) -> bool:
+    """Whether a headline and at most one paragraph introduce the next stretch in their box."""
+    box = lead.headline and lead.headline.block.container
+    beside = box and box.tag != "body" and box is body.home.parent
+    return bool(beside) and lead.paragraphs(surge) < 2 <= body.paragraphs(surge)
+
+
 def _continues(main: Stretch, other: Stretch, surge: int) -> bool:
     """Whether only an interruption, such as a gallery or a new section, parts the two."""
     ours, theirs = main.home, other.home
