@@ -30,6 +30,7 @@ FEATURES = {
     "sqrt(n_capitals / (word_chars + 100))": 0.07,
     "sqrt(n_dup_lines / (n_lines + 4))": 0.15,
     "sqrt(n_repeat_words / (n_words + 20))": 0.15,
+    "n_stutters / (n_words + 10)": 0.04,
 }
 
 
@@ -61,7 +62,8 @@ def text_statistics(text: Column | str) -> Column:
 
     `n_words`; `word_chars`, their code points; `n_symbols`, the characters of ``#*$%&|<>``;
     `n_dup_lines`, lines with a word that equal an earlier line; `n_repeat_words`, words in a
-    five-word window that occurs more than once; `n_lines` with a word; and `n_capitals`.
+    five-word window that occurs more than once; `n_lines` with a word; `n_capitals`; and
+    `n_stutters`, words that equal the one before.
     """
 
     def measure(parts: Column) -> Column:
@@ -74,6 +76,7 @@ def text_statistics(text: Column | str) -> Column:
             "n_repeat_words": let(window_hashes(words, REPEAT_WINDOW), _words_in_repeats),
             "n_lines": F.size(lines),
             "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

@@ -45,6 +45,12 @@ def test_statistics_match_plain_loops(spark):
     assert [row[0][:5] for row in measured.collect()] == list(map(counts_by_hand, texts))
 
 
+def test_words_that_repeat_in_place_are_counted(spark):
+    texts = [None, "a", "a b a", "a a\na b b A"]
+    measured = documents(spark, texts).select(text_statistics("text"))
+    assert [row[0].n_stutters for row in measured.collect()] == [0, 0, 0, 3]
+
+
 def test_chi_square_quantiles_are_close_to_the_tables():
     assert chi_square_quantile(0.975, 2) == pytest.approx(7.378, rel=0.01)
     assert chi_square_quantile(0.999, 5) == pytest.approx(20.515, rel=0.02)
@@ -83,6 +89,7 @@ def test_verdicts_follow_each_language_and_source(spark):
 
     # Deliberately corrupted texts.
     junk = [prose(1, 200).upper(), prose(2, 200).replace(" ", " | "), compounds(3)]
+    junk.append(re.sub(r"\S+", r"\g<0> \g<0> \g<0>", prose(8, 10)))
     twenty_percent = f"a b c d e {prose(4, 40)} a b c d e"
     clean = [prose(seed, 10 + seed**2) for seed in range(60)] + [twenty_percent]
     failing = [None, "", prose(5, 9), f"a b c d e {prose(4, 39)} a b c d e"]
