@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import SLICE_BYTES
 from hazeline.sources.files import Folder
+from hazeline.workspace import concurrently
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 << 20
@@ -26,6 +28,7 @@ _SKIPPABLE_HEADER = "<II"
 _SKIPPABLE_MAGIC, _DICTIONARY_MAGIC = 0x184D2A50, 0x184D2A5D
 _MIN_SAMPLES = 16
 _READ_BYTES = 8192
+_RENAMES_AT_ONCE = 32
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -56,11 +59,20 @@ def write_archives(
     archives = records.select("record").mapInArrow(compress, "archive binary")
     writer = archives.select(F.col("archive").cast("string")).write
     writer.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
-    folder = Folder(records.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
+    _name_as_archives(Folder(records.sparkSession, path))
+
+
+def _name_as_archives(folder: Folder) -> None:
+    """Spark calls its files text. A rename mostly waits for the store, so many run at once."""
+
+    def rename(names: list[str]) -> None:
+        for name in names:
             (folder / name).rename(folder / (name.removesuffix(".txt") + SUFFIX))
 
+    written = [name for name in folder.names() if name.endswith(".txt")]
+    shares = (written[first::_RENAMES_AT_ONCE] for first in range(_RENAMES_AT_ONCE))
+    concurrently(folder.spark, (partial(rename, share) for share in shares if share))
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every `record` in a folder of archives, with its `archive`, `offset` and `stored_bytes`.
