@@ -7,7 +7,7 @@ equivalent phrases replaced. Licences carry their SPDX identifiers.
 from __future__ import annotations
 
 # A sentence with one of the first stems is legal language. One with none of them all is prose.
-CERTAIN_STEMS = ("licens", "licenc", "copyright")
+CERTAIN_STEMS = ("licens", "licenc", "lizenz", "copyright")
 POSSIBLE_STEMS = (
     *CERTAIN_STEMS,
     *("©", "reserv", "réserv", "vorbehalten", "domain", "permission", "redistribut", "warrant"),
@@ -21,9 +21,13 @@ EQUIVALENT_PHRASES = (
     (r"\bunder (?:terms (?:and conditions )?of )", "under "),
     (
         r"\b(?:(?:released|distributed|published|available|provided|offered|shared|modify it)"
-        r" under|(?:covered|governed) by|subject to terms of)\b",
+        r" under|(?:covered|governed) by(?=.{0,80}\b(?:licens|[al]?gpl|mpl|cc|commons))"
+        r"|subject to terms of|(?:lizenziert|steht) unter|sous (?:la |une )?license"
+        r"|bajo (?:la |una )?licensia|opensource org licenses?)\b",
         "licensed under",
     ),
+    (r"\bcreativecommons org (?:licenses|publicdomain)\b", "licensed under cc"),
+    (r"\b(is|are) (not |)((?:\S+ ){0,3}\S+) licensed$", "$1 $2licensed under $3"),
     (r"\baffero general public license\b", "agpl"),
     (r"\b(?:lesser|library) general public license\b", "lgpl"),
     (r"\bgeneral public license\b", "gpl"),
@@ -34,10 +38,25 @@ EQUIVALENT_PHRASES = (
     (r"(?: version | ?v ?)(?=\d)", " "),
     (r"(?: of license)? or (?:at your option )?(?:any )?later(?: version)?", " or later"),
     (r"\bcreative commons\b", "cc"),
-    (r"\battribution\b", "by"),
-    (r"\bnon ?commercial\b", "nc"),
-    (r"\bshare ?alike\b", "sa"),
-    (r"\bno ?deriv(?:s|atives|ative works)\b", "nd"),
+    # The Creative Commons terms in English, German, French and Spanish.
+    (r"\b(?:attribution|namensnennung|atribución|reconocimiento)\b", "by"),
+    (r"\b(?:non ?commercial|nicht ?kommerziell|pas d utilisation commerciale|no ?comercial)", "nc"),
+    (
+        r"\b(?:share ?alike|weitergabe unter gleichen bedingungen"
+        r"|partage dans les mêmes conditions|compartir ?igual)\b",
+        "sa",
+    ),
+    (
+        r"\b(?:no ?deriv(?:s|atives|ative works)|keine ?bearbeitung(?:en)?|pas de modification"
+        r"|sin ?derivadas)\b",
+        "nd",
+    ),
+    # The title of a licence text, alone or with its date.
+    (
+        r"^((?:mit|isc|bsd \d clause) license(?: mit)?|(?:apache license|[al]?gpl|mpl) \d[.\d]*)"
+        r"(?: (?:\d+ )?[a-z]+ \d{4}\b.*)?$",
+        "license $1",
+    ),
 )
 
 _GNU_VERSIONS = {

@@ -29,6 +29,8 @@ _SENTENCE_END = "|".join(
     )
 )
 _STANDALONE_LINE = r"(SPDX-License-Identifier:[^\n]*+|(?i:all rights reserved))"
+# In German, "mit" before another word is a preposition and no licence.
+_GERMAN_WITH = r"\bmit (?!(?i:li[cz]en|or\b|and\b))(?=\p{L})"
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -71,7 +73,8 @@ def _sentence_identifiers(text: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    plain = F.regexp_replace(F.lower(sentence), "©", " copyright ")
+    plain = F.lower(F.regexp_replace(sentence, _GERMAN_WITH, "with "))
+    plain = F.regexp_replace(plain, "©", " copyright ")
     plain = F.regexp_replace(plain, r"(?<=\d)\+", " or later")
     plain = F.regexp_replace(plain, r"(?<!\d)\.|\.(?!\d)", " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\d.]+", " "))

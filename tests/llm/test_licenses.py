@@ -68,6 +68,25 @@ CASES = [
     (f"{MIT_NOTICE} {MIT_GRANT}", [], "unknown"),
     (f"{MIT_GRANT} Only on Sundays. {MIT_NOTICE}", [], "unknown"),
     ("This is not licensed under the MIT License.", [], "unknown"),
+    ("This project is MIT licensed.", ["MIT"], "permissive"),
+    ("This project is not MIT-licensed.", [], "unknown"),
+    ("The MIT License (MIT)\n\nCopyright (c) 2020 Example", ["MIT"], "permissive"),
+    ("Apache License\nVersion 2.0, January 2004", ["Apache-2.0"], "permissive"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", ["GPL-3.0-only"], "copyleft"),
+    ("See https://creativecommons.org/licenses/by-sa/4.0/ too.", ["CC-BY-SA-4.0"], "copyleft"),
+    ("https://creativecommons.org/publicdomain/zero/1.0/", ["CC0-1.0"], "public_domain"),
+    (
+        "Es ist lizenziert unter Creative Commons Namensnennung 4.0, mit Ausnahme der Fotos.",
+        ["CC-BY-4.0"],
+        "permissive",
+    ),
+    ("Ce document est publié sous licence CC BY-SA 4.0.", ["CC-BY-SA-4.0"], "copyleft"),
+    (
+        "Esta obra está bajo una licencia Creative Commons Atribución-NoComercial 4.0.",
+        ["CC-BY-NC-4.0"],
+        "non_commercial",
+    ),
+    ("The campus is governed by the MIT Corporation and has simple software.", [], "none"),
     ("At MIT I lost my driving licence.", [], "unknown"),
     ("Take the software as is, said the Apache pilot.", [], "none"),
     (f"{prose(0, 100_000)}\nLicense: MIT. License: MIT.", ["MIT"], "permissive"),
