@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import WordMemo, bounded_slices, per_worker
 from hazeline.llm.columns import text_of
-from hazeline.llm.fuzzy_lexicon import FuzzyLexicon
+from hazeline.llm.fuzzy_lexicon import FuzzyLexicon, Match, allowed_edits
 
 THRESHOLD = 0.3
 FEATURES = ("evidence", "densest", "words")
@@ -42,9 +42,14 @@ _REPORTING = set(
     "genannt nannte sagte wort dit mot traité dijo llamó palabra".split()
 )
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
+# Cyrillic and Greek letters that pass for Latin ones, and the combining accents.
+_UNADORNED = str.maketrans("аеіјорсухѕαιορυ", "aeijopcyxsaiopu")
+_UNADORNED |= dict.fromkeys(range(0x300, 0x370))
 
 _WORD = re.compile(r"\$?[^\W_]+(?:[@$*!][^\W_]+)*")
 _STRETCHED = re.compile(r"(.)\1{2,}")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
+_SPELLED_OUT = re.compile(r"(?<!\w)(?:[^\W\d_][._-]){3,}+[^\W\d_]?(?!\w)")
 _OPENING = re.compile(r"""[(\[]?(?:["'‘“„»]\w|«)""")
 _CLOSING = re.compile(r"""(?:.["'’“”«]|»)[.,;:!?)\]]*+$""")
 _ADDRESSES, _REPORTS, _OPENS, _CLOSES = 1, 2, 4, 8
@@ -107,6 +112,26 @@ def plain_words(text: str) -> list[str]:
     return [w if w.isalpha() or w.isdigit() else w.translate(_LOOK_ALIKES) for w in words]
 
 
+def closest_term(lexicon: FuzzyLexicon, word: str) -> Match | None:
+    """The term that a word spells, also with stretched letters.
+
+    Added accents and letters of other alphabets together count as one edit.
+    """
+    match = lexicon.match(word)
+    if not match and _STRETCHED.search(word):
+        match = lexicon.match(_STRETCHED.sub(r"\1", word))
+    if not match and not word.isascii():
+        bare = lexicon.match(unicodedata.normalize("NFD", word).translate(_UNADORNED))
+        if bare and not bare.edits and allowed_edits(bare.term):
+            return Match(1, bare.term)
+    return match
+
+
+def _rejoined(token: str) -> str:
+    """A token without invisible characters, and without the signs between spelled-out letters."""
+    return _SPELLED_OUT.sub(lambda letters: letters[0][::2], _INVISIBLE.sub("", token))
+
+
 def _score(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
     features = toxicity_features(spark, model, text)
     intercept, *slopes = model.coefficients
@@ -153,7 +178,7 @@ class _Reader:
         return pa.array(map(self._read, tokens), pa.struct(fields))
 
     def _read(self, token: str) -> tuple[float, int, int]:
-        words = plain_words(token)
+        words = plain_words(token if token.isalpha() else _rejoined(token))
         cues = _ADDRESSES * (not _ADDRESSING.isdisjoint(words))
         cues |= _REPORTS * (not _REPORTING.isdisjoint(words))
         if not token.isalpha():
@@ -162,9 +187,7 @@ class _Reader:
 
     def _hit(self, word: str) -> tuple[float, int]:
         """A word's weight, and a checksum of the term that it misspells, or 0."""
-        match = self._lexicon.match(word)
-        if not match and _STRETCHED.search(word):
-            match = self._lexicon.match(_STRETCHED.sub(r"\1", word))
+        match = closest_term(self._lexicon, word)
         if not match or match.edits and word in self._model.harmless:
             return 0.0, 0
         trust = self._model.trust.get(match.term, MISSPELLING_TRUST)

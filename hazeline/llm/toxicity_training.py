@@ -17,6 +17,7 @@ from hazeline.llm.toxicity import (
     FEATURES,
     MISSPELLING_TRUST,
     ToxicityModel,
+    closest_term,
     plain_words,
     toxicity_features,
 )
@@ -128,7 +129,7 @@ def _with_look_alikes(model: ToxicityModel, counts: DataFrame, most: int) -> Tox
     def misspelled_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = FuzzyLexicon(terms)
         for words in batches:
-            matches = map(lexicon.match, words.to_numpy(zero_copy_only=False))
+            matches = (closest_term(lexicon, word) for word in words.to_numpy(zero_copy_only=False))
             yield pa.array((m.term if m and m.edits else None for m in matches), pa.string())
 
     near = counts.withColumn("term", misspelled_term.asNondeterministic()("word"))

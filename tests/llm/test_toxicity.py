@@ -53,7 +53,8 @@ def scores(spark, texts, model=ToxicityModel()) -> list[float]:
 
 def test_disguised_insults_are_caught_and_look_alikes_are_not(spark):
     disguised = "IDIOT!!! 1d10t idoit stuuuupid st*pid $tupid morron ｉｄｉｏｔ imbecil x,moron".split()
-    innocent = "maroon idiom oxymoron studio kind".split()
+    disguised += ["i.d.i.o.t", "m-o-r-o-n.", "ídíót", "i\u200bdi\xadot", "іdіоt"]
+    innocent = "maroon idiom oxymoron studio kind u.s.s.r. élève".split()
     found = scores(spark, [f"you are such a {word} today" for word in disguised + innocent])
     assert [score >= 0.3 for score in found] == [True] * len(disguised) + [False] * len(innocent)
 
