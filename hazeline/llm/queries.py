@@ -14,13 +14,16 @@ from hazeline.llm.bpe import decode_ids, encode_texts, load_bpe
 from hazeline.llm.html_text import extract_main_text
 from hazeline.llm.licenses import scan_licenses
 from hazeline.llm.packing import pack_pieces
+from hazeline.llm.periodic_runs import find_periodic_runs
 from hazeline.llm.pieces import cut_pieces
 from hazeline.llm.quality import judge_quality
 from hazeline.llm.simhash import near_duplicate_groups
+from hazeline.llm.suffix_dedup import remove_repeated_passages
 from hazeline.llm.toxicity import ToxicityModel, score_toxicity
 from hazeline.llm.toxicity_training import fit_toxicity
 from hazeline.llm.url_filter import judge_urls, url_parts
 from hazeline.llm.warc import read_warc, write_warc
+from hazeline.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 from hazeline.sources.tables import Tables
 from hazeline.workspace import fresh_path
 
@@ -28,6 +31,9 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+RUN_WORDS, RUN_REPEATS = 6, 4
+PASSAGE_BYTES = 50
+WHITENED_COMPONENTS = 8
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -109,6 +115,66 @@ def packed_documents(
     return sequence_layout(Tables(spark, sf_dir)["documents"], tokenizer_dir)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the rest."""
+    docs = Tables(spark, sf_dir)["documents"].select("doc_id", "text")
+    n_removed = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return remove_repeated_passages(docs, PASSAGE_BYTES).select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest, and digests of all and of the rest.
+
+    Of equally long runs the first counts. `exponent_milli` is 1000 times its number of periods.
+    """
+    longest = "get(filter(runs, run -> run.length = top), 0)"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return (
+        find_periodic_runs(docs.select("doc_id", "text"), RUN_WORDS, RUN_REPEATS)
+        .select("*", F.explode(F.array(F.array_max("runs.length"))).alias("top"))
+        .withColumn("longest", F.expr(longest))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Per `vec_id` and component: the whitened coordinate of an `embedding` of whole numbers.
+
+    `n` counts the vectors. `deviation` is a vector's exact squared distance from the mean, times
+    `n` squared; it is null if that exceeds 64 bits.
+    """
+    model = fit_whitening(vectors, WHITENED_COMPONENTS)
+    usable = vectors.where(is_usable("embedding", len(model.mean))).select("vec_id", "embedding")
+    by_dimension = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_dimension.collect())]).cast("array<long>")
+    n, zero = F.lit(model.count).cast("long"), F.lit(0).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, zero, lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    measured = whiten(usable, model).withColumn("deviation", deviation)
+    return measured.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(usable, model)).alias("identity_error"),
+    )
+
+
 def is_held_out() -> Column:
     """Whether `doc_id` is in the quarter of documents whose labels only serve to test."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
