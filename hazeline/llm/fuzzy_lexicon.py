@@ -43,15 +43,13 @@ class _State(NamedTuple):
 
 
 class FuzzyLexicon:
-    """Matches words to terms. An edit inserts, deletes or replaces a letter, or swaps two.
-
-    The first letter must be right, as it is in nearly every disguise that stays readable.
-    """
+    """Matches words to terms. An edit inserts, deletes or replaces a letter, or swaps two."""
 
     def __init__(self, terms: Iterable[str]) -> None:
         self._root = _Node()
         for term in terms:
             node = self._root
+            node.budget = max(node.budget, allowed_edits(term))
             for letter in term:
                 node = node.children.setdefault(letter, _Node())
                 node.budget = max(node.budget, allowed_edits(term))
@@ -70,12 +68,13 @@ class FuzzyLexicon:
     def _forget_states(self) -> None:
         self._states: dict[frozenset, _State] = {}
         self._transitions = 0
-        self._start = _State({(self._root, ""): 0}, None, {})
+        self._start = _State({}, None, {})
+        _reach(self._start.positions, self._root, 0)
 
     def _add_transition(self, state: _State, letter: str) -> _State:
         if self._transitions >= _MAX_TRANSITIONS:
             self._forget_states()
-        positions = self._step(state.positions, letter)
+        positions = _step(state.positions, letter)
         key = frozenset(positions.items())
         if key not in self._states:
             matches = (
@@ -87,27 +86,29 @@ class FuzzyLexicon:
         self._transitions += 1
         return state.transitions.setdefault(letter, self._states[key])
 
-    def _step(self, positions: dict[_Position, int], letter: str) -> dict[_Position, int]:
-        reached: dict[_Position, int] = {}
-
-        def reach(node: _Node, edits: int, owed: str = "") -> None:
-            if edits < reached.get((node, owed), node.budget + 1):
-                reached[node, owed] = edits
-                if not owed and edits < node.budget:
-                    for skipped in node.children.values():
-                        reach(skipped, edits + 1)
-
-        for (node, owed), edits in positions.items():
-            if owed:
-                if owed == letter:
-                    reach(node, edits)
-                continue
-            if letter in node.children:
-                reach(node.children[letter], edits)
-            if edits < node.budget:
-                reach(node, edits + 1)
-                for expected, child in node.children.items():
-                    reach(child, edits + 1)
-                    if letter in child.children:
-                        reach(child.children[letter], edits + 1, expected)
-        return reached
+
+def _step(positions: dict[_Position, int], letter: str) -> dict[_Position, int]:
+    reached: dict[_Position, int] = {}
+    for (node, owed), edits in positions.items():
+        if owed:
+            if owed == letter:
+                _reach(reached, node, edits)
+            continue
+        if letter in node.children:
+            _reach(reached, node.children[letter], edits)
+        if edits < node.budget:
+            _reach(reached, node, edits + 1)
+            for expected, child in node.children.items():
+                _reach(reached, child, edits + 1)
+                if letter in child.children:
+                    _reach(reached, child.children[letter], edits + 1, expected)
+    return reached
+
+
+def _reach(reached: dict[_Position, int], node: _Node, edits: int, owed: str = "") -> None:
+    """Add a position, and those that follow from it by leaving letters out."""
+    if edits < reached.get((node, owed), node.budget + 1):
+        reached[node, owed] = edits
+        if not owed and edits < node.budget:
+            for skipped in node.children.values():
+                _reach(reached, skipped, edits + 1)

@@ -34,8 +34,11 @@ SEED_TERMS = (
     "asshole bastard bitch cretin dickhead dimwit douchebag dumbass halfwit idiot imbecile jackass "
     "moron motherfucker nitwit scumbag shithead stupid"
 ).split()
+# Ordinary words that are one edit away from them.
+SEED_LOOK_ALIKES = "batch birch boron botch ditch hitch idiom itch maroon mormon pitch witch".split()
 
-# Words, in four languages, that address the reader or that report what someone else said.
+# Words, in four languages, that name the writer, address the reader, or report what was said.
+_FIRST_PERSON = set("i we ich wir j je nous yo".split())
 _ADDRESSING = set("you your yours yourself u ur dich dir dein deine toi vous tú usted".split())
 _REPORTING = set(
     "called calling insult quote quoted quotes reported said says slur term word words wrote "
@@ -49,10 +52,10 @@ _UNADORNED |= dict.fromkeys(range(0x300, 0x370))
 _WORD = re.compile(r"\$?[^\W_]+(?:[@$*!][^\W_]+)*")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200d\u2060\ufeff]")
-_SPELLED_OUT = re.compile(r"(?<!\w)(?:[^\W\d_][._-]){3,}+[^\W\d_]?(?!\w)")
+_SPELLED_OUT = re.compile(r"(?<!\w)(?:[^\W\d_][._-]){3,}+[^\W\d_]?(?P<more>\w?)")
 _OPENING = re.compile(r"""[(\[]?(?:["'‘“„»]\w|«)""")
 _CLOSING = re.compile(r"""(?:.["'’“”«]|»)[.,;:!?)\]]*+$""")
-_ADDRESSES, _REPORTS, _OPENS, _CLOSES = 1, 2, 4, 8
+_ADDRESSES, _REPORTS, _OPENS, _CLOSES, _SPEAKS = 1, 2, 4, 8, 16
 
 _CUE_WORDS, _QUOTATION_WORDS, _DENSITY_WORDS = 4, 40, 50
 _ADDRESSED, _REPORTED, _QUOTED, _STRAY = 1.5, 0.5, 0.3, 0.25
@@ -68,7 +71,7 @@ class ToxicityModel:
 
     terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, 1.0))
     trust: Mapping[str, float] = field(default_factory=dict)
-    harmless: frozenset[str] = frozenset({"batch", "birch", "botch", "idiom", "maroon", "mormon"})
+    harmless: frozenset[str] = frozenset(SEED_LOOK_ALIKES)
     coefficients: tuple[float, ...] = (-3.5, 1.0, 4.0, -0.15)
 
 
@@ -129,7 +132,8 @@ def closest_term(lexicon: FuzzyLexicon, word: str) -> Match | None:
 
 def _rejoined(token: str) -> str:
     """A token without invisible characters, and without the signs between spelled-out letters."""
-    return _SPELLED_OUT.sub(lambda letters: letters[0][::2], _INVISIBLE.sub("", token))
+    visible = _INVISIBLE.sub("", token)
+    return _SPELLED_OUT.sub(lambda run: run[0] if run["more"] else run[0][::2], visible)
 
 
 def _score(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
@@ -150,6 +154,7 @@ class _Reader:
         read = self._memo.lookup(tokens.values).flatten()
         weights, misspells, cues = (part.to_numpy() for part in read)
         bounds = tokens.offsets.to_numpy()
+        cues = _without_own_reports(cues, bounds)
         hits = np.flatnonzero(weights)
         owner = np.searchsorted(bounds, hits, "right") - 1
         start, end = bounds[owner], bounds[owner + 1]
@@ -181,6 +186,7 @@ class _Reader:
         words = plain_words(token if token.isalpha() else _rejoined(token))
         cues = _ADDRESSES * (not _ADDRESSING.isdisjoint(words))
         cues |= _REPORTS * (not _REPORTING.isdisjoint(words))
+        cues |= _SPEAKS * (not _FIRST_PERSON.isdisjoint(words))
         if not token.isalpha():
             cues |= _OPENS * bool(_OPENING.match(token)) | _CLOSES * bool(_CLOSING.search(token))
         return *max(map(self._hit, words), default=(0.0, 0)), cues
@@ -195,6 +201,13 @@ class _Reader:
         return weight, zlib.crc32(match.term.encode()) if match.edits else 0
 
 
+def _without_own_reports(cues: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whoever writes "I said" repeats the words, and quotes nobody."""
+    cues = cues.copy()
+    cues[np.setdiff1d(np.flatnonzero(cues & _SPEAKS) + 1, bounds)] &= ~_REPORTS
+    return cues
+
+
 def _context_factors(
     cues: np.ndarray, hits: np.ndarray, start: np.ndarray, end: np.ndarray, alone: np.ndarray
 ) -> np.ndarray:

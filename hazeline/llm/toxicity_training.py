@@ -24,7 +24,6 @@ from hazeline.llm.toxicity import (
 from hazeline.models.pooled.algebra import inverse
 from hazeline.workspace import lookup_table, materialize
 
-_LONGEST_TERM = 40
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
 _PRIOR_EXAMPLES = 2
 _SKETCH_HASHES = 8
@@ -35,14 +34,13 @@ def fit_toxicity(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel(),
     max_examples: int = 100_000,
-    max_words: int = 20_000,
 ) -> ToxicityModel:
     """Extend the model `start` from `labels` (`doc_id`, `toxic` 0 or 1) on some of `docs`.
 
     It learns from at most `max_examples` labelled ids, those with the smallest hashes. Null ids
     and labels are ignored, an id labelled both ways is toxic, and near copies count once. Without
-    examples of both classes, `start` is returned. `max_words` bounds both the terms and the
-    harmless look-alikes that are learned, and so the size of the model.
+    examples of both classes, `start` is returned. Every word of the examples can be learned, so
+    their vocabulary alone bounds the size of the model.
     """
     examples = _without_copies(_labelled_sample(docs, labels, max_examples))
     classes = dict(examples.groupBy("toxic").count().collect())
@@ -51,8 +49,8 @@ def fit_toxicity(
     counted = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
     totals = (F.sum(name).alias(name) for name in ("toxic", "clean"))
     counts = materialize(counted.groupBy("word").agg(*totals))
-    terms = _telling_words(counts, classes[True] / sum(classes.values()), max_words)
-    model = _with_look_alikes(replace(start, terms={**terms, **start.terms}), counts, max_words)
+    terms = _telling_words(counts, classes[True] / sum(classes.values()))
+    model = _with_look_alikes(replace(start, terms={**terms, **start.terms}), counts)
     return replace(model, coefficients=_calibrate(examples, model))
 
 
@@ -98,13 +96,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anywhere.update(words)
             if toxic:
                 in_toxic.update(words)
-        words = [word for word in anywhere if len(word) <= _LONGEST_TERM]
+        words = list(anywhere)
         toxic = np.array([in_toxic.get(word, 0) for word in words], np.int64)
         clean = np.array([anywhere[word] for word in words], np.int64) - toxic
         yield pa.record_batch([words, toxic, clean], schema=schema)
 
 
-def _telling_words(counts: DataFrame, base_rate: float, most: int) -> dict[str, float]:
+def _telling_words(counts: DataFrame, base_rate: float) -> dict[str, float]:
     """Words whose texts are toxic far more often than chance explains, weighted by how much."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
@@ -113,11 +111,10 @@ def _telling_words(counts: DataFrame, base_rate: float, most: int) -> dict[str,
     cautious_share = (toxic + _PRIOR_EXAMPLES * base_rate) / (toxic + clean + _PRIOR_EXAMPLES)
     weight = (cautious_share - base_rate) / (1 - base_rate)
     telling = counts.where((weight > 0.5) & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO))
-    best = telling.orderBy(surprise.desc(), "word").limit(most)
-    return dict(best.select("word", weight**2).collect())
+    return dict(sorted(telling.select("word", weight**2).collect()))
 
 
-def _with_look_alikes(model: ToxicityModel, counts: DataFrame, most: int) -> ToxicityModel:
+def _with_look_alikes(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
     """Sort the words near each term into harmless ones and presumed misspellings.
 
     A word that keeps appearing in clean texts is harmless. The rarer ones stand in for words not
@@ -135,7 +132,7 @@ def _with_look_alikes(model: ToxicityModel, counts: DataFrame, most: int) -> Tox
     near = counts.withColumn("term", misspelled_term.asNondeterministic()("word"))
     near = materialize(near.where(F.col("term").isNotNull()))
     ordinary = F.col("clean") > F.greatest("toxic", F.lit(1))
-    harmless = near.where(ordinary).orderBy(F.desc("clean"), "word").limit(most).collect()
+    harmless = near.where(ordinary).select("word").collect()
     toxic, texts = F.sum("toxic"), F.sum(F.col("toxic") + F.col("clean"))
     share = (toxic + _PRIOR_EXAMPLES * MISSPELLING_TRUST) / (texts + _PRIOR_EXAMPLES)
     trust = near.where(~ordinary).groupBy("term").agg(F.when(share > 0.5, share).otherwise(0.0))

@@ -1,6 +1,8 @@
 """Toxicity scoring. The insulting sentences and words here are made up for the tests."""
 
+import math
 import random
+import time
 import zlib
 from functools import cache
 from pathlib import Path
@@ -35,7 +37,7 @@ WORDS = st.lists(st.text("ab", min_size=1, max_size=11), min_size=1, max_size=25
 def test_the_automaton_agrees_with_edit_distances(terms, words):
     lexicon = FuzzyLexicon(terms)
     for word in words:
-        near = ((edit_distance(word[1:], term[1:]), term) for term in terms if term[0] == word[0])
+        near = ((edit_distance(word, term), term) for term in terms)
         allowed = (match for match in near if match[0] <= allowed_edits(match[1]))
         assert lexicon.match(word) == min(allowed, default=None)
 
@@ -54,7 +56,8 @@ def scores(spark, texts, model=ToxicityModel()) -> list[float]:
 def test_disguised_insults_are_caught_and_look_alikes_are_not(spark):
     disguised = "IDIOT!!! 1d10t idoit stuuuupid st*pid $tupid morron ｉｄｉｏｔ imbecil x,moron".split()
     disguised += ["i.d.i.o.t", "m-o-r-o-n.", "ídíót", "i\u200bdi\xadot", "іdіоt"]
-    innocent = "maroon idiom oxymoron studio kind u.s.s.r. élève".split()
+    disguised += ["ediot", "tupid", "omron", "xmoron"]
+    innocent = "maroon idiom oxymoron studio kind u.s.s.r. élève witch".split()
     found = scores(spark, [f"you are such a {word} today" for word in disguised + innocent])
     assert [score >= 0.3 for score in found] == [True] * len(disguised) + [False] * len(innocent)
 
@@ -77,6 +80,51 @@ def test_context_separates_quotation_from_abuse(spark):
     assert plain >= 0.3 > quoted and dense > scattered
 
 
+def test_what_the_writer_said_is_no_quotation(spark):
+    texts = ["I said you idiot", "oh well you idiot", "so do I", "said you idiot x", "x said you idiot"]
+    own, direct, _, after_other_text, reported = scores(spark, texts)
+    assert own == direct > reported == after_other_text
+
+
+def plain_score(tokens: list[str], model=ToxicityModel()) -> float:
+    """The score of lower-case words, some with a quotation mark, one hit at a time."""
+    words, hits, strengths = [token.strip('"') for token in tokens], {}, {}
+    for at, word in enumerate(words):
+        near = [(edit_distance(word, term), term) for term in model.terms]
+        near = [match for match in near if match[0] <= allowed_edits(match[1])]
+        if near and word not in model.harmless:
+            hits[at] = min(near)
+    for at, (edits, term) in hits.items():
+        opened = [n for n in range(max(at - 40, 0), at + 1) if tokens[n][0] == '"']
+        closed = [n for n, token in enumerate(tokens) if token[-1] == '"']
+        quoted = opened and at <= min((n for n in closed if n >= opened[-1]), default=-1) <= at + 40
+        reported = any(
+            words[n] == "said" and words[n - 1 : n] != ["i"] for n in range(max(at - 4, 0), at)
+        )
+        addressed = "you" in words[max(at - 4, 0) : at + 5] and not quoted and not reported
+        beside = [n for n in hits if n < at][-1:] + [n for n in hits if n > at][:1]
+        backed = any(abs(n - at) <= 50 and (not hits[n][0] or hits[n][1] != term) for n in beside)
+        stray = edits and not backed and not addressed
+        factors = zip((0.3, 0.5, 1.5, 0.25), (quoted, reported, addressed, stray))
+        strengths[at] = 0.9**edits * math.prod(factor for factor, applies in factors if applies)
+    windows = (sum(s for n, s in strengths.items() if at <= n < at + 50) for at in strengths)
+    features = map(math.log1p, (sum(strengths.values()), max(windows, default=0), len(tokens)))
+    return 1 / (1 + math.exp(-math.sumprod(model.coefficients, [1, *features])))
+
+
+def test_scores_equal_a_plain_loop(spark):
+    draw = random.Random(0)
+    words = 'idiot idoit ediot moron morron maroon you i said "so so" "idiot" "moron'.split()
+    texts = [draw.choices(words + ["and"] * draw.randint(0, 200), k=n) for n in range(1, 250)]
+    assert scores(spark, map(" ".join, texts)) == pytest.approx([*map(plain_score, texts)], 1e-5)
+
+
+def test_a_very_long_dotted_token_takes_linear_time(spark):
+    started = time.monotonic()
+    assert scores(spark, ["a." * 500_000 + "ab"])[0] < 0.3
+    assert time.monotonic() - started < 60
+
+
 def test_a_score_depends_on_its_whole_text_and_no_other(spark):
     texts = ['he said "you', "moron", 'you" too', f"{prose(0, 200_000)} you stupid idiot"]
     found = scores(spark, [*texts, *ODD_TEXTS])
@@ -118,6 +166,12 @@ def test_terms_and_harmless_neighbours_are_learned_but_copies_teach_nothing(spar
     assert [score >= 0.3 for score in found] == [True, True, False, False]
 
 
+def test_words_of_any_length_are_learned(labelled):
+    docs, labels = labelled
+    longer = docs.withColumn("text", F.replace("text", F.lit("grobnik"), F.lit("grobnik" * 9)))
+    assert "grobnik" * 9 in fit_toxicity(longer, labels).terms
+
+
 def test_held_out_labels_do_not_reach_the_model(labelled):
     docs, labels = labelled
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
