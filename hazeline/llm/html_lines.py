@@ -41,6 +41,13 @@ _FURNITURE_NAMES = _COMMENT_NAMES | set(
     "subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = {"article", "entry", "post", "story"}
+# An id is often made from a title, so it counts only if all its words are known, or among these.
+_ID_WORDS = _FURNITURE_NAMES | _HEADER_NAMES | _ARTICLE_NAMES
+_ID_WORDS |= set(
+    "area articles bar block bottom box buttons container div form global inner item left links "
+    "list main outer page panel posts primary reader right secondary section site slot thread top "
+    "user wrap wrapper".split()
+)
 # Classes such as "has-sidebar" or "tag-social" tell what an element has, not what it is.
 _STATE_CLASS = re.compile(
     r"(?<![\w-])(?:(?:has|with|no|tag|category)[-_][\w-]*|comments-(?:open|closed))"
@@ -61,6 +68,7 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile(r"(?<=&#)[0-9]{9,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,25 +79,30 @@ class Element:
     element other than a section, and article or main element; each may be the element itself.
     `own_paragraphs` counts paragraphs among its children, and `own_headings` the headings before
     them. `in_comments` holds once a heading among its children has announced readers' comments.
+    `start` and `end` count the tags of the page before its own two.
     """
 
     def __init__(self, tag: str, attributes: str = "", parent: Element | None = None) -> None:
         values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
         self.tag, self.parent, self.style = tag, parent, values.get("class", "")
-        self.names = _names(tag, values) if values else set()
+        self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
+        self.names = _names(tag, values) if values and not self.in_code else set()
         self.hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         self.in_link = tag == "a" and "href" in values or bool(parent and parent.in_link)
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _LAYOUT else parent.container
         self.frame = self if tag in _LAYOUT and tag != "section" else parent.frame
         self.article = self if tag in ("article", "main") else parent and parent.article
-        self.characters = 0
+        self.start = self.end = self.characters = 0
         self.paragraphs, self.own_paragraphs = int(tag == "p"), 0
         self.own_headings = 0
         self.heading: list[str] = []
         self.in_comments = False
         self.landmarks = {tag} & {"article", "main", "h1"}
 
+    def holds(self, other: Element) -> bool:
+        return not self.parent or self.start <= other.start < self.end or other is self
+
     def is_furniture(self, page_characters: int) -> bool:
         if self.tag in _FURNITURE_TAGS:
             return True
@@ -122,12 +135,15 @@ def _names(tag: str, values: dict[str, str]) -> set[str]:
     label = values.get("aria-label", "")
     named = (
         _STATE_CLASS.sub("", values.get("class", "")),
-        "" if tag in _HEADINGS else values.get("id", ""),
         values.get("role", ""),
         values.get("itemprop", ""),
         label if label.count(" ") < 2 else "",
     )
-    return {part.lower() for part in _NAME_PART.findall(" ".join(named))}
+    names, own = (
+        {part.lower() for part in _NAME_PART.findall(text)}
+        for text in (" ".join(named), values.get("id", ""))
+    )
+    return names | own if own <= _ID_WORDS and tag not in _HEADINGS else names
 
 
 class Line(NamedTuple):
@@ -162,8 +178,10 @@ def _line(runs: list[tuple[Element, str]]) -> Line:
     text = " ".join("".join(run for _, run in runs).split())
     block = runs[0][0].block
     linked = sum(len(" ".join(run.split())) for element, run in runs if element.in_link)
-    plain = len(text) - linked if block.tag != "h1" else len(text)
-    sentence = block.tag == "p" and not runs[-1][0].in_link and text.endswith((".", "!", "?"))
+    in_prose = block.article and block.article.tag == "article" and block.article.paragraphs
+    is_title = block.tag == "h1" or in_prose and block.tag in _HEADINGS
+    plain = len(text) if is_title else len(text) - linked
+    sentence = block.tag == "p" and (in_prose or text.endswith((".", "!", "?")))
     imprint = text.startswith("©") and not block.article
     return Line(text, plain if (sentence or 3 * plain > len(text)) and not imprint else 0, block)
 
@@ -198,12 +216,13 @@ def _visible_events(html: str) -> Iterator[tuple[Element, str | bool]]:
 
 def _events(html: str) -> Iterator[tuple[Element, str | bool]]:
     """Starts, texts and ends of properly nested elements, whatever the page left unclosed."""
-    top, open_tags = Element("body"), Counter()
+    top, open_tags, place = Element("body"), Counter(), 0
 
     def close(tag: str) -> Iterator[tuple[Element, bool]]:
         nonlocal top
         while top.parent:
             closed, top = top, top.parent
+            closed.end = place
             open_tags[closed.tag] -= 1
             top.characters += closed.characters
             top.paragraphs += closed.paragraphs
@@ -214,10 +233,10 @@ def _events(html: str) -> Iterator[tuple[Element, str | bool]]:
             if closed.tag == tag:
                 return
 
-    for text, closing, tag, attributes in _tokens(html):
+    for place, (text, closing, tag, attributes) in enumerate(_tokens(html), start=1):
         if text:
             top.characters += len(text.strip())
-            text = unescape(text)
+            text = _decoded(text) if "&" in text else text
             if top.block.tag in _HEADINGS:
                 top.block.heading.append(text)
             yield top, text
@@ -227,6 +246,7 @@ def _events(html: str) -> Iterator[tuple[Element, str | bool]]:
             while tag in _CLOSED_BY.get(top.block.tag, ()):
                 yield from close(top.block.tag)
             top = Element(tag, attributes, top)
+            top.start = place
             open_tags[tag] += 1
             yield top, True
             if tag in _VOID or tag != "a" and attributes.endswith("/"):
@@ -235,6 +255,11 @@ def _events(html: str) -> Iterator[tuple[Element, str | bool]]:
     yield top, False
 
 
+def _decoded(text: str) -> str:
+    """Eight digits are beyond Unicode already, and Python refuses to read thousands."""
+    return unescape(_LONG_REFERENCE.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text))
+
+
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it. Comments, scripts and the like count as nameless tags."""
     position = 0
@@ -242,7 +267,8 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
         text, position = html[position : found.start()], found.end()
         closing, tag, attributes = bool(found[1]), (found[2] or "").lower(), found[3] or ""
         if tag in _RAW_TEXT_END:
-            if not closing and not attributes.endswith("/"):
+            # As in a browser, a last slash does not close these. Drawings write a bare <title/>.
+            if not closing and attributes.strip() != "/":
                 position = _RAW_TEXT_END[tag].search(html, position).start()
             tag = ""
         yield text, closing, tag, attributes

@@ -65,19 +65,22 @@ def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTE
     """The text from the article's first surge to its last dive.
 
     A surge is a window of `surge` characters or, on a page too short for that, its fullest one.
-    The article is the main stretch, with those that continue it and its headline or lead.
+    The article is the main stretch, with those that continue it or surge within its own box, and
+    its headline or lead.
     """
     stretches = list(_stretches(page_lines(html, window), window))
     if not stretches:
         return ""
+    stretches = stretches[_opens_with_site_name(stretches, surge) :]
     main = _main_stretch(stretches, surge)
     body = next((after for one, after in pairwise(stretches) if one is main), main)
     parts = (main, body) if _leads(main, body, surge) else (main,)
-    surge = min(surge, main.peak)
+    surge, box = min(surge, main.peak), _own_box(main)
     places = [
         at
         for at, stretch in enumerate(stretches)
         if any(_continues(part, stretch, surge) for part in parts)
+        or (box and box.holds(stretch.home) and stretch.peak >= surge)
     ]
     kept = stretches[places[0] : places[-1] + 1]
     lines = [line for stretch in kept for line in stretch.lines if line.text]
@@ -99,17 +102,34 @@ def _stretches(lines: list[Line], window: int) -> Iterator[Stretch]:
             start = None
 
 
+def _opens_with_site_name(stretches: list[Stretch], surge: int) -> bool:
+    """Whether a headline and a tagline stand above a longer text with a heading of its own."""
+    first, *later = stretches
+    if not first.headline or first.home.article or first.paragraphs(surge) > 1:
+        return False
+    box = _own_box(first)
+    titled = (s for s in later if s.lines[0].block.tag == "h2" and s.paragraphs(surge) > 1)
+    return any(not (box and box.holds(stretch.home)) for stretch in titled)
+
+
+def _own_box(stretch: Stretch) -> Element | None:
+    """The smallest element around a text and its headline, or else its <article> or <main>."""
+    if not stretch.headline:
+        return stretch.home.article
+    box = stretch.headline.block.container
+    while not box.holds(stretch.home):
+        box = box.parent.container
+    return None if box.tag == "body" else box
+
+
 def _main_stretch(stretches: list[Stretch], surge: int) -> Stretch:
     """The heaviest stretch that surges; those with a headline go first, and the earliest of equals.
 
     If some lie inside <article> or <main>, or have a headline and several paragraphs, only these
-    compete. A headline with a short text still beats lone paragraphs. One that opens the page above
-    a much longer text with a heading of its own is only the name of the site.
+    compete. A headline with a short text still beats lone paragraphs.
     """
     marked = [s for s in stretches if s.home.article or s.headline and s.paragraphs(surge) > 1]
-    first, *later = stretches
-    titled = any(s.lines[0].block.tag == "h2" and s.paragraphs(surge) > 2 for s in later)
-    candidates = marked or (later if titled and first.headline else stretches)
+    candidates = marked or stretches
     height = min(surge, max(stretch.peak for stretch in candidates))
     lone = all(stretch.paragraphs(surge) < 2 for stretch in candidates)
     surging = (
