@@ -37,6 +37,7 @@ EQUIVALENT_PHRASES = (
     (r" as published by free software foundation(?: either)?", ""),
     (r"(?: version | ?v ?)(?=\d)", " "),
     (r"(?: of license)? or (?:at your option )?(?:any )?later(?: version)?", " or later"),
+    (r"\bunder (\d[.\d]*(?: or later)?) of ([al]?gpl|gfdl|mpl|apache)\b", "under $2 $1"),
     (r"\bcreative commons\b", "cc"),
     # The Creative Commons terms in English, German, French and Spanish.
     (r"\b(?:attribution|namensnennung|atribución|reconocimiento)\b", "by"),
@@ -53,8 +54,8 @@ EQUIVALENT_PHRASES = (
     ),
     # The title of a licence text, alone or with its date.
     (
-        r"^((?:mit|isc|bsd \d clause) license(?: mit)?|(?:apache license|[al]?gpl|mpl) \d[.\d]*)"
-        r"(?: (?:\d+ )?[a-z]+ \d{4}\b.*)?$",
+        r"^((?:mit|isc|bsd \d clause) license(?: mit)?"
+        r"|(?:apache license|[al]?gpl|gfdl|mpl) \d[.\d]*)(?: (?:\d+ )?[a-z]+ \d{4}\b.*)?$",
         "license $1",
     ),
 )
@@ -100,8 +101,42 @@ def _licence_names() -> dict[str, str]:
 
 LICENCE_NAMES = _licence_names()
 
-# A sentence that grants licences by name; each name becomes the identifier GRANT:<licence>.
-GRANT = r"(?:\blicensed (?:under|as)|^(?:spdx )?license(?: identifier)?|^(?=cc by|cc0))\b(.*)"
+_ANY_NAME = rf"(?:{'|'.join(LICENCE_NAMES.values())})\b"
+
+# The clause in which a sentence grants licences: a name comes right after the granting words, and
+# the clause ends where the sentence turns to something else.
+GRANT = (
+    r"(?:\blicensed (?:under|as) |^licenses? |^(?=cc by|cc0))"
+    r"(?:(?:both|dual|either|free|license|of|open|permissive|source|standard|terms) ){0,4}"
+    rf"({_ANY_NAME}.*?)(?: (?:but|except|instead|not|rather|unlike|which|who|without)\b|$)"
+)
+# A name in that clause becomes the identifier GRANT:<licence>, unless a preposition governs it.
+GRANTED_NAME = rf"(?<! (?:at|by|in|to) )(?<! for )(?<! (?:from|like|than|with) )\b{_ANY_NAME}"
+
+# An SPDX tag, and the identifiers in its expression other than those of exceptions.
+SPDX_TAG = r"SPDX-License-Identifier:([\w.+():\t -]*+)"
+SPDX_IDENTIFIER = r"(?i)(?<![\w.+-])(?<!with )(?!(?:and|or|with)\b)[a-z0-9][\w.-]*[a-z0-9]\+?"
+# Identifiers that SPDX has retired, and their successors.
+RETIRED_IDENTIFIERS = (
+    (r"^((?:[AL]?GPL|GFDL)-\d\.\d)\+$", "$1-or-later"),
+    (r"^((?:[AL]?GPL|GFDL)-\d\.\d)$", "$1-only"),
+)
+
+# What the full GNU, Apache and Mozilla texts say soon after their titles, and near their ends.
+_OPENINGS = (
+    "everyone is permitted to copy and distribute verbatim copies of this license",
+    "license shall mean terms and conditions for use reproduction and distribution",
+    "license means this document",
+)
+_CLOSINGS = (
+    "use lgpl instead of this license",
+    "how to apply and follow agpl",
+    "disclaims all copyright interest in (?:library frob|program gnomovision program to)",
+    "we recommend releasing these examples in parallel",
+    "specific language governing permissions and limitations under license",
+    "recipient may use your version of this file under either",
+    "this source code form is incompatible with secondary licenses",
+)
 
 # Known sentences of the standard licence texts. The first that fits names the sentence.
 SENTENCES = (
@@ -119,6 +154,8 @@ SENTENCES = (
     ("FREE_PERMISSION", r"permission to use copy modify and .{0,80}with or without fee is hereby"),
     ("ZLIB_PERMISSION", r"permission is granted to anyone to use this software for any purpose"),
     ("ZLIB_ORIGIN", r"origin of this software must not be misrepresented"),
+    ("TEXT_OPENS", "|".join(_OPENINGS)),
+    ("TEXT_CLOSES", "|".join(_CLOSINGS)),
     ("UNENCUMBERED", r"free and unencumbered software released into public domain"),
     ("PUBLIC_DOMAIN", r"\b(?:is|are|placed|released|dedicated) (?:in|into|to) public domain"),
     ("AS_IS", r"\b(?:provided|on) as is\b|without any warranty"),
@@ -132,7 +169,9 @@ SENTENCES = (
 )
 
 # Licences as sequences of sentences. A rule uses up what it matches, so longer ones come first.
+# A full licence text grants only what its title names: not its sample notices or their options.
 RULES = (
+    ("$1", r"GRANT:(\S++) [^:]{0,200}?TEXT_OPENS (?:(?!TEXT_OPENS)\S++ ){0,300}?TEXT_CLOSES"),
     ("BSD-4-Clause", r"BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING( -)? BSD_ENDORSEMENT"),
     ("BSD-3-Clause", r"BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
     ("BSD-2-Clause", r"BSD_PERMISSION BSD_SOURCE BSD_BINARY"),
@@ -149,12 +188,16 @@ RULES = (
     ("LicenseRef-All-Rights-Reserved", r"RESERVED(?!(?: COPYRIGHT| RESERVED| AS_IS){0,8} =)"),
 )
 
-# What the licences allow, from the most restrictive class to the least.
-CATEGORIES = (
-    ("reserved", r"All-Rights-Reserved"),
-    ("non_commercial", r"-NC"),
-    ("no_derivatives", r"-ND"),
-    ("copyleft", r"GPL|GFDL|MPL|EPL|-SA"),
-    ("permissive", r"Apache|BSD|BSL|CC-BY|ISC|MIT|Zlib"),
-    ("public_domain", r"CC0|Unlicense|Public-Domain"),
-)
+# What the licences allow, from the most restrictive class to the least, by how their names begin.
+_CLASSES = {
+    "reserved": "LicenseRef-All-Rights-Reserved|UNLICENSED",
+    "restricted": "BUSL|Elastic|PolyForm|SSPL",
+    "non_commercial": "CC-BY-NC",
+    "no_derivatives": "CC-BY-ND",
+    "unknown": None,
+    "copyleft": "AGPL|CC-BY-SA|CDDL|EPL|EUPL|GFDL|GPL|LGPL|MPL|ODbL|OFL|OSL",
+    "permissive": "0BSD|AFL|Apache|Artistic|BSD|BSL|CC-BY|ISC|MIT|NCSA|PSF|UPL|X11|Zlib",
+    "public_domain": "CC0|LicenseRef-Public-Domain|PDDL|Unlicense",
+}
+_UNLISTED = rf"(?!(?:{'|'.join(filter(None, _CLASSES.values()))})\b)\w+"
+CATEGORIES = tuple((kind, rf"(?i)(?<!\S)(?:{of or _UNLISTED})\b") for kind, of in _CLASSES.items())

@@ -38,8 +38,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     - `licenses`: SPDX identifiers in order of first appearance; the family alone if a notice
       gives no version.
-    - `license_category`: the most restrictive class among them. It is ``unknown`` if there are
-      legal sentences that complete no rule, and ``none`` if there are none.
+    - `license_category`: the most restrictive class among them. It is ``unknown`` for a licence
+      that the catalogue lacks, or if legal sentences complete no rule, and ``none`` without any.
     - `license_sentences`: the identifiers of the legal sentences, as evidence.
 
     Null and empty texts have no licences. Rows are independent, so repeated rows and other columns
@@ -59,9 +59,9 @@ def _sentence_identifiers(text: Column) -> Column:
     sentences = F.split(F.regexp_replace(text, _STANDALONE_LINE, "$1. "), _SENTENCE_END)
     identifiers = F.transform(
         F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}")),
-        lambda sentence: F.when(
-            _mentions(sentence), let(_normalised(sentence), _identifier)
-        ).otherwise(PROSE),
+        lambda sentence: F.when(~_mentions(sentence), PROSE).otherwise(
+            F.coalesce(_tagged(sentence), let(_normalised(sentence), _identifier))
+        ),
     )
     folded = let(
         identifiers,
@@ -78,28 +78,37 @@ def _normalised(sentence: Column) -> Column:
     plain = F.regexp_replace(plain, r"(?<=\d)\+", " or later")
     plain = F.regexp_replace(plain, r"(?<!\d)\.|\.(?!\d)", " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\d.]+", " "))
-    for phrase, standard in catalog.EQUIVALENT_PHRASES:
-        plain = F.regexp_replace(plain, phrase, standard)
-    return plain
+    return _replaced(plain, catalog.EQUIVALENT_PHRASES)
 
 
 def _first_fitting(text: Column, named_patterns: Iterable[tuple[str, str]]) -> Column:
     return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in named_patterns))
 
 
+def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, pair: F.regexp_replace(so_far, *pair), replacements, text)
+
+
+def _grants(licences: Column) -> Column:
+    listed = F.array_join(F.transform(licences, lambda name: F.concat(F.lit("GRANT:"), name)), " ")
+    return let(listed, lambda found: F.when(found != "", found))
+
+
+def _tagged(sentence: Column) -> Column:
+    """The grants of an SPDX tag, whose identifiers are taken as they are written."""
+    expression = F.regexp_extract(sentence, catalog.SPDX_TAG, 1)
+    names = F.regexp_extract_all(expression, F.lit(catalog.SPDX_IDENTIFIER), 0)
+    return _grants(F.transform(names, lambda name: _replaced(name, catalog.RETIRED_IDENTIFIERS)))
+
+
 def _identifier(sentence: Column) -> Column:
     """A denial outranks a grant by name, which outranks the other known sentences."""
-    names = catalog.LICENCE_NAMES
-    mentions = F.regexp_extract_all(
-        F.regexp_extract(sentence, catalog.GRANT, 1),
-        F.lit(rf"\b(?:{'|'.join(names.values())})\b"),
-        0,
-    )
-    whole_names = [(f"GRANT:{licence}", f"^(?:{name})$") for licence, name in names.items()]
-    grants = F.array_join(F.transform(mentions, lambda m: _first_fitting(m, whole_names)), " ")
+    clause = F.regexp_extract(sentence, catalog.GRANT, 1)
+    mentions = F.regexp_extract_all(clause, F.lit(catalog.GRANTED_NAME), 0)
+    whole_names = [(licence, f"^(?:{name})$") for licence, name in catalog.LICENCE_NAMES.items()]
     return F.coalesce(
         _first_fitting(sentence, catalog.SENTENCES[:1]),
-        let(grants, lambda found: F.when(found != "", found)),
+        _grants(F.transform(mentions, lambda mention: _first_fitting(mention, whole_names))),
         _first_fitting(sentence, catalog.SENTENCES[1:]),
         F.when(_mentions(sentence, catalog.CERTAIN_STEMS), UNKNOWN).otherwise(PROSE),
     )

@@ -1,10 +1,13 @@
 """Licence recognition. The notices are abridged for the tests, and their holders are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from hazeline.llm import queries
 from hazeline.llm.licenses import scan_licenses
 from tests.llm.building import ODD_TEXTS, assert_native, by_id, documents, prose, with_clashing
+from tests.llm.plain_licenses import scan
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person\n# obtaining a copy."
@@ -24,8 +27,31 @@ GNU = """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU {}General Public License as published by
 the Free Software Foundation; either version {} of the License, or
 (at your option) any later version."""
+VERBATIM = "Everyone is permitted to copy and distribute verbatim copies of this license document."
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{VERBATIM}
+You may link with a work licensed under version 3 of the GNU Affero General Public License.
+{GNU.format("", 3)} Or use the GNU Lesser General Public License instead of this License.\n\n"""
+LGPL_TEXT = f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{VERBATIM}\n\n"
+TAG = "SPDX-License-Identifier:"
 
 CASES = [
+    (GPL_TEXT, ["GPL-3.0-only"], "copyleft"),
+    (
+        f"{LGPL_TEXT}{GPL_TEXT}The photos are licensed under CC BY-ND 4.0.",
+        ["LGPL-3.0-only", "GPL-3.0-only", "CC-BY-ND-4.0"],
+        "no_derivatives",
+    ),
+    (f"# {TAG} 0BSD", ["0BSD"], "permissive"),
+    (f"<!-- {TAG} BSL-1.0--> and more", ["BSL-1.0"], "permissive"),
+    (f"/* {TAG} MIT-0 */", ["MIT-0"], "permissive"),
+    (f"{TAG} MIT AND BUSL-1.1", ["MIT", "BUSL-1.1"], "restricted"),
+    (f"{TAG} MIT AND LicenseRef-House", ["MIT", "LicenseRef-House"], "unknown"),
+    (f"{TAG} (GPL-2.0+ WITH Linux-syscall-note) OR ISC", ["GPL-2.0-or-later", "ISC"], "copyleft"),
+    ("Licensed under the MIT License, not the GPL.", ["MIT"], "permissive"),
+    ("Dr. Lee is licensed as a physician and teaches at MIT.", [], "unknown"),
+    ("It is licensed under the GPL and was written at MIT.", ["GPL"], "copyleft"),
+    ("Licensed under MIT for code and CC BY-NC for data.", ["MIT", "CC-BY-NC"], "non_commercial"),
+    ("Licensed under either of Apache-2.0 or MIT.", ["Apache-2.0", "MIT"], "permissive"),
     ("Released under the MIT License.", ["MIT"], "permissive"),
     (
         "no full stop\nLicensed under the Apache License, Version 2.0 (the 'License')",
@@ -111,6 +137,26 @@ def test_the_identifiers_of_the_sentences_are_given_in_order(scanned):
     assert row.license_sentences == expected
 
 
+def test_full_licence_texts_grant_only_what_their_titles_name(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"GFDL-1.2": "-only", "GFDL-1.3": "-only", "LGPL-2.1": "-only"}
+    files |= dict.fromkeys(["GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3"], ".0-only")
+    files |= dict.fromkeys(["Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0"], "")
+    if not all((folder / name).exists() for name in files):
+        pytest.skip("This system does not ship the licence texts")
+    texts = ((folder / name).read_text() for name in files)
+    found = [row.licenses for row in scan_licenses(documents(spark, texts)).collect()]
+    assert found == [[name + ending] for name, ending in files.items()]
+
+
+def test_the_scan_equals_plain_loops(spark, scanned, small_tables, small_texts):
+    cases = {at: text for at, (text, *_) in enumerate(CASES) if len(text or "") < 10_000}
+    queried = by_id(queries.document_licenses(spark, small_tables))
+    for texts, rows in ((cases, scanned), (small_texts, queried)):
+        for at, text in texts.items():
+            assert (rows[at].licenses, rows[at].license_sentences) == scan(text)
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = with_clashing(documents(spark, ["License: MIT"]), "row", "licenses")
     found = scan_licenses(docs.union(docs))
