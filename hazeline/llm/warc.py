@@ -62,8 +62,8 @@ def write_warc(
     write_archives(records(captures), path, dictionary, archive_bytes=archive_bytes)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit in a folder of archives.
+def read_warc(spark: SparkSession, path: str, marked: bool = True) -> DataFrame:
+    """One row per response or revisit in a folder of archives, which must be `marked` complete.
 
     Columns: `page_id`, `url`, `record_type`, `refers_to` (the id of a revisit's response),
     `payload` (null for a revisit), `payload_bytes` and `payload_digest` (SHA-1 in hex), and the
@@ -73,7 +73,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     record = F.col("record")
     # Latin-1 maps bytes to characters one to one, so positions in this text are byte positions.
     heads = F.regexp_extract(F.decode(record, "ISO-8859-1"), r"(?s)^.*?\r\n\r\n.*?\r\n\r\n", 0)
-    split = read_archives(spark, path).withColumn("head_bytes", F.length(heads))
+    split = read_archives(spark, path, marked).withColumn("head_bytes", F.length(heads))
     head = F.substring(record, 1, F.col("head_bytes")).cast("string")
     split = split.withColumn("fields", F.substring_index(head, _BLANK_LINE.decode(), 1))
 

@@ -29,6 +29,8 @@ _SKIPPABLE_MAGIC, _DICTIONARY_MAGIC = 0x184D2A50, 0x184D2A5D
 _MIN_SAMPLES = 16
 _READ_BYTES = 8192
 _RENAMES_AT_ONCE = 32
+# Spark's mark that all files are written, and ours that they all have their names.
+_WRITTEN, _COMPLETE = "_SUCCESS", "_COMPLETE"
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -47,7 +49,10 @@ def write_archives(
     level: int = 6,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write the binary column `record` to a new folder; a file ends once it has `archive_bytes`."""
+    """Write the binary column `record` to a new folder; a file ends once it has `archive_bytes`.
+
+    If an earlier run wrote all its files there but was stopped before naming them, that is done.
+    """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -56,10 +61,13 @@ def write_archives(
         for group in _groups(((frame, len(frame)) for frame in frames), archive_bytes):
             yield pa.record_batch({"archive": pa.array([_archive(dictionary, group)], pa.binary())})
 
-    archives = records.select("record").mapInArrow(compress, "archive binary")
-    writer = archives.select(F.col("archive").cast("string")).write
-    writer.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
-    _name_as_archives(Folder(records.sparkSession, path))
+    folder = Folder(records.sparkSession, path)
+    if (folder / _COMPLETE).exists() or not (folder / _WRITTEN).exists():
+        archives = records.select("record").mapInArrow(compress, "archive binary")
+        writer = archives.select(F.col("archive").cast("string")).write
+        writer.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
+    _name_as_archives(folder)
+    (folder / _COMPLETE).create()
 
 
 def _name_as_archives(folder: Folder) -> None:
@@ -74,11 +82,14 @@ def _name_as_archives(folder: Folder) -> None:
     concurrently(folder.spark, (partial(rename, share) for share in shares if share))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, marked: bool = True) -> DataFrame:
     """Every `record` in a folder of archives, with its `archive`, `offset` and `stored_bytes`.
 
-    A frame that is cut off or fails its checksum raises an error.
+    A frame that is cut off or fails its checksum raises an error. So does a folder that
+    `write_archives` has not completed; for the folders of other writers, turn `marked` off.
     """
+    if marked and not (Folder(spark, path) / _COMPLETE).exists():
+        raise FileNotFoundError(f"{path} is not marked {_COMPLETE}; run its write again")
     names = ("archive", "offset", "stored_bytes", "record")
 
     def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

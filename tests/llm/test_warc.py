@@ -13,6 +13,7 @@ import zstandard
 from hazeline.llm import queries
 from hazeline.llm.warc import read_warc, write_warc
 from hazeline.llm.zstd_archives import archive_records
+from hazeline.sources.files import Folder
 from hazeline.workspace import BROADCAST_ROWS_SETTING
 from tests.llm.building import prose, table, with_clashing
 
@@ -101,6 +102,25 @@ def test_no_pages_and_an_existing_folder(spark, tmp_path):
         write_warc(table(spark, PAGES_SCHEMA, []), f"{tmp_path}/out")
 
 
+def test_a_write_stopped_between_renames_is_refused_until_rerun(spark, tmp_path, monkeypatch):
+    pages, path = table(spark, PAGES_SCHEMA, [(n, None, "x") for n in range(6)]), f"{tmp_path}/out"
+    rename = Folder.rename
+
+    def only_first_files(file, target):
+        if "c000" not in file.path:
+            raise InterruptedError
+        rename(file, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", only_first_files)
+        write_warc(pages, path, archive_bytes=1)
+    with pytest.raises(FileNotFoundError, match="again"):
+        read_warc(spark, path)
+    assert 0 < read_warc(spark, path, marked=False).count() < 6
+    write_warc(pages, path)
+    assert sorted(row.page_id for row in read_warc(spark, path).collect()) == list(range(6))
+
+
 def test_the_query_reads_back_every_page(spark, small_tables):
     pages = pq.read_table(f"{small_tables}/pages.parquet").to_pylist()
     expected = [
