@@ -42,7 +42,8 @@ def judge_quality(
     A text fails the base checks with under 10 words (so also when null or empty), or with over
     20% of its words in repeated passages; its `distance` is null. The others are kept if their
     Mahalanobis distance from their group's estimate is within the chi-square quantile
-    `confidence`. Null is a language or source like any other, and a group of one keeps its text.
+    `confidence`. Null is a language or source like any other. A group of up to three different
+    texts has no majority to judge by, and keeps all that pass the base checks.
     Repeated rows get equal verdicts, other columns are ignored, and no rows give none.
     """
     judged = _judged(docs, F.col("doc_id"), groups, confidence)

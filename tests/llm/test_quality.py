@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import queries
 from hazeline.llm.mcd import RobustCovariance, chi_square_quantile
-from hazeline.llm.quality import drop_low_quality, judge_quality, text_statistics
+from hazeline.llm.quality import FEATURES, drop_low_quality, judge_quality, text_statistics
 from hazeline.workspace import BROADCAST_ROWS_SETTING
 from tests.llm.building import (
     ODD_TEXTS,
@@ -107,6 +107,34 @@ def test_verdicts_follow_each_language_and_source(spark):
     assert sorted(row.text for row in kept.collect()) == sorted(row[0] for row in rows if row[3])
 
 
+def vector_by_hand(text: str) -> list[float]:
+    words, lines = text.split(), text.split("\n")
+    count, chars, symbols, dup_lines, repeated = counts_by_hand(text)
+    capitals, stutters = sum(map(str.isupper, text)), sum(map(str.__eq__, words, words[1:]))
+    shares = symbols / (count + 20), capitals / (chars + 100), dup_lines / (len(lines) + 4)
+    roots = np.sqrt([*shares, repeated / (count + 20)])
+    return [np.log((chars + 50) / (count + 10)), *roots, stutters / (count + 10)]
+
+
+def test_distances_follow_from_exact_concentration_and_tiny_groups_stay(spark):
+    # Some texts are deliberately corrupted, a little or a lot.
+    texts = [prose(n, 30 + 3 * n).replace(" ", " # ", n % 3 + 99 * (n % 20 == 7)) for n in range(120)]
+    tiny = [prose(1, 99), prose(2, 99), prose(3, 99).upper()]
+    docs = documents(spark, texts + tiny).withColumn("source", F.col("doc_id") < len(texts))
+    found = judge_quality(docs).toPandas().sort_values("doc_id")
+
+    points = inner = np.array([*map(vector_by_hand, texts)])
+    for _ in range(20):
+        # Three quarters of a normal distribution in six dimensions have 0.734 of its variance.
+        covariance = np.cov(inner.T, ddof=0) / 0.734 + np.diag(np.square([*FEATURES.values()]))
+        offsets = points - inner.mean(axis=0)
+        squares = ((offsets @ np.linalg.pinv(covariance)) * offsets).sum(axis=1)
+        inner = points[np.argsort(squares)[:90]]
+    np.testing.assert_allclose(found.distance[: len(texts)], squares**0.5, rtol=0.05, atol=0.15)
+    # The tables give 27.856 for the quantile 0.9999 of chi-square with six degrees of freedom.
+    assert list(found.kept) == [*(squares <= 27.856), *[True] * 3] and sum(~found.kept) == 6
+
+
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_nothing_to_estimate_from(spark, texts):
     found = judge_quality(documents(spark, texts)).select("base_failed", "distance", "kept")
