@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.models.pooled.mars import Mars
 from hazeline.models.pooled.mlp import Mlp
@@ -22,23 +23,33 @@ from hazeline.operators.readings import DEFAULT_ZONE, paired_readings, with_defa
 from hazeline.operators.scores import BASELINE, TIE_ORDER
 from hazeline.operators.split import SplitRatios
 from hazeline.plans import backfill, datasets, diagnostics, ingest, serving, training
-from hazeline.schemas import AIR, FEEDS, HORIZONS, RESPONSES_SCHEMA, WEATHER, Feed
+from hazeline.plans.catalog import ModelCatalog
+from hazeline.plans.monthly_dataset import MonthlyDataset
+from hazeline.plans.series_states import SeriesStates
+from hazeline.schemas import AIR, FEEDS, HORIZONS, REQUESTS_SCHEMA, RESPONSES_SCHEMA, WEATHER, Feed
 from hazeline.sources.exchange import save_json
-from hazeline.sources.feeds import Supplier, fetched_responses, saved_responses
+from hazeline.sources.feeds import (
+    Supplier,
+    fetched_responses,
+    responses_by_location,
+    saved_responses,
+)
 from hazeline.sources.run_store import RunStore
 from hazeline.sources.tables import Tables
-from hazeline.streaming.arrivals import arrivals
+from hazeline.streaming.arrivals import BATCH_BYTES, arrivals
 from hazeline.streaming.features import Pm25Features
 from hazeline.streaming.forecasts import LatestForecasts
 from hazeline.streaming.ingest import ingest_responses
 from hazeline.streaming.pairing import pair_feeds
 from hazeline.streaming.polling import FeedPoller
+from hazeline.streaming.schedule import POLL_INTERVAL, ScheduledIngest
 
 _PATHS = {
     "tables": "folder of input tables",
     "store": "root of the monthly stores",
     "run": "folder of a training run",
     "output": "folder to write to",
+    "states": "folder that keeps where each ARIMA and VARMA model stands",
     "inbox": "folder in which new Parquet files appear, in one sub-folder per feed",
 }
 
@@ -67,7 +78,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Overwrite the months that dated requests touch, and rebuild the dataset."""
+    """Overwrite the months that dated requests touch, and recompute the dataset around them."""
     tables = Tables(spark, options.tables)
     requests, paths = _requests(tables, options), (options.store, options.output)
     if options.from_readings:
@@ -75,14 +86,28 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     else:
         outcome = backfill.backfill_from_feeds(requests, _supplier(tables, options), *paths)
         outcome.failed_calls.groupBy("feed", "reason").count().show()
+    if options.states:
+        SeriesStates(spark, options.states).forget(backfill.backfilled_months(requests))
+
+
+def _poll(spark: SparkSession, options: Namespace) -> None:
+    """Keep calling both feeds, for all locations or for each request that appears in an inbox."""
+    tables, every = Tables(spark, options.tables), None if options.once else options.every
+    days = (options.lookback_days, options.chunk_days)
+    service = ScheduledIngest(spark, options.store, _supplier(tables, options), *days)
+    if options.inbox:
+        query = service.follow(arrivals(spark, f"{options.inbox}/requests", REQUESTS_SCHEMA), every)
+    else:
+        query = service.poll(tables["locations"], every)
+    query.awaitTermination()
 
 
 def _dataset(spark: SparkSession, options: Namespace) -> None:
-    """Write the full and the train-ready hourly dataset."""
+    """Write the full and the train-ready hourly dataset; from stores, only what has changed."""
     if options.raw_csv:
         datasets.build_dataset_from_csv(spark, options.raw_csv, options.output)
     elif options.store:
-        datasets.build_dataset_from_stores(spark, options.store, options.output)
+        MonthlyDataset(spark, options.output).refresh(options.store)
     else:
         datasets.build_dataset(*map(Tables(spark, options.tables).readings, FEEDS), options.output)
 
@@ -127,14 +152,37 @@ def _diagnose(spark: SparkSession, options: Namespace) -> None:
 
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """Answer the forecast requests with one JSON document each."""
-    tables = Tables(spark, options.tables)
-    requests, catalog = tables["forecast_requests"], _catalog(spark, options)
+    tables, fetches = Tables(spark, options.tables), options.hours != "stored"
+    requests, catalog = tables["forecast_requests"], _catalog(spark, options, pooled_only=fetches)
     locations = with_default_zone(tables["locations"], requests, catalog.default_zone)
-    readings = _readings(spark, options)
-    answers = serving.run_serving(requests, *readings, locations, catalog, options.output)
+    readings = None if options.hours == "fetched" else _readings(spark, options)
+    common = (locations, catalog, options.output)
+    if fetches:
+        supplier = _supplier(tables, options, responses_by_location)
+        answers = serving.fetch_and_serve(requests, supplier, *common, readings)
+    else:
+        states = options.states and SeriesStates(spark, options.states)
+        answers = serving.run_serving(requests, *readings, *common, states)
     serving.publish_documents(answers, locations, tables["aqi_categories"], options.output)
 
 
+def _models(spark: SparkSession, options: Namespace) -> None:
+    """List the recorded scores, and which model serves each location and horizon."""
+    if options.run:
+        scores = RunStore(spark, options.run).scores()
+    else:
+        scores = Tables(spark, options.tables)["model_scores"]
+    board = _catalog(spark, options).listing(scores)
+    if options.output:
+        board = save_json(board, f"{options.output}/models")
+    if options.location is None:
+        totals = ("count(*) AS scored", "count_if(is_serving) AS serving", "avg(rmse) AS mean_rmse")
+        shown = board.groupBy("horizon", "model_name").agg(*map(F.expr, totals))
+    else:
+        shown = board.where(F.col("location_id") == options.location)
+    shown.drop("prediction_path", "notes").orderBy("horizon", "model_name").show(100)
+
+
 def _forecast(spark: SparkSession, options: Namespace) -> None:
     """Forecast each location's latest complete hour with its winners, of any family."""
     hourly = paired_readings(*_readings(spark, options))
@@ -147,13 +195,15 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
     root, every = options.store, options.every
 
+    def files(folder: str, schema: str) -> DataFrame:
+        return arrivals(spark, f"{options.inbox}/{folder}", schema, options.batch_bytes)
+
     def readings(feed: Feed) -> DataFrame:
-        return arrivals(spark, f"{options.inbox}/{feed.name}", feed.readings_schema)
+        return files(feed.name, feed.readings_schema)
 
     match options.kind:
         case "responses":
-            responses = arrivals(spark, f"{options.inbox}/responses", RESPONSES_SCHEMA)
-            query = ingest_responses(responses, root, every)
+            query = ingest_responses(files("responses", RESPONSES_SCHEMA), root, every)
         case "polls":
             poller = FeedPoller(spark, root, options.lookback_days)
             query = poller.start(readings(AIR), readings(WEATHER), every)
@@ -163,7 +213,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             query = Pm25Features(spark, root).start(readings(AIR), every)
         case "forecasts":
             locations = Tables(spark, options.tables)["locations"]
-            table = LatestForecasts(root, locations, _catalog(spark, options))
+            table = LatestForecasts(root, locations, _catalog(spark, options, pooled_only=True))
             query = table.start(readings(AIR), readings(WEATHER), every)
     query.awaitTermination()
 
@@ -174,9 +224,9 @@ def _requests(tables: Tables, options: Namespace) -> DataFrame:
     return ingest.requests_for(tables["locations"], options.start_date, options.end_date)
 
 
-def _supplier(tables: Tables, options: Namespace) -> Supplier:
+def _supplier(tables: Tables, options: Namespace, replay: Callable = saved_responses) -> Supplier:
     if options.fetch is None:
-        return saved_responses(tables["feed_responses"])
+        return replay(tables["feed_responses"])
     return fetched_responses(options.fetch, tables["locations"], options.connections)
 
 
@@ -186,11 +236,12 @@ def _readings(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     return [Tables(spark, options.tables).readings(feed) for feed in FEEDS]
 
 
-def _catalog(spark: SparkSession, options: Namespace) -> serving.ModelCatalog:
+def _catalog(spark: SparkSession, options: Namespace, pooled_only: bool = False) -> ModelCatalog:
     if options.run:
-        return serving.ModelCatalog.load(RunStore(spark, options.run))
+        return ModelCatalog.load(RunStore(spark, options.run), pooled_only)
     tables = Tables(spark, options.tables)
-    return serving.ModelCatalog.from_scores(tables["model_scores"], tables["stored_models"])
+    own = tables["series_models"] if "series_models" in tables and not pooled_only else None
+    return ModelCatalog.from_scores(tables["model_scores"], tables["stored_models"], None, own)
 
 
 def _parser() -> ArgumentParser:
@@ -205,8 +256,12 @@ def _parser() -> ArgumentParser:
         return sub
 
     ingesting = command(_ingest, "tables", "store")
-    ingesting.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="if no dates")
-    ingesting.add_argument("--chunk-days", type=int, default=WEATHER_CHUNK_DAYS, help="per call")
+    polling = command(_poll, "tables", "store", optional=["inbox"])
+    polling.add_argument("--every", default=POLL_INTERVAL, help="time between two runs")
+    polling.add_argument("--once", action="store_true", help="stop after what is due now")
+    for option in (ingesting.add_argument, polling.add_argument):
+        option("--lookback-days", type=int, default=LOOKBACK_DAYS, help="if no dates")
+        option("--chunk-days", type=int, default=WEATHER_CHUNK_DAYS, help="per call")
     reloading = command(_backfill, "tables", "store", "output")
     reloading.add_argument("--from-readings", action="store_true", help="instead of the feeds")
     for fetching in (ingesting, reloading):
@@ -214,8 +269,6 @@ def _parser() -> ArgumentParser:
         option("--start-date", type=date.fromisoformat, help="first day, for every location")
         option("--end-date", type=date.fromisoformat, help="last day, inclusive")
         option("--queued", action="store_true", help="run the table ingest_requests instead")
-        option("--fetch", type=pkgutil.resolve_name, help="module:function that calls the feeds")
-        option("--connections", type=int, default=8, help="calls made at the same time")
 
     option = command(_dataset, "output").add_mutually_exclusive_group(required=True).add_argument
     option("--tables", help="from the fetched rows in this folder of tables")
@@ -234,6 +287,7 @@ def _parser() -> ArgumentParser:
     option("--arima-max", type=int, nargs=3, default=(3, 1, 3), metavar=("P", "D", "Q"))
     option("--varma-max", type=int, nargs=2, default=(2, 1), metavar=("P", "Q"))
     option("--time-zone", default=DEFAULT_ZONE, help="of locations that name none")
+    option("--strict", action="store_true", help="fail on a history that is too short to split")
     option("--svr-row-limit", type=int, default=0, help="recent rows per location; 0 for all")
     option("--mlp-max-epochs", type=int, default=Mlp.max_epochs)
     option("--mlp-tolerance", type=float, default=Mlp.tolerance, help="least gain that counts")
@@ -242,11 +296,25 @@ def _parser() -> ArgumentParser:
     option("--zoom-rows", type=int, default=ZOOM_ROWS)
     option("--scatter-rows", type=int, default=SCATTER_ROWS)
 
-    command(_serve, "tables", "output", optional=["store", "run"])
+    answering = command(_serve, "tables", "output", optional=["store", "run", "states"])
+    sources = ["stored", "fetched", "both"]
+    answering.add_argument("--hours", choices=sources, default=sources[0], help="to forecast from")
+    for calling in (ingesting, polling, reloading, answering):
+        option = calling.add_argument
+        option("--fetch", type=pkgutil.resolve_name, help="module:function that calls the feeds")
+        option("--connections", type=int, default=8, help="calls made at the same time")
+
+    listing = command(_models, optional=["output"])
+    listing.add_argument("--location", type=int, help="show this location's rows, not a summary")
+    option = listing.add_mutually_exclusive_group(required=True).add_argument
+    option("--run", help=_PATHS["run"])
+    option("--tables", help=_PATHS["tables"])
+
     command(_forecast, "tables", "run", "output", optional=["store"])
 
     option = command(_stream, "inbox", "store", optional=["tables", "run"]).add_argument
     option("kind", choices=["responses", "polls", "pairs", "features", "forecasts"])
     option("--lookback-days", type=int, default=LOOKBACK_DAYS, help="for polls and pairs")
+    option("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files in a batch")
     option("--every", help='keep running at this interval, such as "5 minutes"')
     return parser

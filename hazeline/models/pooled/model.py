@@ -25,8 +25,7 @@ MODELS_SCHEMA = (
     "settings string, iterations int, "
     "candidates array<struct<settings: string, rmse: double, mae: double, bias: double>>"
 )
-# Models are shipped to every scoring task. There is one per family, horizon and set of features,
-# so a table with more rows than this is not a table of pooled models.
+# The most models that are loaded in order to apply each of them to every row.
 MAX_MODELS = 1000
 
 
@@ -173,15 +172,19 @@ class PooledModel:
         return cls(row["horizon"], row["model_name"], names, *scaler, formula, *notes)
 
 
+def model_rows(models: Sequence[PooledModel], schema: pa.Schema | None = None) -> pa.RecordBatch:
+    """The models as rows of `MODELS_SCHEMA`. A task cannot parse that, and is given its `schema`."""
+    schema = schema or to_arrow_schema(StructType.fromDDL(MODELS_SCHEMA))
+    return pa.RecordBatch.from_pylist([model.to_row() for model in models], schema)
+
+
 def models_table(spark: SparkSession, models: Sequence[PooledModel]) -> DataFrame:
-    """The models as rows of `MODELS_SCHEMA`."""
-    schema = StructType.fromDDL(MODELS_SCHEMA)
-    rows = pa.Table.from_pylist([model.to_row() for model in models], to_arrow_schema(schema))
-    return spark.createDataFrame(rows, schema)
+    rows = pa.Table.from_batches([model_rows(models)])
+    return spark.createDataFrame(rows, StructType.fromDDL(MODELS_SCHEMA))
 
 
 def load_models(table: DataFrame) -> list[PooledModel]:
-    """Read a table of pooled models, after checking that it is as small as one should be."""
+    """Read models that all locations share, after checking that they are few."""
     rows = table.limit(MAX_MODELS + 1).toArrow()
     if len(rows) > MAX_MODELS:
         raise ValueError(f"Expected at most {MAX_MODELS} pooled models, one per family and horizon")

@@ -1,4 +1,4 @@
-"""Applying pooled models to feature vectors, on the executors and without a shuffle."""
+"""Applying pooled models to feature vectors on the executors."""
 
 from __future__ import annotations
 
@@ -8,10 +8,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeline.functions.aqi import clip_aqi
 from hazeline.models.pooled.model import PooledModel
+from hazeline.models.pooled.shards import shard_rows
+from hazeline.models.records import records
+from hazeline.operators.skew import join_lookup
 from hazeline.schemas import MissingColumnsError
+from hazeline.workspace import materialize, spread
+
+BROADCAST_MODELS_SETTING = "spark.hazeline.broadcastModels"
+# The largest model has about half a megabyte.
+DEFAULT_BROADCAST_MODELS = 32
+
+_PREDICTIONS = "array<struct<horizon: int, model_name: string, y_pred: double>>"
 
 
 def check_features(models: Sequence[PooledModel], names: Sequence[str]) -> None:
@@ -33,38 +44,110 @@ def score(
 
     Each row gives one row per model whose own features it has; others may be null. With `wanted`,
     a column of model ids, a row is scored by those models alone. A vector crosses into Python
-    once, for all models. Predictions are clipped to the index's range.
+    once, for all models, and nothing is shuffled. Predictions are clipped to the index's range.
     """
     check_features(models, names)
-    names = list(names)
-    picks = [[names.index(name) for name in model.feature_cols] for model in models]
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(_PREDICTIONS)
     def predict(features: pa.Array, model_ids: pa.Array) -> pa.Array:
-        x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(names))
-        asking = np.repeat(np.arange(len(x)), model_ids.value_lengths().fill_null(0))
-        asked = model_ids.flatten().to_numpy()
-        predictions = np.full((len(x), len(models)), np.nan)
-        for column, model, pick in zip(predictions.T, models, picks):
-            chosen = asking[asked == model.model_id]
-            own = x.take(chosen, axis=0).take(pick, axis=1)
-            complete = np.isfinite(own).all(axis=1)
-            column[chosen[complete]] = model.predict(own if complete.all() else own[complete])
-        offsets = np.arange(len(x) + 1, dtype=np.int32) * len(models)
-        return pa.ListArray.from_arrays(offsets, predictions.ravel())
-
-    def per_model(values: list, kind: str) -> Column:
-        return F.lit(values).cast(f"array<{kind}>")
-
-    ids = wanted or per_model([model.model_id for model in models], "bigint")
+        return _predictions(models, names, features, model_ids)
+
+    ids = wanted or F.lit([model.model_id for model in models]).cast("array<bigint>")
     kept = [name for name in rows.columns if name not in ("features", wanted)]
-    return (
-        rows.select(*kept, F.posexplode(predict("features", ids)).alias("model", "y_pred"))
-        .where(~F.isnan("y_pred"))
-        .select(
-            *kept,
-            F.get(per_model([m.horizon for m in models], "int"), "model").alias("horizon"),
-            F.get(per_model([m.name for m in models], "string"), "model").alias("model_name"),
-            clip_aqi("y_pred").alias("y_pred"),
-        )
-    )
+    return _listed(rows, kept, predict("features", ids))
+
+
+def score_with_table(rows: DataFrame, names: Sequence[str], models: DataFrame) -> DataFrame:
+    """`score` each row with its ``model_ids``, from a table of any number of models.
+
+    A few models travel with every task. Beyond that, rows that ask for the same models meet just
+    those, in as many groups as keep each within the size of a shard.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get(BROADCAST_MODELS_SETTING, str(DEFAULT_BROADCAST_MODELS)))
+    if models.count() <= most:
+        few = [PooledModel.from_row(row) for row in records(models.toArrow())]
+        return score(rows, names, few, "model_ids")
+
+    kept = rows.drop("features", "model_ids").schema
+    rows = materialize(rows.withColumn("_team", F.xxhash64("model_ids")))
+    counted = rows.groupBy("_team", "model_ids").count()
+    teams = materialize(counted.withColumn("_groups", F.ceil(F.col("count") / shard_rows(spark))))
+    lot = F.xxhash64(*kept.names)
+    dealt = join_lookup(rows, teams.select("_team", "_groups"), ["_team"], lot)
+    dealt = dealt.withColumn("_group", F.pmod(lot, "_groups"))
+    asked = teams.select("_team", "_groups", F.explode("model_ids").alias("model_id"))
+    copies = models.join(asked.hint("merge"), "model_id")
+    copies = copies.withColumn("_group", F.expr("explode(sequence(0L, _groups - 1))"))
+
+    def predict(group: pa.Table, own: pa.Table) -> pa.Table:
+        loaded = [PooledModel.from_row(row) for row in records(own)]
+        check_features(loaded, names)
+        inputs = (group[name].combine_chunks() for name in ("features", "model_ids"))
+        return group.select(kept.names).append_column("_found", _predictions(loaded, names, *inputs))
+
+    key = ("_team", "_group")
+    groups = spread(dealt, *key).groupBy(*key).cogroup(spread(copies, *key).groupBy(*key))
+    schema = StructType([*kept, *StructType.fromDDL(f"_found {_PREDICTIONS}")])
+    return _listed(groups.applyInArrow(predict, schema), kept.names, F.col("_found"))
+
+
+def score_splines(rows: DataFrame, names: Sequence[str], models: Sequence[PooledModel]) -> DataFrame:
+    """`score` for models that consist of hinges alone, compiled to column expressions.
+
+    No vector leaves the JVM, and Spark need not compute features that no model reads.
+    """
+    check_features(models, names)
+
+    def prediction(model: PooledModel) -> Column:
+        if model.formula.layers or len(model.formula.dual_coef):
+            raise ValueError(f"{model.name} is not made of hinges alone")
+        inputs = [f"features[{names.index(name)}]" for name in model.feature_cols]
+        z = [f"({x} - {m}D) / {s}D" for x, m, s in zip(inputs, model.mean, model.scale)]
+        summands = [f"{model.formula.intercept}D"]
+        for coefficient, term in model.formula.terms:
+            hinges = (f"greatest(0D, {sign} * ({z[at]} - {knot}D))" for at, knot, sign in term)
+            summands.append(" * ".join([f"{coefficient}D", *hinges]))
+        complete = " AND ".join(["true", *(f"{x} IS NOT NULL" for x in inputs)])
+        y_pred = F.expr(f"IF({complete}, {_balanced_sum(summands)}, NULL) AS y_pred")
+        labels = F.lit(model.horizon).alias("horizon"), F.lit(model.name).alias("model_name")
+        return F.struct(*labels, y_pred)
+
+    found = rows.withColumn("features", F.array(*map(prediction, models)).cast(_PREDICTIONS))
+    scored = _listed(found, rows.drop("features").columns, F.col("features"))
+    return scored.where("y_pred IS NOT NULL")
+
+
+def _balanced_sum(summands: Sequence[str]) -> str:
+    """Nested in halves, since Spark's planner recurses once per level of an expression."""
+    if not (half := len(summands) // 2):
+        return summands[0]
+    return f"({_balanced_sum(summands[:half])} + {_balanced_sum(summands[half:])})"
+
+
+def _listed(rows: DataFrame, kept: Sequence[str], predictions: Column) -> DataFrame:
+    return rows.select(*kept, F.inline(predictions)).withColumn("y_pred", clip_aqi("y_pred"))
+
+
+def _predictions(
+    models: Sequence[PooledModel], names: Sequence[str], features: pa.Array, model_ids: pa.Array
+) -> pa.ListArray:
+    """For each vector, the `_PREDICTIONS` of those of its models whose features it has."""
+    x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(names))
+    asking = np.repeat(np.arange(len(x)), model_ids.value_lengths().fill_null(0))
+    asked = model_ids.flatten().to_numpy()
+    y_pred, source = np.full(len(asked), np.nan), np.zeros(len(asked), np.int32)
+    for at, model in enumerate(models):
+        calls = np.flatnonzero(asked == model.model_id)
+        own = x.take(asking[calls], axis=0).take([*map(names.index, model.feature_cols)], axis=1)
+        complete = np.isfinite(own).all(axis=1)
+        y_pred[calls[complete]] = model.predict(own if complete.all() else own[complete])
+        source[calls] = at
+    made = np.flatnonzero(~np.isnan(y_pred))
+    fields = {
+        "horizon": pa.array([model.horizon for model in models], pa.int32()).take(source[made]),
+        "model_name": pa.array([model.name for model in models], pa.string()).take(source[made]),
+        "y_pred": pa.array(y_pred[made]),
+    }
+    offsets = np.searchsorted(asking[made], np.arange(len(x) + 1))
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())

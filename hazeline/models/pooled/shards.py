@@ -11,13 +11,12 @@ import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import accumulate
+from functools import partial, reduce
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.workspace import concurrently, shuffle_partitions
@@ -31,6 +30,8 @@ _TASKS_PER_SHUFFLE_PARTITION = 4
 _FAN_IN = 16
 # A column that varies less than this counts as constant and is not rescaled.
 _MIN_SCALE = 1e-6
+# Hashes that deal a row to its shard and its place there, and that keep a day's rows together.
+_LOTS = ("xxhash64(location_id, datetime) AS lot", "xxhash64(date(datetime)) AS day")
 
 T = TypeVar("T")
 Sums = Sequence[np.ndarray | float]
@@ -61,13 +62,6 @@ class Scaler(NamedTuple):
         return np.where(self.deviation < _MIN_SCALE, 1.0, self.deviation)
 
 
-class Pool(NamedTuple):
-    """Rows that share their models: about how many they are, and which features they use."""
-
-    rows: int
-    features: Sequence[int]
-
-
 class Pass(NamedTuple):
     """A request for what `kernel` returns for each part of `rows`, combined by `merge`.
 
@@ -85,15 +79,14 @@ Passes = Generator[Pass, Sums, T]
 
 @dataclass(frozen=True)
 class RowSet:
-    """The packed rows of a `pool` that have a value in the column `target`.
+    """The packed rows that have a value in the column `target`. In a task it has no `shards`.
 
     After `standardized`, kernels see z-scores, and `count`, `features` and `labels` are known.
     """
 
-    shards: DataFrame
-    tasks: int
-    pool: int
     target: str
+    shards: DataFrame | None = None
+    tasks: int = 1
     count: int | None = None
     features: Scaler | None = None
     labels: Scaler | None = None
@@ -117,49 +110,69 @@ class RowSet:
         return replace(self, count=count, features=features, labels=labels)
 
 
+def shard_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
+
+
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """One task for each of some costly pieces of work, up to a few per shuffle partition."""
+    return min(pieces, _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+
+
+def with_lots(rows: DataFrame, targets: Sequence[str], *kept: str) -> DataFrame:
+    """The columns that `packed` reads."""
+    return rows.selectExpr(*kept, "features", *targets, *_LOTS)
+
+
+def packed(
+    groups: GroupedData, targets: Sequence[str], features_of: Callable[[int], Sequence[int]]
+) -> DataFrame:
+    """One row of matrices for each group of rows `with_lots`, under the group's ``key``."""
+    names = ["features", "day", *targets]
+
+    def pack(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.sort_by("lot").combine_chunks()
+        vectors = group["features"].chunk(0).flatten().to_numpy().reshape(len(group), -1)
+        arrays = [vectors.take(features_of(key[0].as_py()), axis=1)]
+        arrays += [group[name].to_numpy() for name in names[1:]]
+        cells = {name: [array.tobytes()] for name, array in zip(names, arrays)}
+        return pa.table({"key": pa.array(key), **cells})
+
+    return groups.applyInArrow(pack, ", ".join(["key int", *(f"{n} binary" for n in names)]))
+
+
 @contextmanager
 def sharded(
-    rows: DataFrame, targets: Sequence[str], pools: Mapping[int, Pool]
-) -> Iterator[Callable[[int, str], RowSet]]:
-    """Pack the rows' ``features`` once per ``pool``, and give the `RowSet` of a pool and target.
+    rows: DataFrame, targets: Sequence[str], row_count: int, features: Sequence[int]
+) -> Iterator[Callable[[str], RowSet]]:
+    """Pack some `features` of about `row_count` rows once, and give the `RowSet` of any target.
 
     More rows make more shards, never longer ones. A row's shard and its place there follow from a
     hash of its location and hour. So fits are repeatable on any cluster, and a shard that is lost
     with its executor is rebuilt as it was.
     """
-    spark = rows.sparkSession
-    length = int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
-    counts = {key: max(math.ceil(pool.rows / length), 1) for key, pool in pools.items()}
-    firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
-    places = " ".join(f"WHEN {k} THEN {firsts[k]} + pmod(lot, {counts[k]})" for k in counts)
-    tasks = min(sum(counts.values()), _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
-    packed = ["features", "day", *targets]
-
-    def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by("lot").combine_chunks()
-        vectors = group["features"].chunk(0).flatten().to_numpy().reshape(len(group), -1)
-        arrays = [vectors.take(pools[group["pool"][0].as_py()].features, axis=1)]
-        arrays += [group[name].to_numpy() for name in packed[1:]]
-        cells = {name: [array.tobytes()] for name, array in zip(packed, arrays)}
-        return pa.table({"shard": group["shard"][:1], "pool": group["pool"][:1], **cells})
-
-    schema = ", ".join(["shard int", "pool int", *(f"{name} binary" for name in packed)])
-    lots = ("xxhash64(location_id, datetime) AS lot", "xxhash64(date(datetime)) AS day")
-    shards = (
-        rows.selectExpr("int(pool)", "features", *targets, *lots)
-        .withColumn("shard", F.expr(f"int(CASE pool {places} END)"))
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack, schema)
-        .persist()
-    )
+    count = max(math.ceil(row_count / shard_rows(rows.sparkSession)), 1)
+    tasks = task_count(rows.sparkSession, count)
+    dealt = with_lots(rows, targets).withColumn("shard", F.expr(f"int(pmod(lot, {count}))"))
+    groups = dealt.repartitionById(tasks, "shard").groupBy("shard")
+    shards = packed(groups, targets, lambda _: features).withColumnRenamed("key", "shard").persist()
     try:
         shards.count()
-        yield partial(RowSet, shards, tasks)
+        yield partial(RowSet, shards=shards, tasks=tasks)
     finally:
         shards.unpersist()
 
 
+def on_one_shard(fit: Passes[T], shard: pa.RecordBatch) -> T:
+    """Run a fit to its end inside the task that holds all its rows."""
+    try:
+        step = next(fit)
+        while True:
+            step = fit.send(reduce(step.merge, map(step.kernel, _parts(shard, step))))
+    except StopIteration as end:
+        return end.value
+
+
 def in_shared_passes(fits: Iterable[Passes[T]]) -> list[T]:
     """Run fits on the same shards to their end, and return their results in order.
 
@@ -214,10 +227,9 @@ def _scan(passes: Mapping[int, Pass]) -> dict[int, Sums]:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sums": [pickle.dumps(merged(unpacked(batches)))]})
 
-    pools = ", ".join({str(rows.pool) for rows in row_sets})
-    columns = ["shard", "pool", "features", "day", *{rows.target for rows in row_sets}]
-    needed, tasks = row_sets[0].shards.where(f"pool IN ({pools})"), row_sets[0].tasks
-    results = needed.selectExpr(*columns).mapInArrow(apply, "sums binary")
+    columns = ["shard", "features", "day", *{rows.target for rows in row_sets}]
+    shards, tasks = row_sets[0].shards, row_sets[0].tasks
+    results = shards.selectExpr(*columns).mapInArrow(apply, "sums binary")
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         numbered = results.withColumn("task", F.spark_partition_id())
@@ -226,10 +238,8 @@ def _scan(passes: Mapping[int, Pass]) -> dict[int, Sums]:
 
 
 def _parts(shards: pa.RecordBatch, step: Pass) -> Iterator[Shard]:
-    rows, names = step.rows, ("shard", "pool", "features", "day", step.rows.target)
-    for index, pool, features, days, target in zip(*(shards[name] for name in names)):
-        if pool.as_py() != rows.pool:
-            continue
+    rows, names = step.rows, ("shard", "features", "day", step.rows.target)
+    for index, features, days, target in zip(*(shards[name] for name in names)):
         y, day = np.frombuffer(target.as_buffer()), np.frombuffer(days.as_buffer(), np.int64)
         matrix = np.frombuffer(features.as_buffer()).reshape(len(y), -1)
         present, size = np.flatnonzero(~np.isnan(y)), len(y) if step.whole_shards else _SLICE_ROWS

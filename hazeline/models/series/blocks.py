@@ -16,9 +16,8 @@ from pyspark.sql.types import StructType
 from hazeline.models.records import records
 from hazeline.operators.segments import cut_into_segments
 from hazeline.schemas import HOUR_KEY
-from hazeline.workspace import spread
+from hazeline.workspace import materialize, spread
 
-BLOCK_KEY = ["location_id", "segment"]
 _ROWS_PER_BATCH = 64
 
 
@@ -27,21 +26,22 @@ def complete_rows(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     return hours.select(*HOUR_KEY, *columns).dropna(subset=list(columns))
 
 
-def pack_blocks(rows: DataFrame, columns: Sequence[str], before: int, after: int = 0) -> DataFrame:
-    """One row per location and segment, with its ``hours`` and their ``values``, row by row.
+def pack_blocks(rows: DataFrame, keys: Sequence[str], before: int, after: int = 0) -> DataFrame:
+    """One stored row per series and segment, with its ``hours`` and their ``values``, row by row.
 
-    The arrays start at place ``first_row`` of the series and include the padding. The segment's
-    own rows are those from ``own_from`` up to, but not including, ``own_to``.
+    `rows` has the `keys` of its series, ``datetime`` and an array ``value``. A block's arrays start
+    at place ``first_row`` of the series and include the padding. The segment's own rows are those
+    from ``own_from`` up to, but not including, ``own_to``.
     """
-    segments = cut_into_segments(rows, before=before, after=after)
+    segments = cut_into_segments(rows, keys, before=before, after=after)
     start, end = f"segment * {segments.size}", f"(segment + 1) * {segments.size}"
-    point = f"struct(row_id, datetime, CAST(array({', '.join(columns)}) AS array<double>) AS value)"
-    return (
+    points = F.expr("sort_array(collect_list(struct(row_id, datetime, value))) AS at")
+    return materialize(
         segments.rows.where(f"row_id >= {start} - {before} AND row_id < {end} + {after}")
-        .groupBy("location_id", "segment", "series_rows")
-        .agg(F.min("row_id").alias("first_row"), F.expr(f"sort_array(collect_list({point})) AS at"))
+        .groupBy(*keys, "segment", "series_rows")
+        .agg(F.min("row_id").alias("first_row"), points)
         .selectExpr(
-            "location_id",
+            *keys,
             "segment",
             "first_row",
             f"int({start} - first_row) AS own_from",
@@ -54,13 +54,19 @@ def pack_blocks(rows: DataFrame, columns: Sequence[str], before: int, after: int
 
 
 def per_block(table: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Repeat each row of `table` for every ``segment`` of its location."""
-    return table.join(blocks.select(*BLOCK_KEY), "location_id")
+    """Repeat each row of `table` for every ``segment`` of its series."""
+    key = _block_key(blocks)
+    return table.join(blocks.select(*key), key[:-1])
 
 
 def with_blocks(table: DataFrame, blocks: DataFrame) -> DataFrame:
     """Join rows to their block. The key includes the segment, so a long series fans out."""
-    return spread(blocks, *BLOCK_KEY).join(table.hint("merge"), BLOCK_KEY)
+    key = _block_key(blocks)
+    return spread(blocks, *key).join(table.hint("merge"), key)
+
+
+def _block_key(blocks: DataFrame) -> list[str]:
+    return blocks.columns[: blocks.columns.index("segment") + 1]
 
 
 def gather(

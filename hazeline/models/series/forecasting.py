@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,17 +26,39 @@ def rolling_forecasts(
     ``position`` in the series, and ``y_pred``. Signals after an origin never enter its forecast.
     If `models` has a column ``since``, only origins from that time on are returned.
     """
+    since = F.col("since") if "since" in models.columns else F.lit(None).cast("timestamp_ntz")
+    models = models.withColumns({"horizons": horizons, "since": since})
+    equations = with_equation_columns(models, *keys, "horizons", "since")
+    started = started_blocks(blocks, equations, keys)
+    passed = F.expr("size(filter(hours, hour -> hour < since))")
+    forecasts = map_rows(
+        started.withColumn("passed", passed).where("passed < own_to"),
+        ["location_id"],
+        _forecasts,
+        "horizon int, datetime array<timestamp_ntz>, position array<bigint>, y_pred array<double>",
+    )
+    rows = forecasts.selectExpr(
+        "location_id", "horizon", "inline(arrays_zip(datetime, position, y_pred))"
+    )
+    return rows.withColumn("y_pred", clip_aqi("y_pred"))
+
+
+def with_equation_columns(models: DataFrame, *kept: str) -> DataFrame:
+    """The columns `kept`, and those of stored models that a `Run` needs."""
     absent = [name for name in _INPUT_COLUMNS if name not in models.columns]
     models = models.withColumns({name: F.expr("CAST(array() AS array<double>)") for name in absent})
-    parameters = models.withColumn("horizons", horizons).selectExpr(
-        *keys,
-        *("horizons", "d", "intercept", "ar", "ma", "input_coef"),
+    return models.selectExpr(
+        *kept,
+        *("d", "intercept", "ar", "ma", "input_coef"),
+        *{"resumed"}.intersection(models.columns),
         "concat(signal_mean, input_mean) AS mean",
         "concat(signal_scale, input_scale) AS scale",
-        "since" if "since" in models.columns else "CAST(NULL AS timestamp_ntz) AS since",
     )
-    work = per_block(parameters, blocks)
 
+
+def started_blocks(blocks: DataFrame, equations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each of the `equations` with every block of its series, and the ``state`` it starts it in."""
+    work = per_block(equations, blocks)
     # Only moving-average terms carry anything from one block into the next.
     followed = blocks.where("NOT is_last").drop("hours")
     carrying = with_blocks(work.where("size(ma) > 0"), followed)
@@ -43,33 +66,73 @@ def rolling_forecasts(
     states = map_rows(
         gather(tails, keys, "tail"), keys, _states, "segment bigint, state array<double>"
     )
+    return with_blocks(work.join(states, [*keys, "segment"], "left"), blocks)
 
-    started = with_blocks(work.join(states, [*keys, "segment"], "left"), blocks)
-    passed = F.expr("size(filter(hours, hour -> hour < since))")
-    forecasts = map_rows(
-        started.withColumn("passed", passed).where("passed < own_to"),
-        ["location_id"],
-        _forecasts,
-        "horizon int, datetime array<timestamp_ntz>, position array<bigint>, y_pred array<double>",
-    )
-    rows = forecasts.selectExpr(
-        "location_id", "horizon", "inline(arrays_zip(datetime, position, y_pred))"
-    )
-    return rows.withColumn("y_pred", clip_aqi("y_pred"))
 
+class Run(NamedTuple):
+    """One model on one block, from a `row` that holds both.
 
-def _model_and_block(row: dict) -> tuple[Equations, Block]:
-    k = len(row["intercept"])
-    ar, ma = (np.array(row[name]).reshape(1, -1, k, k).swapaxes(2, 3) for name in ("ar", "ma"))
-    input_coef = row["input_coef"].reshape(1, k, -1).swapaxes(1, 2)
-    d = np.array([row["d"]])
-    model = Equations(row["intercept"][None], ar, ma, input_coef, d, start=d + ar.shape[1])
-    return model, Block.of(row, k)
+    If the row has a state in ``resumed``, its series continues from there: positions count on, and
+    the state's recent signals lead the first block.
+    """
+
+    row: dict
+    model: Equations
+    block: Block
+
+    @classmethod
+    def of(cls, row: dict) -> Run:
+        k, d = len(row["intercept"]), np.array([row["d"]])
+        ar, ma = (np.array(row[name]).reshape(1, -1, k, k).swapaxes(2, 3) for name in ("ar", "ma"))
+        input_coef = row["input_coef"].reshape(1, k, -1).swapaxes(1, 2)
+        model = Equations(row["intercept"][None], ar, ma, input_coef, d, start=d + ar.shape[1])
+        if state := row.get("resumed"):
+            lead = 0 if row["first_row"] else len(state["recent"]) // k
+            row = row | {
+                "values": np.append(state["recent"][: lead * k], row["values"]),
+                "first_row": row["first_row"] + state["position"] + 1 - lead,
+                "own_from": row["own_from"] + lead,
+                "own_to": row["own_to"] + lead,
+            }
+        return cls(row, model, Block.of(row, k))
+
+    def hours(self) -> np.ndarray:
+        """The time of each row of the block. All rows of a state carry that of its last."""
+        hours = self.row["hours"]
+        lead = len(self.block.signals) - len(hours)
+        return np.insert(hours, [0] * lead, self.row["resumed"]["datetime"]) if lead else hours
+
+    def response(self) -> np.ndarray:
+        """`Equations.response`; a first block has only one term, whatever it resumes from."""
+        response, state = self.model.response(self.block)[0], self.row.get("resumed")
+        is_resumed = state and self.row["segment"] == 0
+        return _starting_in(state["errors"], response)[None] if is_resumed else response
+
+    def errors(self) -> np.ndarray:
+        """The latest errors after each own row."""
+        if not len(self.block.own):
+            return np.empty((0, self.model.state_size))
+        start = self.row.get("state")
+        return self.response()[0] if start is None else _starting_in(start, self.response())
+
+    def forecasts(
+        self, errors: np.ndarray, horizons: Collection[int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of `horizons`, with the unclipped AQI that far ahead of each own row."""
+        steps = zip(range(1, max(horizons) + 1), self.model.forecasts(self.block, errors))
+        for step, ahead in steps:
+            if step in horizons:
+                # Where a model has diverged beyond any number, the current value stands in.
+                aqi = np.where(np.isnan(ahead), self.block.signals_back(0), ahead)[:, 0]
+                yield step, aqi * self.row["scale"][0] + self.row["mean"][0]
+
+
+def _starting_in(state: np.ndarray, response: np.ndarray) -> np.ndarray:
+    return np.tensordot(term_weights(state), response, 1)
 
 
 def _tail(row: dict) -> Iterator[dict]:
-    model, block = _model_and_block(row)
-    yield {"tail": list(model.response(block)[0, :, -1])}
+    yield {"tail": list(Run.of(row).response()[:, -1])}
 
 
 def _states(row: dict) -> Iterator[dict]:
@@ -79,18 +142,12 @@ def _states(row: dict) -> Iterator[dict]:
 
 
 def _forecasts(row: dict) -> Iterator[dict]:
-    model, block = _model_and_block(row)
-    response = model.response(block)[0]
-    start = row["state"]
-    states = response[0] if start is None else np.tensordot(term_weights(start), response, 1)
-    wanted = block.own >= row["passed"]
-    for step, ahead in zip(range(1, max(row["horizons"]) + 1), model.forecasts(block, states)):
-        if step in row["horizons"]:
-            # Where a model has diverged beyond any number, the current value stands in.
-            aqi = np.where(np.isnan(ahead), block.signals_back(0), ahead)[wanted, 0]
-            yield {
-                "horizon": step,
-                "datetime": row["hours"][block.own[wanted]],
-                "position": block.positions[wanted],
-                "y_pred": aqi * row["scale"][0] + row["mean"][0],
-            }
+    run = Run.of(row)
+    wanted = run.block.own >= row["passed"]
+    for horizon, values in run.forecasts(run.errors(), row["horizons"]):
+        yield {
+            "horizon": horizon,
+            "datetime": row["hours"][run.block.own[wanted]],
+            "position": run.block.positions[wanted],
+            "y_pred": values[wanted],
+        }

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import TIME_FEATURES, local_time, time_features
 from hazeline.functions.weather import eastward_wind, is_raining, northward_wind
-from hazeline.operators.readings import with_local_time
+from hazeline.operators.readings import with_local_time, with_timezone
 from hazeline.operators.rolling import rolling_name, rolling_names, with_rolling_stats
 from hazeline.operators.segments import Timeline, cut_into_segments
+from hazeline.operators.skew import join_lookup
 from hazeline.schemas import HORIZONS, HOUR_KEY, SIGNALS, WEATHER_COLUMNS, require_columns
 
 # Rows back that the features look, and the signals that get rolling statistics.
@@ -232,6 +233,13 @@ def usable_targets(
     Whether a feature exists follows from which inputs do. Jobs that need no feature values
     therefore shuffle four flags per hour instead of computing 145 columns.
     """
+    targets = (f"IF(complete, {name}, NULL) AS {name}" for name in map(target_name, horizons))
+    rows = _with_completeness(hourly, spec, horizons)
+    return rows.selectExpr(*HOUR_KEY, "segment", "row_id", "us_aqi", *targets)
+
+
+def _with_completeness(hourly: DataFrame, spec: FeatureSpec, horizons: Sequence[int]) -> DataFrame:
+    """Each hour's targets, whether it is ``complete``, and the hour that it ``looks_back_to``."""
 
     def present(columns: Sequence[str]) -> str:
         return " AND ".join(["true", *(f"{column} IS NOT NULL" for column in columns)])
@@ -248,7 +256,7 @@ def usable_targets(
         f"{present(weather)} AS has_weather",
         f"{present(['pressure_msl'] if 'pressure_diff' in derived else [])} AS has_pressure",
     )
-    segments = cut_into_segments(flags, before=HISTORY_ROWS, after=max(horizons))
+    segments = cut_into_segments(flags, before=HISTORY_ROWS, after=max(horizons, default=0))
     timeline = segments.timeline
     last_hole = timeline.running("max(IF(has_rolled, -1, row_id))")
     conditions = [
@@ -257,10 +265,32 @@ def usable_targets(
         *(timeline.lag("has_pressure", lag + 1) for lag in (0, *WEATHER_LAGS)),
         f"row_id - {last_hole} >= {max(ROLLING_LENGTHS)}",
     ]
-    rows = with_targets(segments.rows, timeline, horizons)
-    rows = segments.trim(rows.withColumn("complete", F.expr(" AND ".join(conditions))))
-    targets = (f"IF(complete, {name}, NULL) AS {name}" for name in map(target_name, horizons))
-    return rows.selectExpr(*HOUR_KEY, "segment", "row_id", "us_aqi", *targets)
+    rows = with_targets(segments.rows, timeline, horizons).selectExpr(
+        "*",
+        f"{' AND '.join(conditions)} AS complete",
+        f"{timeline.lag('datetime', HISTORY_ROWS)} AS looks_back_to",
+    )
+    return segments.trim(rows)
+
+
+def latest_complete_features(
+    hourly: DataFrame, locations: DataFrame, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
+    """The key and ``features`` of each location's latest hour that has them all.
+
+    Flags find that hour and the first that it looks back to. Only the rows between are then
+    gathered, and features are computed for the one hour alone. `hourly` is read twice.
+    """
+    flagged = _with_completeness(hourly, spec, horizons=()).where("complete")
+    spans = flagged.groupBy("location_id").agg(
+        F.max("looks_back_to").alias("first_hour"), F.max("datetime").alias("last_hour")
+    )
+    rows = join_lookup(spec.inputs(hourly), spans, ["location_id"], "datetime")
+    recent = rows.where("datetime BETWEEN first_hour AND last_hour")
+    rows, timeline = with_timezone(recent, locations, "datetime"), Timeline(["location_id"])
+    aged = rows.withColumn("age", F.expr(f"{HISTORY_ROWS} - {timeline.position()}"))
+    derived = with_derived_weather(aged, timeline, spec.weather)
+    return latest_features(derived, ["location_id"], spec).select(*HOUR_KEY, spec.vector())
 
 
 def lag_bank(hours: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ HEADLINE_METRICS = ("rmse", "mae", "r2")
 COMPARED_METRICS = ("mae", "rmse", "r2", "class_macro_f1")
 
 
-def winners(scores: DataFrame) -> DataFrame:
+def winners(scores: DataFrame, *kept: str) -> DataFrame:
     """The model with the lowest finite RMSE per location and horizon. Baselines cannot win."""
     candidates = (
-        scores.select(*MODEL_KEY, *HEADLINE_METRICS)
+        scores.select(*MODEL_KEY, *HEADLINE_METRICS, *kept)
         .withColumns(finite_columns(*HEADLINE_METRICS))
         .where("rmse IS NOT NULL AND NOT startswith(model_name, 'Baseline')")
     )
@@ -78,9 +78,3 @@ def comparison_grid(scores: DataFrame) -> DataFrame:
         .unpivot([*MODEL_KEY, "display_rank"], list(COMPARED_METRICS), "metric", "value")
         .select(*MODEL_KEY, "metric", "display_rank", "value")
     )
-
-
-def servable_winners(scores: DataFrame, stored_models: DataFrame) -> DataFrame:
-    """`winners` among the models that are stored, since no others can answer a request."""
-    stored = ["horizon", "model_name"]
-    return winners(scores.join(stored_models.select(*stored), stored, "left_semi"))

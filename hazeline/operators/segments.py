@@ -123,6 +123,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = ("location_id",)) -> Data
     return segments.trim(segments.rows)
 
 
+def months_in_reach(sizes: DataFrame, marked: str, name: str, back: int, ahead: int) -> DataFrame:
+    """Add the flag `name`: whether a month is `marked`, or has a row near a month that is.
+
+    Near are the `back` rows before it and the `ahead` rows after it. `sizes` has the ``count`` of
+    rows for each location and ``month_tag``.
+    """
+    months = Timeline(["location_id"], "month_tag")
+    stop = months.running("sum(count)")
+    since = f"_start - lag(IF({marked}, _stop, NULL)) IGNORE NULLS {months.over()}"
+    until = f"lead(IF({marked}, _start, NULL)) IGNORE NULLS {months.over()} - _stop"
+    near = f"({marked} OR {since} < {ahead} OR {until} < {back}) IS TRUE AS {name}"
+    placed = sizes.selectExpr("*", f"{stop} AS _stop", f"{stop} - count AS _start")
+    return placed.selectExpr(*sizes.columns, near)
+
+
 def _routes(
     weekly: DataFrame, keys: Sequence[str], size: int, before: int, after: int
 ) -> DataFrame:

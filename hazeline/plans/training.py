@@ -40,7 +40,8 @@ class TrainingSettings:
     """What a run trains.
 
     `default_zone` is the time zone of locations that name none. `row_limits` caps, by name, an
-    estimator's recent rows per location.
+    estimator's recent rows per location. A `strict` run fails on a history too short to split,
+    which is otherwise reported and skipped.
     """
 
     horizons: Sequence[int] = HORIZONS
@@ -51,6 +52,7 @@ class TrainingSettings:
     estimators: Sequence[Estimator] = (Mlp(), Svr(), Mars())
     row_limits: Mapping[str, int] = field(default_factory=dict)
     default_zone: str = DEFAULT_ZONE
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if min(self.horizons, default=0) < 1 or len(set(self.horizons)) < len(self.horizons):
@@ -83,6 +85,8 @@ def run_training(
     experiment = Experiment.of(
         hourly, locations, settings.features, settings.horizons, settings.ratios
     )
+    if settings.strict:
+        require_splittable(experiment.sizes)
     splits, pooled, *series = concurrently(
         spark,
         [
@@ -128,6 +132,17 @@ def record_run(sizes: DataFrame, settings: TrainingSettings, store: RunStore) ->
     return records
 
 
+def require_splittable(sizes: DataFrame) -> None:
+    """Raise an error if there is no history, or one with too few complete rows to split."""
+    first = f"min(struct({', '.join(HORIZON_KEY)}, frame_rows)) FILTER (WHERE NOT splittable)"
+    count, short, example = sizes.selectExpr("count(*)", "count_if(NOT splittable)", first).first()
+    if not count:
+        raise ValueError("There is no history to train on")
+    if short:
+        detail = "location {} at horizon {} with {} complete rows".format(*example)
+        raise ValueError(f"{short} of {count} series are too short to split, such as {detail}")
+
+
 def report_unsplittable(sizes: DataFrame, store: RunStore) -> None:
     """List the locations and horizons that have too few complete rows for three periods."""
     skipped = sizes.where("NOT splittable")

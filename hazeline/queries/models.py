@@ -12,7 +12,7 @@ from hazeline.models.pooled.mars import Mars
 from hazeline.models.pooled.mlp import Mlp
 from hazeline.models.pooled.model import load_models
 from hazeline.models.pooled.ridge import Ridge
-from hazeline.models.pooled.scoring import check_features, score, shared_features
+from hazeline.models.pooled.scoring import check_features, score, score_splines, shared_features
 from hazeline.models.pooled.search import Estimator
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import Order, SeriesFamily, arima, varma
@@ -256,4 +256,5 @@ def _score_stored(spark: SparkSession, folder: str, model_name: str) -> DataFram
     check_features(models, names)
     needed = shared_features(models, names)
     table = feature_table(tables.paired_hours(), tables["locations"], horizons=(), required=needed)
-    return score(table.select(*HOUR_KEY, "features"), names, models).select(*_FORECAST)
+    apply = score_splines if model_name == Mars.name else score
+    return apply(table.select(*HOUR_KEY, "features"), names, models).select(*_FORECAST)

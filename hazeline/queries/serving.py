@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.aqi import aqi_class
+from hazeline.models.series.resuming import SERIES_KEY, STATE
 from hazeline.operators import advisories, live
 from hazeline.operators.advisories import BAND, CATEGORY_TEXTS, with_category
+from hazeline.operators.fresh_hours import FETCHED
 from hazeline.operators.live import DISPLAY_PLACES, LIVE_COLUMNS, REQUEST_KEY
 from hazeline.operators.scores import HEADLINE_METRICS
+from hazeline.plans.catalog import ModelCatalog
+from hazeline.plans.series_states import SeriesStates
 from hazeline.plans.serving import (
     Answers,
-    ModelCatalog,
+    fetch_and_serve,
     publish_documents,
     recent_frame,
     requested_hours,
     run_serving,
 )
-from hazeline.schemas import AIR, HOUR_KEY, MODEL_KEY, WEATHER
+from hazeline.schemas import AIR, FEEDS, HOUR_KEY, MODEL_KEY
 from hazeline.sources.exchange import save_json
+from hazeline.sources.feeds import responses_by_location
 from hazeline.sources.run_store import RunStore
 from hazeline.sources.tables import Tables
 from hazeline.workspace import fresh_path, materialize
@@ -62,12 +67,40 @@ def serving_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 def live_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's AQI forecasts, with an error band and health advice."""
     tables = Tables(spark, sf_dir)
-    forecasts = _answers(tables, fresh_path(spark, "serving")).forecasts
-    return with_category(forecasts, tables["aqi_categories"]).select(
-        *REQUEST_KEY,
-        *("horizon", "model_name", "origin_time", "target_time"),
-        *(*BAND, "aqi_class", "severity", "advice"),
-    )
+    return _advised(_answers(tables, fresh_path(spark, "serving")), tables)
+
+
+def serve_any_family(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`live_forecast` with winners of all five families; ARIMA and VARMA resume from states."""
+    tables = Tables(spark, sf_dir)
+    return _advised(_answers(tables, fresh_path(spark, "serving"), any_family=True), tables)
+
+
+def fetch_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`live_forecast` on what the feeds had delivered by each request, and else on stored hours.
+
+    ``air_fetched`` and ``weather_fetched`` count the window's paired hours that were delivered.
+    """
+    tables, path = Tables(spark, sf_dir), fresh_path(spark, "serving")
+    requests, supplier = tables["forecast_requests"], responses_by_location(tables["feed_responses"])
+    stored = [tables.readings(feed) for feed in FEEDS]
+    answers = fetch_and_serve(requests, supplier, tables["locations"], _catalog(tables), path, stored)
+    return _advised(answers, tables, *FETCHED.values())
+
+
+def serving_board(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every recorded score with its rank, and whether that model, of any family, now serves."""
+    tables = Tables(spark, sf_dir)
+    listing = _catalog(tables, any_family=True).listing(tables["model_scores"])
+    return listing.select(*MODEL_KEY, *HEADLINE_METRICS, "rmse_rank", "is_serving")
+
+
+def series_model_states(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each serving ARIMA and VARMA model stood at the end of every week of its history."""
+    tables, states = Tables(spark, sf_dir), SeriesStates(spark, fresh_path(spark, "series"))
+    models = materialize(_catalog(tables, any_family=True).series_winners())
+    states.advance(models, tables.readings(AIR))
+    return states.read().join(models, SERIES_KEY).select("location_id", "model_name", *STATE)
 
 
 def unanswered_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,20 +154,27 @@ def hourly_advisories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return advised.select(*HOUR_KEY, "us_aqi", "aqi_class", "class_rank", *CATEGORY_TEXTS)
 
 
-def _catalog(tables: Tables) -> ModelCatalog:
-    return ModelCatalog.from_scores(tables["model_scores"], tables["stored_models"])
+def _catalog(tables: Tables, any_family: bool = False) -> ModelCatalog:
+    own = tables["series_models"] if any_family else None
+    return ModelCatalog.from_scores(tables["model_scores"], tables["stored_models"], None, own)
 
 
 def _hourly(tables: Tables) -> DataFrame:
-    readings = (tables.readings(AIR), tables.readings(WEATHER))
-    return requested_hours(tables["forecast_requests"], *readings)
+    return requested_hours(tables["forecast_requests"], *map(tables.readings, FEEDS))
 
 
 def _recent_frame(tables: Tables) -> DataFrame:
     return recent_frame(tables["forecast_requests"], _hourly(tables), tables["locations"])
 
 
-def _answers(tables: Tables, path: str) -> Answers:
-    readings = (tables.readings(AIR), tables.readings(WEATHER))
-    requests, locations = tables["forecast_requests"], tables["locations"]
-    return run_serving(requests, *readings, locations, _catalog(tables), path)
+def _answers(tables: Tables, path: str, any_family: bool = False) -> Answers:
+    requests, catalog = tables["forecast_requests"], _catalog(tables, any_family)
+    return run_serving(requests, *map(tables.readings, FEEDS), tables["locations"], catalog, path)
+
+
+def _advised(answers: Answers, tables: Tables, *more: str) -> DataFrame:
+    return with_category(answers.forecasts, tables["aqi_categories"]).select(
+        *REQUEST_KEY,
+        *("horizon", "model_name", "origin_time", "target_time"),
+        *(*BAND, "aqi_class", "severity", "advice", *more),
+    )

@@ -79,6 +79,10 @@ SIGNALS = ("us_aqi", *POLLUTANTS)
 AIR_COLUMNS = (*POLLUTANTS, "us_aqi", "european_aqi")
 WEATHER_COLUMNS = tuple(WEATHER.short_names.values())
 
+REQUESTS_SCHEMA = (
+    "request_id bigint, location_id bigint, requested_at timestamp_ntz, start_date date, "
+    "end_date date, lookback_days int"
+)
 RESPONSES_SCHEMA = (
     "response_id bigint, request_id bigint, location_id bigint, feed string, coverage string, "
     "start_date date, end_date date, fetched_at timestamp_ntz, http_status int, body string"

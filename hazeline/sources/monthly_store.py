@@ -8,7 +8,9 @@ of one bucket of it; it is the unit that is read for, and rewritten by, a change
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -46,8 +48,9 @@ class MonthlyStore:
 
     @classmethod
     def of_feed(cls, spark: SparkSession, root: str, feed: Feed) -> MonthlyStore:
-        """A feed's raw store. ``fetched_at`` and ``response_id`` are null where unknown."""
-        return cls(spark, f"{root}/{feed.name}", f"{feed.readings_schema}, response_id bigint")
+        """A feed's raw store. When, and by which response and request, an hour came may be null."""
+        schema = f"{feed.readings_schema}, response_id bigint, request_id bigint"
+        return cls(spark, f"{root}/{feed.name}", schema)
 
     def months(self) -> list[str]:
         return _suffixes(self.folder, _MONTH)
@@ -58,36 +61,74 @@ class MonthlyStore:
         wanted = stored if months is None else sorted(set(months) & set(stored))
         return self._read([f"{_MONTH}{month}" for month in wanted])
 
+    def versions(self) -> dict[str, int]:
+        """For each part, a number that changes whenever its files do."""
+        versions = defaultdict(int)
+        for file in self.read().inputFiles():
+            part, _, name = file[file.rindex(_MONTH) :].rpartition("/")
+            versions[part] ^= int.from_bytes(hashlib.sha256(name.encode()).digest()[:7])
+        return versions
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        return self._read(self._stored(parts))
+
+    def within(self, parts: Collection[str]) -> Column:
+        """Whether a location and ``month_tag`` belong to one of these parts."""
+        return F.col("month_tag").isin(_months_of(parts)) & self._part().isin(list(parts))
+
     def read_location_months(self, wanted: DataFrame) -> DataFrame:
         """The rows of the `wanted` pairs of location and ``month_tag``, from their parts alone."""
         wanted = materialize(wanted.select(*MONTH_KEY).distinct())
         parts, count = wanted.select(F.collect_set(self._part()), F.count("*")).first()
-        return self._read(self._stored(parts)).join(hinted(wanted, count), MONTH_KEY, "left_semi")
+        return self.read_parts(parts).join(hinted(wanted, count), MONTH_KEY, "left_semi")
 
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
-        """Append those of `rows` whose key is not stored yet, and return them.
+    def read_locations(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the `wanted` locations, from their buckets alone."""
+        if not (parts := self._parts_in(self.months())):
+            return self._read(parts)
+        wanted = materialize(wanted.select("location_id").distinct())
+        buckets, count = wanted.select(F.collect_set(self._bucket()), F.count("*")).first()
+        own = [part for part in parts if int(part.partition(_BUCKET)[2] or 0) in buckets]
+        return self._read(own).join(hinted(wanted, count), "location_id", "left_semi")
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` whose key is not stored, materialized, with ``month_tag``.
 
-        `rows` must be unique by key. Stored rows always win, so a replay adds nothing. Only the
-        keys of the locations and days that `rows` covers are read; no existing file is touched.
+        Only the keys of the locations and days that `rows` covers are read.
         """
-        self._prepare_to_write()
+        self.finish_rewrites()
         new = materialize(rows.withColumn("month_tag", month_tag(self.time)))
-        if self.months():
-            days = (F.expr(f"date({end}({self.time})) AS {end}") for end in ("min", "max"))
-            months = new.groupBy(*MONTH_KEY).agg(*days)
-            parts, count, first, last = months.select(
-                F.collect_set(self._part()), F.count("*"), F.min("min"), F.max("max")
-            ).first()
-            if not parts:
-                return new
-            start, end = (F.expr(f"TIMESTAMP_NTZ '{day}'") for day in (first, last))
-            in_span = F.col(self.time).between(start, end + F.expr("INTERVAL 1 DAY"))
-            stored = self._read(self._stored(parts)).where(in_span)
-            known = stored.join(hinted(months, count), MONTH_KEY, "left_semi").select(*self.key)
-            new = materialize(new.join(known.hint("merge"), self.key, "left_anti"))
+        if not self.months():
+            return new
+        days = (F.expr(f"date({end}({self.time})) AS {end}") for end in ("min", "max"))
+        months = new.groupBy(*MONTH_KEY).agg(*days)
+        parts, count, first, last = months.select(
+            F.collect_set(self._part()), F.count("*"), F.min("min"), F.max("max")
+        ).first()
+        if not parts:
+            return new
+        start, end = (F.expr(f"TIMESTAMP_NTZ '{day}'") for day in (first, last))
+        in_span = F.col(self.time).between(start, end + F.expr("INTERVAL 1 DAY"))
+        stored = self.read_parts(parts).where(in_span)
+        known = stored.join(hinted(months, count), MONTH_KEY, "left_semi").select(*self.key)
+        return materialize(new.join(known.hint("merge"), self.key, "left_anti"))
+
+    def insert_absent(self, rows: DataFrame) -> DataFrame:
+        """Append the `absent` ones of `rows`, which must be unique by key, and return them.
+
+        Stored rows always win, so a replay adds nothing. No existing file is touched.
+        """
+        new = self.absent(rows)
+        self._record_buckets()
         self._sorted_writer(new).mode("append").parquet(self.folder.path)
         return new
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content. If this is stopped, it has to be done again."""
+        writer = self._sorted_writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self.folder.path)
+        self._record_buckets()
+
     def replace_location_months(self, rows: DataFrame, replaced: DataFrame) -> None:
         """Make `rows` the whole content of the `replaced` pairs of location and ``month_tag``.
 
@@ -98,7 +139,7 @@ class MonthlyStore:
             kept = stored.join(replaced, MONTH_KEY, "left_anti")
             return kept.unionByName(rows, allowMissingColumns=True)
 
-        self._prepare_to_write()
+        self.finish_rewrites()
         self._rewrite(self._parts_of(replaced), replace)
 
     def compact(
@@ -111,10 +152,17 @@ class MonthlyStore:
         The files themselves tell which parts have several runs, so a compaction that never
         happened is made up for by the next. `keep` may drop rows of those parts on the way.
         """
-        self._prepare_to_write()
+        self.finish_rewrites()
         parts = self._parts_in(self.months() if months is None else months)
         self._rewrite([part for part in parts if _run_count(self.folder / part) > 1], keep)
 
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite that was stopped while it replaced its parts."""
+        parent = self.folder / "_staged"
+        for staged in (parent / name for name in parent.names()):
+            if (staged / "_complete").exists() and not (staged / "_published").exists():
+                self._publish(staged)
+
     def _rewrite(self, parts: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `parts` by what `change` makes of them, within the same parts.
 
@@ -123,6 +171,7 @@ class MonthlyStore:
         """
         if not parts:
             return
+        self._record_buckets()
         staged, stored = OwnFolder(self.folder / "_staged"), self._stored(parts)
         self._tagged(change(self._read(stored))).write.parquet(f"{staged.path}/rows")
         for emptied in set(stored).difference(self._parts_of(self._staged_rows(staged))):
@@ -131,12 +180,8 @@ class MonthlyStore:
         self._publish(staged)
         staged.remove()
 
-    def _prepare_to_write(self) -> None:
+    def _record_buckets(self) -> None:
         (self.folder / f"{_BUCKET_COUNT}{self.buckets}").create()
-        parent = self.folder / "_staged"
-        for staged in (parent / name for name in parent.names()):
-            if (staged / "_complete").exists() and not (staged / "_published").exists():
-                self._publish(staged)
 
     def _publish(self, staged: Folder) -> None:
         writer = self._sorted_writer(self._staged_rows(staged)).mode("overwrite")
@@ -153,9 +198,12 @@ class MonthlyStore:
         usual = math.ceil(shuffle_partitions(self.spark) / _SHUFFLE_PARTITIONS_PER_BUCKET)
         return 1 if self.months() else int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
 
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(xxhash64(bigint(location_id)), {self.buckets})")
+
     def _layout(self) -> dict[str, Column]:
-        bucket = {"bucket": F.expr(f"pmod(xxhash64(bigint(location_id)), {self.buckets})")}
-        return {"month_tag": F.col("month_tag")} | (bucket if self.buckets > 1 else {})
+        bucket = {"bucket": self._bucket()} if self.buckets > 1 else {}
+        return {"month_tag": F.col("month_tag")} | bucket
 
     def _part(self) -> Column:
         levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._layout().items())
@@ -171,8 +219,7 @@ class MonthlyStore:
         return [f"{f}/{_BUCKET}{n}" for f in folders for n in _suffixes(self.folder / f, _BUCKET)]
 
     def _stored(self, parts: Collection[str]) -> list[str]:
-        months = (part.partition("/")[0].removeprefix(_MONTH) for part in parts)
-        return sorted(set(parts).intersection(self._parts_in(months)))
+        return sorted(set(parts).intersection(self._parts_in(_months_of(parts))))
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -193,6 +240,10 @@ class MonthlyStore:
         return filed.orderBy(*layout, self.time, "location_id").write.partitionBy(*layout)
 
 
+def _months_of(parts: Iterable[str]) -> set[str]:
+    return {part.partition("/")[0].removeprefix(_MONTH) for part in parts}
+
+
 def _suffixes(folder: Folder, prefix: str) -> list[str]:
     return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 

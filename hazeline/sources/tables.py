@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.readings import feed_hours, paired_readings
 from hazeline.schemas import AIR, WEATHER, Feed
 from hazeline.sources.csv_folders import lay_out
+from hazeline.sources.files import Folder
 from hazeline.workspace import concurrently, fresh_path
 
 _READINGS = {AIR.name: "air_readings", WEATHER.name: "weather_readings"}
@@ -23,6 +24,9 @@ class Tables:
         self._folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self._spark, f"{self._folder}/{name}.parquet").exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")

@@ -16,6 +16,7 @@ from hazeline.sources.files import Folder
 from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.workspace import concurrently
 
+BATCH_BYTES = 4 << 30
 REPLAY_DELIVERIES = 2
 TIDY_SETTING = "spark.hazeline.compactEveryBatches"
 DEFAULT_TIDY_BATCHES = 100
@@ -29,10 +30,17 @@ class Archive(NamedTuple):
     inbox: str
 
 
-def arrivals(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The Parquet files that appear in `inbox`, as a stream with a declared schema."""
+def arrivals(
+    spark: SparkSession, inbox: str, schema: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear in `inbox`, oldest first, as a stream with a declared schema.
+
+    A batch takes files of up to `batch_bytes` in all, but at least one. So the backlog of an outage
+    drains in steps that the cluster can handle, each of which is committed.
+    """
     Folder(spark, inbox).create()
-    return spark.readStream.schema(schema).parquet(inbox)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
 
 
 def both_feeds(air: DataFrame, weather: DataFrame) -> DataFrame:
@@ -95,22 +103,23 @@ def replay(
     archives: Sequence[Archive],
     start: Callable[..., StreamingQuery],
     deliveries: int = REPLAY_DELIVERIES,
+    time: str = "fetched_at",
 ) -> None:
-    """Run a streaming job over archived rows, in the order they were fetched.
+    """Run a streaming job over archived rows, in the order in which they arrived.
 
-    All `archives` are cut at the same values of ``fetched_at`` into `deliveries` parts of similar
+    All `archives` are cut at the same values of the column `time` into `deliveries` parts of like
     size. After each delivery, `start` is called with one stream per archive and its query runs
     until it has caught up, so that it never sees half a delivery.
     """
-    times = reduce(DataFrame.union, (archive.rows.select("fetched_at") for archive in archives))
+    times = reduce(DataFrame.union, (archive.rows.select(time) for archive in archives))
     spark, fractions = times.sparkSession, [part / deliveries for part in range(deliveries)]
-    cuts = F.percentile_approx("fetched_at", fractions, 100).cast("array<string>")
+    cuts = F.percentile_approx(time, fractions, 100).cast("array<string>")
     bounds = [F.lit(cut).cast("timestamp_ntz") for cut in (times.select(cuts).first()[0] or [])[1:]]
-    delivery = sum(((F.col("fetched_at") >= bound).cast("int") for bound in bounds), F.lit(0))
+    delivery = sum(((F.col(time) >= bound).cast("int") for bound in bounds), F.lit(0))
 
     def deliver(archive: Archive, number: int) -> None:
         archive.rows.where(delivery == number).write.mode("append").parquet(archive.inbox)
 
     for number in range(len(bounds) + 1):
         concurrently(spark, (partial(deliver, archive, number) for archive in archives))
-        start(*(arrivals(spark, a.inbox, a.schema) for a in archives)).awaitTermination()
+        start(*(arrivals(spark, a.inbox, a.schema, None) for a in archives)).awaitTermination()

@@ -18,7 +18,7 @@ from hazeline.functions.times import month_tag
 from hazeline.operators.dataset import PM25_HISTORY, with_pm25_history
 from hazeline.operators.features import HISTORY_ROWS
 from hazeline.operators.readings import first_readings
-from hazeline.operators.segments import Timeline, cut_into_segments
+from hazeline.operators.segments import cut_into_segments, months_in_reach
 from hazeline.schemas import AIR, HOUR_KEY, doubles
 from hazeline.sources.monthly_store import MONTH_KEY, MonthlyStore
 from hazeline.streaming.arrivals import finished, start_batches
@@ -85,8 +85,7 @@ class Pm25Features:
         sizes = (F.expr("min(datetime) AS datetime"), F.expr("count(*) AS count"))
         self._index.insert_absent(touched.agg(*sizes))
 
-        locations = lookup_table(arrived.select("location_id").distinct())
-        index = _highest_counts(self._index.read().join(locations, "location_id", "left_semi"))
+        index = _highest_counts(self._index.read_locations(arrived))
         nearby = materialize(_months_in_reach(index, arrived))
         # A row is new if the store holds this very fetch of it; that stays true in a replay.
         fetches = arrived.selectExpr(*HOUR_KEY, "fetched_at", "true AS is_new").hint("merge")
@@ -115,21 +114,11 @@ def _highest_counts(index: DataFrame) -> DataFrame:
 
 def _months_in_reach(index: DataFrame, arrived: DataFrame) -> DataFrame:
     """The months of each location that lie within `HISTORY_ROWS` rows of one with arrivals."""
-    months = Timeline(["location_id"], "month_tag")
     touched = arrived.selectExpr(*MONTH_KEY, "true AS touched").distinct()
+    sizes = index.join(touched, MONTH_KEY, "left")
     return (
-        index.join(touched, MONTH_KEY, "left")
-        .selectExpr(
-            "*",
-            f"{months.running('sum(count)')} AS stop",
-            f"{months.running('sum(count)')} - count AS start",
-            f"{months.overall('sum(count)')} AS revision",
-        )
-        .selectExpr(
-            "*",
-            f"start - lag(IF(touched, stop, NULL)) IGNORE NULLS {months.over()} AS behind",
-            f"lead(IF(touched, start, NULL)) IGNORE NULLS {months.over()} - stop AS ahead",
-        )
-        .where(f"touched OR least(behind, ahead) < {HISTORY_ROWS}")
+        months_in_reach(sizes, "touched", "near", HISTORY_ROWS, HISTORY_ROWS)
+        .selectExpr("*", "sum(count) OVER (PARTITION BY location_id) AS revision")
+        .where("near")
         .select(*MONTH_KEY, "revision")
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.functions.numeric import finite_columns
 from hazeline.operators.periods import LOOKBACK_DAYS, is_late
 from hazeline.operators.readings import first_readings
-from hazeline.schemas import FEEDS, Feed
+from hazeline.schemas import FEEDS, HOUR_KEY, Feed
 from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.sources.payloads import decode, first_hours, invalid_responses
 from hazeline.streaming.arrivals import compact_feed_stores, set_aside, start_batches
@@ -60,3 +62,23 @@ def ingest_polls(
 
     tidy = partial(compact_feed_stores, readings.sparkSession, root, [feed])
     return start_batches(readings, handle, root, every, tidy)
+
+
+def without_repeats(
+    readings: DataFrame, feed: Feed, lookback_days: int = LOOKBACK_DAYS, days_ahead: int = 1
+) -> DataFrame:
+    """A stream of overlapping polls with each hour once, for sinks that cannot drop repeats.
+
+    An hour is remembered for as long as a poll can bring it again: from `days_ahead` days before
+    its date to the end of the lookback. Rows outside that span are dropped. The first batch to
+    bring an hour wins, but within one batch any of its polls may.
+    """
+    is_early = F.expr(f"datediff(date(datetime), date(fetched_at)) > {days_ahead}")
+    day = F.expr("timestamp_seconds(86400L * unix_date(date(fetched_at)))")
+    return (
+        readings.where(~is_late(lookback_days) & ~is_early)
+        .withColumns(finite_columns(*feed.measures) | {"_day": day})
+        .withWatermark("_day", f"{days_ahead + lookback_days + 1} days")
+        .dropDuplicatesWithinWatermark(HOUR_KEY)
+        .drop("_day")
+    )

@@ -93,8 +93,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once: int | None = None
+) -> list[T]:
     """Submit independent Spark jobs side by side, so that one's tail overlaps another's start."""
     tasks = [inheritable_thread_target(spark)(task) for task in tasks]
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(at_once or len(tasks) or 1) as pool:
         return [future.result() for future in [pool.submit(task) for task in tasks]]

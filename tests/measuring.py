@@ -1,4 +1,4 @@
-"""How many rows Spark's tasks read from shuffles, according to an event log."""
+"""How many rows Spark's tasks read, according to an event log."""
 
 from __future__ import annotations
 
@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[list[int]]]:
+def shuffled_rows(spark: SparkSession, scans: bool = False) -> Iterator[list[list[int]]]:
     """A list that, after the block, has the rows that each task of each stage read by shuffle.
 
+    With `scans`, the rows that it read from files count too.
     Only the block is logged; a log of the whole session would take gigabytes.
     """
     jvm, context, stages = spark._jvm, spark.sparkContext._jsc.sc(), []
@@ -38,5 +39,6 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[list[int]]]:
         for file in Path(folder).rglob("events_*"):
             for event in map(json.loads, file.read_bytes().splitlines()):
                 if read := event.get("Task Metrics", {}).get("Shuffle Read Metrics"):
-                    tasks[event["Stage ID"]].append(read["Total Records Read"])
+                    scanned = scans * event["Task Metrics"]["Input Metrics"]["Records Read"]
+                    tasks[event["Stage ID"]].append(read["Total Records Read"] + scanned)
     stages.extend(tasks.values())

@@ -213,6 +213,8 @@ def _forecast_requests() -> list[dict]:
         *((GAPPY, START + hours * HOUR, 8) for hours in (-1, 0, 66, 167, 168, 168, 411)),
         *((GAPPY, START + 20 * DAY, days) for days in (None, 7, 30, 31, -(2**31))),
         *((location, START + 8 * DAY, 30) for location in (CONSTANT, AIR_ONLY, NO_SO2, WEEKLY, 99)),
+        *((AIR_ONLY, START + hours * HOUR, 8) for hours in (2.9, 3, 390, 410)),
+        (SINGLE_ROW, START + DAY, None),
     ]
     rows = _rows("location_id requested_at history_days", *asked)
     return [row | {"forecast_id": n} for n, row in enumerate(rows)]
@@ -246,6 +248,12 @@ def _model_scores() -> list[dict]:
         (GAPPY, 24, "MLP", 2.0, None, None),
         (GAPPY, 48, "Baseline_Daily", 2.0, 1.0, None),
         (CONSTANT, 1, "MLP", 0.1, 0.1, None),
+        (CONSTANT, 6, "ARIMA", 3.0, 0.1, None),
+        (CONSTANT, 6, "MLP", 3.0, 0.1, None),
+        (CONSTANT, 24, "VARMA", 1.0, 0.1, None),
+        (CONSTANT, 24, "MARS", 2.0, 0.1, None),
+        *((AIR_ONLY, horizon, "ARIMA", 4.0, 0.1, None) for horizon in (1, 24, 48)),
+        (SINGLE_ROW, 1, "ARIMA", 4.0, 0.1, None),
         (NO_SO2, 24, "MLP", 0.1, 0.1, None),
         *((NO_SO2, n, text, 1.0, 1.0, text) for n, text in enumerate(AWKWARD_TEXTS)),
     )
@@ -259,4 +267,5 @@ def _series_models() -> list[dict]:
         (2, CONSTANT, "ARIMA", 0, [0], [1], [3.0], [], []),
         (3, SINGLE_ROW, "ARIMA", 1, [0], [1], [0.0], [[0.1]] * 3, [[0.2]]),
         (4, 99, "ARIMA", 0, [0], [1], [0.0], [[0.5]], []),
+        (5, AIR_ONLY, "ARIMA", 1, [0], [1], [0.0], [[0.2]] * 3, [[0.0], [-1.0]]),
     )

@@ -20,9 +20,9 @@ from hazeline.models.pooled.model import (
     term_values,
 )
 from hazeline.models.pooled.ridge import Ridge
-from hazeline.models.pooled.scoring import score
+from hazeline.models.pooled.scoring import score, score_splines
 from hazeline.models.pooled.search import grid_of, search_and_refit
-from hazeline.models.pooled.shards import Pass, Pool, in_shared_passes, sharded
+from hazeline.models.pooled.shards import Pass, in_shared_passes, sharded
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.records import records
 from hazeline.queries.models import grid_search_refit
@@ -58,7 +58,7 @@ def rmse(errors) -> float:
 def table(spark):
     early = np.arange(REFIT) < TRAIN
     labels = series(1, train=np.where(early, Y, None), validation=np.where(early, None, Y), refit=Y)
-    return to_spark(spark, labels.assign(features=list(X), pool=0))
+    return to_spark(spark, labels.assign(features=list(X)))
 
 
 def run(fit):
@@ -67,21 +67,21 @@ def run(fit):
 
 def in_shards(table, targets, count: int):
     """The session's shards have 1000 rows."""
-    return sharded(table, targets, {0: Pool(1000 * count, range(len(NAMES)))})
+    return sharded(table, targets, 1000 * count, range(len(NAMES)))
 
 
 @contextmanager
 def standardized(spark, x, y):
-    rows = to_spark(spark, series(1, y=y).assign(features=list(x), pool=0))
-    with sharded(rows, ["y"], {0: Pool(len(y), range(x.shape[1]))}) as row_set:
-        yield run(row_set(0, "y").standardized())
+    rows = to_spark(spark, series(1, y=y).assign(features=list(x)))
+    with sharded(rows, ["y"], len(y), range(x.shape[1])) as row_set:
+        yield run(row_set("y").standardized())
 
 
 @pytest.fixture(scope="module")
 def row_sets(table):
     targets = ["train", "validation", "refit"]
     with in_shards(table, targets, 3) as row_set:
-        yield [row_set(0, target) for target in targets]
+        yield [row_set(target) for target in targets]
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +91,7 @@ def train(row_sets):
 
 def test_sums_over_more_shards_than_may_meet_in_one_place(table):
     with in_shards(table, ["train"], 200) as row_set:
-        rows = run(row_set(0, "train").standardized())
+        rows = run(row_set("train").standardized())
     assert rows.tasks > 16 and rows.count == TRAIN
     np.testing.assert_allclose(rows.features.mean, X[:TRAIN].mean(axis=0))
     np.testing.assert_allclose(rows.features.scale, [*X[:TRAIN, :4].std(axis=0), 1])
@@ -105,7 +105,7 @@ def test_lost_shards_are_rebuilt_as_they_were(table):
         return (yield Pass(rows, of, whole_shards=True))
 
     with in_shards(table, ["train"], 20) as row_set:
-        rows = row_set(0, "train")
+        rows = row_set("train")
         cached = run(fingerprint(rows))
         rows.shards.unpersist(blocking=True)
         assert run(fingerprint(rows)) == cached
@@ -115,14 +115,14 @@ def test_searches_share_their_scans_without_changing_each_other(spark, table, mo
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     scans, scan = counter(), shards._scan
     monkeypatch.setattr(shards, "_scan", lambda passes: (next(scans), scan(passes))[1])
-    pools = {0: Pool(3000, range(5)), 1: Pool(3000, [1, 2])}
     targets, split = ["train", "validation", "refit"], F.dayofyear("datetime") % 2
-    with sharded(table.withColumn("pool", split), targets, pools) as row_set:
-        sets = [[row_set(pool, target) for target in targets] for pool in pools]
+    halves = {f"{name}{n}": F.when(split == n, F.col(name)) for name in targets for n in (0, 1)}
+    with in_shards(table.withColumns(halves), list(halves), 6) as row_set:
+        sets = [[row_set(f"{name}{n}") for name in targets] for n in (0, 1)]
         models = in_shared_passes(search_and_refit(Ridge(), 1, [], *rows) for rows in sets * 3)
     assert next(scans) == 5
     odd = series(1, y=Y).datetime.dt.dayofyear % 2 == 1
-    for model, (x, y) in zip(models, [(X[~odd], Y[~odd]), (X[odd][:, 1:3], Y[odd])] * 3):
+    for model, (x, y) in zip(models, [(X[~odd], Y[~odd]), (X[odd], Y[odd])] * 3):
         by_hand = ridge_by_hand(x, y, json.loads(model.settings)["penalty"])
         np.testing.assert_allclose(model.predict(x), by_hand(x))
 
@@ -220,6 +220,15 @@ def test_a_stored_estimator_predicts_a_bent_surface(spark, row_sets, estimator,
     assert rmse((scored.y_pred - y)[inside]) < bound < rmse(ridge_by_hand(X, Y, 1)(x) - y) / 3
 
 
+def test_splines_score_alike_as_expressions(spark, row_sets):
+    model = run(search_and_refit(Mars(grid=Mars.grid[-1:]), 6, NAMES, *row_sets))
+    x = np.vstack([examples(1, 200)[0], [1000, 0, np.nan, 0, 0]])
+    rows = to_spark(spark, series(1, y=x[:, 0]).assign(features=x[:, ::-1].tolist()))
+    scored = score_splines(rows, NAMES[::-1], [model])
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+    np.testing.assert_allclose(scored.orderBy("datetime").toPandas().y_pred, model.predict(x[:-1]))
+
+
 def test_empty_nested_arrays_are_read_without_touching_their_offsets():
     # The JVM sends such an array with no offsets at all; what follows in memory is arbitrary.
     no_offsets = pa.py_buffer(np.array([7], np.int32)).slice(0, 0)

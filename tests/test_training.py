@@ -87,10 +87,17 @@ def test_neither_test_rows_nor_partitioning_change_a_pooled_model(spark):
     estimators, fitted = [Mlp(max_epochs=5), Svr(tolerance=0.1), Mars(grid=Mars.grid[:1])], []
     for rows in (to_spark(spark, hours), to_spark(spark, altered).repartition(5)):
         experiment = Experiment.of(rows, no_locations(spark), horizons=[1])
-        fitted.append(backtest_pooled(experiment, estimators).models.collect())
+        fitted.append(sorted(backtest_pooled(experiment, estimators).models.collect()))
     assert fitted[0] == fitted[1]
 
 
+def test_a_strict_run_refuses_a_history_that_is_too_short(spark, tmp_path):
+    store, settings = RunStore(spark, str(tmp_path)), TrainingSettings(strict=True)
+    with pytest.raises(ValueError, match=f"3 of 18 series .* location {TOO_SHORT} at horizon 1 "):
+        run_training(to_spark(spark, HOURS), no_locations(spark), store, settings)
+    assert not store.has("settings")
+
+
 @pytest.mark.parametrize(
     "options",
     [
