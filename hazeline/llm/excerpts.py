@@ -69,6 +69,18 @@ class Excerpts(NamedTuple):
         start, content = self.start[owner] + first - bounds[owner], _slices(data, first, size)
         return Excerpts(self.doc_id[owner], self.version[owner], start, seed, content)
 
+    def copied(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose content occurs over `most` times, and a number for each such content."""
+        data, bounds = self.flat()
+        words = np.ndarray(len(data) - WORD_BYTES + 1, np.uint64, data, strides=1)
+        # Counting a hash of both ends first spares most excerpts a comparison in full.
+        ends = (words[bounds[:-1]] * _MIX + words[bounds[1:] - WORD_BYTES]) * _MIX
+        slots = (ends >> np.uint64(64 - len(ends).bit_length())).astype(np.int64)
+        rows = np.flatnonzero(np.bincount(slots)[slots] > most)
+        kinds = self.content.take(rows).dictionary_encode().indices.to_numpy()
+        certain = np.bincount(kinds)[kinds] > most
+        return rows[certain], kinds[certain]
+
     def packed(self, compressor: zstandard.ZstdCompressor) -> bytes:
         """Two compressed frames: the numbers, with like bytes together, and the content."""
         data, bounds = self.flat()

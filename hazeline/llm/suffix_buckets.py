@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
 from hazeline.llm.batches import bounded_slices
@@ -25,8 +24,8 @@ ROWS = pa.schema(
     | dict.fromkeys(["size", "doc_id", "version", "start", "end"], pa.int64())
 )
 
-# A bucket is sorted in this many parts, by further bits of the seed, to fit the processor's cache.
-_SHELVES = 256
+# A bucket is sorted in parts, by further bits of the seed, that about fit the processor's cache.
+_SHELVES, _SHELF_EXCERPTS = 64, 4096
 # An excerpt that one task sees more often than this is sorted only once.
 _MAX_COPIES = 8
 
@@ -67,8 +66,10 @@ class Buckets:
                 held.append(Excerpts.unpacked(block.as_py(), decompressor))
                 size += held[-1].content.nbytes
                 if size > limit:
-                    excerpts, leaders = yield from self._fold(Excerpts.joined(held))
-                    held, size = [excerpts], excerpts.content.nbytes
+                    held = [Excerpts.joined(held)]
+                    kept, leaders = yield from self._fold(held[0])
+                    held = [held[0].take(kept)]
+                    size = held[0].content.nbytes
                     overflows |= 2 * size * len(np.unique(leaders)) / len(leaders) > self.capacity
                     overflows &= level + 1 < len(self.seed_bytes)
                     if overflows:
@@ -78,60 +79,58 @@ class Buckets:
         if held and overflows:
             yield from self._deal(Excerpts.joined(held), level + 1)
         elif held:
-            yield self._repeats(*(yield from self._fold(Excerpts.joined(held))))
+            held = [Excerpts.joined(held)]
+            yield self._repeats(held[0], *(yield from self._fold(held[0])))
 
     def _deal(self, whole: Excerpts, level: int) -> Rows:
         compressor, seed_bytes = zstandard.ZstdCompressor(level=1), self.seed_bytes[level]
         # The fewer windows share a seed, the more bytes their excerpts take.
         growth = 1 + 2 * self.window // (self.window - seed_bytes + 2)
         for some in bounded_slices(whole.content, self.capacity // (2 * growth) + 1):
-            part = whole.take(np.arange(some.start, some.stop)).cut(self.window, seed_bytes)
-            excerpts, _ = yield from self._fold(part)
-            lot, shelf = np.divmod(excerpts.seed, _SHELVES)
-            bucket, excerpts = level * self.count + lot % self.count, excerpts._replace(seed=shelf)
+            excerpts = whole.take(np.arange(some.start, some.stop)).cut(self.window, seed_bytes)
+            kept, _ = yield from self._fold(excerpts)
+            bucket = level * self.count + excerpts.seed[kept] // _SHELVES % self.count
+            excerpts = excerpts._replace(seed=excerpts.seed % _SHELVES)
             passed_over = np.isin(bucket, self.crowded) & (level + 1 < len(self.seed_bytes))
             numbers, sizes, blocks = [], [], []
             for rows in _groups(bucket):
                 if not passed_over[rows[0]]:
-                    block = excerpts.take(rows)
+                    block = excerpts.take(kept[rows])
                     numbers.append(bucket[rows[0]])
                     sizes.append(block.content.nbytes)
                     blocks.append(block.packed(compressor))
             yield _rows(bucket=numbers, size=sizes, block=blocks)
             if passed_over.any():
-                yield from self._deal(excerpts.take(np.flatnonzero(passed_over)), level + 1)
+                yield from self._deal(excerpts.take(kept[passed_over]), level + 1)
 
     def _fold(
         self, excerpts: Excerpts
-    ) -> Generator[pa.RecordBatch, None, tuple[Excerpts, np.ndarray]]:
+    ) -> Generator[pa.RecordBatch, None, tuple[np.ndarray, np.ndarray]]:
         """Leave much-copied excerpts to their first document, and give the others as spans.
 
-        Returns what is left, and for each the place of the excerpt that is sorted in its stead.
+        Returns the rows that are left, and for each the row that is sorted in its stead.
         """
-        kind = excerpts.content.dictionary_encode().indices.to_numpy()
-        is_common = np.bincount(kind)[kind] > _MAX_COPIES
-        first_doc = np.full(len(kind), np.iinfo(np.int64).max)
-        np.minimum.at(first_doc, kind[is_common], excerpts.doc_id[is_common])
-        is_copy = excerpts.doc_id > first_doc[kind]
+        rows, kinds = excerpts.copied(_MAX_COPIES)
+        by_age = np.argsort(excerpts.doc_id[rows])
+        _, firsts, kinds = np.unique(kinds[by_age], return_index=True, return_inverse=True)
+        leaders = np.arange(len(excerpts.doc_id))
+        leaders[rows[by_age]] = rows[by_age[firsts[kinds]]]
+        is_copy = excerpts.doc_id > excerpts.doc_id[leaders]
         copies, kept = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
-        sizes = pc.binary_length(excerpts.content).to_numpy()
-        yield self._spans(excerpts, copies, 0, sizes[copies])
-        places, leaders = np.arange(len(kept)), np.empty(len(kind), np.int64)
-        leaders[kind[kept]] = places
-        return excerpts.take(kept), np.where(is_common[kept], leaders[kind[kept]], places)
-
-    def _repeats(self, excerpts: Excerpts, leaders: np.ndarray) -> pa.RecordBatch:
-        leading = np.flatnonzero(leaders == np.arange(len(leaders)))
-        shelves = min(_SHELVES, 1 << (len(leading) // 2048).bit_length())
-        found = []
+        yield self._spans(excerpts, copies, 0, np.diff(excerpts.flat()[1])[copies])
+        return kept, leaders[kept]
+
+    def _repeats(self, excerpts: Excerpts, kept: np.ndarray, leaders: np.ndarray) -> pa.RecordBatch:
+        leading, found = kept[leaders == kept], []
+        shelves = min(_SHELVES, 1 << (len(leading) // _SHELF_EXCERPTS).bit_length())
         for rows in (leading[part] for part in _groups(excerpts.seed[leading] % shelves)):
             owner, start, end = _long_factors(excerpts.take(rows), self.window)
             found.append([rows[owner], start, end])
         owner, start, end = np.hstack(found)
-        counts = np.bincount(owner, minlength=len(leaders))
-        rows, nth = ragged_range(counts[leaders])
-        own = np.argsort(owner, stable=True)[(np.cumsum(counts) - counts)[leaders[rows]] + nth]
-        return self._spans(excerpts, rows, start[own], end[own])
+        counts = np.bincount(owner, minlength=len(excerpts.doc_id))
+        at, nth = ragged_range(counts[leaders])
+        own = np.argsort(owner, stable=True)[(np.cumsum(counts) - counts)[leaders[at]] + nth]
+        return self._spans(excerpts, kept[at], start[own], end[own])
 
     def _spans(
         self, excerpts: Excerpts, rows: np.ndarray, start: np.ndarray | int, end: np.ndarray

@@ -23,7 +23,7 @@ from hazeline.llm.suffix_buckets import ROWS, Buckets
 from hazeline.sources.exchange import save_parquet
 from hazeline.workspace import fresh_path, shuffle_partitions
 
-BUCKET_SUFFIXES = 8 << 20
+BUCKET_SUFFIXES = 4 << 20
 
 _TEXT_KEY = ["doc_id", "version"]
 _SPANS = "array<struct<start: long, end: long>>"

@@ -25,14 +25,14 @@ def sort_suffixes(
     tied, members, joined = order.copy(), order.copy(), order > 0
     for step in range(depth):
         symbols = symbols_at(starts[members], step)
-        if (joined[1:] & (symbols[1:] < symbols[:-1])).any():
-            moved = _order_within(np.cumsum(~joined), symbols) if step else np.argsort(symbols)
-            members, symbols = members[moved], symbols[moved]
-            order[tied] = members
+        falling = np.flatnonzero(joined[1:] & (symbols[1:] < symbols[:-1]))
+        if len(falling):
+            places, moved = _sorting_moves(np.cumsum(~joined), falling, symbols)
+            symbols[places] = symbols[moved]
+            order[tied[places]] = members[places] = members[moved]
         joined[1:] &= symbols[1:] == symbols[:-1]
-        if not joined.any():
+        if not len(going := _in_company(joined)):
             break
-        going = np.flatnonzero(joined | np.roll(joined, -1))
         tied, members, joined = tied[going], members[going], joined[going]
         shared[tied] += joined
     return order, shared
@@ -45,7 +45,7 @@ def previous_factors(positions: np.ndarray, shared: np.ndarray, shortest: int =
     (Crochemore and Ilie, 2008). Positions may be equal. Factors under `shortest` are given as 0.
     """
     linked, factors = shared >= shortest, np.zeros_like(shared)
-    close = np.flatnonzero(linked | np.roll(linked, -1))
+    close = _in_company(linked)
     positions, shared = positions[close], shared[close] * linked[close]
     before = _shared_with_smaller(positions, shared)
     after = _shared_with_smaller(positions[::-1], np.roll(shared, -1)[::-1])
@@ -62,7 +62,8 @@ def _shared_with_smaller(positions: np.ndarray, shared: np.ndarray) -> np.ndarra
     while narrowest[-1].any():
         half = 1 << len(lowest) - 1
         for minima in (lowest, narrowest):
-            minima.append(np.minimum(minima[-1], np.roll(minima[-1], half)))
+            minima.append(minima[-1].copy())
+            np.minimum(minima[-2][half:], minima[-2][:-half], out=minima[-1][half:])
     nearest, length = np.arange(len(positions)) - 1, shared.copy()
     for level in reversed(range(len(lowest) - 1)):
         leaping = np.flatnonzero((lowest[level][nearest] >= positions) & (length > 0))
@@ -71,7 +72,22 @@ def _shared_with_smaller(positions: np.ndarray, shared: np.ndarray) -> np.ndarra
     return length
 
 
-def _order_within(groups: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """Like ``np.lexsort``, but from two plain sorts, which NumPy runs many times faster."""
-    by_symbol = np.argsort(symbols)
-    return by_symbol[np.sort(groups[by_symbol] << 32 | np.arange(len(groups))) & 0xFFFFFFFF]
+def _in_company(joined: np.ndarray) -> np.ndarray:
+    """The places that are `joined` to the one before, or to which the next one is."""
+    either = joined.copy()
+    either[:-1] |= joined[1:]
+    return either.nonzero()[0]
+
+
+def _sorting_moves(
+    groups: np.ndarray, falling: np.ndarray, symbols: np.ndarray
+) -> tuple[np.ndarray | slice, np.ndarray]:
+    """The places of the groups in which a symbol is `falling`, and from where to fill them."""
+    if groups[0] == groups[-1]:
+        return slice(None), symbols.argsort()
+    unsorted = np.zeros(groups[-1] + 1, bool)
+    unsorted[groups[falling]] = True
+    places = unsorted[groups].nonzero()[0]
+    # Two plain sorts are many times faster than ``np.lexsort``.
+    by_symbol = places[symbols[places].argsort()]
+    return places, by_symbol[np.sort(groups[by_symbol] << 32 | np.arange(len(places))) & 0xFFFFFFFF]
