@@ -35,6 +35,7 @@ _BYTES_PER_SUFFIX = 8
 # the sample at least, which bounds their number.
 _SAMPLE_BYTES = 16 << 20
 _MAX_CROWDED = 10_000
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(
@@ -53,10 +54,9 @@ def remove_repeated_passages(
     """
     if min_bytes < MIN_WINDOW:
         raise ValueError(f"A passage needs at least {MIN_WINDOW} bytes, not {min_bytes}")
-    content = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long"), content.alias("content")
-    ).withColumn("version", F.xxhash64("content"))
+    content = F.coalesce(F.col("row")[text].cast("string"), F.lit("")).cast("binary")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    rows = rows.withColumn("content", content).withColumn("version", F.xxhash64("content"))
     by_id = rows.groupBy("doc_id").agg(
         F.expr("sum(length(content)) AS size"), F.expr("min(version) < max(version) AS differs")
     )
@@ -69,9 +69,9 @@ def remove_repeated_passages(
     listed = F.sort_array(F.collect_set(F.struct("start", "end")))
     by_text = spans.repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY).agg(listed.alias("spans"))
     merged = by_text.select(*_TEXT_KEY, _merged(F.col("spans")).alias("removed"))
-    marked = rows.join(merged.hint("merge"), _TEXT_KEY, "left")
-    removed = F.coalesce("removed", F.array().cast(_SPANS))
-    return unpacked(marked, removed=removed, kept=_without(F.col("content"), F.col("removed")))
+    marked = rows.drop("content").join(merged.hint("merge"), _TEXT_KEY, "left")
+    kept = let(content, lambda whole: _without(whole, F.col("removed")))
+    return unpacked(marked, removed=F.coalesce("removed", F.array().cast(_SPANS)), kept=kept)
 
 
 def _repeated_spans(rows: DataFrame, total: int, window: int, bucket_suffixes: int) -> DataFrame:
@@ -90,12 +90,26 @@ def _repeated_spans(rows: DataFrame, total: int, window: int, bucket_suffixes: i
     waiting, found = _parts(texts, window).mapInArrow(buckets.deal, schema), []
     while not found or not waiting.isEmpty():
         grouped = waiting.repartitionById(tasks, "bucket").groupBy("bucket")
-        settled = save_parquet(grouped.applyInArrow(settle, schema), fresh_path(spark, "repeats"))
+        settled = _written(grouped.applyInArrow(settle, schema))
         found.append(settled.where("size IS NULL").select(*_TEXT_KEY, "start", "end"))
         waiting = settled.where("size IS NOT NULL")
     return reduce(DataFrame.union, found)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """Keep `rows` in the shared folder, and have Spark release the shuffle behind them at once.
+
+    Otherwise all suffixes would stay on the executors' disks until the next garbage collection.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, True)
+    try:
+        return save_parquet(rows, fresh_path(spark, "repeats"))
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def _crowded(texts: DataFrame, total: int, buckets: Buckets) -> tuple[int, ...]:
     """The buckets that would overflow with a large share of the corpus, judging by a sample."""
     share = min(_SAMPLE_BYTES / total, 1.0)
