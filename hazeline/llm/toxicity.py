@@ -35,7 +35,7 @@ SEED_TERMS = (
     "moron motherfucker nitwit scumbag shithead stupid"
 ).split()
 # Ordinary words that are one edit away from them.
-SEED_LOOK_ALIKES = "batch birch boron botch ditch hitch idiom itch maroon mormon pitch witch".split()
+SEED_HARMLESS = "batch birch boron botch ditch hitch idiom itch maroon mormon pitch witch".split()
 
 # Words, in four languages, that name the writer, address the reader, or report what was said.
 _FIRST_PERSON = set("i we ich wir j je nous yo".split())
@@ -71,7 +71,7 @@ class ToxicityModel:
 
     terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, 1.0))
     trust: Mapping[str, float] = field(default_factory=dict)
-    harmless: frozenset[str] = frozenset(SEED_LOOK_ALIKES)
+    harmless: frozenset[str] = frozenset(SEED_HARMLESS)
     coefficients: tuple[float, ...] = (-3.5, 1.0, 4.0, -0.15)
 
 

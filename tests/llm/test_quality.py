@@ -118,7 +118,8 @@ def vector_by_hand(text: str) -> list[float]:
 
 def test_distances_follow_from_exact_concentration_and_tiny_groups_stay(spark):
     # Some texts are deliberately corrupted, a little or a lot.
-    texts = [prose(n, 30 + 3 * n).replace(" ", " # ", n % 3 + 99 * (n % 20 == 7)) for n in range(120)]
+    signs = [n % 3 + 99 * (n % 20 == 7) for n in range(120)]
+    texts = [prose(n, 30 + 3 * n).replace(" ", " # ", count) for n, count in enumerate(signs)]
     tiny = [prose(1, 99), prose(2, 99), prose(3, 99).upper()]
     docs = documents(spark, texts + tiny).withColumn("source", F.col("doc_id") < len(texts))
     found = judge_quality(docs).toPandas().sort_values("doc_id")

@@ -81,8 +81,10 @@ def test_context_separates_quotation_from_abuse(spark):
 
 
 def test_what_the_writer_said_is_no_quotation(spark):
-    texts = ["I said you idiot", "oh well you idiot", "so do I", "said you idiot x", "x said you idiot"]
-    own, direct, _, after_other_text, reported = scores(spark, texts)
+    own, direct, _, after_other_text, reported = scores(
+        spark,
+        ["I said you idiot", "oh well you idiot", "and I", "said you idiot x", "x said you idiot"],
+    )
     assert own == direct > reported == after_other_text
 
 
