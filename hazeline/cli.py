@@ -34,6 +34,7 @@ from hazeline.sources.feeds import (
     responses_by_location,
     saved_responses,
 )
+from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.sources.run_store import RunStore
 from hazeline.sources.tables import Tables
 from hazeline.streaming.arrivals import BATCH_BYTES, arrivals
@@ -137,6 +138,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         estimators=[estimator for estimator in estimators if estimator.name in options.models],
         row_limits={Svr.name: options.svr_row_limit},
         default_zone=options.time_zone,
+        strict=options.strict,
     )
     store = RunStore(spark, options.run)
     board = training.run_training(hourly, tables["locations"], store, settings)
@@ -161,7 +163,8 @@ def _serve(spark: SparkSession, options: Namespace) -> None:
         supplier = _supplier(tables, options, responses_by_location)
         answers = serving.fetch_and_serve(requests, supplier, *common, readings)
     else:
-        states = options.states and SeriesStates(spark, options.states)
+        source = options.store and MonthlyStore.of_feed(spark, options.store, AIR)
+        states = SeriesStates(spark, options.states or f"{options.output}/series", source)
         answers = serving.run_serving(requests, *readings, *common, states)
     serving.publish_documents(answers, locations, tables["aqi_categories"], options.output)
 
@@ -262,7 +265,7 @@ def _parser() -> ArgumentParser:
     for option in (ingesting.add_argument, polling.add_argument):
         option("--lookback-days", type=int, default=LOOKBACK_DAYS, help="if no dates")
         option("--chunk-days", type=int, default=WEATHER_CHUNK_DAYS, help="per call")
-    reloading = command(_backfill, "tables", "store", "output")
+    reloading = command(_backfill, "tables", "store", "output", optional=["states"])
     reloading.add_argument("--from-readings", action="store_true", help="instead of the feeds")
     for fetching in (ingesting, reloading):
         option = fetching.add_argument

@@ -173,7 +173,7 @@ class PooledModel:
 
 
 def model_rows(models: Sequence[PooledModel], schema: pa.Schema | None = None) -> pa.RecordBatch:
-    """The models as rows of `MODELS_SCHEMA`. A task cannot parse that, and is given its `schema`."""
+    """The models as rows of `MODELS_SCHEMA`. A task cannot parse that, and needs its `schema`."""
     schema = schema or to_arrow_schema(StructType.fromDDL(MODELS_SCHEMA))
     return pa.RecordBatch.from_pylist([model.to_row() for model in models], schema)
 

@@ -84,15 +84,19 @@ def score_with_table(rows: DataFrame, names: Sequence[str], models: DataFrame) -
         loaded = [PooledModel.from_row(row) for row in records(own)]
         check_features(loaded, names)
         inputs = (group[name].combine_chunks() for name in ("features", "model_ids"))
-        return group.select(kept.names).append_column("_found", _predictions(loaded, names, *inputs))
+        found = _predictions(loaded, names, *inputs)
+        return group.select(kept.names).append_column("_found", found)
 
     key = ("_team", "_group")
-    groups = spread(dealt, *key).groupBy(*key).cogroup(spread(copies, *key).groupBy(*key))
+    # Both sides stem from `teams`; naming the columns anew keeps Spark from confusing them.
+    left, right = (spread(side, *key).toDF(*side.columns).groupBy(*key) for side in (dealt, copies))
     schema = StructType([*kept, *StructType.fromDDL(f"_found {_PREDICTIONS}")])
-    return _listed(groups.applyInArrow(predict, schema), kept.names, F.col("_found"))
+    return _listed(left.cogroup(right).applyInArrow(predict, schema), kept.names, F.col("_found"))
 
 
-def score_splines(rows: DataFrame, names: Sequence[str], models: Sequence[PooledModel]) -> DataFrame:
+def score_splines(
+    rows: DataFrame, names: Sequence[str], models: Sequence[PooledModel]
+) -> DataFrame:
     """`score` for models that consist of hinges alone, compiled to column expressions.
 
     No vector leaves the JVM, and Spark need not compute features that no model reads.

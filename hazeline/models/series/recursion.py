@@ -67,7 +67,7 @@ class Equations:
         drive = np.zeros((count, terms, len(block.own), self.state_size))
         drive[:, 0, :, :k] = surprise * (block.positions >= self.start[:, None])[..., None]
         drive[:, 1:, 0] = transition[:, : terms - 1]
-        return _recur(drive, transition[:, None])
+        return recur(drive, transition[:, None])
 
     def forecasts(self, block: Block, states: np.ndarray) -> Iterator[np.ndarray]:
         """The first model's forecasts from each own row: one step on, then two, and so on."""
@@ -96,10 +96,10 @@ def term_weights(state: np.ndarray) -> np.ndarray:
     return np.insert(state, 0, 1.0, axis=-1)
 
 
-def _recur(drive: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def recur(drive: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Solve ``x[t] = x[t-1] @ matrix + drive[t]`` in place, by odd-even reduction."""
     if drive.shape[-2] > 1:
         pairs = drive[..., :-1:2, :] @ matrix + drive[..., 1::2, :]
-        drive[..., 1::2, :] = _recur(pairs, matrix @ matrix)
+        drive[..., 1::2, :] = recur(pairs, matrix @ matrix)
         drive[..., 2::2, :] += drive[..., 1:-1:2, :] @ matrix
     return drive

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.numeric import finite_columns
-from hazeline.functions.times import local_time
+from hazeline.functions.times import local_time, month_tag
 from hazeline.operators.skew import join_lookup
 from hazeline.schemas import (
     AIR,
@@ -61,6 +63,19 @@ def first_readings_with_revisions(readings: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def within_span(readings: DataFrame, start: Column, end: Column | None = None) -> DataFrame:
+    """The readings from the hour `start` up to, but not including, `end`.
+
+    Spark cannot skip Parquet data by a timestamp without a zone. So the bounds are also put on
+    ``month_tag``, where there is one, and a monthly store's other folders are not read.
+    """
+    conditions = [F.col("datetime") >= start, F.col("month_tag") >= month_tag(start)]
+    if end is not None:
+        conditions += [F.col("datetime") < end, F.col("month_tag") <= month_tag(end)]
+    usable = conditions if "month_tag" in readings.columns else conditions[::2]
+    return reduce(DataFrame.where, usable, readings)
+
+
 def with_short_names(hours: DataFrame, feed: Feed) -> DataFrame:
     """The key and the feed's measures, under the names that datasets and models use."""
     renamed = [f"{name} AS {short}" for name, short in feed.short_names.items()]

@@ -23,7 +23,8 @@ from hazeline.operators.as_of import join_as_of
 from hazeline.operators.live import readings_of_weeks, with_windows
 from hazeline.operators.readings import feed_hours
 from hazeline.operators.skew import join_lookup
-from hazeline.schemas import AIR
+from hazeline.schemas import AIR, HOUR_KEY
+from hazeline.sources.bookmark import Bookmark
 from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.sources.snapshot import Snapshot
 from hazeline.workspace import materialize
@@ -37,9 +38,13 @@ class SeriesStates:
     A model's id follows from its coefficients, so a refitted model never resumes from another's
     state. States are only appended: a run's ``revision`` supersedes all earlier states from the
     first week that it wrote. Marks, written last, tell which readings each model has seen.
+
+    If the air readings are those of a monthly store, name it as the `source`. Only its parts with
+    new files are then searched for new readings.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, source: MonthlyStore | None = None) -> None:
+        self._bookmark = source and Bookmark(source, f"{path}/source")
         self._states = MonthlyStore(
             spark,
             f"{path}/states",
@@ -51,29 +56,25 @@ class SeriesStates:
 
     def read(self, locations: DataFrame | None = None) -> DataFrame:
         """The states that hold, of all locations or of some: one per model and week with hours."""
-        stored = self._states.read() if locations is None else self._states.read_locations(locations)
-        return _current(stored).drop("revision")
+        rows = self._states.read() if locations is None else self._states.read_locations(locations)
+        return _current(rows).drop("revision")
 
     def advance(self, models: DataFrame, air_readings: DataFrame) -> None:
         """Bring `models` up to date with the readings that they have not seen.
 
         A reading is new if its hour or its fetch is later than all that the model saw at its
         location. A model resumes from its last state before the earliest new hour, so a late hour
-        is taken in at its proper place.
+        is taken in at its proper place. A model that was left out of the last run starts over.
         """
-        news = materialize(self._news(models, air_readings))
-        if news.isEmpty():
-            return
-        earlier = self.read(news).join(news, SERIES_KEY).where("datetime < first_new_hour")
-        last = earlier.groupBy(*SERIES_KEY).agg(F.max(F.struct(*STATE)).alias("resumed"))
-        moving = materialize(models.join(news, SERIES_KEY, "semi").join(last, SERIES_KEY, "left"))
-        states = weekly_states(moving, air_readings)
-        self._states.insert_absent(states.withColumn("revision", F.lit(time.time_ns())))
-        marks = self._marks.read().unionByName(news.drop("first_new_hour"))
-        latest = (F.max(name).alias(name) for name in ("last_hour", "last_fetch"))
-        self._marks.replace(marks.groupBy(*SERIES_KEY).agg(*latest))
-
-    def forecast(self, requests: DataFrame, models: DataFrame, air_readings: DataFrame) -> DataFrame:
+        if self._bookmark is None:
+            return self._advance(models, air_readings, air_readings)
+        with self._bookmark.moving_on(air_readings) as parts:
+            unseen = air_readings.where(self._bookmark.store.within(parts))
+            self._advance(models, air_readings, unseen)
+
+    def forecast(
+        self, requests: DataFrame, models: DataFrame, air_readings: DataFrame
+    ) -> DataFrame:
         """`advance`, then add to each request the forecasts of its location's `models`.
 
         ``origin_time`` is the latest hour in the request's window that a model can forecast from;
@@ -106,26 +107,42 @@ class SeriesStates:
         kept = materialize(_current(self._states.read()).select(*self._states.key))
         self._states.compact(keep=lambda stored: stored.join(kept, kept.columns, "semi"))
 
-    def _news(self, models: DataFrame, air_readings: DataFrame) -> DataFrame:
-        """Per model with new readings: the first of their hours, and its marks after them."""
-        marks = materialize(models.select(*SERIES_KEY).join(self._marks.read(), SERIES_KEY, "left"))
-        count, marked, *oldest = marks.selectExpr(
-            "count(*)", "count(last_hour)", "string(min(last_hour))", "string(min(last_fetch))"
-        ).first()
-        is_new = "(datetime > {} OR fetched_at > {}) IS NOT FALSE"
-        fetches = air_readings.select("location_id", "datetime", "fetched_at")
-        if 0 < marked == count:
-            fetches = fetches.where(is_new.format(*(f"TIMESTAMP_NTZ '{at}'" for at in oldest)))
-        return (
-            join_lookup(fetches, marks, ["location_id"], "datetime", lookup_rows=count)
-            .where(is_new.format("last_hour", "last_fetch"))
-            .groupBy(*SERIES_KEY)
-            .agg(
-                F.min("datetime").alias("first_new_hour"),
-                F.max("datetime").alias("last_hour"),
-                F.max("fetched_at").alias("last_fetch"),
-            )
+    def _advance(self, models: DataFrame, readings: DataFrame, unseen: DataFrame) -> None:
+        """`unseen` are the `readings` that may be new to a model of the last run."""
+        marked = self._marks.read().withColumn("is_known", F.lit(True))
+        marks = materialize(models.select(*SERIES_KEY).join(marked, SERIES_KEY, "left"))
+        news = materialize(_news(marks, readings, unseen))
+        if not news.isEmpty():
+            earlier = self.read(news).join(news, SERIES_KEY).where("datetime < first_new_hour")
+            last = earlier.groupBy(*SERIES_KEY).agg(F.max(F.struct(*STATE)).alias("resumed"))
+            moving = models.join(news, SERIES_KEY, "semi").join(last, SERIES_KEY, "left")
+            states = weekly_states(materialize(moving), readings)
+            self._states.insert_absent(states.withColumn("revision", F.lit(time.time_ns())))
+        latest = (F.max(name).alias(name) for name in ("last_hour", "last_fetch"))
+        united = marks.unionByName(news, allowMissingColumns=True)
+        self._marks.replace(united.groupBy(*SERIES_KEY).agg(*latest))
+
+
+def _news(marks: DataFrame, readings: DataFrame, unseen: DataFrame) -> DataFrame:
+    """Per model with new readings: the first of their hours, and its marks after them."""
+    oldest = (f"string(min({name}))" for name in ("last_hour", "last_fetch"))
+    count, known, marked, *bounds = marks.selectExpr(
+        "count(*)", "count(is_known)", "count(last_hour)", *oldest
+    ).first()
+    is_new = "(datetime > {} OR fetched_at > {}) IS NOT FALSE"
+    fetches = (unseen if known == count else readings).select(*HOUR_KEY, "fetched_at")
+    if 0 < marked == count:
+        fetches = fetches.where(is_new.format(*(f"TIMESTAMP_NTZ '{at}'" for at in bounds)))
+    return (
+        join_lookup(fetches, marks, ["location_id"], "datetime", lookup_rows=count)
+        .where(is_new.format("last_hour", "last_fetch"))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.min("datetime").alias("first_new_hour"),
+            F.max("datetime").alias("last_hour"),
+            F.max("fetched_at").alias("last_fetch"),
         )
+    )
 
 
 def _current(stored: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from hazeline.models.pooled.mlp import Mlp
 from hazeline.models.pooled.search import Estimator
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import SeriesFamily, arima, varma
-from hazeline.models.series.fitting import History, fit_orders, with_skip_reason
+from hazeline.models.series.fitting import History, best_models, fit_orders, with_skip_reason
+from hazeline.models.series.refinement import refine
 from hazeline.operators.features import ALL_WEATHER, WEATHER_SET, FeatureSpec
 from hazeline.operators.metrics import score_predictions, with_errors
 from hazeline.operators.readings import DEFAULT_ZONE, with_default_zone, with_local_time
@@ -167,7 +168,18 @@ def read_leaderboard(store: RunStore) -> DataFrame:
 
 def fit_whole_histories(hours: DataFrame, family: SeriesFamily, store: RunStore) -> DataFrame:
     """`fit_orders` on all hours of each location. Those too short or constant are reported."""
-    history = History.of(hours, family)
+    return _fit_whole(History.of(hours, family), hours, store)
+
+
+def fit_and_store(hours: DataFrame, family: SeriesFamily, store: RunStore) -> DataFrame:
+    """Store each location's closest fit of its whole history. Models of AQI alone are refined."""
+    history, key = History.of(hours, family), ["location_id"]
+    models = best_models(_fit_whole(history, hours, store), key, family, by="mse")
+    is_single = len(family.columns) == 1
+    return store.save_series_models(refine(history, models, key) if is_single else models)
+
+
+def _fit_whole(history: History, hours: DataFrame, store: RunStore) -> DataFrame:
     series = materialize(with_skip_reason(history.whole_series(), hours))
     store.save_skipped(series.where("reason IS NOT NULL").select("location_id", "n", "reason"))
     return fit_orders(history, series.where("reason IS NULL").drop("reason"), ["location_id"])

@@ -16,7 +16,7 @@ from hazeline.models.pooled.scoring import check_features, score, score_splines,
 from hazeline.models.pooled.search import Estimator
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import Order, SeriesFamily, arima, varma
-from hazeline.models.series.fitting import History, best_models, mark_selected
+from hazeline.models.series.fitting import History, mark_selected
 from hazeline.models.series.forecasting import rolling_forecasts
 from hazeline.operators.features import WEATHER_FEATURES, FeatureSpec, feature_table
 from hazeline.operators.metrics import score_predictions, with_errors
@@ -28,7 +28,12 @@ from hazeline.plans.backtests import (
 )
 from hazeline.plans.datasets import load_training_csv, read_dataset, write_dataset
 from hazeline.plans.serving import forecast_with_winners
-from hazeline.plans.training import fit_whole_histories, run_training, save_predictions
+from hazeline.plans.training import (
+    fit_and_store,
+    fit_whole_histories,
+    run_training,
+    save_predictions,
+)
 from hazeline.queries.datasets import train_ready_rows
 from hazeline.schemas import AIR, HORIZON_KEY, HORIZONS, HOUR_KEY, METRICS
 from hazeline.sources.csv_folders import lay_out
@@ -211,9 +216,7 @@ def _order_search(spark: SparkSession, folder: str, family: SeriesFamily) -> Dat
 
 
 def _fit_one_order(spark: SparkSession, folder: str, family: SeriesFamily) -> DataFrame:
-    store = RunStore.fresh(spark)
-    fits = fit_whole_histories(Tables(spark, folder).hours(AIR), family, store)
-    return store.save_series_models(best_models(fits, ["location_id"], family, by="mse"))
+    return fit_and_store(Tables(spark, folder).hours(AIR), family, RunStore.fresh(spark))
 
 
 def _advance_stored(spark: SparkSession, folder: str, family: SeriesFamily) -> DataFrame:

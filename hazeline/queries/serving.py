@@ -82,9 +82,10 @@ def fetch_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``air_fetched`` and ``weather_fetched`` count the window's paired hours that were delivered.
     """
     tables, path = Tables(spark, sf_dir), fresh_path(spark, "serving")
-    requests, supplier = tables["forecast_requests"], responses_by_location(tables["feed_responses"])
+    requests, locations = tables["forecast_requests"], tables["locations"]
+    supplier = responses_by_location(tables["feed_responses"])
     stored = [tables.readings(feed) for feed in FEEDS]
-    answers = fetch_and_serve(requests, supplier, tables["locations"], _catalog(tables), path, stored)
+    answers = fetch_and_serve(requests, supplier, locations, _catalog(tables), path, stored)
     return _advised(answers, tables, *FETCHED.values())
 
 

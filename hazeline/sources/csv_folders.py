@@ -83,10 +83,10 @@ def parse_files(folder: CsvFolder, columns: Sequence[str], time_layout: str) ->
     """
     names = ["datetime", *columns]
     places = (f"int(array_position(split(header, ','), '{name}')) - 1 AS {name}" for name in names)
-    files = folder.files.selectExpr("path", "location_id", "file_name", "header", *places)
+    files = folder.files.selectExpr("path", "location_id", "file_name", *places)
     lines = (
         join_lookup(folder.lines, files, ["path"], "line")
-        .where("line NOT IN ('', header)")
+        .where("line != ''")
         .withColumn("cells", F.split("line", ","))
         .withColumns({name: F.expr(f"get(cells, {name})") for name in names})
         .withColumn("datetime", parse_time(F.col("datetime"), time_layout))
@@ -95,9 +95,10 @@ def parse_files(folder: CsvFolder, columns: Sequence[str], time_layout: str) ->
     typed = lines.where("datetime IS NOT NULL").select(
         *HOUR_KEY, *source, *(parse_number(F.col(name)).alias(name) for name in columns)
     )
+    timeless = lines.where("datetime IS NULL").select("location_id", "file_name", "line")
     return ParsedFiles(
         first_per_group(typed, HOUR_KEY, source).drop("place"),
-        lines.where("datetime IS NULL").select("location_id", "file_name", "line"),
+        timeless.exceptAll(folder.files.select("location_id", "file_name", "header")),
     )
 
 

@@ -61,10 +61,10 @@ class MonthlyStore:
         wanted = stored if months is None else sorted(set(months) & set(stored))
         return self._read([f"{_MONTH}{month}" for month in wanted])
 
-    def versions(self) -> dict[str, int]:
-        """For each part, a number that changes whenever its files do."""
+    def versions(self, rows: DataFrame) -> dict[str, int]:
+        """For each part that `rows` were read from, a number that changes whenever its files do."""
         versions = defaultdict(int)
-        for file in self.read().inputFiles():
+        for file in rows.inputFiles():
             part, _, name = file[file.rindex(_MONTH) :].rpartition("/")
             versions[part] ^= int.from_bytes(hashlib.sha256(name.encode()).digest()[:7])
         return versions
@@ -94,7 +94,7 @@ class MonthlyStore:
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored, materialized, with ``month_tag``.
 
-        Only the keys of the locations and days that `rows` covers are read.
+        Only the parts of `rows` are read, and only keys of their locations and days are compared.
         """
         self.finish_rewrites()
         new = materialize(rows.withColumn("month_tag", month_tag(self.time)))

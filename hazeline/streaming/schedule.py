@@ -1,4 +1,4 @@
-"""The ingest service: as each run falls due, call both feeds and add the new hours to the stores."""
+"""The ingest service: as each run falls due, call both feeds and store the new hours."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from hazeline.sources.feeds import Supplier, failed_calls
 from hazeline.sources.monthly_store import MonthlyStore
 from hazeline.sources.payloads import hourly_rows
 from hazeline.streaming.arrivals import compact_feed_stores, finished, set_aside, start_batches
-from hazeline.workspace import concurrently, lookup_table, materialize
+from hazeline.workspace import concurrently, lookup_table
 
 POLL_INTERVAL = "5 minutes"
 
@@ -54,11 +54,11 @@ class ScheduledIngest:
         """
         ticks = self._spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
 
-        def handle(tick: DataFrame, batch_id: int) -> None:
+        def handle(tick: DataFrame, _batch_id: int) -> None:
             for (micros,) in tick.collect():
                 now = datetime(1970, 1, 1) + timedelta(microseconds=micros)
                 days = max(self._lookback_days, self._days_since_last_run(now))
-                self._run(requests_for(locations, lookback_days=days, now=now), batch_id)
+                self._run(requests_for(locations, lookback_days=days, now=now), batch=micros)
 
         clock = ticks.select(F.unix_micros(F.current_timestamp()))
         return start_batches(clock, handle, f"{self.root}/_clock", every, self.tidy)
@@ -70,7 +70,8 @@ class ScheduledIngest:
     def report(self, months: Collection[str] | None = None) -> DataFrame:
         """Each finished run with its status, the hours it fetched, and those that it added.
 
-        Calls without a valid answer are listed in ``root/failed_calls``.
+        Calls without a valid answer are listed in ``root/failed_calls``, by the number of their
+        batch or the time of their tick.
         """
         return self._ledger.read(months).drop("month_tag")
 
@@ -79,7 +80,7 @@ class ScheduledIngest:
         compact_feed_stores(self._spark, self.root)
         self._ledger.compact(finished(self._ledger))
 
-    def _run(self, requests: DataFrame, batch_id: int) -> None:
+    def _run(self, requests: DataFrame, batch: int) -> None:
         due = self._ledger.absent(requests.dropDuplicates(["request_id"])).drop("month_tag")
         if due.isEmpty():
             return
@@ -90,12 +91,12 @@ class ScheduledIngest:
             """The stored hours that name these runs; so a repeated run counts as it first would."""
             store = MonthlyStore.of_feed(self._spark, self.root, feed)
             hours = hourly_rows(runs.counted, feed, ["location_id"])
-            before = store.read_location_months(hours.withColumn("month_tag", month_tag("datetime")))
-            own = before.join(ids, "request_id", "left_semi").select("request_id")
+            months = hours.withColumn("month_tag", month_tag("datetime"))
+            own = store.read_location_months(months).join(ids, "request_id").select("request_id")
             added = store.insert_absent(runs.first_hours(feed)).select("request_id")
             return own.union(added).withColumn("feed", F.lit(feed.name))
 
-        aside = partial(set_aside, failed_calls(runs.answers), f"{self.root}/failed_calls", batch_id)
+        aside = partial(set_aside, failed_calls(runs.answers), f"{self.root}/failed_calls", batch)
         _, *inserted = concurrently(self._spark, [aside, *(partial(insert, f) for f in FEEDS)])
         self._ledger.insert_absent(runs.outcomes(reduce(DataFrame.union, inserted), "requested_at"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.models.series.families import Order, SeriesFamily, arima, varma
 from hazeline.models.series.fitting import MIN_ROWS, History, best_models, fit_orders
 from hazeline.models.series.forecasting import rolling_forecasts
+from hazeline.models.series.refinement import refine
 from hazeline.operators.features import WEATHER_FEATURES
 from hazeline.plans.backtests import Experiment, backtest_series
 from hazeline.plans.training import fit_whole_histories
@@ -175,6 +176,30 @@ def test_known_arma_coefficients_are_recovered(spark):
     assert [model.ar[0][0], model.ma[0][0], model.mse] == pytest.approx([0.7, 0.4, 1], abs=0.04)
 
 
+@pytest.mark.parametrize("order", [Order(1, 0, 1), Order(1, 1, 1)])
+def test_refined_fits_of_one_block_and_of_many_reach_the_least_errors(spark, order):
+    shocks = np.random.default_rng(1).normal(size=601)
+    w = np.convolve(shocks[1:] + 0.9 * shocks[:-1], 0.6 ** np.arange(600))[:600]
+    values = {count: 100 + (w.cumsum() if order.d else w)[:count] for count in (140, 600)}
+    hours = pd.concat(series(count, us_aqi=y) for count, y in values.items())
+    history, models = fit_one(spark, hours, replace(arima(), orders=(order,), long_lags=3))
+    rough = dict(models.select("location_id", "mse").collect())
+
+    for fit in refine(history, models, ["location_id"]).collect():
+        w = np.diff(values[fit.location_id], order.d)
+        ar, ma = matrices(fit.ar, 1), matrices(fit.ma, 1)
+        errors = one_step_errors(w[:, None], fit.intercept, ar, ma)
+        assert fit.mse == pytest.approx(np.mean(errors[1:] ** 2), rel=1e-9)
+        # For each moving-average weight of a fine grid, the rest is plain least squares.
+        grid, columns = np.linspace(-0.99, 0.99, 991)[:, None], [np.zeros(3)]
+        for row in np.c_[w[1:], w[:-1], np.full(len(w) - 1, order.d == 0)]:
+            columns.append(row - grid * columns[-1])
+        tables = np.stack(columns[1:], axis=1)
+        left = (t[:, 0] - t[:, 1:] @ np.linalg.lstsq(t[:, 1:], t[:, 0])[0] for t in tables)
+        least = min(np.mean(misses**2) for misses in left)
+        assert fit.mse < 1.001 * least < rough[fit.location_id] / 1.01
+
+
 def test_forecasts_use_future_inputs_and_repeat_the_last(spark):
     hours = learnable_hours(1, 320)
     family = SeriesFamily("VARMA", (Order(1, 0, 1),), ("us_aqi", "pm25"), ("wind_speed", "rain"))

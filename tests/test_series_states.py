@@ -79,10 +79,9 @@ def test_an_as_of_join_finds_the_latest_version_of_each_table(spark):
 
 
 def test_late_hours_and_stopped_runs_do_not_change_a_forecast(spark, models, tmp_path, monkeypatch):
-    hours = readings_of(1500).drop(index=range(500, 900))
+    hours = readings_of(1500).drop(index=[*range(500, 850), *range(851, 900)])
     hours.loc[[1, 167, 168, 1010], "ozone"] = np.nan
-    hours.loc[[200, 700], "fetched_at"] = START + 1400 * HOUR
-    hours = hours.dropna(subset="datetime").astype({"location_id": int})
+    hours.loc[[200, 850], "fetched_at"] = START + 1400 * HOUR
     readings, states = to_spark(spark, hours), SeriesStates(spark, str(tmp_path))
 
     def known_at(hour):
@@ -93,19 +92,20 @@ def test_late_hours_and_stopped_runs_do_not_change_a_forecast(spark, models, tmp
         patch.setattr(Snapshot, "replace", lambda *_: 1 / 0)
         states.advance(models, known_at(400))
     states.advance(models, known_at(1100))
-    requests = requests_at(spark, [-1, 1.5, 2, 3, 168, 199, 200.5, 680, 700, 900, 1010, 1343, 1600])
+    requests = requests_at(spark, [-1, 1.5, 2, 3, 168, 199, 200.5, 680, 750, 900, 1010, 1343, 1600])
     found = states.forecast(requests, models, readings).collect()
     assert_as_replayed(found, requests, models, readings)
 
     holding = sorted(states.read().collect())
     states.compact()
     assert sorted(states.read().collect()) == holding
-    assert spark.read.parquet(f"{tmp_path}/states").count() == len(holding) == 2 * 7
+    weeks = np.unique(hours.datetime.to_numpy().astype("datetime64[W]"))
+    assert spark.read.parquet(f"{tmp_path}/states").count() == len(holding) == 2 * len(weeks)
 
 
-def test_a_run_reads_only_the_hours_after_its_states_until_they_are_forgotten(spark, models, tmp_path):
-    hours, states = readings_of(20_000), SeriesStates(spark, str(tmp_path))
-    store, requests = MonthlyStore.of_feed(spark, str(tmp_path), AIR), requests_at(spark, [20_000])
+def test_a_run_reads_only_the_hours_after_its_states_until_forgotten(spark, models, tmp_path):
+    hours, store = readings_of(20_000), MonthlyStore.of_feed(spark, str(tmp_path), AIR)
+    states, requests = SeriesStates(spark, str(tmp_path), store), requests_at(spark, [20_000])
     store.insert_absent(to_spark(spark, hours[:-5]))
     states.advance(models, store.read())
     store.insert_absent(to_spark(spark, hours[-5:]))
@@ -114,6 +114,7 @@ def test_a_run_reads_only_the_hours_after_its_states_until_they_are_forgotten(sp
     assert sum(map(sum, tasks)) < len(hours) / 4
     assert_as_replayed(found, requests, models, store.read())
 
+    store.replace_all(to_spark(spark, hours[-10:]))
     states.forget(models)
-    states.advance(models, to_spark(spark, hours[-10:]))
+    states.advance(models, store.read())
     assert states.read().agg(F.max("position")).first()[0] == 9
