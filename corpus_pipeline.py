@@ -7,7 +7,8 @@ so a lost executor never sends the job back further than one stage.
 The first three stages only remove rows, and return the columns of ``documents``; any others are
 dropped. Null languages and sources form groups of their own, and a null text is empty, so the
 quality stage removes it. Repeated rows pass the filters together and leave the near-duplicate
-stage as one. An empty table stays empty.
+stage as one. A text of any length is judged whole, and only packing cuts it. An empty table stays
+empty.
 """
 
 from __future__ import annotations
