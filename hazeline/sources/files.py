@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._handle)
 
