@@ -55,6 +55,8 @@ class Buckets:
             *places, content = batch.columns
             numbers = *(column.to_numpy() for column in places), np.zeros(len(batch), np.int64)
             yield from self._deal(Excerpts(*numbers, content.cast(pa.large_binary())), 0)
+        # An idle worker would otherwise keep the most memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
     def settle(self, bucket: int, rows: Iterable[pa.RecordBatch]) -> Rows:
         """Turn a bucket's blocks into spans, or, if they are too many, into those of next level."""
@@ -80,7 +82,9 @@ class Buckets:
             yield from self._deal(Excerpts.joined(held), level + 1)
         elif held:
             held = [Excerpts.joined(held)]
-            yield self._repeats(held[0], *(yield from self._fold(held[0])))
+            kept, leaders = yield from self._fold(held[0])
+            yield self._repeats(held.pop(), kept, leaders)
+        pa.default_memory_pool().release_unused()
 
     def _deal(self, whole: Excerpts, level: int) -> Rows:
         compressor, seed_bytes = zstandard.ZstdCompressor(level=1), self.seed_bytes[level]
