@@ -3,11 +3,15 @@
 Suffixes that begin with the same window have the same seed, and so meet in one bucket. A bucket
 that is too full hands its suffixes on to the next *level*, whose seeds are longer. On the last
 level a seed is the whole window, so different windows spread evenly there.
+
+With very many buckets, a task would have next to nothing for each. Suffixes then travel in hops:
+first to a wide range of buckets, and from there to ever narrower ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Generator, Iterable, Iterator
+import math
+from collections.abc import Generator, Iterable, Iterator, Sized
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +22,8 @@ from hazeline.llm.batches import bounded_slices
 from hazeline.llm.excerpts import WORD_BYTES, Excerpts, machine_words
 from hazeline.llm.suffixes import previous_factors, ragged_range, sort_suffixes
 
-# A row is either a `block` of excerpts of some `size`, or a span that is known to be a repeat.
+# A row is either a span that is known to be a repeat, or a `block` of excerpts of some `size` for
+# the range that begins with `bucket`. There an excerpt's seed is its shelf within that range.
 ROWS = pa.schema(
     {"bucket": pa.int32(), "block": pa.binary()}
     | dict.fromkeys(["size", "doc_id", "version", "start", "end"], pa.int64())
@@ -36,13 +41,21 @@ Rows = Iterator[pa.RecordBatch]
 class Buckets:
     """`count` buckets a level, for matches of `window` bytes and up to `capacity` bytes each.
 
-    Those known to be `crowded` are passed over, so that their suffixes never meet in one task.
+    Those known to be `crowded` are passed over, so that their suffixes never meet in one task. One
+    hop divides a range of buckets into at most `fan_out`.
     """
 
     window: int
     count: int
     capacity: int
     crowded: tuple[int, ...] = ()
+    fan_out: float = math.inf
+
+    @property
+    def widths(self) -> list[int]:
+        """How many buckets a range has after each hop."""
+        hops = max(math.ceil(math.log(self.count) / math.log(self.fan_out)), 1)
+        return [math.ceil(self.count ** (1 / hops)) ** left for left in reversed(range(hops))]
 
     @property
     def seed_bytes(self) -> list[int]:
@@ -58,6 +71,18 @@ class Buckets:
         # An idle worker would otherwise keep the most memory that it ever used.
         pa.default_memory_pool().release_unused()
 
+    def forward(self, width: int, first: int, rows: Iterable[pa.RecordBatch]) -> Rows:
+        """Divide some blocks of the range from bucket `first` on into ranges of `width`."""
+        decompressor = zstandard.ZstdDecompressor()
+        for batch in rows:
+            yield batch.filter(batch["block"].is_null()).cast(ROWS)
+            blocks, sizes = batch["block"].drop_null(), batch["size"].drop_null().to_numpy()
+            for some in filter(len, _groups(2 * np.cumsum(sizes) // self.capacity)):
+                parts = [Excerpts.unpacked(b.as_py(), decompressor) for b in blocks.take(some)]
+                excerpts = Excerpts.joined(parts)
+                shelves = first * _SHELVES + excerpts.seed
+                yield _blocks(excerpts._replace(seed=shelves), np.arange(len(shelves)), width)
+
     def settle(self, bucket: int, rows: Iterable[pa.RecordBatch]) -> Rows:
         """Turn a bucket's blocks into spans, or, if they are too many, into those of next level."""
         level, decompressor = bucket // self.count, zstandard.ZstdDecompressor()
@@ -87,23 +112,16 @@ class Buckets:
         pa.default_memory_pool().release_unused()
 
     def _deal(self, whole: Excerpts, level: int) -> Rows:
-        compressor, seed_bytes = zstandard.ZstdCompressor(level=1), self.seed_bytes[level]
+        seed_bytes, shelves = self.seed_bytes[level], self.count * _SHELVES
         # The fewer windows share a seed, the more bytes their excerpts take.
         growth = 1 + 2 * self.window // (self.window - seed_bytes + 2)
         for some in bounded_slices(whole.content, self.capacity // (2 * growth) + 1):
             excerpts = whole.take(np.arange(some.start, some.stop)).cut(self.window, seed_bytes)
             kept, _ = yield from self._fold(excerpts)
-            bucket = level * self.count + excerpts.seed[kept] // _SHELVES % self.count
-            excerpts = excerpts._replace(seed=excerpts.seed % _SHELVES)
-            passed_over = np.isin(bucket, self.crowded) & (level + 1 < len(self.seed_bytes))
-            numbers, sizes, blocks = [], [], []
-            for rows in _groups(bucket):
-                if not passed_over[rows[0]]:
-                    block = excerpts.take(kept[rows])
-                    numbers.append(bucket[rows[0]])
-                    sizes.append(block.content.nbytes)
-                    blocks.append(block.packed(compressor))
-            yield _rows(bucket=numbers, size=sizes, block=blocks)
+            excerpts = excerpts._replace(seed=level * shelves + excerpts.seed % shelves)
+            passed_over = np.isin(excerpts.seed[kept] // _SHELVES, self.crowded)
+            passed_over &= level + 1 < len(self.seed_bytes)
+            yield _blocks(excerpts, kept[~passed_over], self.widths[0])
             if passed_over.any():
                 yield from self._deal(excerpts.take(kept[passed_over]), level + 1)
 
@@ -145,13 +163,21 @@ class Buckets:
         opens = np.ones(len(rows), bool)
         opens[1:] = (doc_id[1:] != doc_id[:-1]) | (version[1:] != version[:-1])
         opens[1:] |= start[1:] != end[:-1] - self.window + 1
-        return _rows(
-            bucket=(doc_id ^ start)[opens] % self.count,
-            doc_id=doc_id[opens],
-            version=version[opens],
-            start=start[opens],
-            end=end[np.roll(opens, -1)],
-        )
+        ends = end[np.roll(opens, -1)]
+        return _rows(doc_id=doc_id[opens], version=version[opens], start=start[opens], end=ends)
+
+
+def _blocks(excerpts: Excerpts, rows: np.ndarray, width: int) -> pa.RecordBatch:
+    """Some `rows` of excerpts whose seeds number all shelves, in a block per `width` buckets."""
+    ranges, within = np.divmod(excerpts.seed, width * _SHELVES)
+    excerpts, compressor = excerpts._replace(seed=within), zstandard.ZstdCompressor(level=1)
+    firsts, sizes, blocks = [], [], []
+    for own in (rows[part] for part in _groups(ranges[rows]) if len(part)):
+        block = excerpts.take(own)
+        firsts.append(ranges[own[0]] * width)
+        sizes.append(block.content.nbytes)
+        blocks.append(block.packed(compressor))
+    return _rows(bucket=firsts, size=sizes, block=blocks)
 
 
 def _long_factors(excerpts: Excerpts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,6 +209,6 @@ def _groups(keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, 1 + np.flatnonzero(np.diff(keys[order])))
 
 
-def _rows(**columns: Iterable) -> pa.RecordBatch:
-    count = len(columns["bucket"])
+def _rows(**columns: Sized) -> pa.RecordBatch:
+    count = max(map(len, columns.values()))
     return pa.record_batch([columns.get(f.name, pa.nulls(count, f.type)) for f in ROWS], ROWS)

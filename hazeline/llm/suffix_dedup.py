@@ -8,9 +8,10 @@ the bucket; what is removed follows from comparing bytes, and is exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hazeline.llm.columns import let, unpacked
 from hazeline.llm.excerpts import MIN_WINDOW
-from hazeline.llm.suffix_buckets import ROWS, Buckets
+from hazeline.llm.suffix_buckets import ROWS, Buckets, Rows
 from hazeline.sources.exchange import save_parquet
 from hazeline.workspace import fresh_path, shuffle_partitions
 
@@ -31,6 +32,8 @@ _SPANS = "array<struct<start: long, end: long>>"
 _PART_BYTES = 1 << 20
 # A bucket overflows at this many bytes per planned suffix, over twice what excerpts usually take.
 _BYTES_PER_SUFFIX = 8
+# A hop fills one block for about this many bytes of a bucket's capacity.
+_BLOCK_BYTES, _MIN_FAN_OUT = 16 << 10, 32
 # Crowded buckets are looked for in a sample of this size. Each holds one part in `_MAX_CROWDED` of
 # the sample at least, which bounds their number.
 _SAMPLE_BYTES = 16 << 20
@@ -76,21 +79,29 @@ def remove_repeated_passages(
 
 def _repeated_spans(rows: DataFrame, total: int, window: int, bucket_suffixes: int) -> DataFrame:
     """Stretches of repeated windows. No window is in two, so their starts and ends rise alike."""
-    spark, schema = rows.sparkSession, from_arrow_schema(ROWS)
-    tasks = shuffle_partitions(spark)
-    count = tasks * max(math.ceil(total / bucket_suffixes / tasks), 1)
-    buckets = Buckets(window, count, _BYTES_PER_SUFFIX * bucket_suffixes)
+    tasks, capacity = shuffle_partitions(rows.sparkSession), _BYTES_PER_SUFFIX * bucket_suffixes
+    buckets = Buckets(window, tasks * max(math.ceil(total / bucket_suffixes / tasks), 1), capacity)
     texts = rows.where(f"doc_id IS NOT NULL AND length(content) >= {window}").drop("row")
-    if total > bucket_suffixes:
-        buckets = replace(buckets, crowded=_crowded(texts, total, buckets))
+    crowded = _crowded(texts, total, buckets) if total > bucket_suffixes else ()
+    buckets = replace(buckets, crowded=crowded, fan_out=max(capacity // _BLOCK_BYTES, _MIN_FAN_OUT))
 
-    def settle(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return buckets.settle(key[0].as_py(), batches)
+    def hop(sent: DataFrame, width: int, handle: Callable[..., Rows]) -> DataFrame:
+        """Bring blocks to their range. Spans go anywhere, and several tasks share a wide range."""
 
-    waiting, found = _parts(texts, window).mapInArrow(buckets.deal, schema), []
+        def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return handle(key[0].as_py() // shares * width, (b.select(ROWS.names) for b in batches))
+
+        shares = max(tasks * width // buckets.count, 1)
+        own = f"bucket DIV {width} * {shares} + spark_partition_id() % {shares}"
+        place = F.expr(f"int(ifnull({own}, pmod(hash(doc_id, start), {tasks})))")
+        grouped = sent.withColumn("place", place).repartitionById(tasks, "place").groupBy("place")
+        return grouped.applyInArrow(run, sent.schema)
+
+    waiting, found = _parts(texts, window).mapInArrow(buckets.deal, from_arrow_schema(ROWS)), []
     while not found or not waiting.isEmpty():
-        grouped = waiting.repartitionById(tasks, "bucket").groupBy("bucket")
-        settled = _written(grouped.applyInArrow(settle, schema))
+        for wide, narrow in pairwise(buckets.widths):
+            waiting = hop(waiting, wide, partial(buckets.forward, narrow))
+        settled = _written(hop(waiting, 1, buckets.settle))
         found.append(settled.where("size IS NULL").select(*_TEXT_KEY, "start", "end"))
         waiting = settled.where("size IS NOT NULL")
     return reduce(DataFrame.union, found)

@@ -83,13 +83,32 @@ def test_buckets_that_overflow_unforeseen_hand_their_suffixes_on(spark, monkeypa
     assert_as_brute_force(spark, rows, bucket_suffixes=400)
 
 
-def test_a_crowded_bucket_is_spread_and_copies_are_folded_before_the_shuffle():
-    def sizes(texts, buckets):
-        places = [np.arange(len(texts)), *np.zeros((2, len(texts)), int)]
-        batch = pa.record_batch([*places, pa.array(texts).cast(pa.binary())], list("ivsc"))
-        rows = pa.Table.from_batches(buckets.deal([batch])).filter(pc.field("size") > 0)
-        return np.bincount(rows["bucket"], rows["size"])
+def dealt(texts, buckets):
+    places = [np.arange(len(texts)), *np.zeros((2, len(texts)), int)]
+    batch = pa.record_batch([*places, pa.array(texts).cast(pa.binary())], list("ivsc"))
+    return pa.Table.from_batches(buckets.deal([batch])).filter(pc.field("size") > 0)
+
+
+def sizes(texts, buckets):
+    blocks = dealt(texts, buckets)
+    return np.bincount(blocks["bucket"], blocks["size"])
+
 
+def test_hops_fill_few_blocks_at_a_time_and_end_in_the_same_buckets():
+    texts = [prose(seed, 100) for seed in range(50)]
+    buckets = Buckets(50, 700, 1 << 26, fan_out=10)
+    blocks = dealt(texts, buckets)
+    assert buckets.widths == [81, 9, 1] and len(blocks) <= 10
+    for width in buckets.widths[1:]:
+        rows = filter(len, blocks.to_batches(max_chunksize=1))
+        sent = [b for row in rows for b in buckets.forward(width, row["bucket"][0].as_py(), [row])]
+        blocks = pa.Table.from_batches(filter(len, sent))
+        assert max(map(len, sent)) <= 10
+    direct = sizes(texts, Buckets(50, 700, 1 << 26))
+    np.testing.assert_array_equal(np.bincount(blocks["bucket"], blocks["size"]), direct)
+
+
+def test_a_crowded_bucket_is_spread_and_copies_are_folded_before_the_shuffle():
     texts = with_common_phrase(2000)
     plain = sizes(texts, Buckets(50, 100, 1 << 26))
     crowded = tuple(np.flatnonzero(plain > 3 * plain.mean()))
