@@ -119,10 +119,14 @@ class MonthlyStore:
         Stored rows always win, so a replay adds nothing. No existing file is touched.
         """
         new = self.absent(rows)
-        self._record_buckets()
-        self._sorted_writer(new).mode("append").parquet(self.folder.path)
+        self.append(new)
         return new
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that are known to be absent."""
+        self._record_buckets()
+        self._sorted_writer(materialize(rows)).mode("append").parquet(self.folder.path)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. If this is stopped, it has to be done again."""
         writer = self._sorted_writer(rows).mode("overwrite")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,20 +52,28 @@ class ScheduledIngest:
         Spark records the time of each tick, so a repeated tick makes the same requests. After a
         pause longer than the lookback, the first run reaches back to the day of the last one.
         """
-        ticks = self._spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        source = self._spark.readStream.format("rate-micro-batch")
+        ticks = source.load(rowsPerBatch=1, numPartitions=1)
+        previous: date | None = None
 
         def handle(tick: DataFrame, _batch_id: int) -> None:
+            """Only the first tick after a start can be a repeat, so only it reads the ledger."""
+            nonlocal previous
             for (micros,) in tick.collect():
                 now = datetime(1970, 1, 1) + timedelta(microseconds=micros)
-                days = max(self._lookback_days, self._days_since_last_run(now))
-                self._run(requests_for(locations, lookback_days=days, now=now), batch=micros)
+                pause = now.date() - (previous or self._last_day_before(now))
+                days = max(self._lookback_days, pause.days)
+                requests = requests_for(locations, lookback_days=days, now=now)
+                (self._run if previous else self._run_unfinished)(requests, micros)
+                previous = now.date()
 
         clock = ticks.select(F.unix_micros(F.current_timestamp()))
         return start_batches(clock, handle, f"{self.root}/_clock", every, self.tidy)
 
     def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a stream of requests, which come in the order in which they were made."""
-        return start_batches(requests, self._run, f"{self.root}/_requests", every, self.tidy)
+        progress = f"{self.root}/_requests"
+        return start_batches(requests, self._run_unfinished, progress, every, self.tidy)
 
     def report(self, months: Collection[str] | None = None) -> DataFrame:
         """Each finished run with its status, the hours it fetched, and those that it added.
@@ -80,10 +88,12 @@ class ScheduledIngest:
         compact_feed_stores(self._spark, self.root)
         self._ledger.compact(finished(self._ledger))
 
-    def _run(self, requests: DataFrame, batch: int) -> None:
+    def _run_unfinished(self, requests: DataFrame, batch: int) -> None:
         due = self._ledger.absent(requests.dropDuplicates(["request_id"])).drop("month_tag")
-        if due.isEmpty():
-            return
+        if not due.isEmpty():
+            self._run(due, batch)
+
+    def _run(self, due: DataFrame, batch: int) -> None:
         runs = FetchedRuns.of(due, self._supplier, self._lookback_days, self._chunk_days)
         ids = lookup_table(due.select("request_id"))
 
@@ -98,10 +108,9 @@ class ScheduledIngest:
 
         aside = partial(set_aside, failed_calls(runs.answers), f"{self.root}/failed_calls", batch)
         _, *inserted = concurrently(self._spark, [aside, *(partial(insert, f) for f in FEEDS)])
-        self._ledger.insert_absent(runs.outcomes(reduce(DataFrame.union, inserted), "requested_at"))
+        self._ledger.append(runs.outcomes(reduce(DataFrame.union, inserted), "requested_at"))
 
-    def _days_since_last_run(self, now: datetime) -> int:
+    def _last_day_before(self, now: datetime) -> date:
         latest = self._ledger.read(self._ledger.months()[-2:])
         earlier = latest.where(f"requested_at < TIMESTAMP_NTZ '{now}'")
-        day = earlier.selectExpr("date(max(requested_at))").first()[0]
-        return (now.date() - day).days if day else 0
+        return earlier.selectExpr("date(max(requested_at))").first()[0] or now.date()
