@@ -18,6 +18,7 @@ from hazeline.models.pooled.search import Estimator
 from hazeline.models.pooled.svr import Svr
 from hazeline.models.series.families import SeriesFamily, arima, varma
 from hazeline.models.series.fitting import History, best_models, fit_orders, with_skip_reason
+from hazeline.models.series.joint_refinement import refine_jointly
 from hazeline.models.series.refinement import refine
 from hazeline.operators.features import ALL_WEATHER, WEATHER_SET, FeatureSpec
 from hazeline.operators.metrics import score_predictions, with_errors
@@ -172,11 +173,11 @@ def fit_whole_histories(hours: DataFrame, family: SeriesFamily, store: RunStore)
 
 
 def fit_and_store(hours: DataFrame, family: SeriesFamily, store: RunStore) -> DataFrame:
-    """Store each location's closest fit of its whole history. Models of AQI alone are refined."""
+    """Store each location's closest fit of its whole history, refined by Gauss-Newton steps."""
     history, key = History.of(hours, family), ["location_id"]
     models = best_models(_fit_whole(history, hours, store), key, family, by="mse")
-    is_single = len(family.columns) == 1
-    return store.save_series_models(refine(history, models, key) if is_single else models)
+    improve = refine if len(family.columns) == 1 else refine_jointly
+    return store.save_series_models(improve(history, models, key))
 
 
 def _fit_whole(history: History, hours: DataFrame, store: RunStore) -> DataFrame:

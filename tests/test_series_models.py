@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.models.series.families import Order, SeriesFamily, arima, varma
 from hazeline.models.series.fitting import MIN_ROWS, History, best_models, fit_orders
 from hazeline.models.series.forecasting import rolling_forecasts
+from hazeline.models.series.joint_refinement import refine_jointly
 from hazeline.models.series.refinement import refine
 from hazeline.operators.features import WEATHER_FEATURES
 from hazeline.plans.backtests import Experiment, backtest_series
@@ -200,6 +201,36 @@ def test_refined_fits_of_one_block_and_of_many_reach_the_least_errors(spark, ord
         assert fit.mse < 1.001 * least < rough[fit.location_id] / 1.01
 
 
+def test_refined_joint_fits_of_one_block_and_of_many_reach_a_plain_optimum(spark):
+    shocks, w = np.random.default_rng(2).normal(size=(400, 2)), np.zeros((400, 2))
+    truth = np.array([0, 0, 0.6, 0.1, -0.2, 0.5, 0.7, 0.3, -0.1, 0.8])
+    ar, ma = truth[2:].reshape(2, 2, 2)
+    for t in range(1, len(w)):
+        w[t] = ar @ w[t - 1] + ma @ shocks[t - 1] + shocks[t]
+    hours = pd.concat(series(n, us_aqi=100 + w[:n, 0], pm25=50 + w[:n, 1]) for n in (140, 400))
+    family = SeriesFamily("VARMA", (Order(1, 0, 1),), ("us_aqi", "pm25"), long_lags=2)
+    history, models = fit_one(spark, hours, family)
+    rough = dict(models.select("location_id", "mse").collect())
+
+    def errors(z, point):
+        return one_step_errors(z, point[:2], *point[2:].reshape(2, 1, 2, 2))[1:].ravel()
+
+    fits = refine_jointly(history, models, ["location_id"]).collect()
+    assert len(fits) == 2
+    for fit in fits:
+        z = (w[: fit.n] - w[: fit.n].mean(axis=0)) / w[: fit.n].std(axis=0)
+        left = errors(z, np.r_[fit.intercept, *fit.ar, *fit.ma]).reshape(-1, 2)
+        assert fit.mse == pytest.approx(np.mean(left**2), rel=1e-9)
+        assert fit.log_det == pytest.approx(np.linalg.slogdet(left.T @ left / len(left))[1])
+        # Half steps from the true coefficients, with derivatives by finite differences.
+        best = truth
+        for _ in range(25):
+            here = errors(z, best)
+            slopes = [(errors(z, best + nudge) - here) / 1e-6 for nudge in 1e-6 * np.eye(10)]
+            best = best - np.linalg.lstsq(np.transpose(slopes), here)[0] / 2
+        assert fit.mse < 1.002 * np.mean(errors(z, best) ** 2) < rough[fit.location_id] / 1.002
+
+
 def test_forecasts_use_future_inputs_and_repeat_the_last(spark):
     hours = learnable_hours(1, 320)
     family = SeriesFamily("VARMA", (Order(1, 0, 1),), ("us_aqi", "pm25"), ("wind_speed", "rain"))
