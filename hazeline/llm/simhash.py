@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hazeline.llm.bloom_cascade import BloomFilter
 from hazeline.llm.columns import salt_of, text_of
 from hazeline.llm.components import DisjointSets, connected_components
 from hazeline.operators.skew import join_lookup
@@ -31,6 +32,8 @@ from hazeline.workspace import materialize, spread
 HASH_SEED = 42
 AXES = 32
 CELL_POINTS = 1024
+# A Bloom filter of this many ids takes about 1 MB.
+FILTER_IDS = 1_000_000
 
 _LOW_BITS = 0x5555555555555555
 _SAME_COORDINATE = 3 / 8
@@ -75,12 +78,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, filter_ids: int = FILTER_IDS
 ) -> DataFrame:
     """The rows of `docs` that stay when each near-duplicate group keeps exactly one.
 
     The smallest `doc_id` stays, and a null id only if the group has no other. Of rows that repeat
     both id and text, one stays. All columns are returned unchanged.
+
+    A Bloom filter of the ids that lose a row lets all others pass without a shuffle; only its hits
+    are joined exactly. If it would hold more than `filter_ids`, all rows are joined instead.
     """
     identity = F.struct(
         F.col("doc_id").isNull().alias("nameless"),
@@ -89,9 +95,21 @@ def drop_near_duplicates(
     ).alias("identity")
     prints = materialize(docs.select(identity, simhash("text", shingle_words).alias("fingerprint")))
     grouped = _with_group_minimum(prints, "identity", max_distance)
-    keepers = grouped.where(F.col("identity") == F.col("minimum")).select("identity")
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(keepers.hint("merge"), "identity", "semi").select("row.*")
+    losing = materialize(
+        grouped.groupBy("identity")
+        .agg(F.count("*").alias("copies"), F.expr("bool_or(identity = minimum) AS stays"))
+        .where("copies > 1 OR NOT stays")
+    )
+    may_lose, count = F.lit(True), losing.count()
+    if count == 0:
+        return docs
+    if count <= filter_ids:
+        ids = losing.selectExpr("identity.doc_id AS key")
+        may_lose = BloomFilter.of(ids, count, count, HASH_SEED).accepts(F.col("doc_id"))
+    hits = docs.where(may_lose).select(identity, F.struct("*").alias("row"))
+    going = losing.where("NOT stays").select("identity").hint("merge")
+    spared = hits.dropDuplicates(["identity"]).join(going, "identity", "anti").select("row.*")
+    return docs.where(~may_lose).union(spared)
 
 
 def fingerprint_links(

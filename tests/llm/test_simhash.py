@@ -18,6 +18,7 @@ from hazeline.llm.simhash import (
 )
 from hazeline.workspace import BROADCAST_ROWS_SETTING
 from tests.llm.building import ODD_TEXTS, documents, prose, table, with_clashing
+from tests.measuring import shuffled_rows
 
 
 def fingerprint(text: str | None, size: int = 3) -> int:
@@ -113,6 +114,16 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, setting, broadcast_
     assert len(found) == 5 and set(found) == {(5, a), (None, b), (9, c), (9, d), (2, None)}
 
 
+@pytest.mark.parametrize(("filter_ids", "most_shuffled"), [(20, 80), (19, 440)])
+def test_only_possible_copies_are_shuffled_while_their_ids_fit(spark, filter_ids, most_shuffled):
+    rows = [(doc_id, prose(doc_id % 400, 50)) for doc_id in range(420)]
+    docs = table(spark, "doc_id long, text string", rows)
+    kept = drop_near_duplicates(docs, filter_ids=filter_ids)
+    with shuffled_rows(spark) as stages:
+        assert sorted(kept.collect()) == rows[:400]
+    assert 40 <= sum(map(sum, stages)) <= most_shuffled
+
+
 def test_null_and_repeated_ids_are_all_returned(spark):
     rows = [(5, "a"), (5, "a"), (None, "a"), (None, "b")]
     found = near_duplicate_groups(table(spark, "doc_id long, text string", rows))
