@@ -28,6 +28,7 @@ from hazeline.plans.monthly_dataset import MonthlyDataset
 from hazeline.plans.series_states import SeriesStates
 from hazeline.schemas import AIR, FEEDS, HORIZONS, REQUESTS_SCHEMA, RESPONSES_SCHEMA, WEATHER, Feed
 from hazeline.sources.exchange import save_json
+from hazeline.sources.feed_source import FeedSource
 from hazeline.sources.feeds import (
     Supplier,
     fetched_responses,
@@ -78,6 +79,14 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     report.months_written.orderBy("feed", "month_tag").show()
 
 
+def _fetch(spark: SparkSession, options: Namespace) -> None:
+    """Call the feeds for a range of dates, and add their raw responses to an archive or inbox."""
+    locations = f"{options.tables.rstrip('/')}/locations.parquet"
+    source = FeedSource(options.fetch, locations, options.connections)
+    responses = source.read(spark, options.start_date, options.end_date, options.where)
+    responses.write.mode("append").parquet(options.output)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Overwrite the months that dated requests touch, and recompute the dataset around them."""
     tables = Tables(spark, options.tables)
@@ -273,6 +282,13 @@ def _parser() -> ArgumentParser:
         option("--end-date", type=date.fromisoformat, help="last day, inclusive")
         option("--queued", action="store_true", help="run the table ingest_requests instead")
 
+    option = command(_fetch, "tables", "output").add_argument
+    option("--fetch", type=pkgutil.resolve_name, required=True, help="module:function to call")
+    option("--start-date", type=date.fromisoformat, required=True, help="first day")
+    option("--end-date", type=date.fromisoformat, required=True, help="last day, inclusive")
+    option("--where", default="true", help="SQL condition on location_id, feed and the dates")
+    option("--connections", type=int, default=8, help="calls made at the same time")
+
     option = command(_dataset, "output").add_mutually_exclusive_group(required=True).add_argument
     option("--tables", help="from the fetched rows in this folder of tables")
     option("--store", help="from the monthly stores under this root")
