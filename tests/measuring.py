@@ -1,4 +1,4 @@
-"""How many rows Spark's tasks read, according to an event log."""
+"""How much Spark's tasks read and shuffle, according to an event log."""
 
 from __future__ import annotations
 
@@ -17,9 +17,32 @@ def shuffled_rows(spark: SparkSession, scans: bool = False) -> Iterator[list[lis
     """A list that, after the block, has the rows that each task of each stage read by shuffle.
 
     With `scans`, the rows that it read from files count too.
-    Only the block is logged; a log of the whole session would take gigabytes.
     """
-    jvm, context, stages = spark._jvm, spark.sparkContext._jsc.sc(), []
+
+    def rows(task: dict) -> int:
+        scanned = scans * task["Input Metrics"]["Records Read"]
+        return task["Shuffle Read Metrics"]["Total Records Read"] + scanned
+
+    stages = []
+    with _task_metrics(spark) as tasks:
+        yield stages
+    stages.extend(list(map(rows, stage)) for stage in tasks.values())
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the bytes that each stage wrote to its shuffle."""
+    stages = []
+    with _task_metrics(spark) as tasks:
+        yield stages
+    for stage in tasks.values():
+        stages.append(sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in stage))
+
+
+@contextmanager
+def _task_metrics(spark: SparkSession) -> Iterator[dict[int, list[dict]]]:
+    """Only the block is logged; a log of the whole session would take gigabytes."""
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), defaultdict(list)
     with TemporaryDirectory() as folder:
         settings = jvm.org.apache.spark.SparkConf(False).set("spark.eventLog.compress", "false")
         place = (jvm.java.net.URI(Path(folder).as_uri()), settings, context.hadoopConfiguration())
@@ -30,15 +53,12 @@ def shuffled_rows(spark: SparkSession, scans: bool = False) -> Iterator[list[lis
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)
         try:
-            yield stages
+            yield tasks
         finally:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        tasks = defaultdict(list)
         for file in Path(folder).rglob("events_*"):
             for event in map(json.loads, file.read_bytes().splitlines()):
-                if read := event.get("Task Metrics", {}).get("Shuffle Read Metrics"):
-                    scanned = scans * event["Task Metrics"]["Input Metrics"]["Records Read"]
-                    tasks[event["Stage ID"]].append(read["Total Records Read"] + scanned)
-    stages.extend(tasks.values())
+                if event.get("Task Metrics", {}).get("Shuffle Read Metrics"):
+                    tasks[event["Stage ID"]].append(event["Task Metrics"])
