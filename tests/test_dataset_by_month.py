@@ -49,3 +49,16 @@ def test_a_build_shuffles_only_the_measures(spark, stores, tmp_path):
         dataset.refresh(str(tmp_path))
     assert dataset.read().full_rows == HOURS
     assert sum(stages) < 2 * NARROW_BYTES
+
+
+def test_a_refresh_does_not_shuffle_the_rows_that_it_keeps(spark, stores, tmp_path):
+    dataset = MonthlyDataset(spark, f"{tmp_path}/dataset")
+    dataset.refresh(str(tmp_path))
+    for store in stores:
+        few = store.read().where("day(datetime) = 1 AND hour(datetime) = 0")
+        added = store.insert_absent(few.withColumn("location_id", F.expr("2L"))).count()
+    with shuffled_bytes(spark) as stages:
+        assert dataset.refresh(str(tmp_path)).count() == added > 2
+    assert dataset.read().full.count() == HOURS + added
+    # The measures of the changed parts are paired once, to find the months that differ.
+    assert sum(stages) < NARROW_BYTES
