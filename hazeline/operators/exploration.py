@@ -126,14 +126,17 @@ def correlation_matrix(hourly: DataFrame, variables: Sequence[str] = CORRELATED)
     """Pearson's r per location and pair of `variables`, over the hours where both exist.
 
     The pairs of columns are a fixed list. They are expanded and folded again within one stage,
-    so only a row per location and pair is shuffled.
+    which leaves a row per pair for every location that a task has met. So each year of a location
+    is first brought together; scattered hours would leave those rows in every task.
     """
     pairs = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(variables)), 2))
     names = F.lit(list(variables))
     r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     varies = "min(x) < max(x) AND min(y) < max(y)"
     return (
-        hourly.selectExpr("location_id", f"array({', '.join(variables)}) AS values")
+        hourly.select("location_id", F.year("datetime").alias("_year"), *variables)
+        .repartition("location_id", "_year")
+        .selectExpr("location_id", f"array({', '.join(variables)}) AS values")
         .selectExpr("*", f"inline(array({pairs})) AS (a, b)")
         .withColumn("x", F.expr("IF(values[b] IS NULL, NULL, values[a])"))
         .withColumn("y", F.expr("IF(values[a] IS NULL, NULL, values[b])"))
