@@ -37,7 +37,7 @@ def seasonal_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def wind_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each location's mean AQI by wind direction and speed."""
-    return exploration.wind_effect(Tables(spark, sf_dir).paired_hours())
+    return exploration.wind_effect(Tables(spark, sf_dir).paired_hours(whole=False))
 
 
 def weekend_effect(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.times import local_time_text, time_features
 from hazeline.operators import features, scaling, split
-from hazeline.operators.readings import with_local_time
+from hazeline.operators.readings import feed_hours, with_local_time
 from hazeline.plans.training import TrainingSettings, record_run, report_unsplittable
 from hazeline.schemas import AIR, HORIZON_KEY, HORIZONS, HOUR_KEY, SIGNALS, WEATHER
 from hazeline.sources.exchange import save_parquet
@@ -35,7 +35,8 @@ def rolling_signal_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weather_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weather measures and what is derived from them, each with its recent lags."""
-    return features.weather_bank(Tables(spark, sf_dir).hours(WEATHER))
+    readings = Tables(spark, sf_dir).readings(WEATHER)
+    return features.weather_bank(feed_hours(readings, WEATHER, whole=True))
 
 
 def future_weather_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
