@@ -72,9 +72,10 @@ class FeedPoller:
         hours = materialize(reduce(DataFrame.union, outcomes))
         self._ledger.insert_absent(hours)
         polls = hours.select(*POLL_KEY, month_tag("fetched_at").alias("month_tag")).distinct()
-        noted = self._ledger.read_location_months(polls).join(polls, POLL_KEY, "left_semi")
         counts = (F.expr(f"{count} AS {name}") for name, count in _COUNTS.items())
-        self._reports.insert_absent(noted.groupBy(*POLL_KEY).agg(*counts))
+        # The ledger keeps a poll's hours together, so they fold before anything is shuffled.
+        noted = self._ledger.read_location_months(polls).groupBy(*POLL_KEY).agg(*counts)
+        self._reports.insert_absent(noted.join(polls.select(*POLL_KEY), POLL_KEY))
 
     def tidy(self) -> None:
         """Compact the finished months of every table."""
@@ -87,18 +88,19 @@ class FeedPoller:
         """Store one feed's rows, and return the ``outcome`` of each."""
         store = MonthlyStore.of_feed(self._spark, self.root, feed)
         late = is_late(self._lookback_days)
-        own = readings.where(F.col("feed") == feed.name).select(*_FETCH_KEY, *feed.measures)
-        rows = materialize(own.dropDuplicates(_FETCH_KEY))
+        rows = readings.where(F.col("feed") == feed.name).select(*_FETCH_KEY, *feed.measures)
+        overdue = rows.where(late).dropDuplicates(_FETCH_KEY)
         inserts = [
-            partial(store.insert_absent, first_readings(rows.where(~late), feed)),
-            partial(self.late_store(feed).insert_absent, rows.where(late)),
+            partial(store.insert_absent, first_readings(rows.where(~late), feed, whole=True)),
+            partial(self.late_store(feed).insert_absent, overdue),
         ]
         concurrently(self._spark, inserts)
         # A row was inserted if the store holds this very fetch of it; that stays true in a replay.
         timely = rows.where(~late).withColumn("month_tag", month_tag("datetime"))
         stored = store.read_location_months(timely).selectExpr(*_FETCH_KEY, "true AS won")
         outcome = F.when(late, "late").when(F.col("won"), "inserted").otherwise("known")
-        return rows.join(stored.hint("merge"), _FETCH_KEY, "left").select(
+        fetches = rows.select(*_FETCH_KEY).distinct()
+        return fetches.join(stored.hint("merge"), _FETCH_KEY, "left").select(
             F.lit(feed.name).alias("feed"), *_FETCH_KEY, outcome.alias("outcome")
         )
 
