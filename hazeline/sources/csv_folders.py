@@ -28,8 +28,10 @@ TRAINING_FOLDER = "training"
 REQUIRED_FOR_TRAINING = ("datetime", *SIGNALS)
 
 _NAMES = "_names/table"
-_NAMES_SCHEMA = "location_id bigint, file bigint, file_name string"
-_FILE_PATH = r"(?:/location_id=(-?\d+))?(?:/file=(-?\d+))?/([^/]+)$"
+_NAMES_SCHEMA = "location_id bigint, file_name string, shelf int, file bigint"
+_FILE_PATH = r"(?:/location_id=(-?\d+))?/([^/]+)$"
+_SHELVED_PATH = r"/shelf=(\d+)/part-[^/]+\.c(\d+)\.txt[^/]*$"
+_IDS_PER_PARTITION = 2**33
 
 
 class CsvFolder(NamedTuple):
@@ -52,15 +54,26 @@ class ParsedFiles(NamedTuple):
 def lay_out(files: DataFrame, path: str) -> None:
     """Write rows of ``location_id``, ``file_name`` and ``content`` out as a new folder.
 
-    A name may be any text, so each file gets a number, and a table beside them keeps the names.
+    A name may be any text, so each file gets a number, and a table beside them keeps the names and
+    locations. Creating, committing and listing a sub-folder costs more than a small file does, so
+    all files of one task share one, their ``shelf``, in which the writer counts them from 0.
     """
-    numbered, place = files.withColumn("file", F.xxhash64("file_name")), ["location_id", "file"]
-    spread(numbered.select(*place, "content"), *place).write.partitionBy(*place).text(path)
-    numbered.select(*place, "file_name").write.parquet(f"{path}/{_NAMES}")
+    name = ["location_id", "file_name"]
+    dealt = materialize(spread(files.select(*name, "content"), *name)).selectExpr(
+        "*",
+        "spark_partition_id() AS shelf",
+        f"monotonically_increasing_id() % {_IDS_PER_PARTITION} AS file",
+    )
+    contents = dealt.sortWithinPartitions("shelf", "file").select("shelf", "content")
+    contents.write.option("maxRecordsPerFile", 1).partitionBy("shelf").text(path)
+    dealt.drop("content").write.parquet(f"{path}/{_NAMES}")
 
 
 def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> CsvFolder:
-    """Open a folder of CSV files. Having none is an error unless allowed."""
+    """Read a folder of CSV files. Having none is an error unless allowed.
+
+    Opening a small file costs more than reading it, so the lines are kept for all later steps.
+    """
     folder = Folder(spark, path)
     paths = [folder.path] if folder.exists() else []
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -68,6 +81,7 @@ def read_folder(spark: SparkSession, path: str, may_be_empty: bool = False) -> C
         "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS n) AS place",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
+    lines = materialize(lines)
     headers = lines.where("place.block = 0").groupBy("path")
     files = materialize(_named(headers.agg(F.expr("min_by(line, place.n) AS header")), folder))
     if not may_be_empty and files.isEmpty():
@@ -130,12 +144,15 @@ def check_training_headers(files: DataFrame, weather: Sequence[str] = WEATHER_CO
 
 def _named(files: DataFrame, folder: Folder) -> DataFrame:
     """Add the ``location_id`` and ``file_name`` of each ``path``."""
-    location, number, name = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2, 3))
+    location, name = (F.regexp_extract("path", _FILE_PATH, group) for group in (1, 2))
     location = F.coalesce(location.try_cast("bigint"), F.lit(0))
-    files = files.withColumns({"location_id": location, "file": number.try_cast("bigint")})
     name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     if (folder / _NAMES).exists():
         names = folder.spark.read.schema(_NAMES_SCHEMA).parquet(f"{folder.path}/{_NAMES}")
-        files = files.join(names, ["location_id", "file"], "left")
-        name = F.coalesce("file_name", name)
-    return files.withColumn("file_name", name).drop("file")
+        place = {
+            column: F.regexp_extract("path", _SHELVED_PATH, group).try_cast("bigint")
+            for group, column in enumerate(("shelf", "file"), start=1)
+        }
+        files = files.withColumns(place).join(names, list(place), "left").drop(*place)
+        location, name = F.coalesce("location_id", location), F.coalesce("file_name", name)
+    return files.withColumns({"location_id": location, "file_name": name})
