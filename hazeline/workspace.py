@@ -23,7 +23,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS_SETTING = "spark.hazeline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
-_MATERIALIZED: WeakSet[DataFrame] = WeakSet()
+
+class _LocalSet(WeakSet):
+    """Code is sent to tasks with the globals that it names. This one arrives empty."""
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_MATERIALIZED: WeakSet[DataFrame] = _LocalSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
