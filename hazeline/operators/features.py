@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import TIME_FEATURES, local_time, time_features
 from hazeline.functions.weather import eastward_wind, is_raining, northward_wind
-from hazeline.operators.readings import with_local_time, with_timezone
+from hazeline.operators.packed_weeks import pack_weeks
+from hazeline.operators.readings import with_timezone
 from hazeline.operators.rolling import rolling_name, rolling_names, with_rolling_stats
 from hazeline.operators.segments import Timeline, cut_into_segments
 from hazeline.operators.skew import join_lookup
@@ -207,17 +208,23 @@ def feature_table(
     horizons: Sequence[int] = HORIZONS,
     required: Collection[str] | None = None,
     carry: Sequence[str] = (),
+    packed: bool = False,
 ) -> DataFrame:
     """The hours that have all `required` features (by default, all of them); nothing is filled.
 
     Columns: the key; ``row_id``, the hour's place among all hours of its location; one target per
     horizon, possibly null; the columns `carry`; and ``features``, in the order of `spec.names`.
+    `packed` trades processor time for a smaller shuffle, in which hours travel as whole weeks.
     """
     rows = spec.inputs(hourly, carry)
+    if packed:
+        rows = pack_weeks(rows)
     if spec.time:
-        rows = with_local_time(rows, locations)
+        rows = with_timezone(rows, locations, "datetime")
     segments = cut_into_segments(rows, before=HISTORY_ROWS, after=max(horizons, default=0))
     rows = with_targets(segments.rows, segments.timeline, horizons)
+    if spec.time:
+        rows = rows.withColumn("datetime_local", local_time("datetime", "timezone"))
     rows = segments.trim(with_features(rows, segments.timeline, spec))
     required = spec.names if required is None else list(required)
     if required:

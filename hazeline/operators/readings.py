@@ -40,7 +40,7 @@ def first_readings(
     `whole` rows: the same result, folded by sorting, in rows that are little over half as wide.
     With `lanes`, rows travel compressed, and the result lies in those lanes and has their column.
     """
-    require_columns(readings, [*HOUR_KEY, "fetched_at", *feed.measures], f"The {feed.name} feed")
+    _require_readings(readings, feed)
     row = f"min_by(struct({', '.join(feed.measures)}), fetched_at)"
     firsts = [
         F.expr(f"{row}.{name}" if whole else f"min_by({name}, fetched_at)").alias(name)
@@ -121,11 +121,17 @@ def pair_hours(air: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def paired_readings(
-    air_readings: DataFrame, weather_readings: DataFrame, whole: bool = False
+    air_readings: DataFrame, weather_readings: DataFrame, whole: bool = False, packed: bool = False
 ) -> DataFrame:
-    """The hourly table that most jobs start from: both feeds' first readings, side by side."""
-    air = first_readings(air_readings, AIR, whole=whole)
-    return pair_hours(air, first_readings(weather_readings, WEATHER, whole=whole))
+    """The hourly table that most jobs start from: both feeds' first readings, side by side.
+
+    `packed` trades processor time for a much smaller shuffle, and counts the readings at once.
+    """
+    _require_readings(air_readings, AIR)
+    _require_readings(weather_readings, WEATHER)
+    lanes = shared_lanes(air_readings, weather_readings) if packed else None
+    air = first_readings(air_readings, AIR, whole=whole, lanes=lanes)
+    return pair_hours(air, first_readings(weather_readings, WEATHER, whole=whole, lanes=lanes))
 
 
 def with_timezone(rows: DataFrame, locations: DataFrame, spread_by: str) -> DataFrame:
@@ -147,3 +153,7 @@ def with_local_time(rows: DataFrame, locations: DataFrame, time: str = "datetime
     """Add ``timezone`` and ``datetime_local``, the wall-clock time at the location."""
     zoned = with_timezone(rows, locations, spread_by=time)
     return zoned.withColumn("datetime_local", local_time(time, "timezone"))
+
+
+def _require_readings(readings: DataFrame, feed: Feed) -> None:
+    require_columns(readings, [*HOUR_KEY, "fetched_at", *feed.measures], f"The {feed.name} feed")

@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import week_number
-from hazeline.operators.lanes import LANE, Lanes, month_number
+from hazeline.operators.lanes import LANE, Lanes, lane_count, month_number
+from hazeline.operators.packed_weeks import hour_count, is_packed, unpack_weeks
 from hazeline.workspace import hinted, lookup_table, materialize
 
 SEGMENT_ROWS_SETTING = "spark.hazeline.segmentRows"
 DEFAULT_SEGMENT_ROWS = 4096
 
 _MONTH = month_number()
+# Windows make rows several times wider, so their tasks take that many fewer than a lane holds.
+_WIDENING = 4
 _ROUTE_COLUMNS = ("_week", "_week_start", "_week_stop", "_series_rows", "_segments")
 
 
@@ -110,12 +113,14 @@ def cut_into_segments(
 
     `rows` is materialized and indexed at once, so select only the columns needed. With `ordered`,
     partitions are ranges of keys and time, so the result can be written in order as it lies.
+    Rows from `pack_weeks` are shuffled as they are, and opened into hours afterwards.
     """
     rows = materialize(rows)
     size = segment_size(rows.sparkSession)
     timeline = Timeline([*keys, "segment"])
     weekly = rows.withColumn("_week", week_number("datetime"))
-    routes = materialize(_routes(weekly.groupBy(*keys, "_week").count(), keys, size, before, after))
+    counts = weekly.groupBy(*keys, "_week").agg(hour_count(rows).alias("count"))
+    routes = materialize(_routes(counts, keys, size, before, after))
 
     row_id, series_rows = timeline.position(), timeline.overall("count(*)")
     if route_count := routes.count():
@@ -128,7 +133,13 @@ def cut_into_segments(
         # A literal would be folded into the partitioning, and the windows would shuffle again.
         spread = rows.withColumn("segment", F.expr("explode(array(0L))"))
 
-    spread = (spread.repartitionByRange if ordered else spread.repartition)(*timeline.keys)
+    partitioned = spread.repartitionByRange if ordered else spread.repartition
+    if is_packed(rows):
+        # Spark would size the tasks by their packed bytes, and the opened hours would spill.
+        tasks = lane_count(rows.sparkSession, _WIDENING * rows.select(hour_count(rows)).first()[0])
+        spread = unpack_weeks(partitioned(tasks, *timeline.keys))
+    else:
+        spread = partitioned(*timeline.keys)
     numbered = spread.withColumns({"row_id": F.expr(row_id), "series_rows": F.expr(series_rows)})
     return Segments(numbered.drop(*_ROUTE_COLUMNS), timeline, size)
 

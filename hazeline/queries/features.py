@@ -48,7 +48,8 @@ def future_weather_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training rows: hours with all 145 features and at least one AQI target."""
     tables = Tables(spark, sf_dir)
-    table = features.feature_table(tables.paired_hours(), tables["locations"])
+    hourly = tables.paired_hours(packed=True)
+    table = features.feature_table(hourly, tables["locations"], packed=True)
     return table.dropna("all", subset=[features.target_name(horizon) for horizon in HORIZONS])
 
 

@@ -40,9 +40,9 @@ class Tables:
         """A feed's first reading of each location and hour, under the short names."""
         return feed_hours(self.readings(feed), feed)
 
-    def paired_hours(self, whole: bool = True) -> DataFrame:
+    def paired_hours(self, whole: bool = True, packed: bool = False) -> DataFrame:
         """The hours that both feeds have. A job that uses few measures needs no `whole` rows."""
-        return paired_readings(self.readings(AIR), self.readings(WEATHER), whole)
+        return paired_readings(self.readings(AIR), self.readings(WEATHER), whole, packed)
 
     def unpack_csv_files(self, *folders: str) -> str:
         """Write these folders of the table ``csv_files`` out under a fresh path, and return it."""
