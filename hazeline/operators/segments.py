@@ -137,7 +137,8 @@ def cut_into_segments(
     if is_packed(rows):
         # Spark would size the tasks by their packed bytes, and the opened hours would spill.
         tasks = lane_count(rows.sparkSession, _WIDENING * rows.select(hour_count(rows)).first()[0])
-        spread = unpack_weeks(partitioned(tasks, *timeline.keys))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        spread = unpack_weeks(partitioned(max(tasks, cores), *timeline.keys))
     else:
         spread = partitioned(*timeline.keys)
     numbered = spread.withColumns({"row_id": F.expr(row_id), "series_rows": F.expr(series_rows)})
